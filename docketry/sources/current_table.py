@@ -1,0 +1,104 @@
+"""A stored table that holds the current version of each key."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from docketry.sources.folder import Folder
+
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str], version_columns: Sequence[str]) -> DataFrame:
+    """The whole row with the greatest version per key; null is oldest.
+
+    This is an aggregate and not a window, so each task reduces a hot key to one row before the shuffle.
+    """
+    latest = F.expr(f"max_by(struct(*), struct({', '.join(version_columns)})) AS latest")
+    return rows.groupBy(*keys).agg(latest).select("latest.*")
+
+
+@dataclass(frozen=True)
+class CurrentTable:
+    """Upserts on plain Parquet.
+
+    A merge publishes only the rows that it inserts or replaces, so its writes grow with the delivery and not with
+    the table. Every ``snapshot_every`` merges the whole table is written instead, which bounds what a reader must
+    combine. A merge that stops publishes nothing, and merging a delivery again finds nothing to change.
+
+    Versions are ordered by ``changed_at``, then ``row_id``. Rows without a key are set aside. With ``count_by``,
+    the number of current rows per value of those columns is stored along with each merge.
+    """
+
+    folder: Folder
+    key: str
+    changed_at: str
+    count_by: tuple[str, ...] = ()
+    snapshot_every: int = 16
+
+    def read(self) -> DataFrame:
+        """The current row of each key."""
+        return self._without_bookkeeping(self._latest(self._stored(self._parts()).where("status = 'keyed'")))
+
+    def set_aside(self) -> DataFrame:
+        """The delivered rows that had no key, once each."""
+        return self._without_bookkeeping(self._stored(self._parts()).where("status = 'set_aside'"))
+
+    def counts(self) -> DataFrame:
+        """The ``count_by`` columns and ``current_rows``. Combinations that fell to zero have no row."""
+        return (self.folder.latest() / "counts").read_table()
+
+    def merge(self, delivery: DataFrame) -> None:
+        """Insert new keys and replace the rows for which the delivery has a later version."""
+        # A row without a key stands for itself, so that such rows neither collapse nor form a hot group.
+        offered = delivery.selectExpr(
+            "*",
+            f"if({self.key} IS NULL, row_id, NULL) AS unkeyed_row",
+            f"if({self.key} IS NULL, 'set_aside', 'keyed') AS status",
+        )
+        parts = self._parts()
+        stored = self._stored(parts) if parts else offered.limit(0)
+        not_older = f"(old.{self.changed_at}, old.row_id) >= (new.{self.changed_at}, new.row_id)"
+        same_key = f"old.{self.key} <=> new.{self.key} AND old.unkeyed_row <=> new.unkeyed_row"
+        changes = (
+            self._latest(offered).alias("new").join(stored.alias("old"), F.expr(f"{same_key} AND {not_older}"), "anti")
+        )
+        with self.folder.publish() as version:
+            (version / "changes").write_table(changes, partition_by=["status"])
+            written = (version / "changes").read_table()
+            if len(parts) >= self.snapshot_every:
+                (version / "snapshot").write_table(self._latest(stored.unionByName(written)), partition_by=["status"])
+            if self.count_by:
+                (version / "counts").write_table(self._updated_counts(stored, written, is_first=not parts))
+
+    def _updated_counts(self, stored: DataFrame, changes: DataFrame, is_first: bool) -> DataFrame:
+        arrived = changes.where("status = 'keyed'")
+        withdrawn = self._latest(stored.join(arrived, self.key, "semi"))
+        moves = arrived.selectExpr(*self.count_by, "1L AS current_rows").union(
+            withdrawn.selectExpr(*self.count_by, "-1L")
+        )
+        if not is_first:
+            moves = moves.unionByName(self.counts())
+        return moves.groupBy(*self.count_by).agg(F.expr("sum(current_rows) AS current_rows")).where("current_rows > 0")
+
+    def _parts(self) -> list[Folder]:
+        """The newest snapshot and the changes published after it."""
+        parts = []
+        for version in self.folder.versions():
+            if (version / "snapshot").exists():
+                return [*parts, version / "snapshot"]
+            parts.append(version / "changes")
+        return parts
+
+    def _stored(self, parts: list[Folder]) -> DataFrame:
+        if not parts:
+            raise FileNotFoundError(f"Nothing has been merged into {self.folder.path}.")
+        return reduce(DataFrame.unionByName, (part.read_table() for part in parts))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, [self.key, "unkeyed_row"], [self.changed_at, "row_id"])
+
+    @staticmethod
+    def _without_bookkeeping(rows: DataFrame) -> DataFrame:
+        return rows.drop("unkeyed_row", "status")
