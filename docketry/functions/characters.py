@@ -6,14 +6,14 @@ from docketry.functions.sql import literal
 # by whole code points only in patterns that spell out a character beyond the Basic Multilingual Plane.
 WORD_CHARACTERS = r"\p{L}\p{Nd}_" + "\U00010000"
 
-_SPACE_RUN = r"(?U)\s+"
+_UNTIDY_SPACE = r"(?U)\s(?:\s++|(?<! ))"
 _BLANK = r"(?U)\A\s*+\z"
 _STRIPPED = r"(?Us)\A\s*+(.*\S)"
 
 
 def collapse_spaces(text: str) -> str:
     """Make every run of Unicode white space one space."""
-    return f"regexp_replace({text}, {literal(_SPACE_RUN)}, ' ')"
+    return f"regexp_replace({text}, {literal(_UNTIDY_SPACE)}, ' ')"
 
 
 def strip_spaces(text: str) -> str:

@@ -31,30 +31,34 @@ UNITS = (
 )
 
 CONTEXT_LENGTH = 10
+CONTEXT_PADDING = "#" * CONTEXT_LENGTH
 
 _SEPARATOR = r"(?:[\s\-,&+]|AND)"
 _SEPARATORS = f"{_SEPARATOR}*+"
 
 
-def _part(unit: Unit, compat: bool) -> str:
+def _part(units: tuple[Unit, ...], compat: bool) -> str:
+    """A number followed by one of some units."""
     if not compat:
-        return rf"(?<![0-9])(?<![0-9]\.)[0-9]{{1,6}}+\s?{unit.spelling}+(?!\p{{L}})"
-    number = "[0-9]{1,2}+" if unit.name in ("days", "hours") else "(?<![0-9])[0-9]++"
-    return rf"{number}\s?{unit.spelling}+"
+        return rf"[0-9]{{1,6}}+\s?(?>{'|'.join(unit.spelling for unit in units)})(?!\p{{L}})"
+    numbers = ("[0-9]{1,2}+" if unit.name in ("days", "hours") else "(?<![0-9])[0-9]++" for unit in units)
+    parts = (rf"{number}\s?(?>{unit.spelling})" for number, unit in zip(numbers, units, strict=True))
+    return f"(?:{'|'.join(parts)})"
 
 
-def _any_part(units: tuple[Unit, ...], compat: bool) -> str:
-    return "|".join(_part(unit, compat) for unit in units)
+def _chain_start(compat: bool) -> str:
+    whole_number = "" if compat else r"(?<![0-9])(?<![0-9]\.)"
+    return f"(?={_part(UNITS, compat)}){whole_number}"
 
 
 def _chain(compat: bool) -> str:
     """Each part that is present sets an empty group named after its unit, which a back reference can test."""
-    parts = "".join(f"(?:{_SEPARATORS}{_part(unit, compat)}(?<{unit.name}>))?" for unit in UNITS)
-    return f"(?={_any_part(UNITS, compat)}){parts}"
+    parts = (f"(?:{_SEPARATORS}{_part((unit,), compat)}(?<{unit.name}>))?" for unit in UNITS)
+    return _chain_start(compat) + "".join(parts)
 
 
 def _shorthand(compat: bool) -> str:
-    not_money = r"(?<![$0-9])(?<![$0-9]\s)"
+    not_money = r"(?=11)(?<![$0-9])(?<![$0-9]\s)"
     term = r"11[\s\-/]++[123]?[0-9]"
     no_unit = r"\s(?!YE|MO|DA)"
     if compat:
@@ -70,7 +74,7 @@ def chain_pattern(compat: bool = False) -> str:
 
 def shorthand_pattern(compat: bool = False) -> str:
     """Matches a shorthand, from its first digit to its last."""
-    return f"(?U)(?=1){_shorthand(compat)}"
+    return f"(?U){_shorthand(compat)}"
 
 
 def duration_pattern(compat: bool = False) -> str:
@@ -79,20 +83,21 @@ def duration_pattern(compat: bool = False) -> str:
 
 
 def context_pattern(compat: bool = False) -> str:
-    """Matches what ``duration_pattern`` does, as group ``phrase``, and captures groups ``before`` and ``after``.
+    """Matches what ``duration_pattern`` does as group ``phrase``, and captures the groups ``before`` and ``after``.
 
-    The context starts beyond the separators around a chain, on the sides where another part could have stood:
-    not before years and not after hours. A shorthand owns one white-space character after it.
+    The context starts beyond the separators around a chain, on the sides where another part could have stood: not
+    before years and not after hours. A shorthand owns one white-space character after it. The text must start with
+    ``CONTEXT_PADDING``, so that there is always enough to look behind at.
 
-    Long separator runs that lead to no duration match too, with all groups empty. Skipping them in one step is
-    what keeps the search linear.
+    Long separator runs that lead to no duration match too, without a phrase. Skipping them in one step is what
+    keeps the search linear.
     """
-    return (
-        f"(?Us)(?={_SEPARATORS}[0-9])"
-        rf"(?<=(?<before>.{{{CONTEXT_LENGTH}}}|\A.{{0,{CONTEXT_LENGTH}}}))"
-        f"(?:{_SEPARATORS}(?={_any_part(UNITS[1:], compat)}))?"
+    find = (
+        f"(?={_SEPARATORS}(?=[0-9])(?:{_chain_start(compat)}|{_shorthand(compat)}))"
+        f"(?<=(?<before>.{{{CONTEXT_LENGTH}}}))"
+        f"(?:{_SEPARATORS}(?={_part(UNITS[1:], compat)}))?"
         f"(?<phrase>{_chain(compat)}|{_shorthand(compat)}(?<shorthand>))"
         rf"(?:\k<hours>|\k<shorthand>\s?|{_SEPARATORS})"
         rf"(?=(?<after>[{WORD_CHARACTERS}\s]{{0,{CONTEXT_LENGTH}}}))"
-        f"|{_SEPARATOR}{{8,}}+"
     )
+    return rf"(?Us)(?=[0-9A\s\-,&+])(?:{find}|{_SEPARATOR}{{8,}}+)"

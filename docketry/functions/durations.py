@@ -13,8 +13,13 @@ MAX_COUNT = 999_999_999
 
 # What follows the months and the days of a shorthand, which has no unit letters.
 _SHORTHAND_ENDINGS = {"months": r"|[ \-/]++[0-9]++\z", "days": r"|\z"}
-_UP_TO_LAST_PUNCTUATION = rf"(?Us)\A.*[^{WORD_CHARACTERS}\s]"
-_EDGE_FILLERS = r"\A(?: |AND(?![^ ]))+|(?: AND| )+\z"
+
+# Spark extracts one group per pass over a text. Writing all three groups back between markers takes a single pass,
+# and lower-case letters are safe markers because the searched text has none.
+_MARKED_FIND = "f${before}g${phrase}g${after}f"
+_LEADING_FILLER = "(?: |AND(?![^ g]))"
+_UP_TO_PUNCTUATION = f"(?:[^g]*[^ {WORD_CHARACTERS}])?"
+_NOT_CONTEXT = rf"\A{_UP_TO_PUNCTUATION}{_LEADING_FILLER}*+|(?<=g){_LEADING_FILLER}++|(?: AND| )+(?=g|\z)"
 
 
 def searchable(text: str, compat: bool = False) -> str:
@@ -53,30 +58,19 @@ def first_phrase(text: str, compat: bool = False) -> str:
     return collapse_spaces(f"regexp_extract({searchable(text, compat)}, {pattern}, 0)")
 
 
-def _tidy_context(context: str) -> str:
-    spaced = collapse_spaces(f"replace({context}, '_', '')")
-    return f"regexp_replace({spaced}, {literal(_EDGE_FILLERS)}, '')"
-
-
 def finds(text: str, compat: bool = False) -> str:
     """All chains and shorthands, in order and with repeats, as ``array<struct<phrase, pre_text, post_text>>``.
 
-    The two contexts hold up to ten characters and stop at punctuation.
+    The two contexts hold up to ten characters, stop at punctuation, and lose underscores and a leading or trailing
+    ``AND``.
     """
-    # Spark extracts one group per pass over a text. Writing all three groups back between markers takes a single
-    # pass, and lower-case letters are safe markers because the searched text has none.
-    marked = (
-        f"regexp_replace({searchable(text, compat)}, {literal(patterns.context_pattern(compat))}, "
-        f"{literal('f${before}g${phrase}g${after}f')})"
-    )
+    padded = f"concat('{patterns.CONTEXT_PADDING}', {searchable(text, compat)})"
+    marked = f"regexp_replace({padded}, {literal(patterns.context_pattern(compat))}, {literal(_MARKED_FIND)})"
     found = f"filter(split({marked}, 'f'), (piece, place) -> place % 2 = 1 AND NOT contains(piece, 'gg'))"
-    before = f"regexp_replace(groups[0], {literal(_UP_TO_LAST_PUNCTUATION)}, '')"
+    spaced = collapse_spaces("replace(found, '_', '')")
     find = let(
-        groups="split(found, 'g')",
-        result=f"""named_struct(
-            'phrase', {collapse_spaces("groups[1]")},
-            'pre_text', {_tidy_context(before)},
-            'post_text', {_tidy_context("groups[2]")})""",
+        groups=f"split(regexp_replace({spaced}, {literal(_NOT_CONTEXT)}, ''), 'g')",
+        result="named_struct('phrase', groups[1], 'pre_text', groups[0], 'post_text', groups[2])",
     )
     return f"transform({found}, found -> {find})"
 

@@ -31,9 +31,9 @@ def _span_count_histogram(documents: DataFrame, *by: str) -> DataFrame:
     return counted.groupBy(*by, "span_count").agg(F.expr("count(*) AS documents"))
 
 
-def span_count_summary(documents: DataFrame) -> DataFrame:
-    """One row: the documents, and the maximum, mean and exact median of their numbers of spans."""
-    return _span_count_histogram(documents).selectExpr(*_SPAN_COUNT_STATISTICS)
+def span_count_summary(documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The documents, and the maximum, mean and exact median of their numbers of spans."""
+    return _span_count_histogram(documents, *by).groupBy(*by).agg(*map(F.expr, _SPAN_COUNT_STATISTICS))
 
 
 def span_count_summary_by_source(documents: DataFrame) -> DataFrame:
@@ -63,18 +63,15 @@ def file_counts(documents: DataFrame) -> DataFrame:
     return documents.groupBy("origin").agg(F.expr("count(DISTINCT file_name) AS files"))
 
 
-def split_sizes(documents: DataFrame) -> DataFrame:
-    """The number of documents in train and in test."""
-    return documents.where(IN_A_SPLIT).groupBy("split").agg(F.expr("count(*) AS documents"))
+def split_sizes(documents: DataFrame, by: Sequence[str], *also: str) -> DataFrame:
+    """Per group: any further aggregates, then its ``train_documents`` and ``test_documents``."""
+    sizes = [f"count_if(split = '{split}') AS {split}_documents" for split in SPLITS]
+    return documents.where(IN_A_SPLIT).groupBy(*by).agg(*map(F.expr, [*also, *sizes]))
 
 
 def split_source_counts(documents: DataFrame) -> DataFrame:
     """Per source: its train and test documents, its own train share, and its share of each split."""
-    counts = (
-        documents.where(IN_A_SPLIT)
-        .groupBy("source")
-        .agg(*(F.expr(f"count_if(split = '{split}') AS {split}_documents") for split in SPLITS))
-    )
+    counts = split_sizes(documents, ["source"])
     totals = counts.selectExpr("struct(sum(train_documents) AS train, sum(test_documents) AS test)").scalar()
     return counts.withColumn("totals", totals).selectExpr(
         "* EXCEPT (totals)",
@@ -83,11 +80,11 @@ def split_source_counts(documents: DataFrame) -> DataFrame:
     )
 
 
-def split_label_counts(documents: DataFrame) -> DataFrame:
+def split_label_counts(documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per label, null included: its spans and its documents in train and in test."""
     return (
-        _labels_per_document(documents.where(IN_A_SPLIT), "split")
-        .groupBy("label")
+        _labels_per_document(documents.where(IN_A_SPLIT), *by, "split")
+        .groupBy(*by, "label")
         .agg(
             *(F.expr(f"sum(if(split = '{split}', instances, 0)) AS {split}_spans") for split in SPLITS),
             F.expr("sum(instances) AS total_spans"),

@@ -24,72 +24,78 @@ def check_proportion(train_proportion: float | None) -> None:
         raise ValueError(f"The train proportion must be from 0 to 1, not {train_proportion}.")
 
 
-def _lot(id_columns: Sequence[str], seed: int) -> str:
-    return f"xxhash64({int(seed)}L, {', '.join(map(identifier, id_columns))})"
+def _proportion(train_proportion: float | str) -> str:
+    if isinstance(train_proportion, str):
+        return identifier(train_proportion)
+    check_proportion(train_proportion)
+    return f"{float(train_proportion)!r}D"
+
+
+def _lot(id_columns: Sequence[str], seed: int | str) -> str:
+    salt = identifier(seed) if isinstance(seed, str) else seed
+    return f"xxhash64(bigint({salt}), {', '.join(map(identifier, id_columns))})"
 
 
 def _side(is_train: str) -> Column:
     return F.expr(f"if({is_train}, '{TRAIN}', '{TEST}')")
 
 
-def stratified_split(
-    rows: DataFrame,
-    strata: Sequence[str],
-    train_proportion: float = DEFAULT_TRAIN_PROPORTION,
-    seed: int = 0,
-    id_columns: Sequence[str] = ("doc_id",),
-) -> DataFrame:
-    """Set ``split`` so that each stratum of n rows has exactly ``train_proportion`` * n in train, half to even.
+def _last_train_tickets(drawn: DataFrame) -> Lookup:
+    """Per ``_stratum``, the ``_ticket`` with which its quota is full; no row if the quota is zero.
 
-    Null is a stratum value like any other, and ``id_columns`` must identify a row. The rows with the lowest lots
-    go to train, but no stratum is ever sorted or gathered: counting the lots in 16,384 buckets shows in which one
-    the quota runs out, and only that bucket is ranked to find the last lot that is still in train.
+    No stratum is sorted or gathered. Counting the lots in buckets shows in which bucket the quota runs out, and
+    only that one, a 16,384th of the stratum, is ranked.
     """
-    check_proportion(train_proportion)
-    lot = _lot(id_columns, seed)
-    drawn = rows.selectExpr(
-        "*",
-        f"struct({', '.join(map(identifier, strata)) or 'true'}) AS _stratum",
-        f"struct({lot} AS lot, {', '.join(map(identifier, id_columns))}) AS _ticket",
-    )
     tickets = drawn.selectExpr("_stratum", "_ticket", f"shiftright(_ticket.lot, {64 - _BUCKET_BITS}) AS bucket")
-
-    buckets = tickets.groupBy("_stratum", "bucket").agg(F.expr("count(*) AS size"))
+    quota = "bigint(rint(_stratum._proportion * sum(size) OVER (PARTITION BY _stratum)))"
+    in_earlier_buckets = "sum(size) OVER (PARTITION BY _stratum ORDER BY bucket) - size"
     boundaries = Lookup.computed(
-        buckets.selectExpr(
-            "_stratum",
-            "bucket AS boundary",
-            "size",
-            f"""bigint(rint({float(train_proportion)!r}D * sum(size) OVER (PARTITION BY _stratum)))
-                - (sum(size) OVER (PARTITION BY _stratum ORDER BY bucket) - size) AS places_left""",
-        ).where("places_left BETWEEN 1 AND size")
+        tickets.groupBy("_stratum", "bucket")
+        .agg(F.expr("count(*) AS size"))
+        .selectExpr("_stratum", "bucket AS boundary", "size", f"{quota} - ({in_earlier_buckets}) AS places_left")
+        .where("places_left BETWEEN 1 AND size")
     )
-
-    contenders = boundaries.join_to(tickets, "_stratum", ["_ticket"], "inner").where("bucket = boundary")
-    cutoffs = Lookup.computed(
-        contenders.selectExpr("*", "row_number() OVER (PARTITION BY _stratum ORDER BY _ticket) AS place")
+    return Lookup.computed(
+        boundaries.join_to(tickets, "_stratum", ["_ticket"], "inner")
+        .where("bucket = boundary")
+        .selectExpr("*", "row_number() OVER (PARTITION BY _stratum ORDER BY _ticket) AS place")
         .where("place = places_left")
         .selectExpr("_stratum", "_ticket AS _last_train_ticket")
     )
 
-    decided = cutoffs.join_to(drawn, "_stratum", ["_ticket"])
+
+def stratified_split(
+    rows: DataFrame,
+    strata: Sequence[str],
+    train_proportion: float | str = DEFAULT_TRAIN_PROPORTION,
+    seed: int | str = 0,
+    id_columns: Sequence[str] = ("doc_id",),
+) -> DataFrame:
+    """Set ``split`` so that each stratum of n rows has exactly ``train_proportion`` * n in train, half to even.
+
+    Proportion and seed are numbers, or the names of columns that give each stratum its own. Null is a stratum
+    value like any other, and ``id_columns`` must identify a row. The rows themselves are not shuffled.
+    """
+    stratum = ", ".join([f"{_proportion(train_proportion)} AS _proportion", *map(identifier, strata)])
+    ticket = ", ".join([f"{_lot(id_columns, seed)} AS lot", *map(identifier, id_columns)])
+    drawn = rows.selectExpr("*", f"struct({stratum}) AS _stratum", f"struct({ticket}) AS _ticket")
+    decided = _last_train_tickets(drawn).join_to(drawn, "_stratum", ["_ticket"])
     split = decided.withColumn("split", _side("_ticket <= _last_train_ticket"))
     return split.drop("_stratum", "_ticket", "_last_train_ticket")
 
 
 def stable_split(
     rows: DataFrame,
-    train_proportion: float = DEFAULT_TRAIN_PROPORTION,
-    seed: int = 0,
+    train_proportion: float | str = DEFAULT_TRAIN_PROPORTION,
+    seed: int | str = 0,
     id_columns: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Set ``split`` from each row's own lot, so that no row changes sides when others come or go.
 
     The share of any stratum is then right up to sampling noise only. There is no shuffle, and streams are accepted.
     """
-    check_proportion(train_proportion)
     fraction = f"shiftrightunsigned({_lot(id_columns, seed)}, 11) / {2**53}D"
-    return rows.withColumn("split", _side(f"{fraction} < {float(train_proportion)!r}D"))
+    return rows.withColumn("split", _side(f"{fraction} < {_proportion(train_proportion)}"))
 
 
 def holdout_complement(rows: DataFrame, train: DataFrame, id_columns: Sequence[str] = ("doc_id",)) -> DataFrame:

@@ -60,6 +60,4 @@ def bucket_usage(texts: DataFrame) -> DataFrame:
     )
     counted = listed.groupBy("attribute", "value", "table_size").agg(F.expr("sum(occurrences) AS occurrences"))
     hashed = counted.selectExpr("* EXCEPT (table_size)", f"{tokens.bucket('value', 'table_size')} AS bucket")
-    sharing = hashed.groupBy("attribute", "bucket").agg(F.expr("count(occurrences) AS bucket_values"))
-    # There is at most one such row per row of the feature tables, whose sizes are fixed.
-    return hashed.join(F.broadcast(sharing), ["attribute", "bucket"]).select(*hashed.columns, "bucket_values")
+    return hashed.selectExpr("*", "count(*) OVER (PARTITION BY attribute, bucket) AS bucket_values")

@@ -1,44 +1,33 @@
 """From annotation exports to stored train/test datasets and their corpora."""
 
-import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import batched
+from typing import Any
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
-from docketry.functions.sql import identifier, literal
-from docketry.operators import documents as document_operators
+from docketry.functions.spans import labels_of
+from docketry.functions.sql import literal
 from docketry.operators import profile
 from docketry.operators.corpus import build_corpus
+from docketry.operators.documents import keep_labels, rename_labels, union_documents, with_label_presence
 from docketry.operators.splitting import stratified_split
-from docketry.plans.manifest import write_manifest
-from docketry.plans.settings import BY_LABEL, DatasetSettings, checked_requests
+from docketry.plans.manifest import SIZES, write_manifests
+from docketry.plans.settings import BY_LABEL, DEFAULT_DATASET, DatasetSettings, checked_requests
 from docketry.plans.workspace import Dataset, Workspace
-from docketry.schemas import IN_A_SPLIT, SPLITS, TRAIN
-from docketry.session import MAX_CONCURRENT_ACTIONS, cached, concurrently
-from docketry.sources import csv_exports, drop_folder, task_exports
+from docketry.schemas import IN_A_SPLIT, TRAIN
+from docketry.session import cached, concurrently, small_frame
 from docketry.sources.folder import Folder
 
-logger = logging.getLogger(__name__)
+DATASETS_PER_PASS = 16
 
-DEFAULT_DATASET = DatasetSettings()
+# Sets ``split`` on documents that carry the ``_SPLIT_INPUTS`` columns.
+Splitter = Callable[[DataFrame], DataFrame]
 
-# Takes documents, their stratum columns, the train proportion and the seed, and sets ``split``.
-Splitter = Callable[[DataFrame, Sequence[str], float, int], DataFrame]
-
-# For each kind of export file: its origin, how its records are read, and its annotation format.
-_FILE_KINDS = {
-    drop_folder.SPAN_CSV: (document_operators.CSV, csv_exports.read_span_rows, document_operators.from_span_rows),
-    drop_folder.TASK_JSON: (document_operators.JSON, task_exports.read_tasks, document_operators.from_tasks),
-    drop_folder.OFFSET_CSV: (
-        document_operators.OFFSET,
-        csv_exports.read_offset_rows,
-        document_operators.from_offset_rows,
-    ),
-}
+_SPLIT_INPUTS = ("dataset_name", "stratum", "train_proportion", "seed")
 
 
 @dataclass(frozen=True)
@@ -50,8 +39,7 @@ class MergedExports:
 
     def documents(self) -> DataFrame:
         """All documents with their kept spans, and the number of ``spans_before`` filtering."""
-        counted = self.annotated.selectExpr("*", "size(spans) AS spans_before")
-        return document_operators.keep_labels(counted, self.labels)
+        return keep_labels(self.annotated.selectExpr("*", "size(spans) AS spans_before"), self.labels)
 
     def span_statistics(self) -> DataFrame:
         """Spans per document, before filtering."""
@@ -64,101 +52,83 @@ class MergedExports:
 
 def build_dataset(exports: Sequence[DataFrame], settings: DatasetSettings = DEFAULT_DATASET) -> MergedExports:
     """Merge the documents of any mix of exports, as ``docketry.operators.documents`` makes them. Stores nothing."""
-    stacked = document_operators.union_documents(exports)
-    return MergedExports(document_operators.rename_labels(stacked, settings.renames_by_origin), settings.labels)
+    return MergedExports(rename_labels(union_documents(exports), settings.renames_by_origin), settings.labels)
+
+
+def split_exactly(documents: DataFrame) -> DataFrame:
+    """The default ``Splitter``: every stratum of every dataset gets exactly its proportion."""
+    return stratified_split(documents, ["dataset_name", "stratum"], "train_proportion", seed="seed")
 
 
-def _strata(settings: DatasetSettings) -> list[str]:
+def _variant(documents: DataFrame, name: str, settings: DatasetSettings) -> tuple[DataFrame, DataFrame]:
+    """One dataset's view of the documents: as annotated, and as kept and ready to be split."""
+    merged = build_dataset([documents.selectExpr("*", f"{literal(name)} AS dataset_name")], settings)
+    label_set = f"array_sort(array_distinct({labels_of('spans')}))"
+    return merged.annotated, merged.documents().selectExpr(
+        "*",
+        f"to_json({label_set if settings.stratify_column == BY_LABEL else 'array(source)'}) AS stratum",
+        f"{float(settings.train_proportion)!r}D AS train_proportion",
+        f"{int(settings.seed)}L AS seed",
+    )
+
+
+def _write_documents(version: Folder, split: DataFrame, name: str, settings: DatasetSettings) -> None:
+    documents = split.where(f"dataset_name = {literal(name)}").drop(*_SPLIT_INPUTS)
     if settings.stratify_column == BY_LABEL:
-        return list(document_operators.presence_columns(settings.labels).values())
-    return ["source"]
+        documents = with_label_presence(documents, settings.labels)
+    (version / "documents").write_table(documents, partition_by=["split"])
 
 
-def create_dataset(
-    dataset: Dataset,
+def create_datasets(
+    requests: Mapping[Dataset, DatasetSettings],
     exports: Sequence[DataFrame],
-    settings: DatasetSettings = DEFAULT_DATASET,
-    splitter: Splitter = stratified_split,
+    splitter: Splitter = split_exactly,
     files: DataFrame | None = None,
-) -> None:
-    """Merge exports, split them, and publish the documents together with their manifest.
+) -> list[dict[str, Any]]:
+    """Create several datasets from the same exports, and return their manifests.
 
-    ``files`` lists the inputs as ``origin`` and ``file_name``; by default they are those that gave a document.
+    The exports are parsed once, and all datasets share one split and one set of profiling jobs. Documents and
+    manifest are published together. ``files`` lists the inputs as ``origin`` and ``file_name``; by default they are
+    those that gave a document.
     """
-    with cached(build_dataset(exports, settings).annotated) as annotated:
-        documents = MergedExports(annotated, settings.labels).documents()
-        if settings.stratify_column == BY_LABEL:
-            documents = document_operators.with_label_presence(documents, settings.labels)
-        split = splitter(documents, _strata(settings), settings.train_proportion, settings.seed)
-        inputs = annotated if files is None else files
-        with dataset.versions.publish() as version:
-            concurrently(
-                version.spark,
-                lambda: (version / "documents").write_table(split, partition_by=["split"]),
-                lambda: write_manifest(version, dataset.name, settings, annotated, split, inputs),
-            )
-
-
-def create_dataset_from_folder(
+    settings = {dataset.name: chosen for dataset, chosen in requests.items()}
+    with cached(union_documents(exports)) as documents, ExitStack() as publishing:
+        variants = [_variant(documents, name, chosen) for name, chosen in settings.items()]
+        annotated, kept = (reduce(DataFrame.union, frames) for frames in zip(*variants, strict=True))
+        split = splitter(kept)
+        versions = {dataset.name: publishing.enter_context(dataset.versions.publish()) for dataset in requests}
+        manifests, *_ = concurrently(
+            documents.sparkSession,
+            partial(write_manifests, versions, settings, annotated, split, documents if files is None else files),
+            *(partial(_write_documents, versions[name], split, name, chosen) for name, chosen in settings.items()),
+        )
+    return manifests
+
+
+def create_dataset(
     dataset: Dataset,
-    folder: Folder,
+    exports: Sequence[DataFrame],
     settings: DatasetSettings = DEFAULT_DATASET,
-    kinds: Sequence[str] = (drop_folder.SPAN_CSV, drop_folder.TASK_JSON),
-) -> DataFrame:
-    """Create a dataset from the files of the given ``kinds`` in a drop folder.
-
-    Other files are skipped. The verdict on every file is stored with the dataset, and returned.
-    """
-    report = report_files(folder, dataset.folder / "file_report", kinds)
-    files = drop_folder.read_files(folder)
-    exports, used = [], []
-    for kind in kinds:
-        origin, read_records, annotation_format = _FILE_KINDS[kind]
-        exports.append(annotation_format(read_records(files)))
-        used.append(report.where(f"kind = '{kind}'").selectExpr(f"'{origin}' AS origin", "file_name"))
-    create_dataset(dataset, exports, settings, files=reduce(DataFrame.union, used))
-    return report
-
-
-def report_files(folder: Folder, reports: Folder, wanted_kinds: Sequence[str]) -> DataFrame:
-    """Publish the verdict on every file of a drop folder, warn of those that will be skipped, and return it."""
-    with reports.publish() as version:
-        (version / "files").write_table(drop_folder.check_folder(folder), file_format="json")
-    report = (version / "files").read_table("json")
-    skipped = {kind: files for kind, files in report.groupBy("kind").count().collect() if kind not in wanted_kinds}
-    if skipped:
-        logger.warning("Skipping files of other kinds in %s: %s. See %s.", folder.path, skipped, version.path)
-    return report
-
-
-def _create_requested(workspace: Workspace, documents: DataFrame, request: Row) -> DataFrame:
-    dataset, settings = workspace.dataset(request.dataset_name), DatasetSettings.from_request(request)
-    create_dataset(dataset, [documents], settings)
-    return dataset.documents().selectExpr(
-        f"{literal(dataset.name)} AS dataset_name",
-        f"count(DISTINCT struct({', '.join(map(identifier, _strata(settings))) or 'true'})) AS strata",
-        "coalesce(sum(size(spans)), 0) AS kept_spans",
-        *(f"count_if(split = '{split}') AS {split}_size" for split in SPLITS),
-    )
+    splitter: Splitter = split_exactly,
+) -> dict[str, Any]:
+    """Merge exports, split them, publish the documents with their manifest, and return that."""
+    return create_datasets({dataset: settings}, exports, splitter)[0]
 
 
 def create_requested_datasets(workspace: Workspace, exports: Sequence[DataFrame], requests: DataFrame) -> DataFrame:
-    """Create every valid dataset in a table of requests, parsing the exports only once.
+    """Create every valid dataset in a table of requests; nothing is written for the others.
 
-    Returns each request's ``status`` and, counted from what was stored, its strata, kept spans and split sizes.
-    Nothing is written for a rejected request.
+    Returns each request's ``status``, and for those created their strata, kept spans and split sizes.
     """
-    spark = requests.sparkSession
-    checked = checked_requests(requests)
-    summaries = Folder.scratch(spark, "dataset-summaries")
-    schema = "dataset_name string, strata bigint, kept_spans bigint, train_size bigint, test_size bigint"
-    summaries.declare_table(StructType.fromDDL(schema))
-    with cached(document_operators.union_documents(exports)) as documents:
-        for group in batched(checked.where("problem IS NULL").toLocalIterator(), MAX_CONCURRENT_ACTIONS):
-            created = concurrently(spark, *(partial(_create_requested, workspace, documents, row) for row in group))
-            reduce(DataFrame.union, created).write.mode("append").parquet(summaries.path)
-    statuses = checked.selectExpr("dataset_name", "coalesce(problem, 'created') AS status")
-    return statuses.join(summaries.read_table(), "dataset_name", "left")
+    report = []
+    for group in batched(checked_requests(requests).toLocalIterator(), DATASETS_PER_PASS):
+        report += [(row.dataset_name, row.problem, *[None] * len(SIZES)) for row in group if row.problem]
+        if valid := [row for row in group if not row.problem]:
+            wanted = {workspace.dataset(row.dataset_name): DatasetSettings.from_request(row) for row in valid}
+            for manifest in create_datasets(wanted, exports):
+                report.append((manifest["dataset_name"], "created", *map(manifest.get, SIZES)))
+    schema = f"dataset_name string, status string, {', '.join(f'{size} bigint' for size in SIZES)}"
+    return small_frame(requests.sparkSession, report, schema)
 
 
 def prepare_corpus(

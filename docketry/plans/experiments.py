@@ -11,8 +11,8 @@ from itertools import islice
 from pyspark.sql import DataFrame, Row
 
 from docketry.operators.scoring import corpus_scores_by_label
-from docketry.plans.datasets import DEFAULT_DATASET, create_dataset, prepare_corpus
-from docketry.plans.settings import DatasetSettings
+from docketry.plans.datasets import create_dataset, prepare_corpus
+from docketry.plans.settings import DEFAULT_DATASET, DatasetSettings
 from docketry.plans.workspace import Dataset, Experiment, Workspace
 from docketry.schemas import SPLITS, TEST, TRAIN
 from docketry.session import concurrently, small_frame

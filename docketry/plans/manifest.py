@@ -1,11 +1,14 @@
 """The manifest: one JSON file that says how a dataset was made and what it holds."""
 
+from collections import Counter
+from collections.abc import Mapping
 from dataclasses import asdict
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 
+from docketry.functions.sql import literal
 from docketry.operators import profile
 from docketry.operators.documents import CSV, JSON, OFFSET
 from docketry.plans.settings import DatasetSettings
@@ -14,7 +17,8 @@ from docketry.session import concurrently
 from docketry.sources.folder import Folder
 
 MANIFEST = "manifest.json"
-MAX_LISTED_ENTRIES = 10_000
+MAX_LISTED_ENTRIES = 50_000
+SIZES = ("strata", "kept_spans", "train_size", "test_size")
 
 _OVERALL_STATISTICS = (
     "train_proportion",
@@ -29,45 +33,54 @@ _OVERALL_STATISTICS = (
 _LABEL_STATISTICS = ("rows_with_label", "max_instances_per_row")
 
 
-def _listing(rows: DataFrame, overflow: Folder) -> list[dict[str, Any]] | None:
-    """Rows for the manifest. If they are too many for one document, they go to a table beside it instead."""
+def _listings(rows: DataFrame, title: str, versions: Mapping[str, Folder]) -> dict[str, list[dict[str, Any]] | None]:
+    """Each dataset's rows for its manifest. If they are too many for that, they go to a table beside it instead."""
     listed = rows.limit(MAX_LISTED_ENTRIES + 1).collect()
-    if len(listed) <= MAX_LISTED_ENTRIES:
-        return [row.asDict() for row in sorted(listed, key=repr)]
-    overflow.write_table(rows, file_format="json")
-    return None
+    if len(listed) > MAX_LISTED_ENTRIES:
+        for name, version in versions.items():
+            (version / title).write_table(rows.where(f"dataset_name = {literal(name)}"), file_format="json")
+        return dict.fromkeys(versions)
+    entries = {name: [] for name in versions}
+    for entry in (row.asDict() for row in sorted(listed, key=repr)):
+        entries[entry.pop("dataset_name")].append(entry)
+    return entries
 
 
-def write_manifest(
-    version: Folder, name: str, settings: DatasetSettings, annotated: DataFrame, split: DataFrame, files: DataFrame
-) -> None:
-    """Describe a dataset from its documents as ``annotated``, the ``split`` documents, and its input ``files``.
+def write_manifests(
+    versions: Mapping[str, Folder],
+    settings: Mapping[str, DatasetSettings],
+    annotated: DataFrame,
+    split: DataFrame,
+    files: DataFrame,
+) -> list[dict[str, Any]]:
+    """Write and return the manifests of some datasets, which are told apart by ``dataset_name``.
 
-    Span and label statistics are taken before labels are filtered, so they show what the choice of labels loses.
+    Span and label statistics come from the documents as ``annotated``, before labels are filtered, so they show
+    what the choice of labels loses. Sizes come from the ``split`` documents, file counts from the input ``files``.
     """
+    by = ["dataset_name"]
     listings = {
-        "labels": profile.label_statistics(annotated),
-        "label_counts": profile.split_label_counts(split),
-        "sources": profile.split_source_counts(split),
+        "labels": profile.label_statistics(annotated, by),
+        "label_counts": profile.split_label_counts(split, by),
+        "sources": profile.split_sizes(split, [*by, "source"]),
     }
-    file_counts, sizes, (span_counts,), *listed = concurrently(
-        version.spark,
+    sizes = profile.split_sizes(split, by, "count(DISTINCT stratum) AS strata", "sum(size(spans)) AS kept_spans")
+    file_counts, size_rows, span_rows, *listed = concurrently(
+        files.sparkSession,
         profile.file_counts(files).collect,
-        profile.split_sizes(split).collect,
-        profile.span_count_summary(annotated).collect,
-        *(partial(_listing, rows, version / title) for title, rows in listings.items()),
+        sizes.withColumnsRenamed({f"{side}_documents": f"{side}_size" for side in SPLITS}).collect,
+        profile.span_count_summary(annotated, by).collect,
+        *(partial(_listings, rows, title, versions) for title, rows in listings.items()),
     )
-    file_counts, sizes = dict(file_counts), dict(sizes)
-    manifest = {
-        "dataset_name": name,
-        **asdict(settings),
-        "num_csvs": file_counts.get(CSV, 0) + file_counts.get(OFFSET, 0),
-        "num_jsons": file_counts.get(JSON, 0),
-        **{f"{side}_size": sizes.get(side, 0) for side in SPLITS},
-        **span_counts.asDict(),
-        "statistics": dict(zip(listings, listed, strict=True)),
-    }
-    version.write_json(MANIFEST, manifest)
+    files_of = Counter(dict(file_counts))
+    shared = {"num_csvs": files_of[CSV] + files_of[OFFSET], "num_jsons": files_of[JSON], **dict.fromkeys(SIZES, 0)}
+    manifests = {name: {"dataset_name": name, **asdict(settings[name]), **shared} for name in versions}
+    for totals in size_rows + span_rows:
+        manifests[totals.dataset_name] |= totals.asDict()
+    for name, manifest in manifests.items():
+        manifest["statistics"] = {title: entries[name] for title, entries in zip(listings, listed, strict=True)}
+        versions[name].write_json(MANIFEST, manifest)
+    return list(manifests.values())
 
 
 def manifest_statistics(version: Folder) -> DataFrame:

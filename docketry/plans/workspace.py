@@ -18,6 +18,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry.functions.sql import literal
+from docketry.plans.manifest import MANIFEST
 from docketry.sources.folder import Folder, safe_name
 from docketry.sources.split_csv import read_split_csv, write_split_csv
 from docketry.tagger.model import Tagger
@@ -43,6 +44,10 @@ class Dataset:
         """The stored documents with their spans."""
         return _of_split((self.versions.latest() / "documents").read_table(), split)
 
+    def manifest(self) -> dict[str, Any]:
+        """How the stored documents were made, and what they hold."""
+        return self.versions.latest().read_json(MANIFEST)
+
     def _corpus_versions(self) -> Folder:
         """A corpus lives with the documents it came from, so that replacing those never leaves a stale one in use."""
         return (self.versions.latest_or_none() or self.folder) / "corpus"
@@ -117,7 +122,7 @@ class Experiment:
 
 @dataclass(frozen=True)
 class Workspace:
-    """A shared folder of datasets and experiments. Any non-empty text may be a name."""
+    """A shared folder of datasets and experiments. Any text may be a name."""
 
     folder: Folder
 

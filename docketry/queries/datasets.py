@@ -7,6 +7,7 @@ from docketry.functions.sql import string_array
 from docketry.labels import CORE_LABELS, KNOWN_LABELS
 from docketry.operators import documents, profile, splitting
 from docketry.plans import datasets
+from docketry.plans.file_intake import create_dataset_from_folder
 from docketry.plans.manifest import manifest_statistics
 from docketry.plans.settings import BY_LABEL, DatasetSettings
 from docketry.plans.workspace import Dataset, Workspace
@@ -46,16 +47,9 @@ def create_dataset_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def create_dataset_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a dataset straight from the drop folder, and count what each court contributed."""
     dataset = Workspace.scratch(spark).dataset("core_terms")
-    datasets.create_dataset_from_folder(dataset, unpacked_folder(spark, data_dir))
-    return (
-        dataset.documents()
-        .groupBy("source")
-        .agg(
-            *(F.expr(f"count_if(origin = '{kind}') AS {kind}_documents") for kind in (documents.CSV, documents.JSON)),
-            F.expr("sum(size(spans)) AS kept_spans"),
-            *(F.expr(f"count_if(split = '{split}') AS {split}_documents") for split in SPLITS),
-        )
-    )
+    create_dataset_from_folder(dataset, unpacked_folder(spark, data_dir))
+    origins = [f"count_if(origin = '{origin}') AS {origin}_documents" for origin in (documents.CSV, documents.JSON)]
+    return profile.split_sizes(dataset.documents(), ["source"], *origins, "sum(size(spans)) AS kept_spans")
 
 
 def create_configured_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,14 +71,8 @@ def dataset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             documents.from_tasks(read_table(spark, data_dir, "annotation_tasks")),
         ]
     )
-    return (
-        splitting.stratified_split(stacked, ["source"])
-        .groupBy("origin")
-        .agg(
-            F.expr("count(DISTINCT file_name) AS files"),
-            *(F.expr(f"count_if(split = '{split}') AS {split}_documents") for split in SPLITS),
-        )
-    )
+    split = splitting.stratified_split(stacked, ["source"])
+    return profile.split_sizes(split, ["origin"], "count(DISTINCT file_name) AS files")
 
 
 def split_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docketry.functions.span_cells import cell_objects
 from docketry.functions.spans import covered_text, label_of, span_count
 from docketry.operators import documents
-from docketry.plans.datasets import report_files
+from docketry.plans.file_intake import report_files
 from docketry.plans.settings import preview_renames
 from docketry.sources import csv_exports, drop_folder, task_exports
 from docketry.sources.folder import Folder

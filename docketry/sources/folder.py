@@ -25,9 +25,7 @@ _VERSION_NAME = re.compile(r"v(\d+)")
 
 def safe_name(name: str) -> str:
     """Percent-encode a name so that it is one path segment, neither hidden from Spark nor read as a pattern."""
-    if not name:
-        raise ValueError("A name must not be empty.")
-    return re.sub(r"^[._]", lambda hiding: f"%{ord(hiding.group()):02X}", quote(name, safe=""))
+    return re.sub(r"^[._]", lambda hiding: f"%{ord(hiding.group()):02X}", quote(name, safe="")) or "%"
 
 
 @dataclass(frozen=True)
