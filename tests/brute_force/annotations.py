@@ -89,7 +89,7 @@ def file_records(file):
         return "ignored", None
     if not (content or "").strip():
         return "empty", None
-    content = content.removeprefix("﻿")
+    content = content.removeprefix("\ufeff")
     if name.endswith(".json"):
         try:
             tasks = strict_json(content)

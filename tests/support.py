@@ -8,6 +8,8 @@ from pathlib import Path
 import duckdb
 import pyarrow.parquet as pq
 
+from docketry.streaming.inputs import watch
+
 
 class Tables(dict):
     """The tables of a data folder as lists of dicts, loaded on first use."""
@@ -55,3 +57,20 @@ def plan_of(frame):
 def files_under(folder):
     """The content of every file below a local ``Folder``."""
     return {path: path.read_bytes() for path in Path(folder.path).rglob("*") if path.is_file()}
+
+
+def run_with_a_stop(folder, tables, name, start):
+    """Deliver the later half of a table, lose the record that its batch finished, and then deliver the rest."""
+    table, inbox, output = pq.read_table(f"{tables.folder}/{name}.parquet"), folder / "inbox", folder / "output"
+    inbox.create()
+    pq.write_table(table[len(table) // 2 :], f"{inbox.path}/later.parquet")
+    start(watch(inbox, name), output).awaitTermination()
+    (commit,) = Path(output.path).rglob("commits/0")
+    commit.unlink()
+    commit.with_name(".0.crc").unlink(missing_ok=True)
+
+    pq.write_table(table[: len(table) // 2], f"{inbox.path}/earlier.parquet")
+    resumed = start(watch(inbox, name), output)
+    resumed.awaitTermination()
+    assert [progress.batchId for progress in resumed.recentProgress] == [0, 1]
+    return output
