@@ -52,7 +52,7 @@ def _chain_start(compat: bool) -> str:
 
 
 def _chain(compat: bool) -> str:
-    """Each part that is present sets an empty group named after its unit, which a back reference can test."""
+    """Each part that is present sets an empty group named after its unit, which later parts of a pattern can test."""
     parts = (f"(?:{_SEPARATORS}{_part((unit,), compat)}(?<{unit.name}>))?" for unit in UNITS)
     return _chain_start(compat) + "".join(parts)
 

@@ -17,7 +17,6 @@ _SHAPE_RULES = (
     (r"\p{Lu}", "X"),
     (r"(XXXX)X+|(xxxx)x+", "$1$2"),
 )
-_PLAIN_SHAPES = {"[0-9]++": "dddd", "[A-Z]++": "XXXX", "[a-z]++": "xxxx", "[A-Z][a-z]++": "Xxxxx"}
 
 
 def token_texts(text: str) -> str:
@@ -42,7 +41,7 @@ def tokens(text: str) -> str:
     return let(
         pieces=f"regexp_extract_all({spaced}, {literal(piece_pattern)}, 0)",
         countdown="flatten(transform(pieces, piece -> sequence(length(piece), 1, -1)))",
-        ends="filter(transform(countdown, (remaining, place) -> if(remaining = 1, place + 1, 0)), stop -> stop > 0)",
+        ends="array_remove(transform(countdown, (remaining, place) -> if(remaining = 1, place + 1, 0)), 0)",
         result="""zip_with(
             transform(pieces, piece -> ltrim(piece)), ends,
             (token, stop) -> named_struct('start', stop - length(token), 'end', stop, 'text', token))""",
@@ -54,12 +53,20 @@ def shape(token: str) -> str:
     general = token
     for pattern, replacement in _SHAPE_RULES:
         general = f"regexp_replace({general}, {literal(pattern)}, '{replacement}')"
-    # Nearly all tokens have a plain shape, and recognising it is twice as fast as the general rewrite.
-    plain = " ".join(
-        f"WHEN {token} RLIKE '^{pattern}$' THEN substring('{symbols}', 1, length({token}))"
-        for pattern, symbols in _PLAIN_SHAPES.items()
-    )
-    return f"CASE WHEN {token} < '0' THEN {token} {plain} ELSE {general} END"
+
+    def starts_in(first: str, last: str) -> str:
+        return f"{token} >= '{first}' AND {token} < '{chr(ord(last) + 1)}'"
+
+    # Nearly all tokens have a plain shape, and recognising it is several times faster than the general rewrite.
+    is_ascii = f"length({token}) = octet_length({token})"
+    plain = {
+        "dddd": starts_in("0", "9"),
+        "XXXX": f"{starts_in('A', 'Z')} AND {token} = upper({token}) AND {is_ascii}",
+        "xxxx": f"{starts_in('a', 'z')} AND {token} = lower({token}) AND {is_ascii}",
+        "Xxxxx": f"{starts_in('A', 'Z')} AND {token} RLIKE '^.[a-z]++$'",
+    }
+    cases = " ".join(f"WHEN {test} THEN substring('{symbols}', 1, length({token}))" for symbols, test in plain.items())
+    return f"CASE {cases} WHEN {token} < 'A' THEN {token} ELSE {general} END"
 
 
 def attributes(token: str) -> dict[str, str]:

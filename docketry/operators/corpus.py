@@ -44,9 +44,8 @@ def build_corpus(documents: DataFrame, keep_empty: bool = False) -> DataFrame:
     An entity is ``struct<start, end, token_start, token_end, label>``. A document stays even if it keeps none.
     """
     entity = "struct(kept.start, kept.end, kept.token_start, kept.token_end, kept.label)"
-    return with_tokens(trainable(documents, keep_empty)).selectExpr(
-        "* EXCEPT (spans)", f"coalesce(transform({alignment.disjoint(_ALIGNED)}, kept -> {entity}), array()) AS entities"
-    )
+    entities = f"coalesce(transform({alignment.disjoint(_ALIGNED)}, kept -> {entity}), array())"
+    return with_tokens(trainable(documents, keep_empty)).selectExpr("* EXCEPT (spans)", f"{entities} AS entities")
 
 
 def list_entities(corpus: DataFrame, keep: Sequence[str], keep_empty: bool = False) -> DataFrame:
@@ -74,8 +73,8 @@ def list_entity_texts(corpus: DataFrame, keep: Sequence[str], text_column: str =
     entity_text = text_between(identifier(text_column), "entity.start", "entity.end")
     return corpus.selectExpr(
         *map(identifier, keep),
-        f"""inline(transform(entities, entity -> named_struct(
-            'span_start', entity.start, 'span_end', entity.end, 'label', entity.label, 'entity_text', {entity_text})))""",
+        f"""inline(transform(entities, entity -> struct(
+            entity.start AS span_start, entity.end AS span_end, entity.label, {entity_text} AS entity_text)))""",
     )
 
 

@@ -22,11 +22,15 @@ class Lookup:
     table: DataFrame
     size_bytes: int
 
+    @classmethod
+    def measured(cls, table: DataFrame) -> "Lookup":
+        """Measure a table that is cheap to read again."""
+        return cls(table, table.selectExpr(TABLE_BYTES).collect()[0][0])
+
     @classmethod
     def computed(cls, table: DataFrame) -> "Lookup":
         """Compute a derived table once, and measure it."""
-        stored = checkpointed(table)
-        return cls(stored, stored.selectExpr(TABLE_BYTES).collect()[0][0])
+        return cls.measured(checkpointed(table))
 
     @property
     def fits_broadcast(self) -> bool:

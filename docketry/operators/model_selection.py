@@ -46,7 +46,11 @@ def _document_patterns(comparison: Comparison) -> DataFrame:
     predicted_on = (
         comparison.judged()
         .groupBy(*CHECKPOINT, "doc_id")
-        .agg(F.expr("count_if(hit) AS hits"), F.expr("count(*) AS predicted"), F.expr("bigint(max(size(gold))) AS gold"))
+        .agg(
+            F.expr("count_if(hit) AS hits"),
+            F.expr("count(*) AS predicted"),
+            F.expr("bigint(max(size(gold))) AS gold"),
+        )
     )
     moves = predicted_on.selectExpr(
         *CHECKPOINT, "stack(2, 0L, gold, -1L, hits, gold + predicted, 1L) AS (matches, entities, documents)"

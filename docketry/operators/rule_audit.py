@@ -67,8 +67,8 @@ def agreement_with_annotations(documents: DataFrame, rules: Rules = DEFAULT_RULE
     )
     read = with_type_and_term(span_ranges(documents.select("text", "spans"), rules=rules), rules=rules)
     paired = read.selectExpr("sentence_type", "term_days", f"CASE {by_type} END AS annotated")
-    types = [F.expr("coalesce(annotated.type, 'none') AS annotated_type"), F.expr("coalesce(sentence_type, 'none') AS rule_type")]
-    return paired.groupBy(*types).agg(
+    types = ("coalesce(annotated.type, 'none') AS annotated_type", "coalesce(sentence_type, 'none') AS rule_type")
+    return paired.groupBy(*map(F.expr, types)).agg(
         F.expr("count(*) AS documents"),
         F.expr("count(term_days, annotated.least) AS comparable"),
         F.expr("count_if(term_days BETWEEN annotated.least AND annotated.most) AS term_in_range"),

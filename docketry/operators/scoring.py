@@ -86,7 +86,7 @@ class Comparison:
 
     def predictions(self) -> DataFrame:
         """One row per checkpoint and entity that it predicts."""
-        return self._relevant_proposals().distinct()
+        return self._complete_proposals().distinct().join(self.documents, "doc_id", "semi")
 
     def judged(self) -> DataFrame:
         """The ``predictions`` with their document's ``source`` and ``gold``, and whether they are a ``hit``."""

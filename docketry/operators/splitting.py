@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.sql import identifier
-from docketry.operators.joins import Lookup
+from docketry.operators.joins import TABLE_BYTES, Lookup
 from docketry.schemas import TEST, TRAIN
+from docketry.session import checkpointed
 
 DEFAULT_TRAIN_PROPORTION = 0.9
+MAX_RANKED_ROWS = 2_000_000
 
-_BUCKET_BITS = 14
+_BUCKET_BITS = 8
 
 
 def check_proportion(train_proportion: float | None) -> None:
@@ -40,25 +42,36 @@ def _side(is_train: str) -> Column:
     return F.expr(f"if({is_train}, '{TRAIN}', '{TEST}')")
 
 
-def _last_train_tickets(drawn: DataFrame) -> Lookup:
-    """Per ``_stratum``, the ``_ticket`` with which its quota is full; no row if the quota is zero.
-
-    No stratum is sorted or gathered. Counting the lots in buckets shows in which bucket the quota runs out, and
-    only that one, a 16,384th of the stratum, is ranked.
-    """
-    tickets = drawn.selectExpr("_stratum", "_ticket", f"shiftright(_ticket.lot, {64 - _BUCKET_BITS}) AS bucket")
+def _boundary_buckets(contenders: DataFrame, bucket: str) -> DataFrame:
+    """Per stratum: the bucket in which its train places run out, its size, and the ``places_left`` for it."""
     quota = "bigint(rint(_stratum._proportion * sum(size) OVER (PARTITION BY _stratum)))"
-    in_earlier_buckets = "sum(size) OVER (PARTITION BY _stratum ORDER BY bucket) - size"
-    boundaries = Lookup.computed(
-        tickets.groupBy("_stratum", "bucket")
+    in_earlier_buckets = "(sum(size) OVER (PARTITION BY _stratum ORDER BY boundary) - size)"
+    return (
+        contenders.groupBy("_stratum", "places_left", F.expr(f"{bucket} AS boundary"))
         .agg(F.expr("count(*) AS size"))
-        .selectExpr("_stratum", "bucket AS boundary", "size", f"{quota} - ({in_earlier_buckets}) AS places_left")
+        .selectExpr("* EXCEPT (places_left)", f"coalesce(places_left, {quota}) - {in_earlier_buckets} AS places_left")
         .where("places_left BETWEEN 1 AND size")
     )
+
+
+def _last_train_tickets(drawn: DataFrame) -> Lookup:
+    """Per ``_stratum``, the ``_ticket`` that takes its last train place; no row if it has no such places.
+
+    No stratum is sorted or gathered. Counting the lots by their leading bits shows in which bucket the places run
+    out. That bucket is divided again until it is small enough for one task, and only then ranked.
+    """
+    tickets = drawn.selectExpr("_stratum", "_ticket")
+    contenders = tickets.selectExpr("*", "bigint(NULL) AS places_left")
+    for shift in range(64 - _BUCKET_BITS, 0, -_BUCKET_BITS):
+        bucket = f"shiftright(_ticket.lot, {shift})"
+        boundaries = checkpointed(_boundary_buckets(contenders, bucket))
+        size_bytes, largest = boundaries.selectExpr(TABLE_BYTES, "coalesce(max(size), 0)").collect()[0]
+        located = Lookup(boundaries, size_bytes).join_to(tickets, "_stratum", ["_ticket"], "inner")
+        contenders = located.where(f"{bucket} = boundary")
+        if largest <= MAX_RANKED_ROWS:
+            break
     return Lookup.computed(
-        boundaries.join_to(tickets, "_stratum", ["_ticket"], "inner")
-        .where("bucket = boundary")
-        .selectExpr("*", "row_number() OVER (PARTITION BY _stratum ORDER BY _ticket) AS place")
+        contenders.selectExpr("*", "row_number() OVER (PARTITION BY _stratum ORDER BY _ticket) AS place")
         .where("place = places_left")
         .selectExpr("_stratum", "_ticket AS _last_train_ticket")
     )

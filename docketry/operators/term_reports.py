@@ -56,7 +56,7 @@ def monthly_trends(terms: DataFrame) -> DataFrame:
 
 
 def daily_totals(terms: DataFrame) -> DataFrame:
-    """Per date of ``filed_at`` and type: the records, those with a term, and the days imposed. Accepts streams."""
+    """Per date of ``filed_at`` and type: the records, those with a term, and the days imposed."""
     return terms.groupBy(F.expr("date(filed_at) AS filed_date"), "sentence_type").agg(
         F.expr("count(*) AS records"),
         F.expr("count(term_days) AS records_with_term"),
@@ -69,9 +69,8 @@ def top_phrases(texts: DataFrame, limit: int, rules: Rules = DEFAULT_RULES) -> D
     mentions = texts.selectExpr("text", f"{rules.sentence_type('text')} AS sentence_type").selectExpr(
         "sentence_type", f"explode({durations.mention_phrases('text', rules.compat)}) AS phrase"
     )
-    counted = (
-        mentions.where("sentence_type IS NOT NULL").groupBy("sentence_type", "phrase").agg(F.expr("count(*) AS records"))
-    )
+    typed = mentions.where("sentence_type IS NOT NULL")
+    counted = typed.groupBy("sentence_type", "phrase").agg(F.expr("count(*) AS records"))
     # Spark applies a limit on row_number in every task before the shuffle, so no type's phrases meet in one place.
     ranked = counted.selectExpr(
         "*", "row_number() OVER (PARTITION BY sentence_type ORDER BY records DESC, phrase) AS phrase_rank"

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from docketry.operators.analysis import DEFAULT_RULES, Rules, with_type_and_term
 from docketry.operators.documents import task_spans
 from docketry.operators.rule_audit import COMPLETE, coverage_by_source, with_outcome
-from docketry.sources.current_table import CurrentTable
+from docketry.plans.current_table import CurrentTable
 from docketry.sources.folder import Folder
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docketry.operators import rule_audit, term_reports
 from docketry.operators.analysis import with_type_and_term
+from docketry.plans.current_table import latest_per_key
 from docketry.plans.deliveries import hand_over_for_review
-from docketry.sources.current_table import latest_per_key
 from docketry.sources.folder import Folder
 from docketry.sources.tables import read_spread
 

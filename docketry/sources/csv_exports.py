@@ -80,10 +80,15 @@ def read_span_rows(files: DataFrame, columns: Mapping[str, str] = SPAN_COLUMNS)
     return read_columns(files, columns)
 
 
-def read_offset_rows(files: DataFrame, columns: Mapping[str, str] = OFFSET_COLUMNS) -> DataFrame:
-    """The records of offset CSV files. An offset that is no whole 32-bit number becomes null."""
+def with_typed_offsets(records: DataFrame) -> DataFrame:
+    """Read the offsets of offset records as numbers. One that is no whole 32-bit number becomes null."""
     offsets = [
         f"try_cast(get(regexp_extract_all({column}, {literal(_WHOLE_NUMBER)}, 1), 0) AS int) AS {column}"
         for column in ("begin_offset", "end_offset")
     ]
-    return read_columns(files, columns).selectExpr("row_id", "file_name", "text", *offsets)
+    return records.selectExpr("row_id", "file_name", "text", *offsets)
+
+
+def read_offset_rows(files: DataFrame, columns: Mapping[str, str] = OFFSET_COLUMNS) -> DataFrame:
+    """The records of offset CSV files: ``row_id``, ``file_name``, ``text``, ``begin_offset`` and ``end_offset``."""
+    return with_typed_offsets(read_columns(files, columns))

@@ -1,0 +1,44 @@
+"""Exports that are too large to be read as one value, streamed record by record through Spark's own sources.
+
+The rows have the same columns as those from a drop folder, and go through the same annotation formats. Their
+``row_id`` is a position in the scan: it survives a retried task, but not a change of the files or of how Spark
+partitions them. Store the rows once if a split must be repeatable.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
+
+from docketry.functions.characters import is_blank, without_byte_order_mark
+from docketry.functions.sql import identifier
+from docketry.sources.csv_exports import OFFSET_COLUMNS, SPAN_COLUMNS, with_typed_offsets
+from docketry.sources.task_exports import task_list, typed_fields
+
+_DIALECT = {"multiLine": True, "escape": '"'}
+_IDENTITY = ("monotonically_increasing_id() AS row_id", "_metadata.file_name AS file_name")
+
+
+def scan_span_rows(spark: SparkSession, paths: Sequence[str], columns: Mapping[str, str] = SPAN_COLUMNS) -> DataFrame:
+    """The records of span CSV files of any size that share one header. A differing header is an error."""
+    header = spark.read.options(**_DIALECT).csv(list(paths)).first()
+    schema = StructType([StructField(name or "", StringType()) for name in header])
+    records = spark.read.options(**_DIALECT, header=True, enforceSchema=False).schema(schema).csv(list(paths))
+    return records.selectExpr(*_IDENTITY, *(f"{identifier(name)} AS {column}" for column, name in columns.items()))
+
+
+def scan_offset_rows(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The records of offset CSV files of any size that share one header."""
+    return with_typed_offsets(scan_span_rows(spark, paths, OFFSET_COLUMNS))
+
+
+def scan_task_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The tasks of JSON Lines files, which many tasks can read at once. A malformed line is an error."""
+    lines = spark.read.text(list(paths)).selectExpr(*_IDENTITY, "value").where(f"NOT {is_blank('value')}")
+    tasks = task_list(f"concat('[', {without_byte_order_mark('value')}, ']')")
+    malformed = "raise_error(concat('A line of ', file_name, ' is not one JSON object.'))"
+    return (
+        lines.selectExpr("row_id", "file_name", f"{tasks} AS tasks")
+        .selectExpr("row_id", "file_name", f"if(array_size(tasks) = 1, tasks[0], {malformed}) AS task")
+        .selectExpr("row_id", "file_name", *typed_fields("task"))
+    )

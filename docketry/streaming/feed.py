@@ -1,15 +1,16 @@
 """Streaming jobs on the feed of sentencing records."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docketry.operators.analysis import DEFAULT_RULES, Rules, analyze_sentences, with_type_and_term
 from docketry.operators.corpus import list_entity_texts
 from docketry.operators.duration_search import search_durations
 from docketry.operators.term_reports import daily_totals
-from docketry.sources.current_table import CurrentTable
+from docketry.plans.current_table import CurrentTable
 from docketry.sources.folder import Folder
-from docketry.streaming.sinks import append_batches_to, append_to, for_each_batch, publish_totals, state_on_disk
+from docketry.streaming.sinks import add_to_totals, append_batches_to, append_to, for_each_batch, state_on_disk
 from docketry.tagger.model import Tagger
 
 
@@ -41,17 +42,24 @@ def keep_daily_totals(
 ) -> StreamingQuery:
     """Keep the days imposed per filing date and sentence type, counting resent rows once.
 
-    Records and resends may be any amount late, so there is no watermark. Instead of each row, the state holds its
-    32-byte digest, and texts are analysed before the shuffle so that they need not travel.
+    Records and resends may be any amount late, so there is no watermark, and the state holds a digest of every
+    record. Resends are found by an aggregate rather than by ``dropDuplicates``, because only an aggregate collapses
+    a flood of copies before the shuffle: a record is new if the batch that last saw it also saw it first.
     """
     terms = with_type_and_term(feed.where("filed_at IS NOT NULL"), rules=rules).selectExpr(
-        "unhex(sha2(to_json(struct(sentence_id, source, text, string(filed_at) AS filed_at)), 256)) AS digest",
+        "unhex(sha2(to_json(struct(sentence_id, source, text)), 256)) AS digest",
         "filed_at",
         "sentence_type",
         "term_days",
     )
+    sightings = terms.selectExpr("*", "current_timestamp() AS batch_time").groupBy(*terms.columns)
+    records = sightings.agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+
+    def add_new_records(batch: DataFrame, number: int) -> None:
+        add_to_totals(folder, daily_totals(batch.where("is_new")), ["filed_date", "sentence_type"], number)
+
     with state_on_disk(feed.sparkSession):
-        return publish_totals(daily_totals(terms.dropDuplicates(["digest"])), folder, every)
+        return for_each_batch(records, folder, every, add_new_records, "update")
 
 
 def type_table(folder: Folder) -> CurrentTable:

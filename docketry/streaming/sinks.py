@@ -3,8 +3,10 @@
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from docketry.sources.folder import Folder
@@ -54,17 +56,23 @@ def append_batches_to(
     return for_each_batch(stream, folder, every, append)
 
 
+def _publish(folder: Folder, totals: DataFrame, batch_number: int) -> None:
+    with folder.publish() as version:
+        (version / "totals").write_table(totals)
+        version.write_json("batch.json", batch_number)
+
+
 def publish_totals(totals: DataFrame, folder: Folder, every: str | None) -> StreamingQuery:
     """Publish a small streaming aggregate in full after each batch, to be read by ``current_totals``."""
+    return for_each_batch(totals, folder, every, partial(_publish, folder), "complete")
 
-    def publish(batch: DataFrame, _number: int) -> None:
-        with folder.publish() as version:
-            (version / "totals").write_table(batch)
 
-    if folder.latest_or_none() is None:
-        with folder.publish() as nothing_yet:
-            (nothing_yet / "totals").declare_table(totals.schema)
-    return for_each_batch(totals, folder, every, publish, "complete")
+def add_to_totals(folder: Folder, increments: DataFrame, keys: Sequence[str], batch_number: int) -> None:
+    """Publish the totals of all earlier batches plus this batch's increments. Repeating that adds nothing twice."""
+    earlier = next((version for version in folder.versions() if version.read_json("batch.json") < batch_number), None)
+    summands = increments.union((earlier / "totals").read_table()) if earlier else increments
+    sums = [F.expr(f"sum({column}) AS {column}") for column in increments.columns if column not in keys]
+    _publish(folder, summands.groupBy(*keys).agg(*sums), batch_number)
 
 
 def current_totals(folder: Folder) -> DataFrame:

@@ -74,7 +74,8 @@ def cell_spans(cell):
 
 
 def task_spans(task):
-    results = [entry for annotation in task.get("annotations") or [] for entry in (annotation or {}).get("result") or []]
+    annotations = filter(None, task.get("annotations") or [])
+    results = [entry for annotation in annotations for entry in annotation.get("result") or []]
     return [span_of(entry["value"]) for entry in results if entry and entry.get("value") is not None]
 
 
@@ -131,7 +132,7 @@ def aligned(text, spans):
 
 def resolved(text, spans):
     kept, taken = [], set()
-    for entity in sorted(aligned(text, spans), key=lambda e: (e.token_start - e.token_end, e.token_start, e.span_index)):
+    for entity in sorted(aligned(text, spans), key=lambda e: (e.token_start - e.token_end, e.start, e.span_index)):
         if taken.isdisjoint(covered := range(entity.token_start, entity.token_end)):
             kept.append(entity)
             taken.update(covered)

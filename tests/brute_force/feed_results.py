@@ -140,7 +140,9 @@ def monthly_term_trends(tables):
 
 def top_duration_phrases(tables):
     mentioned = (
-        (rules.sentence_type(text), (find.phrase, find.days)) for _, text in texts(tables) for find in rules.mentions(text)
+        (rules.sentence_type(text), (find.phrase, find.days))
+        for _, text in texts(tables)
+        for find in rules.mentions(text)
     )
     for kind, phrases in grouped(mentioned):
         ranked = sorted(Counter(phrases).items(), key=lambda item: (-item[1], item[0][0]))

@@ -16,7 +16,7 @@ TEXTS = [
     "conﬁnement ﬁve days, five days",
     "📎📎📎📎📎📎📎📎📎 ab 30 days 𝐀𝐀𝐀𝐀𝐀𝐀𝐀𝐀𝐀𝐀𝐀𝐀 2 years 𝐀two weeks",
     "ßusp ３０ days 通訳 7\u00a0days İΣ ΑΣ",
-    'say "hi", back\\slash\r\nline\rfeed\n end ',
+    'say "hi", back\\slash\r\nline\rfeed\n \x00 \\N end ',
     "JAIL" + " " * 20_000 + "x" + "-" * 20_000 + "30 DAYS" + ", " * 10_000 + "4 HOURS PROBATION",
     "PROBATION " + "7" * 3000 + " YEARS; 1000000000 MONTHS; 999999999 WEEKS; 0000000000012 YEARS",
     "; ".join(f"JAIL {number} DAYS" for number in range(600)),
@@ -31,7 +31,8 @@ FRAGMENTS = (
 
 CELLS = [
     *(None, "", " \n", "None", " nan ", "<NA>", "NaN", "null", "[]", "''", '"None"', "'[]'", "\u00a0[{}]\u00a0"),
-    *("True", "17", "{}", "[1]", "[None]", "['a']", "['']", "[[]]", "[{}, 1]", "[{}, None]", "[{},]", "[{}] x", "[{}]]"),
+    *("True", "17", "{}", "[1]", "[None]", "['a']", "['']", "[[]]", "[{}, 1]", "[{}, None]", "[{},]"),
+    *("[{}] x", "[{}]]"),
     *("[{}], [{}]", '[], [{"_seal": 0}]]', "[{'start': 1", "[{'start': Infinity}]", "[{'a': Nonesuch}]", "[{'a': 01}]"),
     "__import__('os').getcwd()",
     json.dumps(json.dumps("[{}]")),

@@ -24,7 +24,8 @@ def dev_documents(tables):
 def test_experiment_from_exports(spark, sample):
     (row,) = tagging.run_experiment(spark, sample.folder).collect()
     documents = list(expected.exported(sample))
-    corpus = [resolved(doc.text, expected.kept(doc)) for doc in documents if doc.text is not None and expected.kept(doc)]
+    kept = [(doc.text, expected.kept(doc)) for doc in documents]
+    corpus = [resolved(text, spans) for text, spans in kept if text is not None and spans]
     train = expected.train_size(doc.source for doc in documents)
     assert row[:4] == (train, len(documents) - train, len(corpus), sum(map(len, corpus)))
     assert row.ents_f == 2 * row.tp / (2 * row.tp + row.fp + row.fn) >= 0.8

@@ -19,10 +19,8 @@ class Pipeline:
     def pipe(self, texts):
         for text in texts:
             assert len(text) <= self.max_length
-            spans = [match.span() for match in re.finditer(self.meta["word"], text)]
-            yield SimpleNamespace(
-                ents=[SimpleNamespace(start_char=start, end_char=end, label_=self.meta["label"]) for start, end in spans]
-            )
+            spans, label = [match.span() for match in re.finditer(self.meta["word"], text)], self.meta["label"]
+            yield SimpleNamespace(ents=[SimpleNamespace(start_char=a, end_char=b, label_=label) for a, b in spans])
 
 load = Pipeline
 """

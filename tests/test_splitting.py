@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from docketry.operators import joins
+from docketry.operators import joins, splitting
 from docketry.operators.splitting import stable_split, stratified_split
 from docketry.queries import datasets
 from tests.brute_force.annotations import CORE, document_spans
@@ -45,6 +45,12 @@ def test_split_is_the_same_when_the_strata_are_too_many_to_broadcast(spark, monk
     assert_same_rows(salted.collect(), expected)
 
 
+def test_split_is_the_same_when_a_boundary_bucket_must_be_divided_again(spark, monkeypatch):
+    expected = stratified_split(skewed_rows(spark), ["source"]).collect()
+    monkeypatch.setattr(splitting, "MAX_RANKED_ROWS", 1)
+    assert_same_rows(stratified_split(skewed_rows(spark), ["source"]).collect(), expected)
+
+
 def test_no_stratum_columns_mean_one_stratum(spark):
     assert Counter(row.split for row in stratified_split(skewed_rows(spark, 15), []).collect())["train"] == 14
 

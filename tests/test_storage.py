@@ -5,9 +5,9 @@ from unittest.mock import Mock
 
 import pytest
 
+from docketry.plans.current_table import CurrentTable
 from docketry.plans.deliveries import hand_over_for_review, review_table
 from docketry.session import shared_folder, small_frame
-from docketry.sources.current_table import CurrentTable
 from docketry.sources.folder import safe_name
 from tests.support import assert_same_rows
 

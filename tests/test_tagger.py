@@ -48,7 +48,8 @@ def test_held_out_accuracy(spark, sample):
 
     labels = {entity.label for _, _, entities in annotation_results.corpus(sample) for entity in entities}
     sets = gold, predicted & gold, predicted - gold, gold - predicted
-    expected = [(label, *(sum(label in (None, entity[3]) for entity in own) for own in sets)) for label in {None, *labels}]
+    expected = [(label, *(sum(entity[3] == label for entity in own) for own in sets)) for label in labels]
+    expected.append((None, *map(len, sets)))
     assert_same_rows((row[:5] for row in tagging.evaluate_tagger(spark, sample.folder).collect()), expected)
 
 
