@@ -30,12 +30,21 @@ UNITS = (
     Unit("hours", "H[OURS]*", 0.04167),
 )
 
-CONTEXT_LENGTH = 10
-CONTEXT_PADDING = "#" * CONTEXT_LENGTH
-
+# What may stand between the parts of a chain.
 _SEPARATOR = r"(?:[\s\-,&+]|AND)"
 _SEPARATORS = f"{_SEPARATOR}*+"
 
+# A shorthand, which is not part of an amount or of another number, and what must follow it.
+_SHORTHAND = r"(?<![$0-9])(?<![$0-9]\s)11[\s\-/]++[123]?[0-9]"
+_SPACE_AND_NO_UNIT = r"\s(?!YE|MO|DA)"
+
+# The further conditions of the default mode.
+_NOT_INSIDE_A_NUMBER = r"(?<![0-9])(?<![0-9]\.)"
+_NOT_INSIDE_A_DATE = r"(?<![0-9][\-/])"
+
+CONTEXT_LENGTH = 10
+CONTEXT_PADDING = "#" * CONTEXT_LENGTH
+
 
 def _part(units: tuple[Unit, ...], compat: bool) -> str:
     """A number followed by one of some units."""
@@ -47,8 +56,7 @@ def _part(units: tuple[Unit, ...], compat: bool) -> str:
 
 
 def _chain_start(compat: bool) -> str:
-    whole_number = "" if compat else r"(?<![0-9])(?<![0-9]\.)"
-    return f"(?={_part(UNITS, compat)}){whole_number}"
+    return f"(?={_part(UNITS, compat)}){'' if compat else _NOT_INSIDE_A_NUMBER}"
 
 
 def _chain(compat: bool) -> str:
@@ -58,13 +66,9 @@ def _chain(compat: bool) -> str:
 
 
 def _shorthand(compat: bool) -> str:
-    not_money = r"(?=11)(?<![$0-9])(?<![$0-9]\s)"
-    term = r"11[\s\-/]++[123]?[0-9]"
-    no_unit = r"\s(?!YE|MO|DA)"
     if compat:
-        return f"{not_money}{term}(?={no_unit})"
-    not_a_date = r"(?<![0-9][\-/])"
-    return rf"{not_money}{not_a_date}{term}(?={no_unit}|\z)"
+        return f"(?=11){_SHORTHAND}(?={_SPACE_AND_NO_UNIT})"
+    return rf"(?=11){_NOT_INSIDE_A_DATE}{_SHORTHAND}(?={_SPACE_AND_NO_UNIT}|\z)"
 
 
 def chain_pattern(compat: bool = False) -> str:

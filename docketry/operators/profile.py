@@ -11,19 +11,21 @@ from pyspark.sql import functions as F
 from docketry.functions.spans import label_counts, span_count
 from docketry.schemas import IN_A_SPLIT, SPLITS
 
-
-def by_source_and_overall(rows: DataFrame, *aggregates: str) -> DataFrame:
-    """Aggregate per source and over everything. ``scope`` tells the overall row from that of the null source."""
-    scope = F.expr("if(grouping(source) = 1, 'all', 'source') AS scope")
-    return rows.rollup("source").agg(scope, *map(F.expr, aggregates)).selectExpr("scope", "* EXCEPT (scope)")
-
-
 _SPAN_COUNT_STATISTICS = (
     "coalesce(sum(documents), 0) AS documents",
     "max(span_count) AS max_labels_per_row",
     "try_divide(sum(span_count * documents), sum(documents)) AS avg_labels_per_row",
     "percentile(span_count, 0.5, documents) AS med_labels_per_row",
 )
+_LABEL_TOTALS = ("sum(instances) AS spans", "count(*) AS rows_with_label", "max(instances) AS max_instances_per_row")
+_SPLIT_SPANS = tuple(f"sum(if(split = '{split}', instances, 0)) AS {split}_spans" for split in SPLITS)
+_SPLIT_SIZES = tuple(f"count_if(split = '{split}') AS {split}_documents" for split in SPLITS)
+
+
+def by_source_and_overall(rows: DataFrame, *aggregates: str) -> DataFrame:
+    """Aggregate per source and over everything. ``scope`` tells the overall row from that of the null source."""
+    scope = F.expr("if(grouping(source) = 1, 'all', 'source') AS scope")
+    return rows.rollup("source").agg(scope, *map(F.expr, aggregates)).selectExpr("scope", "* EXCEPT (scope)")
 
 
 def _span_count_histogram(documents: DataFrame, *by: str) -> DataFrame:
@@ -41,21 +43,24 @@ def span_count_summary_by_source(documents: DataFrame) -> DataFrame:
     return by_source_and_overall(_span_count_histogram(documents, "source"), *_SPAN_COUNT_STATISTICS)
 
 
-def _labels_per_document(documents: DataFrame, *keep: str) -> DataFrame:
-    return documents.selectExpr(*keep, f"inline({label_counts('spans')})")
+def _per_label(documents: DataFrame, by: Sequence[str], aggregates: Sequence[str]) -> DataFrame:
+    counted = documents.selectExpr("*", f"inline({label_counts('spans')})")
+    return counted.groupBy(*by, "label").agg(*map(F.expr, aggregates))
 
 
 def label_statistics(documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per label, null included: its spans, the documents that have it, and the most in one. Accepts streams."""
-    return (
-        _labels_per_document(documents, *by)
-        .groupBy(*by, "label")
-        .agg(
-            F.expr("sum(instances) AS spans"),
-            F.expr("count(*) AS rows_with_label"),
-            F.expr("max(instances) AS max_instances_per_row"),
-        )
-    )
+    return _per_label(documents, by, _LABEL_TOTALS)
+
+
+def split_label_counts(documents: DataFrame) -> DataFrame:
+    """Per label, null included: its spans and its documents in train and in test."""
+    return _per_label(documents.where(IN_A_SPLIT), [], [*_SPLIT_SPANS, "sum(instances) AS total_spans", *_SPLIT_SIZES])
+
+
+def label_profile(documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``label_statistics`` and ``split_label_counts`` in one pass."""
+    return _per_label(documents, by, [*_LABEL_TOTALS, *_SPLIT_SPANS, *_SPLIT_SIZES])
 
 
 def file_counts(documents: DataFrame) -> DataFrame:
@@ -65,8 +70,7 @@ def file_counts(documents: DataFrame) -> DataFrame:
 
 def split_sizes(documents: DataFrame, by: Sequence[str], *also: str) -> DataFrame:
     """Per group: any further aggregates, then its ``train_documents`` and ``test_documents``."""
-    sizes = [f"count_if(split = '{split}') AS {split}_documents" for split in SPLITS]
-    return documents.where(IN_A_SPLIT).groupBy(*by).agg(*map(F.expr, [*also, *sizes]))
+    return documents.where(IN_A_SPLIT).groupBy(*by).agg(*map(F.expr, [*also, *_SPLIT_SIZES]))
 
 
 def split_source_counts(documents: DataFrame) -> DataFrame:
@@ -78,16 +82,3 @@ def split_source_counts(documents: DataFrame) -> DataFrame:
         "train_documents / (train_documents + test_documents) AS train_share",
         *(f"try_divide({split}_documents, totals.{split}) AS share_of_{split}" for split in SPLITS),
     )
-
-
-def split_label_counts(documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per label, null included: its spans and its documents in train and in test."""
-    return (
-        _labels_per_document(documents.where(IN_A_SPLIT), *by, "split")
-        .groupBy(*by, "label")
-        .agg(
-            *(F.expr(f"sum(if(split = '{split}', instances, 0)) AS {split}_spans") for split in SPLITS),
-            F.expr("sum(instances) AS total_spans"),
-            *(F.expr(f"count_if(split = '{split}') AS {split}_documents") for split in SPLITS),
-        )
-    )

@@ -5,34 +5,21 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from docketry.operators.joins import Lookup
-from docketry.session import checkpointed
+from docketry.operators.revisions import changed_rows, latest_per_key, moved_counts
 from docketry.sources.folder import Folder
 
-_BOOKKEEPING = ("has_key", "replaced")
-
-
-def latest_per_key(rows: DataFrame, keys: Sequence[str], version_columns: Sequence[str]) -> DataFrame:
-    """The whole row with the greatest version per key; null is oldest.
-
-    This is an aggregate and not a window, so each task reduces a hot key to one row before the shuffle.
-    """
-    latest = F.expr(f"max_by(struct(*), struct({', '.join(version_columns)})) AS latest")
-    return rows.groupBy(*keys).agg(latest).select("latest.*")
-
 
 @dataclass(frozen=True)
 class CurrentTable:
     """Upserts on plain Parquet.
 
     A merge publishes only the rows that it inserts or replaces, so its writes grow with the delivery and not with
-    the table. Every ``snapshot_every`` merges the whole table is written instead, which bounds what a reader must
+    the table. Every ``snapshot_every`` merges the whole table is written too, which bounds what a reader must
     combine. A merge that stops publishes nothing, and merging a delivery again finds nothing to change.
 
     Versions are ordered by ``changed_at``, then ``row_id``. Rows without a key are set aside. With ``count_by``,
-    the number of current rows per value of those columns is stored along with each merge.
+    the number of current rows per value of those columns is published along with each merge.
     """
 
     folder: Folder
@@ -43,57 +30,36 @@ class CurrentTable:
 
     def read(self) -> DataFrame:
         """The current row of each key."""
-        return self._latest(self._stored().where("has_key"), self.key).drop(*_BOOKKEEPING)
+        return latest_per_key(self._rows(self._parts()).where("has_key").drop("has_key"), self.key, self._version)
 
     def set_aside(self) -> DataFrame:
         """The delivered rows that had no key, once each."""
-        return self._stored().where("NOT has_key").drop(*_BOOKKEEPING)
+        return self._rows(self._parts()).where("NOT has_key").drop("has_key")
 
     def counts(self) -> DataFrame:
-        """The ``count_by`` columns and ``current_rows``. Combinations that fell to zero have no row."""
+        """The ``count_by`` columns and their ``current_rows``."""
         return (self.folder.latest() / "counts").read_table()
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert new keys and replace the rows for which the delivery has a later version."""
         parts = self._parts()
-        offered = self._latest_by_identity(delivery.selectExpr("*", f"{self.key} IS NOT NULL AS has_key"))
-        nothing_replaced = f"if(false, {self._counted}, NULL) AS replaced"
-        changes = self._changes(offered) if parts else offered.selectExpr("*", nothing_replaced)
+        changes = self._latest(delivery.selectExpr("*", f"{self.key} IS NOT NULL AS has_key"))
+        if parts:
+            stored = self._identified(self._rows(parts)).selectExpr("identity", *self._version, *self.count_by)
+            changes = changed_rows(changes, stored, "identity", self._version)
+
         with self.folder.publish() as version:
             (version / "changes").write_table(changes.drop("identity"), partition_by=["has_key"])
             if self.count_by:
-                (version / "counts").write_table(self._updated_counts((version / "changes").read_table()))
+                keyed = (version / "changes").read_table().where("has_key")
+                (version / "counts").write_table(moved_counts(self.counts() if parts else None, keyed, self.count_by))
             if len(parts) >= self.snapshot_every:
-                everything = self._latest_by_identity(self._stored().unionByName((version / "changes").read_table()))
+                everything = self._latest(self._rows([*parts, version / "changes"]))
                 (version / "snapshot").write_table(everything.drop("identity"), partition_by=["has_key"])
 
     @property
-    def _counted(self) -> str:
-        return f"struct({', '.join(('has_key', *self.count_by))})"
-
-    def _changes(self, offered: DataFrame) -> DataFrame:
-        """The offered rows that are new or later than the stored ones, with what each has ``replaced``.
-
-        If the delivery's keys can be broadcast, the table is only scanned for them and none of it is shuffled.
-        """
-        offered = checkpointed(offered)
-        keys = Lookup.measured(offered.selectExpr("identity"))
-        stored = self._identified(self._stored())
-        if keys.fits_broadcast:
-            stored = stored.join(F.broadcast(keys.table), "identity", "semi")
-        version = f"struct({self.changed_at}, row_id)"
-        latest = F.expr(f"max(struct({version} AS version, {self._counted} AS counted)) AS previous")
-        previous = stored.groupBy("identity").agg(latest)
-        later = offered.join(previous, "identity", "left").where(f"previous IS NULL OR previous.version < {version}")
-        return later.selectExpr("* EXCEPT (previous)", "previous.counted AS replaced")
-
-    def _updated_counts(self, changes: DataFrame) -> DataFrame:
-        """The stored counts, plus one for each changed row and minus one for each row that it replaced."""
-        moves = changes.selectExpr(f"stack(2, {self._counted}, 1L, replaced, -1L) AS (counted, current_rows)")
-        counts = moves.where("counted.has_key").selectExpr("counted.*", "current_rows").drop("has_key")
-        if self.folder.latest_or_none():
-            counts = counts.union(self.counts())
-        return counts.groupBy(*self.count_by).agg(F.expr("sum(current_rows) AS current_rows")).where("current_rows > 0")
+    def _version(self) -> tuple[str, str]:
+        return self.changed_at, "row_id"
 
     def _parts(self) -> list[Folder]:
         """The newest snapshot and the changes published after it."""
@@ -104,17 +70,14 @@ class CurrentTable:
             parts.append(version / "changes")
         return parts
 
-    def _stored(self) -> DataFrame:
-        if not (parts := self._parts()):
+    def _rows(self, parts: Sequence[Folder]) -> DataFrame:
+        if not parts:
             raise FileNotFoundError(f"Nothing has been merged into {self.folder.path}.")
-        return reduce(DataFrame.unionByName, (part.read_table() for part in parts))
+        return reduce(DataFrame.unionByName, (part.read_table().drop("replaced") for part in parts))
 
     def _identified(self, rows: DataFrame) -> DataFrame:
         """A row without a key stands for itself, so that such rows neither collapse nor form a hot group."""
-        return rows.selectExpr("*", f"coalesce(concat(string({self.key}), '#'), string(row_id), '') AS identity")
-
-    def _latest(self, rows: DataFrame, key: str) -> DataFrame:
-        return latest_per_key(rows, [key], [self.changed_at, "row_id"])
+        return rows.selectExpr("*", f"if(has_key, concat({self.key}, ':key'), concat(row_id, ':row')) AS identity")
 
-    def _latest_by_identity(self, rows: DataFrame) -> DataFrame:
-        return self._latest(self._identified(rows), "identity")
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(self._identified(rows), "identity", self._version)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial, reduce
 from itertools import batched
 from typing import Any
@@ -10,12 +10,12 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from docketry.functions.spans import labels_of
-from docketry.functions.sql import literal
+from docketry.functions.sql import literal, string_array
 from docketry.operators import profile
 from docketry.operators.corpus import build_corpus
 from docketry.operators.documents import keep_labels, rename_labels, union_documents, with_label_presence
 from docketry.operators.splitting import stratified_split
-from docketry.plans.manifest import SIZES, write_manifests
+from docketry.plans.manifest import MANIFEST, SIZES, describe_inputs, describe_splits
 from docketry.plans.settings import BY_LABEL, DEFAULT_DATASET, DatasetSettings, checked_requests
 from docketry.plans.workspace import Dataset, Workspace
 from docketry.schemas import IN_A_SPLIT, TRAIN
@@ -24,10 +24,10 @@ from docketry.sources.folder import Folder
 
 DATASETS_PER_PASS = 16
 
-# Sets ``split`` on documents that carry the ``_SPLIT_INPUTS`` columns.
+# Sets ``split`` on documents that carry the ``SPLIT_INPUTS`` columns.
 Splitter = Callable[[DataFrame], DataFrame]
 
-_SPLIT_INPUTS = ("dataset_name", "stratum", "train_proportion", "seed")
+SPLIT_INPUTS = ("dataset_name", "stratum", "train_proportion", "seed")
 
 
 @dataclass(frozen=True)
@@ -60,20 +60,23 @@ def split_exactly(documents: DataFrame) -> DataFrame:
     return stratified_split(documents, ["dataset_name", "stratum"], "train_proportion", seed="seed")
 
 
-def _variant(documents: DataFrame, name: str, settings: DatasetSettings) -> tuple[DataFrame, DataFrame]:
-    """One dataset's view of the documents: as annotated, and as kept and ready to be split."""
-    merged = build_dataset([documents.selectExpr("*", f"{literal(name)} AS dataset_name")], settings)
-    label_set = f"array_sort(array_distinct({labels_of('spans')}))"
-    return merged.annotated, merged.documents().selectExpr(
+def _variant(documents: DataFrame, name: str, settings: DatasetSettings) -> DataFrame:
+    """One dataset's view of the documents: renamed and ready to be split, but with all their spans still."""
+    kept = f"filter({labels_of('spans')}, label -> array_contains({string_array(settings.labels)}, label))"
+    stratum = f"sort_array(array_distinct({kept}))" if settings.stratify_column == BY_LABEL else "array(source)"
+    return rename_labels(documents, settings.renames_by_origin).selectExpr(
         "*",
-        f"to_json({label_set if settings.stratify_column == BY_LABEL else 'array(source)'}) AS stratum",
+        f"size({kept}) AS kept_spans",
+        f"{literal(name)} AS dataset_name",
+        f"{stratum} AS stratum",
         f"{float(settings.train_proportion)!r}D AS train_proportion",
         f"{int(settings.seed)}L AS seed",
     )
 
 
 def _write_documents(version: Folder, split: DataFrame, name: str, settings: DatasetSettings) -> None:
-    documents = split.where(f"dataset_name = {literal(name)}").drop(*_SPLIT_INPUTS)
+    annotated = split.where(f"dataset_name = {literal(name)}").drop("kept_spans", *SPLIT_INPUTS)
+    documents = MergedExports(annotated, settings.labels).documents()
     if settings.stratify_column == BY_LABEL:
         documents = with_label_presence(documents, settings.labels)
     (version / "documents").write_table(documents, partition_by=["split"])
@@ -93,15 +96,17 @@ def create_datasets(
     """
     settings = {dataset.name: chosen for dataset, chosen in requests.items()}
     with cached(union_documents(exports)) as documents, ExitStack() as publishing:
-        variants = [_variant(documents, name, chosen) for name, chosen in settings.items()]
-        annotated, kept = (reduce(DataFrame.union, frames) for frames in zip(*variants, strict=True))
-        split = splitter(kept)
+        split = splitter(reduce(DataFrame.union, (_variant(documents, *request) for request in settings.items())))
         versions = {dataset.name: publishing.enter_context(dataset.versions.publish()) for dataset in requests}
-        manifests, *_ = concurrently(
+        inputs, splits, *_ = concurrently(
             documents.sparkSession,
-            partial(write_manifests, versions, settings, annotated, split, documents if files is None else files),
-            *(partial(_write_documents, versions[name], split, name, chosen) for name, chosen in settings.items()),
+            partial(describe_inputs, documents, documents if files is None else files),
+            partial(describe_splits, split, versions),
+            *(partial(_write_documents, versions[name], split, name, settings[name]) for name in settings),
         )
+        manifests = [{"dataset_name": name, **asdict(settings[name]), **inputs, **splits[name]} for name in settings]
+        for version, manifest in zip(versions.values(), manifests, strict=True):
+            version.write_json(MANIFEST, manifest)
     return manifests
 
 

@@ -2,8 +2,6 @@
 
 from collections import Counter
 from collections.abc import Mapping
-from dataclasses import asdict
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -11,8 +9,6 @@ from pyspark.sql import DataFrame
 from docketry.functions.sql import literal
 from docketry.operators import profile
 from docketry.operators.documents import CSV, JSON, OFFSET
-from docketry.plans.settings import DatasetSettings
-from docketry.schemas import SPLITS
 from docketry.session import concurrently
 from docketry.sources.folder import Folder
 
@@ -46,41 +42,36 @@ def _listings(rows: DataFrame, title: str, versions: Mapping[str, Folder]) -> di
     return entries
 
 
-def write_manifests(
-    versions: Mapping[str, Folder],
-    settings: Mapping[str, DatasetSettings],
-    annotated: DataFrame,
-    split: DataFrame,
-    files: DataFrame,
-) -> list[dict[str, Any]]:
-    """Write and return the manifests of some datasets, which are told apart by ``dataset_name``.
+def describe_inputs(documents: DataFrame, files: DataFrame) -> dict[str, Any]:
+    """What all datasets from the same exports have in common: the numbers of ``files`` and of spans per document."""
+    file_counts, (span_counts,) = concurrently(
+        documents.sparkSession, profile.file_counts(files).collect, profile.span_count_summary(documents).collect
+    )
+    files_of = Counter(dict(file_counts))
+    return {"num_csvs": files_of[CSV] + files_of[OFFSET], "num_jsons": files_of[JSON], **span_counts.asDict()}
+
+
+def describe_splits(split: DataFrame, versions: Mapping[str, Folder]) -> dict[str, dict[str, Any]]:
+    """The ``SIZES`` and the statistics per label and source of each ``dataset_name`` among some split documents.
 
-    Span and label statistics come from the documents as ``annotated``, before labels are filtered, so they show
-    what the choice of labels loses. Sizes come from the ``split`` documents, file counts from the input ``files``.
+    The documents still have all their spans, so the label statistics show what the choice of labels loses.
     """
     by = ["dataset_name"]
-    listings = {
-        "labels": profile.label_statistics(annotated, by),
-        "label_counts": profile.split_label_counts(split, by),
-        "sources": profile.split_sizes(split, [*by, "source"]),
-    }
-    sizes = profile.split_sizes(split, by, "count(DISTINCT stratum) AS strata", "sum(size(spans)) AS kept_spans")
-    file_counts, size_rows, span_rows, *listed = concurrently(
-        files.sparkSession,
-        profile.file_counts(files).collect,
-        sizes.withColumnsRenamed({f"{side}_documents": f"{side}_size" for side in SPLITS}).collect,
-        profile.span_count_summary(annotated, by).collect,
-        *(partial(_listings, rows, title, versions) for title, rows in listings.items()),
+    sizes = profile.split_sizes(split, by, "count(DISTINCT stratum)", "sum(kept_spans)")
+    size_rows, labels, sources = concurrently(
+        split.sparkSession,
+        sizes.collect,
+        lambda: _listings(profile.label_profile(split, by), "labels", versions),
+        lambda: _listings(profile.split_sizes(split, [*by, "source"]), "sources", versions),
     )
-    files_of = Counter(dict(file_counts))
-    shared = {"num_csvs": files_of[CSV] + files_of[OFFSET], "num_jsons": files_of[JSON], **dict.fromkeys(SIZES, 0)}
-    manifests = {name: {"dataset_name": name, **asdict(settings[name]), **shared} for name in versions}
-    for totals in size_rows + span_rows:
-        manifests[totals.dataset_name] |= totals.asDict()
-    for name, manifest in manifests.items():
-        manifest["statistics"] = {title: entries[name] for title, entries in zip(listings, listed, strict=True)}
-        versions[name].write_json(MANIFEST, manifest)
-    return list(manifests.values())
+    sizes_of = {name: dict(zip(SIZES, values, strict=True)) for name, *values in size_rows}
+    return {
+        name: {
+            **sizes_of.get(name, dict.fromkeys(SIZES, 0)),
+            "statistics": {"labels": labels[name], "sources": sources[name]},
+        }
+        for name in versions
+    }
 
 
 def manifest_statistics(version: Folder) -> DataFrame:

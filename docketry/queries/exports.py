@@ -8,6 +8,7 @@ from docketry.operators import documents
 from docketry.plans.file_intake import report_files
 from docketry.plans.settings import preview_renames
 from docketry.sources import csv_exports, drop_folder, task_exports
+from docketry.sources.archive import unpack_files, with_archived_names
 from docketry.sources.folder import Folder
 from docketry.sources.tables import read_spread, read_table
 
@@ -23,14 +24,14 @@ def exported_documents(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 def unpacked_folder(spark: SparkSession, data_dir: str) -> Folder:
     """The drop folder that the table of export files archives, restored in shared storage."""
     folder = Folder.scratch(spark, "exports")
-    drop_folder.unpack_files(read_spread(spark, data_dir, "export_files"), folder)
+    unpack_files(read_spread(spark, data_dir, "export_files"), folder)
     return folder
 
 
 def _files_of_kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     folder = unpacked_folder(spark, data_dir)
     report_files(folder, Folder.scratch(spark, "file-report"), [kind])
-    return drop_folder.read_files(folder)
+    return with_archived_names(drop_folder.read_files(folder))
 
 
 def validate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +60,7 @@ def read_task_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_offset_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the drop folder's offset CSV files, as one-span documents."""
-    rows = csv_exports.read_offset_rows(drop_folder.read_files(unpacked_folder(spark, data_dir)))
+    rows = csv_exports.read_offset_rows(with_archived_names(drop_folder.read_files(unpacked_folder(spark, data_dir))))
     return documents.list_spans(documents.from_offset_rows(rows), ["file_name", "text"]).drop("span_index")
 
 

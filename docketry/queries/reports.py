@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docketry.operators import rule_audit, term_reports
 from docketry.operators.analysis import with_type_and_term
-from docketry.plans.current_table import latest_per_key
+from docketry.operators.revisions import latest_per_key
 from docketry.plans.deliveries import hand_over_for_review
 from docketry.sources.folder import Folder
 from docketry.sources.tables import read_spread
@@ -34,7 +34,7 @@ def monthly_term_trends(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("sentence_id IS NOT NULL AND filed_at IS NOT NULL")
         .selectExpr("sentence_id", "filed_at", "row_id", "sentence_type", "term_days")
     )
-    return term_reports.monthly_trends(latest_per_key(versions, ["sentence_id"], ["filed_at", "row_id"]))
+    return term_reports.monthly_trends(latest_per_key(versions, "sentence_id", ["filed_at", "row_id"]))
 
 
 def top_duration_phrases(spark: SparkSession, data_dir: str) -> DataFrame:

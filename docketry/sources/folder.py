@@ -43,8 +43,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def _java(self, class_name: str) -> Any:
+        return getattr(self.spark._jvm, class_name)
+
     def _hadoop(self) -> tuple[Any, Any]:
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
@@ -71,7 +74,12 @@ class Folder:
     def names(self) -> list[str]:
         """The names of the direct children."""
         file_system, path = self._hadoop()
-        return [child.getPath().getName() for child in file_system.listStatus(path)] if self.exists() else []
+        if not file_system.exists(path):
+            return []
+        # Joined in the JVM, because fetching the children one by one costs several calls each.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [child.rpartition("/")[2] for child in joined.split("\0") if child]
 
     def files_and_bytes(self) -> tuple[int, int]:
         """The number and the total size of the files at or under this path."""

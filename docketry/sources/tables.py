@@ -19,19 +19,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_folder(spark, data_dir, name).path)
 
 
-def useful_tasks(spark: SparkSession, size_bytes: int) -> int:
-    """How many tasks some Parquet data deserves: one per core, but none tiny and none above a row group."""
-    per_core = min(spark.sparkContext.defaultParallelism, size_bytes // _MIN_TASK_BYTES)
-    return max(1, per_core, size_bytes // _ROW_GROUP_BYTES)
+def tasks_to_spread_over(table: Folder, batches: int = 1) -> int | None:
+    """How many tasks a Parquet table deserves over some batches; None if scanning it yields about that many.
+
+    A scan has at most one busy task per row group, so only a small table can leave most cores idle.
+    """
+    files, size = table.files_and_bytes()
+    row_groups = max(1, files, size // _ROW_GROUP_BYTES)
+    per_batch = min(table.spark.sparkContext.defaultParallelism, size // batches // _MIN_TASK_BYTES)
+    wanted = batches * max(1, per_batch, size // batches // _ROW_GROUP_BYTES)
+    return wanted if 2 * row_groups <= wanted or files < batches else None
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table for work that is heavy per row, such as matching, parsing or tokenising.
 
-    A scan has at most one busy task per row group. A table too small to occupy half the cores that way is spread
-    by its first column, which is its unique id. A large table is never shuffled here.
+    A table too small to occupy half the cores is spread by its first column, which is its unique id. A large table
+    is never shuffled here.
     """
-    table = read_table(spark, data_dir, name)
-    files, size = table_folder(spark, data_dir, name).files_and_bytes()
-    scan_tasks, tasks = max(1, files, size // _ROW_GROUP_BYTES), useful_tasks(spark, size)
-    return table.repartition(tasks, table.columns[0]) if 2 * scan_tasks <= tasks else table
+    table, tasks = read_table(spark, data_dir, name), tasks_to_spread_over(table_folder(spark, data_dir, name))
+    return table.repartition(tasks, table.columns[0]) if tasks else table

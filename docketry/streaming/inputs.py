@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docketry.schemas import TABLES
 from docketry.sources.folder import Folder
-from docketry.sources.tables import read_table, table_folder, useful_tasks
+from docketry.sources.tables import read_table, table_folder, tasks_to_spread_over
 
 
 def watch(inbox: Folder, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -14,14 +14,12 @@ def watch(inbox: Folder, name: str, files_per_batch: int | None = None) -> DataF
 
 
 def replay(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
-    """Stream a whole input table in at least ``batches`` batches, to backfill a streaming job.
+    """Stream a whole input table in about ``batches`` batches, to backfill a streaming job.
 
     A table with enough files is streamed in place. One with fewer is first cut into files in shared storage.
     """
     table, inbox = read_table(spark, data_dir, name), table_folder(spark, data_dir, name)
-    files = len(table.inputFiles())
-    if files < batches:
-        files = batches * useful_tasks(spark, inbox.files_and_bytes()[1] // batches)
+    if files := tasks_to_spread_over(inbox, batches):
         inbox = Folder.scratch(spark, f"{name}-inbox")
         table.repartition(files, table.columns[0]).write.parquet(inbox.path)
-    return watch(inbox, name, files // batches)
+    return watch(inbox, name, max(1, (files or len(table.inputFiles())) // batches))

@@ -38,7 +38,7 @@ def test_merge_that_stopped_can_be_run_again(spark, folder, monkeypatch):
     table = CurrentTable(folder, "id", "changed_at", count_by=("colour",))
     table.merge(delivery(spark, DELIVERIES[0]))
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(CurrentTable, "_updated_counts", Mock(side_effect=OSError))
+        patch.setattr("docketry.plans.current_table.moved_counts", Mock(side_effect=OSError))
         table.merge(delivery(spark, DELIVERIES[1] + DELIVERIES[2]))
     assert_same_rows(table.read().collect(), DELIVERIES[0][:2])
 
