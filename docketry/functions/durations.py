@@ -4,15 +4,18 @@ from collections.abc import Mapping
 
 from docketry.functions import duration_patterns as patterns
 from docketry.functions.characters import WORD_CHARACTERS, collapse_spaces
-from docketry.functions.duration_patterns import UNITS, Unit
+from docketry.functions.duration_patterns import UNITS
 from docketry.functions.number_words import words_to_digits
 from docketry.functions.sql import let, literal
 
 DAYS_PER_UNIT = {unit.name: unit.days for unit in UNITS}
 MAX_COUNT = 999_999_999
 
-# What follows the months and the days of a shorthand, which has no unit letters.
-_SHORTHAND_ENDINGS = {"months": r"|[ \-/]++[0-9]++\z", "days": r"|\z"}
+# Reads a phrase into one group per unit. A shorthand has no unit letters, so its numbers are told by what follows.
+_SHORTHAND_ENDINGS = {"months": r"|[ \-/]++(?=[0-9])", "days": r"|\z"}
+_COUNTS = r"\A" + "".join(
+    rf"(?:([0-9]++)(?: ?{unit.spelling[0]}{_SHORTHAND_ENDINGS.get(unit.name, '')})\D*+)?" for unit in UNITS
+)
 
 # Spark extracts one group per pass over a text. Writing all three groups back between markers takes a single pass,
 # and lower-case letters are safe markers because the searched text has none.
@@ -84,30 +87,23 @@ def mentions(text: str, compat: bool = False) -> str:
     )
 
 
-def unit_count(phrase: str, unit: Unit) -> str:
-    """The number that a phrase gives for one unit, or null. Numbers too large for ``bigint`` give its maximum."""
-    pattern = f"(?<![0-9])([0-9]++)(?: ?{unit.spelling[0]}{_SHORTHAND_ENDINGS.get(unit.name, '')})"
-    digits = f"regexp_extract({phrase}, {literal(pattern)}, 1)"
-    return f"if({digits} != '', coalesce(try_cast({digits} AS bigint), {2**63 - 1}), NULL)"
+def unit_counts(phrase: str) -> str:
+    """The number that a phrase gives for each of the ``UNITS``, or null. One too large gives the largest ``bigint``."""
+    groups = ",".join(f"${number}" for number in range(1, len(UNITS) + 1))
+    numbers = f"split(regexp_replace({phrase}, {literal(_COUNTS)}, '{groups}'), ',')"
+    return f"transform({numbers}, digits -> if(digits = '', NULL, coalesce(try_cast(digits AS bigint), {2**63 - 1})))"
 
 
-def counts_to_days(counts: Mapping[str, str], days_per_unit: Mapping[str, float] = DAYS_PER_UNIT) -> str:
-    """Whole days, rounded half to even, given the column that counts each unit.
-
-    Null counts add nothing. The result is null if it rounds to zero or a count exceeds ``MAX_COUNT``.
-    """
-    total = " + ".join(f"{days_per_unit[name]!r}D * coalesce({count}, 0)" for name, count in counts.items())
-    implausible = " OR ".join(f"{count} > {MAX_COUNT}" for count in counts.values())
-    return f"if({implausible} OR rint({total}) = 0, NULL, bigint(rint({total})))"
+def counts_to_days(counts: str, days_per_unit: Mapping[str, float] = DAYS_PER_UNIT) -> str:
+    """The whole days in a column of ``unit_counts``, half to even; null for zero or a count over ``MAX_COUNT``."""
+    terms = (f"{days_per_unit[unit.name]!r}D * coalesce({counts}[{place}], 0)" for place, unit in enumerate(UNITS))
+    days = f"rint({' + '.join(terms)})"
+    return f"if(array_max({counts}) > {MAX_COUNT} OR {days} = 0, NULL, bigint({days}))"
 
 
 def phrase_days(phrase: str, days_per_unit: Mapping[str, float] = DAYS_PER_UNIT) -> str:
     """The days that a phrase stands for, as in ``counts_to_days``."""
-    return let(
-        duration=phrase,
-        counts=f"array({', '.join(unit_count('duration', unit) for unit in UNITS)})",
-        result=counts_to_days({unit.name: f"counts[{place}]" for place, unit in enumerate(UNITS)}, days_per_unit),
-    )
+    return let(counts=unit_counts(phrase), result=counts_to_days("counts", days_per_unit))
 
 
 def term_days(text: str, compat: bool = False, days_per_unit: Mapping[str, float] = DAYS_PER_UNIT) -> str:

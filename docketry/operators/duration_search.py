@@ -13,9 +13,9 @@ COUNT_COLUMNS = tuple(f"n_{unit.name}" for unit in UNITS)
 
 def with_units(phrases: DataFrame) -> DataFrame:
     """Add the count of each unit (``n_years`` to ``n_hours``) and the total ``days`` of a ``phrase`` column."""
-    counts = [f"{durations.unit_count('phrase', unit)} AS n_{unit.name}" for unit in UNITS]
-    days = durations.counts_to_days({unit.name: f"n_{unit.name}" for unit in UNITS})
-    return phrases.selectExpr("*", *counts).selectExpr("*", f"{days} AS days")
+    counted = phrases.selectExpr("*", f"{durations.unit_counts('phrase')} AS _counts")
+    counts = [f"_counts[{place}] AS {column}" for place, column in enumerate(COUNT_COLUMNS)]
+    return counted.selectExpr("* EXCEPT (_counts)", *counts, f"{durations.counts_to_days('_counts')} AS days")
 
 
 def _list_phrases(texts: DataFrame, keep: Sequence[str], phrases: str, index: str) -> DataFrame:

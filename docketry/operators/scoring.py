@@ -78,29 +78,28 @@ class Comparison:
         """One row per gold entity."""
         return self.gold_lists().selectExpr("doc_id", "inline_outer(gold)").where("label IS NOT NULL")
 
-    def _complete_proposals(self) -> DataFrame:
-        return self.proposals.selectExpr(*CHECKPOINT, *ENTITY).dropna()
-
-    def _relevant_proposals(self) -> DataFrame:
-        return self._complete_proposals().join(self.documents, "doc_id", "semi")
+    def _distinct_proposals(self, columns: Sequence[str] = ENTITY) -> DataFrame:
+        """Repeats are removed before any join, so that a flood of copies never reaches one task."""
+        return self.proposals.dropna(subset=ENTITY).selectExpr(*CHECKPOINT, *columns).distinct()
 
     def predictions(self) -> DataFrame:
         """One row per checkpoint and entity that it predicts."""
-        return self._complete_proposals().distinct().join(self.documents, "doc_id", "semi")
+        return self._distinct_proposals().join(self.documents, "doc_id", "semi")
 
     def judged(self) -> DataFrame:
         """The ``predictions`` with their document's ``source`` and ``gold``, and whether they are a ``hit``."""
-        joined = self._complete_proposals().distinct().join(self.gold_lists(), "doc_id")
+        joined = self._distinct_proposals().join(self.gold_lists(), "doc_id")
         return joined.selectExpr("*", "array_contains(gold, struct(span_start, span_end, label)) AS hit")
 
     def under_each_checkpoint(self, rows: DataFrame) -> DataFrame:
         """Repeat rows for every checkpoint that has a prediction."""
-        return repeat_for_each(rows, self._relevant_proposals().selectExpr(*CHECKPOINT).distinct())
+        predicted_on = self._distinct_proposals(["doc_id"]).join(self.documents, "doc_id", "semi")
+        return repeat_for_each(rows, predicted_on.selectExpr(*CHECKPOINT).distinct())
 
     def outcomes(self) -> DataFrame:
         """One row per checkpoint and entity that is gold or predicted, with ``outcome`` tp, fp or fn."""
         expected = self.under_each_checkpoint(self.gold()).selectExpr(*CHECKPOINT, *ENTITY, "true AS is_gold")
-        both = expected.union(self._relevant_proposals().selectExpr(*CHECKPOINT, *ENTITY, "false"))
+        both = expected.union(self.predictions().selectExpr(*CHECKPOINT, *ENTITY, "false"))
         outcome = "CASE WHEN every(is_gold) THEN 'fn' WHEN any(is_gold) THEN 'tp' ELSE 'fp' END AS outcome"
         return both.groupBy(*CHECKPOINT, *ENTITY).agg(F.expr(outcome))
 

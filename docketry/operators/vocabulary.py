@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions import tokens
-from docketry.operators.joins import TABLE_BYTES, Lookup
+from docketry.operators.joins import Lookup
 from docketry.operators.profile import by_source_and_overall
 from docketry.operators.token_features import list_token_texts, token_counts
 
+_BYTES_PER_ROW = 64
+
 
 @dataclass(frozen=True)
 class WordVectors:
@@ -22,7 +24,9 @@ class WordVectors:
     @classmethod
     def measure(cls, table: DataFrame) -> "WordVectors":
         """Find the table's size and its longest vector. Null or missing elements count as 0."""
-        size_bytes, dimension = table.selectExpr(TABLE_BYTES, "coalesce(max(size(vector)), 0)").collect()[0]
+        longest = "coalesce(max(size(vector)), 0)"
+        padded_bytes = f"coalesce(sum(octet_length(word)), 0) + count(*) * (4 * {longest} + {_BYTES_PER_ROW})"
+        dimension, size_bytes = table.selectExpr(longest, padded_bytes).collect()[0]
         padded = f"transform(array_repeat(0F, {dimension}), (zero, place) -> coalesce(float(get(vector, place)), zero))"
         return cls(Lookup(table.selectExpr("word AS token", f"{padded} AS vector"), size_bytes), dimension)
 

@@ -42,6 +42,12 @@ def _lengths(encoded: pa.StructArray) -> np.ndarray:
     return pc.list_value_length(encoded.field("words")).fill_null(0).to_numpy()
 
 
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    """Vectors at unit length, so that one learning rate suits any vector table."""
+    finite = np.where(np.isfinite(vectors), vectors, 0)
+    return finite / np.maximum(np.linalg.norm(finite, axis=1, keepdims=True), np.finfo(np.float32).tiny)
+
+
 def chunks(encoded: pa.StructArray) -> Iterator[slice]:
     """Cut a batch into runs of whole documents, so that memory stays flat when documents are long."""
     _, starts = np.unique(np.cumsum(_lengths(encoded)) // _TOKENS_PER_CHUNK, return_index=True)
@@ -71,7 +77,7 @@ def unpack(encoded: pa.StructArray, layout: Layout, lexicon: pa.Table | None) ->
     elif layout.dimension:
         entry = pc.index_in(pc.list_flatten(encoded.field("words")), lexicon["token"]).fill_null(-1).to_numpy()
         vectors[entry >= 0] = _matrix(lexicon["vector"], len(lexicon))[entry[entry >= 0]]
-    return Tokens(offsets, rows, vectors)
+    return Tokens(offsets, rows, _directions(vectors))
 
 
 class Weights:

@@ -25,18 +25,22 @@ _RANGES = "array<struct<token_start: int, token_end: int, label: string>>"
 
 @dataclass(frozen=True)
 class TaggerSettings:
-    """What a tagger sees and how it is trained. ``radius`` is the number of tokens seen on each side."""
+    """What a tagger sees and how it is trained.
+
+    ``radius`` is the number of tokens seen on each side. Unless ``passes`` is given, a large corpus is read once,
+    since more passes gain next to nothing there, and a small one twice.
+    """
 
     radius: int = 5
     use_vectors: bool = True
-    passes: int = 2
+    passes: int | None = None
     learning_rate: float = 1.5
     seed: int = 0
 
     def __post_init__(self) -> None:
         if not 0 <= self.radius <= MAX_RADIUS:
             raise ValueError(f"The radius must be from 0 to {MAX_RADIUS}, not {self.radius}.")
-        if self.passes < 1:
+        if self.passes is not None and self.passes < 1:
             raise ValueError("Training needs at least one pass.")
 
 

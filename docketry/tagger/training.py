@@ -26,7 +26,9 @@ from docketry.tagger.model import DEFAULT_SETTINGS, Tagger, TaggerSettings
 
 MAX_LABELS = 256
 
-_MIN_SHARD_DOCUMENTS = 500
+_RATE_DECAY_PER_PASS = 0.6
+_DOCUMENTS_FOR_ONE_PASS = 10_000
+_MIN_SHARD_DOCUMENTS = 1000
 _MAX_SHARD_DOCUMENTS = 1_000_000
 
 
@@ -35,6 +37,7 @@ class Examples:
     """A corpus that is encoded, tagged, sharded and cached, ready for any number of fits."""
 
     rows: DataFrame
+    corpus_size: int
     labels: tuple[str, ...]
     encoder: Encoder
 
@@ -63,15 +66,19 @@ def examples_of(corpus: DataFrame, vectors: DataFrame | None) -> Iterator[Exampl
     )
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(documents / _MIN_SHARD_DOCUMENTS))
     shards = max(1, busy_cores, math.ceil(documents / _MAX_SHARD_DOCUMENTS))
-    tagged = encoder.encode(corpus).selectExpr("* EXCEPT (text)", f"{encode_tags('tokens', 'entities')} AS tags")
-    sharded = tagged.repartition(shards, "doc_id").sortWithinPartitions(F.expr("xxhash64(doc_id)"), "doc_id")
-    with cached(sharded) as rows:
-        yield Examples(rows, labels, encoder)
+
+    def deal(rows: DataFrame) -> DataFrame:
+        return rows.drop("text").repartition(shards, "doc_id").sortWithinPartitions(F.xxhash64("doc_id"), "doc_id")
+
+    # Encoding makes rows wider, so it comes after the shuffle unless it has to shuffle itself.
+    encoded = encoder.encode(deal(corpus)) if encoder.is_row_local else deal(encoder.encode(corpus))
+    with cached(encoded.selectExpr("*", f"{encode_tags('tokens', 'entities')} AS tags")) as rows:
+        yield Examples(rows, documents, labels, encoder)
 
 
 def _one_more_pass(tagger: Tagger, rows: DataFrame, number: int) -> Tagger:
     layout, lexicon = tagger.layout, tagger.encoder.lexicon
-    learning_rate, seed = tagger.settings.learning_rate, tagger.settings.seed
+    learning_rate, seed = tagger.settings.learning_rate * _RATE_DECAY_PER_PASS ** (number - 1), tagger.settings.seed
     start = rows.sparkSession.sparkContext.broadcast(tagger.weights)
 
     def learn_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,5 +112,6 @@ def training_passes(examples: Examples, settings: TaggerSettings = DEFAULT_SETTI
 
 
 def fit(examples: Examples, settings: TaggerSettings = DEFAULT_SETTINGS) -> Tagger:
-    """The tagger after ``settings.passes`` passes."""
-    return next(islice(training_passes(examples, settings), settings.passes - 1, None))
+    """The tagger after as many passes as the settings ask for."""
+    passes = settings.passes or (1 if examples.corpus_size >= _DOCUMENTS_FOR_ONE_PASS else 2)
+    return next(islice(training_passes(examples, settings), passes - 1, None))
