@@ -6,6 +6,7 @@ from docketry.functions.sql import literal
 # by whole code points only in patterns that spell out a character beyond the Basic Multilingual Plane.
 WORD_CHARACTERS = r"\p{L}\p{Nd}_" + "\U00010000"
 
+# Any run of white space but a single plain space, which needs no rewriting.
 _UNTIDY_SPACE = r"(?U)\s(?:\s++|(?<! ))"
 _BLANK = r"(?U)\A\s*+\z"
 _STRIPPED = r"(?Us)\A\s*+(.*\S)"

@@ -17,12 +17,16 @@ _COUNTS = r"\A" + "".join(
     rf"(?:([0-9]++)(?: ?{unit.spelling[0]}{_SHORTHAND_ENDINGS.get(unit.name, '')})\D*+)?" for unit in UNITS
 )
 
-# Spark extracts one group per pass over a text. Writing all three groups back between markers takes a single pass,
-# and lower-case letters are safe markers because the searched text has none.
+# Spark extracts one group per pass over a text. Writing all three groups back takes a single pass: "f" encloses each
+# find and "g" parts its groups. Lower-case letters are safe markers, because the searched text has none.
 _MARKED_FIND = "f${before}g${phrase}g${after}f"
-_LEADING_FILLER = "(?: |AND(?![^ g]))"
+
+# What is deleted from a marked find: all up to the last punctuation before the phrase, and spaces and the word AND
+# at either end of either context.
 _UP_TO_PUNCTUATION = f"(?:[^g]*[^ {WORD_CHARACTERS}])?"
-_NOT_CONTEXT = rf"\A{_UP_TO_PUNCTUATION}{_LEADING_FILLER}*+|(?<=g){_LEADING_FILLER}++|(?: AND| )+(?=g|\z)"
+_LEADING_FILLER = "(?: |AND(?![^ g]))"
+_TRAILING_FILLER = "(?: AND| )"
+_NOT_CONTEXT = rf"\A{_UP_TO_PUNCTUATION}{_LEADING_FILLER}*+|(?<=g){_LEADING_FILLER}++|{_TRAILING_FILLER}+(?=g|\z)"
 
 
 def searchable(text: str, compat: bool = False) -> str:

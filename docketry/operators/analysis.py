@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from docketry.functions import durations, sentence_types
 from docketry.functions.sentence_types import SENTENCE_TYPES
-from docketry.functions.spans import covered_text, label_of
+from docketry.functions.spans import covered_text, label_of, text_between
 from docketry.functions.sql import identifier
 from docketry.labels import DURATION_LABELS
 
@@ -123,8 +123,9 @@ def analyze_sentences(
     return sentence_records(read.selectExpr(*ids, *ends), id_columns)
 
 
-def _with_ranges(documents: DataFrame, spans: str, label: str, text_column: str, rules: Rules) -> DataFrame:
-    days = rules.term_days(covered_text(identifier(text_column), "span"))
+def _with_ranges(documents: DataFrame, spans: str, label: str, covered: str, rules: Rules) -> DataFrame:
+    """``label`` and ``covered`` are the expressions for the label and the text of one ``span`` among ``spans``."""
+    days = rules.term_days(covered)
     terms = [
         f"transform(filter({spans}, span -> {label} = '{duration_label}'), span -> {days}) AS _{sentence_type}"
         for sentence_type, duration_label in DURATION_LABELS.items()
@@ -142,9 +143,10 @@ def span_ranges(documents: DataFrame, text_column: str = "text", rules: Rules =
 
     Each span is read on its own text alone, so every duration goes to the type that its label names.
     """
-    return _with_ranges(documents, "spans", label_of("span"), text_column, rules)
+    return _with_ranges(documents, "spans", label_of("span"), covered_text(identifier(text_column), "span"), rules)
 
 
 def entity_ranges(documents: DataFrame, text_column: str = "text", rules: Rules = DEFAULT_RULES) -> DataFrame:
     """``span_ranges`` for the ``entities`` that a tagger found."""
-    return _with_ranges(documents, "entities", "span.label", text_column, rules)
+    covered = text_between(identifier(text_column), "span.start", "span.end")
+    return _with_ranges(documents, "entities", "span.label", covered, rules)

@@ -118,6 +118,7 @@ def run_experiment(
     for split in SPLITS:
         if corpus.where(f"split = '{split}'").isEmpty():
             raise ValueError(f"Dataset {dataset_name!r} has no {split} corpus.")
-    experiment.begin({"experiment_name": experiment_name, "dataset_name": dataset_name})
+    corpus_paths = [table.path for table in dataset.corpus_tables()]
+    experiment.begin({"experiment_name": experiment_name, "dataset_name": dataset_name, "corpus": corpus_paths})
     trainer(experiment, dataset, vectors)
     return evaluate_tagger(experiment, dataset)

@@ -12,12 +12,12 @@
 """
 
 from dataclasses import dataclass
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry.functions.sql import literal
+from docketry.operators.documents import union_documents
 from docketry.plans.manifest import MANIFEST
 from docketry.sources.folder import Folder, safe_name
 from docketry.sources.split_csv import read_split_csv, write_split_csv
@@ -65,14 +65,17 @@ class Dataset:
                 version.create()
         return versions.latest() / "arrivals"
 
-    def corpus(self, split: str | None = None) -> DataFrame:
-        """The stored corpus: text, tokens and entities."""
+    def corpus_tables(self) -> list[Folder]:
+        """The tables that make up the current corpus."""
         version = self._corpus_versions().latest_or_none()
         parts = [version / part for part in ("prepared", "arrivals") if version and (version / part).has_table()]
         if not parts:
             raise FileNotFoundError(f"Dataset {self.name!r} has no corpus. Prepare it first.")
-        tables = (part.read_table() for part in parts)
-        return _of_split(reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), tables), split)
+        return parts
+
+    def corpus(self, split: str | None = None) -> DataFrame:
+        """The stored corpus: text, tokens and entities."""
+        return _of_split(union_documents([part.read_table() for part in self.corpus_tables()]), split)
 
     def store_csv(self, documents: DataFrame) -> None:
         """Replace the CSV export."""

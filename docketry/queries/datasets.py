@@ -64,12 +64,7 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the default dataset: per kind of export, its files and the documents it gives to each split."""
-    stacked = documents.union_documents(
-        [
-            documents.from_span_rows(read_table(spark, data_dir, "span_rows")),
-            documents.from_tasks(read_table(spark, data_dir, "annotation_tasks")),
-        ]
-    )
+    stacked = documents.union_documents(exported_documents(spark, data_dir, read_table))
     split = splitting.stratified_split(stacked, ["source"])
     return profile.split_sizes(split, ["origin"], "count(DISTINCT file_name) AS files")
 

@@ -1,5 +1,7 @@
 """Reading and tidying annotation exports."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry.functions.span_cells import cell_objects
@@ -13,11 +15,13 @@ from docketry.sources.folder import Folder
 from docketry.sources.tables import read_spread, read_table
 
 
-def exported_documents(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+def exported_documents(
+    spark: SparkSession, data_dir: str, read: Callable[[SparkSession, str, str], DataFrame] = read_spread
+) -> list[DataFrame]:
     """The documents of the loaded span CSV exports and of the loaded task exports."""
     return [
-        documents.from_span_rows(read_spread(spark, data_dir, "span_rows")),
-        documents.from_tasks(read_table(spark, data_dir, "annotation_tasks")),
+        documents.from_span_rows(read(spark, data_dir, "span_rows")),
+        documents.from_tasks(read(spark, data_dir, "annotation_tasks")),
     ]
 
 

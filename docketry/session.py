@@ -60,11 +60,12 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for the length of a block. Its lineage stays, so lost partitions are computed again."""
-    frame.persist()
+    cached_by_caller = frame.is_cached
     try:
-        yield frame
+        yield frame if cached_by_caller else frame.persist()
     finally:
-        frame.unpersist()
+        if not cached_by_caller:
+            frame.unpersist()
 
 
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

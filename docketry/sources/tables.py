@@ -6,7 +6,7 @@ from docketry.schemas import TABLES
 from docketry.sources.folder import Folder
 
 _ROW_GROUP_BYTES = 128 * 2**20
-_MIN_TASK_BYTES = 96 * 2**10
+_MIN_TASK_BYTES = 160 * 2**10
 
 
 def table_folder(spark: SparkSession, data_dir: str, name: str) -> Folder:
