@@ -10,6 +10,7 @@ from docketry.plans.workspace import Dataset
 from docketry.schemas import IN_A_SPLIT
 from docketry.sources.folder import Folder
 from docketry.streaming.sinks import append_to, publish_totals
+from docketry.streaming.state import small_state
 
 
 def append_to_corpus(documents: DataFrame, dataset: Dataset, every: str | None = None) -> StreamingQuery:
@@ -19,4 +20,5 @@ def append_to_corpus(documents: DataFrame, dataset: Dataset, every: str | None =
 
 def keep_label_statistics(tasks: DataFrame, folder: Folder, every: str | None = None) -> StreamingQuery:
     """Keep the statistics per label of all tasks that have arrived. The state is one row per label."""
-    return publish_totals(label_statistics(from_tasks(tasks)), folder, every)
+    with small_state(tasks.sparkSession):
+        return publish_totals(label_statistics(from_tasks(tasks)), folder, every)

@@ -10,7 +10,8 @@ from docketry.operators.duration_search import search_durations
 from docketry.operators.term_reports import daily_totals
 from docketry.plans.current_table import CurrentTable
 from docketry.sources.folder import Folder
-from docketry.streaming.sinks import add_to_totals, append_batches_to, append_to, for_each_batch, state_on_disk
+from docketry.streaming.sinks import add_to_totals, append_batches_to, append_to, for_each_batch
+from docketry.streaming.state import growing_state
 from docketry.tagger.model import Tagger
 
 
@@ -58,7 +59,7 @@ def keep_daily_totals(
     def add_new_records(batch: DataFrame, number: int) -> None:
         add_to_totals(folder, daily_totals(batch.where("is_new")), ["filed_date", "sentence_type"], number)
 
-    with state_on_disk(feed.sparkSession):
+    with growing_state(feed.sparkSession):
         return for_each_batch(records, folder, every, add_new_records, "update")
 
 

@@ -25,6 +25,7 @@ def test_daily_totals_stay_intact(folder, tables):
     output = run_with_a_stop(folder, tables, "sentence_texts", feed.keep_daily_totals)
     assert_same_rows(current_totals(output).collect(), feed_results.stream_daily_term_totals(tables))
     assert "RocksDB" in Path(output.path, "_progress", "offsets", "1").read_text()
+    assert folder.spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_current_types_stay_intact(folder, tables):
@@ -35,6 +36,7 @@ def test_current_types_stay_intact(folder, tables):
 def test_label_statistics_stay_intact(folder, tables):
     output = run_with_a_stop(folder, tables, "annotation_tasks", annotations.keep_label_statistics)
     assert_same_rows(current_totals(output).collect(), tables.run_sql(streams_sql.TASK_LABEL_STATISTICS))
+    assert folder.spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_arrivals_are_added_to_a_corpus_that_exists(spark, folder, tables):
