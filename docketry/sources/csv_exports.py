@@ -16,6 +16,9 @@ from docketry.functions.sql import let, literal, string_array
 SPAN_COLUMNS = {"source": "Source", "text": "Text", "label": "label"}
 OFFSET_COLUMNS = {"text": "Text", "begin_offset": "Begin Offset", "end_offset": "End Offset"}
 
+# Doubled quotes, as options of Spark's CSV source. Without the second, it would take NUL for an escape and drop it.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 IS_CSV = "endswith(file_name, '.csv')"
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"?)?+[^,\r\n]*+'

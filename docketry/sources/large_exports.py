@@ -12,10 +12,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from docketry.functions.characters import is_blank, without_byte_order_mark
 from docketry.functions.sql import identifier
-from docketry.sources.csv_exports import OFFSET_COLUMNS, SPAN_COLUMNS, with_typed_offsets
+from docketry.sources.csv_exports import OFFSET_COLUMNS, QUOTING, SPAN_COLUMNS, with_typed_offsets
 from docketry.sources.task_exports import task_list, typed_fields
 
-_DIALECT = {"multiLine": True, "escape": '"'}
+_DIALECT = {**QUOTING, "multiLine": True}
 _IDENTITY = ("monotonically_increasing_id() AS row_id", "_metadata.file_name AS file_name")
 
 

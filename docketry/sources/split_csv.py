@@ -8,12 +8,13 @@ import uuid
 from pyspark.sql import DataFrame
 
 from docketry.schemas import IN_A_SPLIT, SPANS
+from docketry.sources.csv_exports import QUOTING
 from docketry.sources.folder import Folder
 
 # Fixing the line separator keeps Spark from rewriting CR and LF inside quoted values.
 _DIALECT = {
+    **QUOTING,
     "header": True,
-    "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
