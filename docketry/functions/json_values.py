@@ -1,7 +1,7 @@
 """Strict reading of loosely typed JSON.
 
-``from_json`` is forgiving: it takes a lone object for a list, ignores whatever follows the first value and turns
-numbers into strings. These helpers read fields as variants, and give null where it would guess.
+``from_json`` is forgiving: it takes a lone object for a list, skips over some syntax errors, ignores whatever
+follows the first value and turns numbers into strings. These helpers give null where it would guess.
 """
 
 from collections.abc import Iterable
@@ -12,20 +12,28 @@ from docketry.functions.sql import identifier, let, literal
 def object_list(text: str, fields: Iterable[str], single_quotes: bool = False) -> str:
     """Parse a list of objects into structs of variant ``fields``; null unless the text is exactly one such list.
 
-    The text is parsed inside an outer list, followed by a seal that holds the text's own hash. Only one complete
-    list leaves the seal intact as the second of two elements.
+    The text is parsed inside an envelope, followed by a seal that holds the text's own hash. Only one complete list
+    leaves the seal intact as the second of two elements, and any error that Spark skipped over sets ``damaged``.
     """
     struct = ", ".join(f"{identifier(field)}: variant" for field in fields)
-    schema = literal(f"array<array<struct<{struct}, _seal: string>>>")
-    options = f"map('allowSingleQuotes', '{single_quotes}', 'allowNonNumericNumbers', 'false')"
+    schema = literal(f"pair array<array<struct<{struct}, _seal: string>>>, damaged string")
+    options = {
+        "allowSingleQuotes": str(single_quotes),
+        "allowNonNumericNumbers": "false",
+        "columnNameOfCorruptRecord": "damaged",
+    }
+    settings = ", ".join(f"'{name}', '{value}'" for name, value in options.items())
+    sealed = """concat('{"pair":[', json_text, ',[{"_seal":', seal, '}]]}')"""
     return let(
         json_text=text,
         seal="string(xxhash64(json_text))",
-        pair=f"""from_json(concat('[', json_text, ',[{{"_seal":', seal, '}}]]'), {schema}, {options})""",
+        envelope=f"from_json({sealed}, {schema}, map({settings}))",
         result="""if(
-            array_size(pair) = 2 AND get(get(pair, 1), 0)._seal = seal
-                AND forall(get(pair, 0), item -> item IS NOT NULL),
-            pair[0], NULL)""",
+            envelope.damaged IS NULL
+                AND array_size(envelope.pair) = 2
+                AND get(get(envelope.pair, 1), 0)._seal = seal
+                AND forall(get(envelope.pair, 0), item -> item IS NOT NULL),
+            envelope.pair[0], NULL)""",
     )
 
 

@@ -32,7 +32,7 @@ FRAGMENTS = (
 CELLS = [
     *(None, "", " \n", "None", " nan ", "<NA>", "NaN", "null", "[]", "''", '"None"', "'[]'", "\u00a0[{}]\u00a0"),
     *("True", "17", "{}", "[1]", "[None]", "['a']", "['']", "[[]]", "[{}, 1]", "[{}, None]", "[{},]"),
-    *("[{}] x", "[{}]]"),
+    *("[{}] x", "[{}]]", "[{'labels': ['A'-]}]", "[{'labels': [}'A'], 'end': 1}]"),
     *("[{}], [{}]", '[], [{"_seal": 0}]]', "[{'start': 1", "[{'start': Infinity}]", "[{'a': Nonesuch}]", "[{'a': 01}]"),
     "__import__('os').getcwd()",
     json.dumps(json.dumps("[{}]")),
@@ -59,6 +59,7 @@ FILES = {
     "sparse.json": json.dumps([{}, {"data": None, "annotations": [None, {"result": [None, {"value": {}}]}]}, TASK]),
     "cut.json": json.dumps([TASK, TASK])[:-9],
     "trailing.json": json.dumps([TASK]) + " []",
+    "stray.json": '[{"annotations": [{}-]}]',
     "object.json": json.dumps(TASK),
     "mixed.json": json.dumps([TASK, None]),
     "strings.json": '["{}"]',
