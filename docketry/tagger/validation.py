@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 from docketry.operators.joins import Lookup
 from docketry.operators.scoring import corpus_scores
 from docketry.operators.splitting import stratified_split
-from docketry.schemas import TEST, TRAIN
+from docketry.schemas import TRAIN
 from docketry.session import checkpointed, concurrently
 from docketry.tagger.model import DEFAULT_SETTINGS, Tagger, TaggerSettings
 from docketry.tagger.training import Examples, examples_of, fit
@@ -29,8 +29,9 @@ def score(tagger: Tagger, corpus: DataFrame) -> Row:
 @contextmanager
 def fit_and_dev(train_corpus: DataFrame, vectors: DataFrame | None) -> Iterator[tuple[Examples, DataFrame]]:
     """Hold out a tenth of each source's train documents as dev, so that no choice is made on the test split."""
-    with examples_of(stratified_split(train_corpus, ["source"], FIT_PROPORTION, _DEV_SEED), vectors) as examples:
-        yield examples.where(f"split = '{TRAIN}'"), examples.where(f"split = '{TEST}'").rows
+    drawn = stratified_split(train_corpus, ["source"], FIT_PROPORTION, _DEV_SEED)
+    with examples_of(drawn.selectExpr("* EXCEPT (split)", f"split != '{TRAIN}' AS is_dev"), vectors) as examples:
+        yield examples.where("NOT is_dev"), examples.where("is_dev").rows
 
 
 def source_folds(corpus: DataFrame, folds: int) -> DataFrame:

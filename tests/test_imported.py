@@ -2,6 +2,7 @@
 
 import pytest
 
+from docketry.cli import main
 from docketry.session import small_frame
 from docketry.tagger.imported import tag_with_imported_model
 
@@ -34,6 +35,11 @@ def test_pipeline_folder_tags_whole_texts(spark, folder, tmp_path):
     tagged = tag_with_imported_model(texts, folder / "best model", "wording").collect()
     assert {row.id: list(map(tuple, row.entities)) for row in tagged} == {1: [], 2: [(5001, 5005, "CONFINEMENT")]}
 
+    texts.write.parquet(f"{tmp_path}/texts")
+    options = ["--model", f"{tmp_path}/best model", "--text-column", "wording"]
+    main(["tag-imported", f"{tmp_path}/texts", f"{tmp_path}/entities", *options])
+    assert spark.read.parquet(f"{tmp_path}/entities").collect() == [(2, 5001, 5005, "CONFINEMENT", "JAIL")]
+
 
 def test_unknown_folder_is_refused(spark, folder):
     with pytest.raises(FileNotFoundError, match="neither"):

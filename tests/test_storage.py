@@ -1,4 +1,4 @@
-"""Versioned folders, the table of current rows, and the shared working folder."""
+"""Input tables, versioned folders, the table of current rows, and the shared working folder."""
 
 from itertools import permutations
 from unittest.mock import Mock
@@ -9,6 +9,7 @@ from docketry.plans.current_table import CurrentTable
 from docketry.plans.deliveries import hand_over_for_review, review_table
 from docketry.session import shared_folder, small_frame
 from docketry.sources.folder import safe_name
+from docketry.sources.tables import tasks_to_spread_over
 from tests.support import assert_same_rows
 
 DELIVERIES = (
@@ -73,6 +74,16 @@ def test_incomplete_records_are_handed_over_with_their_reason(spark, folder):
     assert_same_rows(handed_over, [("JAIL", "type_only"), ("3 DAYS", "term_only"), (None, "neither")])
 
 
+@pytest.mark.parametrize(
+    ("files", "megabytes", "tasks"),
+    [(1, 0.01, None), (1, 50, 64), (40, 50, None), (1, 10**6, None), (10**6, 10**8, None)],
+)
+def test_only_tables_that_would_leave_cores_idle_are_spread(files, megabytes, tasks):
+    table = Mock(**{"files_and_bytes.return_value": (files, int(megabytes * 2**20))})
+    table.spark.sparkContext.defaultParallelism = 64
+    assert tasks_to_spread_over(table) == tasks
+
+
 def test_cluster_must_name_its_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
