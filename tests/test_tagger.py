@@ -130,6 +130,15 @@ def test_weights_depend_neither_on_partitioning_nor_on_how_vectors_arrive(spark,
     assert weights(small_dataset.corpus("train").repartition(5)) == expected
 
 
+def test_losing_the_cached_shards_between_passes_changes_nothing(spark, small_dataset):
+    with examples_of(small_dataset.corpus("train"), None) as examples:
+        expected = fit(examples, TaggerSettings(passes=2))
+        passes = training.training_passes(examples)
+        next(passes)
+        spark.catalog.clearCache()
+        assert next(passes).weights.sort_by("feature") == expected.weights.sort_by("feature")
+
+
 def test_tagger_that_saw_nothing_finds_nothing(small_dataset, folder):
     with examples_of(small_dataset.corpus("dev"), None) as examples:
         fit(examples).save(folder)
