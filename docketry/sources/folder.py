@@ -1,11 +1,12 @@
 """Folders on any file system that Spark can reach, and the tables and small documents stored in them.
 
-Nothing here deletes or overwrites. To replace something, publish a new version of it: readers switch over only
+Only temporary folders are ever deleted. To replace something, publish a new version of it: readers switch over only
 once that is complete, and a run that stops half way leaves the previous version in use.
 """
 
 import json
 import re
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -40,6 +41,18 @@ class Folder:
         """A fresh folder in the cluster's shared storage."""
         return cls(spark, scratch_folder(spark, purpose))
 
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession, purpose: str) -> Iterator["Folder"]:
+        """A fresh folder in shared storage that is made for a block and removed after it."""
+        folder = cls.scratch(spark, purpose)
+        folder.create()
+        try:
+            yield folder
+        finally:
+            file_system, path = folder._hadoop()
+            file_system.delete(path, True)
+
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
@@ -110,6 +123,12 @@ class Folder:
         rows.write.partitionBy(*partition_by).format(file_format).save(self.path)
         self.declare_table(rows.schema)
 
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once into a new table below this folder, where they outlive any executor, and scan that."""
+        path = (self / uuid.uuid4().hex).path
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def declare_table(self, schema: StructType) -> None:
         """Record a table's schema, so that it can be read without inference even while it is empty."""
         if not self.has_table():
