@@ -21,12 +21,9 @@ _COUNTS = r"\A" + "".join(
 # find and "g" parts its groups. Lower-case letters are safe markers, because the searched text has none.
 _MARKED_FIND = "f${before}g${phrase}g${after}f"
 
-# What is deleted from a marked find: all up to the last punctuation before the phrase, and spaces and the word AND
-# at either end of either context.
-_UP_TO_PUNCTUATION = f"(?:[^g]*[^ {WORD_CHARACTERS}])?"
-_LEADING_FILLER = "(?: |AND(?![^ g]))"
-_TRAILING_FILLER = "(?: AND| )"
-_NOT_CONTEXT = rf"\A{_UP_TO_PUNCTUATION}{_LEADING_FILLER}*+|(?<=g){_LEADING_FILLER}++|{_TRAILING_FILLER}+(?=g|\z)"
+# What is deleted from a context: all up to its last punctuation, and spaces and the word AND at either end. This
+# backtracks, so it must never see a phrase, which can be thousands of separators long.
+_NOT_CONTEXT = rf"\A(?:.*[^ {WORD_CHARACTERS}])?(?: |AND(?![^ ]))*+|(?: AND| )+\z"
 
 
 def searchable(text: str, compat: bool = False) -> str:
@@ -75,9 +72,10 @@ def finds(text: str, compat: bool = False) -> str:
     marked = f"regexp_replace({padded}, {literal(patterns.context_pattern(compat))}, {literal(_MARKED_FIND)})"
     found = f"filter(split({marked}, 'f'), (piece, place) -> place % 2 = 1 AND NOT contains(piece, 'gg'))"
     spaced = collapse_spaces("replace(found, '_', '')")
+    before, after = (f"regexp_replace(groups[{place}], {literal(_NOT_CONTEXT)}, '')" for place in (0, 2))
     find = let(
-        groups=f"split(regexp_replace({spaced}, {literal(_NOT_CONTEXT)}, ''), 'g')",
-        result="named_struct('phrase', groups[1], 'pre_text', groups[0], 'post_text', groups[2])",
+        groups=f"split({spaced}, 'g')",
+        result=f"named_struct('phrase', groups[1], 'pre_text', {before}, 'post_text', {after})",
     )
     return f"transform({found}, found -> {find})"
 

@@ -69,7 +69,8 @@ def sentence_records(facts: DataFrame, id_columns: Sequence[str]) -> DataFrame:
     """Complete whatever an analyzer found into the standard record.
 
     ``facts`` may have ``confidence``, any of the ``FLAGS``, and ``<type>_min_days`` and ``<type>_max_days`` for each
-    sentence type. What it lacks gets its default. A range without a minimum is null at both ends.
+    sentence type. What it lacks gets its default. A range without a minimum is null at both ends. Where ``facts`` has
+    ``<type>_source``, which says who found the range, the record has it too.
     """
     available = set(facts.columns)
 
@@ -81,6 +82,8 @@ def sentence_records(facts: DataFrame, id_columns: Sequence[str]) -> DataFrame:
         least, most = (given(f"{sentence_type}_{end}_days", "bigint(NULL)") for end in ("min", "max"))
         ranges[f"{sentence_type}_min_days"] = least
         ranges[f"{sentence_type}_max_days"] = f"if({least} IS NULL, NULL, {most})"
+        if (source := f"{sentence_type}_source") in available:
+            ranges[source] = f"if({least} IS NULL, NULL, {source})"
     return facts.selectExpr(
         *map(identifier, id_columns),
         f"{given('confidence', repr(DEFAULT_CONFIDENCE))} AS confidence",
@@ -150,3 +153,20 @@ def entity_ranges(documents: DataFrame, text_column: str = "text", rules: Rules
     """``span_ranges`` for the ``entities`` that a tagger found."""
     covered = text_between(identifier(text_column), "span.start", "span.end")
     return _with_ranges(documents, "entities", "span.label", covered, rules)
+
+
+def tagged_records(
+    tagged: DataFrame, id_columns: Sequence[str] = ("id",), text_column: str = "text", rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """One standard record per row with ``entities``, in which each range names its source.
+
+    A range is the ``tagger``'s if it found a readable duration of that type, and otherwise that of the ``rules``.
+    """
+    texts = tagged.selectExpr(*map(identifier, id_columns), f"{identifier(text_column)} AS _text", "entities")
+    found, ranges = with_type_and_term(entity_ranges(texts, "_text", rules), "_text", rules), []
+    for kind in SENTENCE_TYPES:
+        by_rules = f"if(sentence_type = '{kind}', term_days, NULL)"
+        by_tagger = {end: f"{kind}_{end}_days" if kind in DURATION_LABELS else "NULL" for end in ("min", "max")}
+        ranges += [f"coalesce({days}, {by_rules}) AS {kind}_{end}_days" for end, days in by_tagger.items()]
+        ranges.append(f"if({by_tagger['min']} IS NULL, 'rules', 'tagger') AS {kind}_source")
+    return sentence_records(found.selectExpr(*map(identifier, id_columns), *ranges), id_columns)

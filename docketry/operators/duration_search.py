@@ -1,61 +1,69 @@
 """Durations in a text column, one row each. All of it is row-local, so it also accepts streams."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from docketry.functions import durations
 from docketry.functions.duration_patterns import UNITS
 from docketry.functions.sql import identifier
+from docketry.operators.analysis import DEFAULT_RULES, Rules
 
 COUNT_COLUMNS = tuple(f"n_{unit.name}" for unit in UNITS)
 
 
-def with_units(phrases: DataFrame) -> DataFrame:
+def with_units(phrases: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add the count of each unit (``n_years`` to ``n_hours``) and the total ``days`` of a ``phrase`` column."""
     counted = phrases.selectExpr("*", f"{durations.unit_counts('phrase')} AS _counts")
     counts = [f"_counts[{place}] AS {column}" for place, column in enumerate(COUNT_COLUMNS)]
-    return counted.selectExpr("* EXCEPT (_counts)", *counts, f"{durations.counts_to_days('_counts')} AS days")
+    days = durations.counts_to_days("_counts", rules.days_per_unit)
+    return counted.selectExpr("* EXCEPT (_counts)", *counts, f"{days} AS days")
 
 
-def _list_phrases(texts: DataFrame, keep: Sequence[str], phrases: str, index: str) -> DataFrame:
-    return with_units(texts.selectExpr(*map(identifier, keep), f"posexplode({phrases}) AS ({index}, phrase)"))
-
-
-def _list_finds(texts: DataFrame, keep: Sequence[str], finds: str, index: str) -> DataFrame:
-    kept = list(map(identifier, keep))
-    found = texts.selectExpr(*kept, f"posexplode({finds}) AS ({index}, find)")
-    return with_units(found.selectExpr(*kept, index, "find.*"))
+def _listed(
+    texts: DataFrame, keep: Sequence[str], text_column: str, rules: Rules, search: Callable[..., str], index: str
+) -> DataFrame:
+    """One row for each phrase, or struct with a phrase, in the array that ``search`` gives."""
+    kept, array = list(map(identifier, keep)), search(identifier(text_column), rules.compat)
+    found = texts.selectExpr(*kept, f"posexplode({array}) AS ({index}, _found)")
+    fields = "_found AS phrase" if dict(found.dtypes)["_found"] == "string" else "_found.*"
+    return with_units(found.selectExpr(*kept, index, fields), rules)
 
 
 def search_durations(
-    texts: DataFrame, keep: Sequence[str], text_column: str = "text", compat: bool = False
+    texts: DataFrame, keep: Sequence[str], text_column: str = "text", rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """One row per distinct duration phrase in each text.
 
     Besides the ``keep`` columns, a row has ``mention_index``, ``phrase``, the unit counts, ``days``, and the words
     around the phrase's first occurrence as ``pre_text`` and ``post_text``.
     """
-    return _list_finds(texts, keep, durations.mentions(identifier(text_column), compat), "mention_index")
+    return _listed(texts, keep, text_column, rules, durations.mentions, "mention_index")
 
 
-def search_phrases(texts: DataFrame, keep: Sequence[str], text_column: str = "text", compat: bool = False) -> DataFrame:
+def search_phrases(
+    texts: DataFrame, keep: Sequence[str], text_column: str = "text", rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """``search_durations`` without the neighbouring words, which are most of its cost."""
-    return _list_phrases(texts, keep, durations.mention_phrases(identifier(text_column), compat), "mention_index")
+    return _listed(texts, keep, text_column, rules, durations.mention_phrases, "mention_index")
 
 
-def find_durations(texts: DataFrame, keep: Sequence[str], text_column: str = "text", compat: bool = False) -> DataFrame:
+def find_durations(
+    texts: DataFrame, keep: Sequence[str], text_column: str = "text", rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """``search_durations`` with repeated phrases included, numbered by ``find_index``."""
-    return _list_finds(texts, keep, durations.finds(identifier(text_column), compat), "find_index")
+    return _listed(texts, keep, text_column, rules, durations.finds, "find_index")
 
 
-def find_chains(texts: DataFrame, keep: Sequence[str], text_column: str = "text", compat: bool = False) -> DataFrame:
+def find_chains(
+    texts: DataFrame, keep: Sequence[str], text_column: str = "text", rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """One row per chain such as ``1 YEAR AND 6 MOS``, numbered by ``chain_index``."""
-    return _list_phrases(texts, keep, durations.chain_phrases(identifier(text_column), compat), "chain_index")
+    return _listed(texts, keep, text_column, rules, durations.chain_phrases, "chain_index")
 
 
 def find_shorthands(
-    texts: DataFrame, keep: Sequence[str], text_column: str = "text", compat: bool = False
+    texts: DataFrame, keep: Sequence[str], text_column: str = "text", rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """One row per shorthand such as ``11/29``, numbered by ``term_index``."""
-    return _list_phrases(texts, keep, durations.shorthand_phrases(identifier(text_column), compat), "term_index")
+    return _listed(texts, keep, text_column, rules, durations.shorthand_phrases, "term_index")

@@ -53,7 +53,7 @@ def duration_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duration_search_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct duration by the older rules, known misreadings included."""
-    mentions = search.search_phrases(_feed(spark, data_dir), ["row_id"], compat=True)
+    mentions = search.search_phrases(_feed(spark, data_dir), ["row_id"], rules=analysis.COMPAT_RULES)
     return mentions.selectExpr("row_id", "mention_index", "phrase", "days")
 
 

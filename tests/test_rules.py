@@ -1,5 +1,7 @@
 """The duration and keyword rules on examples worked out by hand."""
 
+import time
+
 import pytest
 
 from docketry.functions.durations import DAYS_PER_UNIT
@@ -49,7 +51,7 @@ def texts_of(spark, texts):
 
 @pytest.mark.parametrize("compat", [True, False])
 def test_days_of_mentions(spark, compat):
-    found = search_durations(texts_of(spark, DAYS), ["id"], compat=compat).select("id", "mention_index", "days")
+    found = search_durations(texts_of(spark, DAYS), ["id"], rules=Rules(compat)).select("id", "mention_index", "days")
     expected = [(text, *mention) for text, (old, new) in DAYS.items() for mention in enumerate(old if compat else new)]
     assert_same_rows(found.collect(), expected)
 
@@ -66,8 +68,20 @@ def test_context_stops_at_punctuation_and_after_ten_characters(spark):
     assert_same_rows(found.select("id", "pre_text", "post_text").collect(), expected)
 
 
+@pytest.mark.parametrize("compat", [True, False])
+def test_long_runs_of_any_separator_before_inside_and_after_a_chain(spark, compat):
+    runs = [separator * (40_000 // len(separator)) for separator in (" AND", "AND ", "AND", " ", "\n", *"-,&+")]
+    layouts = ("JAIL {} 1 YEAR 6 MONTHS", "JAIL 1 YEAR {} 6 MONTHS", "JAIL 1 YEAR 6 MONTHS {} FINE")
+    texts = [layout.format(run) for run in runs for layout in layouts]
+    frame, started = small_frame(spark, list(enumerate(texts)), "id int, text string"), time.monotonic()
+    found = search_durations(frame, ["id"], rules=Rules(compat)).select("id", "days", "pre_text", "post_text").collect()
+    assert time.monotonic() - started < 30
+    finds = [(row, find) for row, text in enumerate(texts) for find in text_rules.finds(text, compat)]
+    assert_same_rows(found, [(row, 548, find.pre_text, find.post_text) for row, find in finds])
+
+
 def test_context_by_the_older_rules(spark, tables):
-    found = find_durations(read_table(spark, tables.folder, "sentence_texts"), ["row_id"], compat=True)
+    found = find_durations(read_table(spark, tables.folder, "sentence_texts"), ["row_id"], rules=Rules(compat=True))
     expected = numbered(tables, lambda text: text_rules.finds(text, compat=True))
     assert_same_rows(
         found.select("row_id", "find_index", "phrase", "pre_text", "post_text").collect(),
@@ -95,12 +109,15 @@ def test_keywords_and_unit_lengths_are_settings(spark):
     rules = Rules(keywords={"PRISON": "confinement"}, days_per_unit=DAYS_PER_UNIT | {"months": 30})
     (record,) = analyze_sentences(texts_of(spark, ["prison 12 months"]), rules=rules).collect()
     assert record.maximum_terms_of_confinement_days == 360
+    assert search_durations(texts_of(spark, ["prison 12 months"]), ["id"], rules=rules).first().days == 360
 
 
 def test_another_analyzer_can_fill_the_standard_record(spark):
     schema = "id string, confidence string, restitution boolean, probation_min_days bigint, confinement_max_days bigint"
-    records = sentence_records(small_frame(spark, [("a", "HIGH", True, 5, 9)], schema), ["id"])
-    (record,) = nest_ranges(records.selectExpr("*", "'tagger' AS probation_source")).collect()
+    facts = small_frame(spark, [("a", "HIGH", True, 5, 9)], schema)
+    records = sentence_records(facts.selectExpr("*", "'tagger' AS probation_source", "'x' AS confinement_source"), ["id"])
+    (record,) = nest_ranges(records).collect()
+    assert records.first().confinement_source is None
     assert (record.confidence, record.restitution, record.diversion) == ("HIGH", True, False)
     assert tuple(record.probation_range_days) == (5, None, "tagger")
     assert record.confinement_range_days is None
