@@ -70,3 +70,19 @@ def label_counts(spans: str) -> str:
             array_distinct(labels),
             label -> named_struct('label', label, 'instances', size(filter(labels, other -> other <=> label))))""",
     )
+
+
+def mark(start: str, end: str, label: str) -> str:
+    """Offsets and a label as one string, or null if one is. Spark's set functions hash strings, but not structs."""
+    return f"concat({start}, ':', {end}, ':', {label})"
+
+
+def marks_of(spans: str) -> str:
+    """The distinct ``mark`` of each span that has both offsets and a label; never null."""
+    marks = f"transform({spans}, span -> {mark('span.start', 'span.end', label_of('span'))})"
+    return f"coalesce(array_distinct(array_compact({marks})), array())"
+
+
+def labels_of_marks(marks: str) -> str:
+    """The label in each of some marks."""
+    return f"transform({marks}, mark -> split(mark, ':', 3)[2])"

@@ -3,33 +3,64 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.operators.scoring import CHECKPOINT, ENTITY, Comparison
+from docketry.operators.scoring import CHECKPOINT, ENTITY, Comparison, under_each_checkpoint
+from docketry.session import checkpointed
 
-_SAME_OFFSETS = "entity.span_start = span_start AND entity.span_end = span_end"
-_OVERLAPS = "greatest(entity.span_start, span_start) < least(entity.span_end, span_end)"
+_SAME_OFFSETS = "gold.span_start = span_start AND gold.span_end = span_end"
+_OVERLAPS = "greatest(gold.span_start, span_start) < least(gold.span_end, span_end)"
 
-# The kinds of prediction and their conditions on the gold entities it touches. The first that fits applies.
+# The kinds of prediction and their conditions on a gold entity that it touches. The first that any of them meets applies.
 _KINDS = {
-    "correct": "hit",
-    "wrong_label": f"exists(touched, entity -> {_SAME_OFFSETS})",
-    "wrong_boundary": "exists(touched, entity -> entity.label = label)",
-    "wrong_both": "size(touched) > 0",
+    "correct": f"{_SAME_OFFSETS} AND gold.label = label",
+    "wrong_label": _SAME_OFFSETS,
+    "wrong_boundary": "gold.label = label",
+    "wrong_both": "gold IS NOT NULL",
     "spurious": "true",
 }
 
+# Offsets are cut into cells of 2 ** scale characters. An entity's own scale is the least at which it lies in two cells.
+_SCALES = (6, 11, 16, 21, 26, 32)
+_OWN_SCALE = f"CASE {' '.join(f'WHEN bigint(span_end) - span_start <= {2**n} THEN {n}' for n in _SCALES)} END"
+
+
+def _contacts(comparison: Comparison) -> DataFrame:
+    """Each prediction with every ``gold`` entity that it touches, or with null, once or more.
+
+    Two entities meet in a cell at the scale of the longer one. So only neighbours are compared, however many entities
+    a document has, and absurd offsets cost nothing.
+    """
+    gold, predictions = comparison.gold(), comparison.predictions()
+    both = gold.selectExpr(*ENTITY).union(predictions.selectExpr(*ENTITY))
+    in_use = both.groupBy("doc_id").agg(F.expr(f"bit_or(1L << {_OWN_SCALE}) AS scales"))
+
+    def in_cells(entities: DataFrame) -> DataFrame:
+        scales = f"filter(array{_SCALES}, scale -> scale >= own_scale AND bit_get(scales, scale) = 1)"
+        cells = "sequence(bigint(span_start) >> scale, greatest(span_start, span_end - 1L) >> scale)"
+        placed = entities.join(in_use, "doc_id").selectExpr("*", f"{_OWN_SCALE} AS own_scale")
+        return placed.selectExpr("*", f"explode({scales}) AS scale").selectExpr("*", f"explode({cells}) AS cell")
+
+    targets = in_cells(gold).selectExpr(
+        "struct(doc_id, scale, cell, scale = own_scale AS gold_is_longer) AS gold_place",
+        "struct(span_start, span_end, label) AS gold",
+    )
+    sides = "explode(if(scale = own_scale, array(true, false), array(true))) AS gold_is_longer"
+    touches = f"gold_place = struct(doc_id, scale, cell, gold_is_longer) AND ({_SAME_OFFSETS} OR {_OVERLAPS})"
+    return in_cells(predictions).selectExpr("*", sides).join(targets, F.expr(touches), "left")
+
 
 def error_kinds(comparison: Comparison) -> DataFrame:
     """Per checkpoint: its predictions by kind, and the gold entities that it ``missed`` altogether."""
-    kind = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in _KINDS.items())
-    contacts = (
-        comparison.judged()
-        .selectExpr("*", f"filter(gold, entity -> {_SAME_OFFSETS} OR {_OVERLAPS}) AS touched")
-        .selectExpr(*CHECKPOINT, "doc_id", "touched", f"CASE {kind} END AS kind")
-        .selectExpr(*CHECKPOINT, "doc_id", "kind", "posexplode_outer(touched) AS (contact, entity)")
-    )
-    counts = contacts.groupBy(*CHECKPOINT).agg(
-        *(F.expr(f"count_if(kind = '{name}' AND coalesce(contact, 0) = 0) AS {name}") for name in _KINDS),
-        F.expr("count(DISTINCT doc_id, entity) AS reached"),
+    rank = " ".join(f"WHEN {condition} THEN {place}" for place, condition in enumerate(_KINDS.values()))
+    ends = "explode(map(false, struct(span_start, span_end, label), true, gold)) AS (is_gold, entity)"
+    entities = _contacts(comparison).selectExpr(*CHECKPOINT, "doc_id", f"CASE {rank} END AS rank", ends)
+    best = entities.where("entity IS NOT NULL").groupBy(*CHECKPOINT, "doc_id", "is_gold", "entity")
+    counts = (
+        best.agg(F.expr("min(rank) AS rank"))
+        .groupBy(*CHECKPOINT)
+        .agg(
+            *(F.expr(f"count_if(NOT is_gold AND rank = {place}) AS {name}") for place, name in enumerate(_KINDS)),
+            F.expr("count_if(is_gold) AS reached"),
+        )
     )
     gold = comparison.gold().selectExpr("count(*)").scalar()
     return counts.withColumn("gold", gold).selectExpr(*CHECKPOINT, *_KINDS, "gold - reached AS missed")
@@ -38,35 +69,44 @@ def error_kinds(comparison: Comparison) -> DataFrame:
 def label_confusion(comparison: Comparison) -> DataFrame:
     """Per checkpoint: how often each gold label meets each predicted label on the same offsets.
 
-    An entity without a partner on its offsets pairs with null.
+    An entity without a partner on its offsets pairs with null. For gold entities, that is a label's total less those
+    that found a partner, so the gold is not repeated per checkpoint.
     """
-    gold = comparison.under_each_checkpoint(comparison.gold()).withColumnRenamed("label", "gold_label")
+    offsets, labels = ["doc_id", "span_start", "span_end"], ["gold_label", "predicted_label"]
     predictions = comparison.predictions().withColumnRenamed("label", "predicted_label")
-    pairs = gold.join(predictions, [*CHECKPOINT, "doc_id", "span_start", "span_end"], "full")
-    return pairs.groupBy(*CHECKPOINT, "gold_label", "predicted_label").agg(F.expr("count(*) AS pairs"))
+    pairs = predictions.join(comparison.gold().withColumnRenamed("label", "gold_label"), offsets, "left")
+    # Each pair counts once for its labels, and each gold entity with a partner once against its unpaired total.
+    moves = "stack(2, predicted_label, 1L, NULL, if(gold_label IS NULL, 0L, -1L)) AS (predicted_label, pairs)"
+    entries = pairs.selectExpr(*CHECKPOINT, *offsets, "gold_label", moves).distinct()
+    counts = checkpointed(entries.groupBy(*CHECKPOINT, *labels).agg(F.expr("sum(pairs) AS pairs")))
+    totals = comparison.gold_counts().selectExpr("label", "string(NULL)", "gold").toDF(*labels, "pairs")
+    everything = counts.unionByName(under_each_checkpoint(totals, counts))
+    return everything.groupBy(*CHECKPOINT, *labels).agg(F.expr("sum(pairs) AS pairs")).where("pairs > 0")
 
 
 def checkpoint_changes(comparison: Comparison) -> DataFrame:
-    """Per checkpoint after an experiment's first, and gold label: the entities gained and lost since the last."""
-    by_step = f"OVER (PARTITION BY experiment, {', '.join(ENTITY)} ORDER BY step)"
-    history = (
-        comparison.outcomes()
-        .where("outcome != 'fp'")
-        .selectExpr(
-            *CHECKPOINT,
-            "label",
-            f"lag(step) {by_step} AS previous_step",
-            "outcome = 'tp' AS found",
-            f"lag(outcome = 'tp') {by_step} AS found_before",
-        )
+    """Per checkpoint after an experiment's first, and gold label: the entities gained and lost since the last.
+
+    Only predictions are followed from step to step. What no step found is the rest of the label's total.
+    """
+    last_seen = f"lag(step) OVER (PARTITION BY experiment, {', '.join(ENTITY)} ORDER BY step) AS last_seen"
+    history = comparison.judged().selectExpr(*CHECKPOINT, "label", "hit", last_seen)
+    hits = checkpointed(history.groupBy(*CHECKPOINT, "label", "last_seen").agg(F.expr("count_if(hit) AS hits")))
+
+    before = "OVER (PARTITION BY experiment, label ORDER BY step)"
+    steps = under_each_checkpoint(comparison.gold_counts(), hits).selectExpr("*", f"lag(step) {before} AS previous_step")
+    counts = (
+        steps.join(hits, [*CHECKPOINT, "label"], "left")
+        .groupBy(*CHECKPOINT, "label", "previous_step", "gold")
+        .agg(F.expr("coalesce(sum(hits), 0) AS found"), F.expr("sum(if(last_seen = previous_step, hits, 0)) AS again"))
+        .selectExpr("*", f"lag(found) {before} AS found_before")
     )
-    return (
-        history.where("previous_step IS NOT NULL")
-        .groupBy(*CHECKPOINT, "label", "previous_step")
-        .agg(
-            F.expr("count_if(found AND found_before) AS found_by_both"),
-            F.expr("count_if(found AND NOT found_before) AS gained"),
-            F.expr("count_if(NOT found AND found_before) AS lost"),
-            F.expr("count_if(NOT found AND NOT found_before) AS found_by_neither"),
-        )
+    return counts.where("previous_step IS NOT NULL").selectExpr(
+        *CHECKPOINT,
+        "label",
+        "previous_step",
+        "again AS found_by_both",
+        "found - again AS gained",
+        "found_before - again AS lost",
+        "gold - found - found_before + again AS found_by_neither",
     )

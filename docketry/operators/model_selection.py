@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.operators.scoring import CHECKPOINT, Comparison
+from docketry.operators.scoring import CHECKPOINT, Comparison, under_each_checkpoint
 from docketry.session import checkpointed
 
 PATIENCE_STEPS = 200
@@ -39,22 +39,14 @@ def _document_patterns(comparison: Comparison) -> DataFrame:
     All documents start out as if nothing was predicted for them, and those with predictions are then moved to
     their real pattern. This avoids a row per checkpoint and document.
     """
-    untouched = comparison.gold_lists().selectExpr("0L AS matches", "bigint(size(gold)) AS entities")
-    start = comparison.under_each_checkpoint(
-        untouched.groupBy("matches", "entities").agg(F.expr("count(*) AS documents"))
-    )
-    predicted_on = (
-        comparison.judged()
-        .groupBy(*CHECKPOINT, "doc_id")
-        .agg(
-            F.expr("count_if(hit) AS hits"),
-            F.expr("count(*) AS predicted"),
-            F.expr("bigint(max(size(gold))) AS gold"),
-        )
-    )
-    moves = predicted_on.selectExpr(
-        *CHECKPOINT, "stack(2, 0L, gold, -1L, hits, gold + predicted, 1L) AS (matches, entities, documents)"
+    per_document = comparison.judged().groupBy(*CHECKPOINT, "doc_id", F.expr("gold_entities AS gold"))
+    predicted_on = per_document.agg(F.expr("count_if(hit) AS hits"), F.expr("count(*) AS predicted"))
+    counts = checkpointed(predicted_on.groupBy(*CHECKPOINT, "gold", "hits", "predicted").count())
+    moves = counts.selectExpr(
+        *CHECKPOINT, "stack(2, 0L, gold, -count, hits, gold + predicted, count) AS (matches, entities, documents)"
     )
+    untouched = comparison.gold_sizes().selectExpr("0L AS matches", "gold_entities AS entities")
+    start = under_each_checkpoint(untouched.groupBy("matches", "entities").agg(F.expr("count(*) AS documents")), counts)
     patterns = start.unionByName(moves).groupBy(*CHECKPOINT, "matches", "entities")
     return patterns.agg(F.expr("sum(documents) AS documents")).where("documents > 0")
 

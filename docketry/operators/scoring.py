@@ -6,13 +6,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.spans import label_of
+from docketry.functions.spans import label_of, labels_of_marks, mark, marks_of
 from docketry.operators.joins import repeat_for_each
+from docketry.session import checkpointed
 
 CHECKPOINT = ("experiment", "step")
 ENTITY = ("doc_id", "span_start", "span_end", "label")
 SCORE_COLUMNS = ("tp", "fp", "fn", "ents_p", "ents_r", "ents_f")
 
+_MARK = mark("entity.start", "entity.end", "entity.label")
+_MATCHES = f"array_intersect(transform(entities, entity -> {_MARK}), transform(predicted, entity -> {_MARK}))"
+
 
 def with_scores(counts: DataFrame) -> DataFrame:
     """Replace the counts of ``matched``, ``predicted`` and ``gold`` entities by the ``SCORE_COLUMNS``.
@@ -37,7 +41,7 @@ def corpus_scores(tagged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     counts = tagged.groupBy(*by).agg(
         F.expr("count(*) AS documents"),
-        F.expr("coalesce(sum(size(array_intersect(entities, predicted))), 0) AS matched"),
+        F.expr(f"coalesce(sum(size({_MATCHES})), 0) AS matched"),
         F.expr("coalesce(sum(size(predicted)), 0) AS predicted"),
         F.expr("coalesce(sum(size(entities)), 0) AS gold"),
     )
@@ -47,13 +51,15 @@ def corpus_scores(tagged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def corpus_scores_by_label(tagged: DataFrame, labels: DataFrame) -> DataFrame:
     """``corpus_scores`` per label, plus an overall row with null label. All ``labels`` get a row, even unused."""
     sides = tagged.selectExpr(
-        """explode(map('matched', array_intersect(entities, predicted).label,
-                       'predicted', predicted.label,
-                       'gold', entities.label)) AS (side, labels)"""
+        f"""explode(map('matched', {labels_of_marks(_MATCHES)},
+                        'predicted', predicted.label,
+                        'gold', entities.label)) AS (side, labels)"""
     )
     sightings = sides.selectExpr("side", "explode(labels) AS label").union(labels.selectExpr("'listed'", "label"))
     totals = [F.expr(f"count_if(side = '{side}') AS {side}") for side in ("matched", "predicted", "gold")]
-    return with_scores(sightings.rollup("label").agg(*totals).selectExpr("*", "gold AS gold_entities"))
+    overall = tagged.sparkSession.sql("SELECT 'listed', string(NULL)")
+    counts = sightings.selectExpr("side", "explode(array(label, NULL)) AS label").union(overall).groupBy("label")
+    return with_scores(counts.agg(*totals).selectExpr("*", "gold AS gold_entities"))
 
 
 @dataclass(frozen=True)
@@ -67,43 +73,46 @@ class Comparison:
     documents: DataFrame
     proposals: DataFrame
 
-    def gold_lists(self) -> DataFrame:
-        """Per document: ``source`` and its distinct entities as the array ``gold``."""
-        entity = f"named_struct('span_start', span.start, 'span_end', span.end, 'label', {label_of('span')})"
-        is_complete = f"span.start IS NOT NULL AND span.end IS NOT NULL AND {label_of('span')} IS NOT NULL"
-        gold = f"array_distinct(transform(filter(spans, span -> {is_complete}), span -> {entity}))"
-        return self.documents.selectExpr("doc_id", "source", f"coalesce({gold}, array()) AS gold")
+    def gold_sizes(self) -> DataFrame:
+        """Per document: its ``source`` and its number of ``gold_entities``."""
+        return self.documents.selectExpr("doc_id", "source", f"bigint(size({marks_of('spans')})) AS gold_entities")
 
     def gold(self) -> DataFrame:
         """One row per gold entity."""
-        return self.gold_lists().selectExpr("doc_id", "inline_outer(gold)").where("label IS NOT NULL")
+        spans = self.documents.selectExpr("doc_id", "explode(spans) AS span")
+        return spans.selectExpr("doc_id", "span.start", "span.end", label_of("span")).toDF(*ENTITY).dropna().distinct()
+
+    def gold_counts(self) -> DataFrame:
+        """Per ``label``: the number of ``gold`` entities."""
+        return self.gold().groupBy("label").agg(F.expr("count(*) AS gold"))
 
-    def _distinct_proposals(self, columns: Sequence[str] = ENTITY) -> DataFrame:
+    def _distinct_proposals(self) -> DataFrame:
         """Repeats are removed before any join, so that a flood of copies never reaches one task."""
-        return self.proposals.dropna(subset=ENTITY).selectExpr(*CHECKPOINT, *columns).distinct()
+        return self.proposals.dropna(subset=ENTITY).selectExpr(*CHECKPOINT, *ENTITY).distinct()
 
     def predictions(self) -> DataFrame:
         """One row per checkpoint and entity that it predicts."""
         return self._distinct_proposals().join(self.documents, "doc_id", "semi")
 
     def judged(self) -> DataFrame:
-        """The ``predictions`` with their document's ``source`` and ``gold``, and whether they are a ``hit``."""
-        joined = self._distinct_proposals().join(self.gold_lists(), "doc_id")
-        return joined.selectExpr("*", "array_contains(gold, struct(span_start, span_end, label)) AS hit")
-
-    def under_each_checkpoint(self, rows: DataFrame) -> DataFrame:
-        """Repeat rows for every checkpoint that has a prediction."""
-        predicted_on = self._distinct_proposals(["doc_id"]).join(self.documents, "doc_id", "semi")
-        return repeat_for_each(rows, predicted_on.selectExpr(*CHECKPOINT).distinct())
+        """The ``predictions`` with their document's ``source`` and ``gold_entities``, and whether they ``hit`` one."""
+        matched = self._distinct_proposals().join(self.gold().selectExpr("*", "true AS hit"), list(ENTITY), "left")
+        return matched.fillna({"hit": False}).join(self.gold_sizes(), "doc_id")
 
     def outcomes(self) -> DataFrame:
         """One row per checkpoint and entity that is gold or predicted, with ``outcome`` tp, fp or fn."""
-        expected = self.under_each_checkpoint(self.gold()).selectExpr(*CHECKPOINT, *ENTITY, "true AS is_gold")
-        both = expected.union(self.predictions().selectExpr(*CHECKPOINT, *ENTITY, "false"))
+        predictions = checkpointed(self.predictions())
+        expected = under_each_checkpoint(self.gold(), predictions).selectExpr(*CHECKPOINT, *ENTITY, "true AS is_gold")
+        both = expected.union(predictions.selectExpr(*CHECKPOINT, *ENTITY, "false"))
         outcome = "CASE WHEN every(is_gold) THEN 'fn' WHEN any(is_gold) THEN 'tp' ELSE 'fp' END AS outcome"
         return both.groupBy(*CHECKPOINT, *ENTITY).agg(F.expr(outcome))
 
 
+def under_each_checkpoint(rows: DataFrame, results: DataFrame) -> DataFrame:
+    """Repeat rows for every checkpoint that occurs in some stored ``results``."""
+    return repeat_for_each(rows, results.selectExpr(*CHECKPOINT).distinct())
+
+
 def _prediction_counts(comparison: Comparison, by: Sequence[str]) -> DataFrame:
     grouped = comparison.judged().groupBy(*CHECKPOINT, *by)
     return grouped.agg(F.expr("count_if(hit) AS matched"), F.expr("count(*) AS predicted"))
@@ -111,9 +120,8 @@ def _prediction_counts(comparison: Comparison, by: Sequence[str]) -> DataFrame:
 
 def _scores_by(comparison: Comparison, column: str, gold_counts: DataFrame) -> DataFrame:
     """Only the totals of the gold entities are repeated per checkpoint, not the entities."""
-    counts = comparison.under_each_checkpoint(gold_counts).unionByName(
-        _prediction_counts(comparison, [column]), allowMissingColumns=True
-    )
+    predicted = checkpointed(_prediction_counts(comparison, [column]))
+    counts = under_each_checkpoint(gold_counts, predicted).unionByName(predicted, allowMissingColumns=True)
     keys = [*CHECKPOINT, column]
     sums = [F.expr(f"coalesce(sum({count}), 0) AS {count}") for count in counts.columns if count not in keys]
     return with_scores(counts.groupBy(*keys).agg(*sums))
@@ -121,17 +129,17 @@ def _scores_by(comparison: Comparison, column: str, gold_counts: DataFrame) -> D
 
 def scores(comparison: Comparison) -> DataFrame:
     """Micro-averaged scores per checkpoint."""
-    gold = comparison.gold_lists().selectExpr("coalesce(sum(size(gold)), 0)").scalar()
+    gold = comparison.gold_sizes().selectExpr("coalesce(sum(gold_entities), 0)").scalar()
     return with_scores(_prediction_counts(comparison, []).withColumn("gold", gold))
 
 
 def scores_by_label(comparison: Comparison) -> DataFrame:
     """Scores per checkpoint and label that is gold or predicted by it."""
-    return _scores_by(comparison, "label", comparison.gold().groupBy("label").agg(F.expr("count(*) AS gold")))
+    return _scores_by(comparison, "label", comparison.gold_counts())
 
 
 def scores_by_source(comparison: Comparison) -> DataFrame:
     """Scores per checkpoint and source, with the source's number of ``documents``."""
-    sources = comparison.gold_lists().groupBy("source")
-    gold_counts = sources.agg(F.expr("count(*) AS documents"), F.expr("sum(size(gold)) AS gold"))
+    sources = comparison.gold_sizes().groupBy("source")
+    gold_counts = sources.agg(F.expr("count(*) AS documents"), F.expr("sum(gold_entities) AS gold"))
     return _scores_by(comparison, "source", gold_counts)

@@ -74,5 +74,5 @@ def vocabulary_sizes(texts: DataFrame, sketch_bits: int = 14) -> DataFrame:
         .agg(F.expr("count(*) AS tokens"), F.expr(f"hll_sketch_agg(xxhash64(lower(token)), {sketch_bits}) AS forms"))
     )
     return by_source_and_overall(
-        sketches, "sum(tokens) AS tokens", "hll_sketch_estimate(hll_union_agg(forms)) AS vocabulary_size"
+        sketches, "coalesce(sum(tokens), 0) AS tokens", "hll_sketch_estimate(hll_union_agg(forms)) AS vocabulary_size"
     )

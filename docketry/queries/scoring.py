@@ -1,8 +1,8 @@
-"""Scoring what outside taggers proposed for the test documents."""
+"""Scoring what outside taggers proposed for the test documents, and annotators against each other."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketry.operators import error_analysis, model_selection, scoring
+from docketry.operators import agreement, error_analysis, model_selection, scoring
 from docketry.plans.workspace import Workspace
 from docketry.schemas import TEST
 from docketry.sources.tables import read_table
@@ -67,3 +67,8 @@ def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_score_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% bootstrap interval around each checkpoint's F1."""
     return model_selection.score_intervals(_comparison(spark, data_dir))
+
+
+def annotator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each two annotators agree, per label and overall, before their passes are merged for training."""
+    return agreement.annotator_agreement(read_table(spark, data_dir, "annotation_tasks"))

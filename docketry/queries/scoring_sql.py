@@ -117,3 +117,34 @@ stops AS (
 )
 SELECT *, row_number() OVER (ORDER BY best_f DESC, experiment) = 1 AS is_winner FROM stops
 """
+
+ANNOTATOR_AGREEMENT = """
+WITH current_tasks AS (
+    FROM annotation_tasks WHERE task_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY task_id ORDER BY updated_at DESC NULLS LAST, row_id DESC) = 1
+),
+passes AS (SELECT task_id, p.completed_by AS name, p.result FROM (SELECT task_id, unnest(annotations) p FROM current_tasks)),
+shared AS (
+    SELECT DISTINCT task_id, a.name AS annotator_a, b.name AS annotator_b
+    FROM passes a JOIN passes b USING (task_id) WHERE a.name < b.name
+),
+marks AS (
+    SELECT annotator_a, annotator_b, task_id, r.value.start AS s, r.value."end" AS e, r.value.labels[1] AS label,
+           bool_or(name = annotator_a) AS by_a, bool_or(name = annotator_b) AS by_b
+    FROM (SELECT task_id, name, unnest(result) AS r FROM passes) JOIN shared USING (task_id)
+    WHERE name IN (annotator_a, annotator_b) AND s IS NOT NULL AND e IS NOT NULL AND label IS NOT NULL
+    GROUP BY ALL
+),
+counted AS (
+    SELECT annotator_a, annotator_b, unnest([label, NULL]) AS label, by_a, by_b FROM marks
+    UNION ALL SELECT annotator_a, annotator_b, NULL, false, false FROM shared
+),
+pairs AS (SELECT annotator_a, annotator_b, count(*) AS shared_tasks FROM shared GROUP BY ALL)
+SELECT annotator_a, annotator_b, label, shared_tasks,
+       count(*) FILTER (by_a AND by_b) AS marked_by_both,
+       count(*) FILTER (by_a AND NOT by_b) AS only_a,
+       count(*) FILTER (by_b AND NOT by_a) AS only_b,
+       2 * marked_by_both / greatest(2 * marked_by_both + only_a + only_b, 1) AS agreement
+FROM counted JOIN pairs USING (annotator_a, annotator_b)
+GROUP BY annotator_a, annotator_b, label, shared_tasks
+"""

@@ -19,13 +19,15 @@ TABLES = {
     "annotation_tasks": (
         "row_id bigint, file_name string, task_id bigint, updated_at timestamp_ntz, "
         "data struct<source: string, data: string>, "
-        "annotations array<struct<result: array<struct<value: struct<start: int, end: int, labels: array<string>>>>>>"
+        "annotations array<struct<completed_by: string, "
+        "result: array<struct<value: struct<start: int, end: int, labels: array<string>>>>>>"
     ),
     "offset_rows": "row_id bigint, file_name string, text string, begin_offset int, end_offset int",
     "export_files": "file_name string, content string",
     "dataset_docs": f"doc_id bigint, split string, source string, text string, spans {SPANS}",
     "predicted_spans": "doc_id bigint, experiment string, step int, span_start int, span_end int, label string",
     "predicted_tags": "doc_id bigint, experiment string, tags array<string>",
+    "tagger_model": "file_name string, content binary",
     "word_vectors": "word string, vector array<float>",
     "dataset_settings": (
         "dataset_name string, train_proportion double, stratify_column string, label_list array<string>, "

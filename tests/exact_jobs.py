@@ -40,6 +40,7 @@ WITH_SQL = {
     scoring.label_confusion: scoring_sql.LABEL_CONFUSION,
     scoring.compare_checkpoints: scoring_sql.CHECKPOINT_CHANGES,
     scoring.select_best_model: scoring_sql.BEST_CHECKPOINTS,
+    scoring.annotator_agreement: scoring_sql.ANNOTATOR_AGREEMENT,
     streams.stream_label_statistics: streams_sql.TASK_LABEL_STATISTICS,
 }
 
