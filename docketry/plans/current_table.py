@@ -1,6 +1,6 @@
 """A stored table that holds the current version of each key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -40,6 +40,14 @@ class CurrentTable:
         """The ``count_by`` columns and their ``current_rows``."""
         return (self.folder.latest() / "counts").read_table()
 
+    def superseded(self) -> Iterator[Folder]:
+        """The tables that the newest snapshot has made needless, newest first. A retention job may remove them."""
+        covered = False
+        for version in self.folder.versions():
+            if covered:
+                yield from filter(Folder.exists, (version / name for name in ("changes", "counts", "snapshot")))
+            covered = covered or (version / "snapshot").exists()
+
     def merge(self, delivery: DataFrame) -> None:
         """Insert new keys and replace the rows for which the delivery has a later version."""
         parts = self._parts()

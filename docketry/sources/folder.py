@@ -1,7 +1,8 @@
 """Folders on any file system that Spark can reach, and the tables and small documents stored in them.
 
 Only temporary folders are ever deleted. To replace something, publish a new version of it: readers switch over only
-once that is complete, and a run that stops half way leaves the previous version in use.
+once that is complete, and a run that stops half way leaves the previous version in use. To free space, remove the
+tables within old versions, but leave the version folders themselves, by which the newest is found.
 """
 
 import json
@@ -13,6 +14,7 @@ from dataclasses import dataclass
 from typing import Any
 from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -21,7 +23,6 @@ from docketry.session import scratch_folder
 
 _SCHEMA_FILE = "_schema.json"
 _PUBLISHED = "_PUBLISHED"
-_VERSION_NAME = re.compile(r"v(\d+)")
 
 
 def safe_name(name: str) -> str:
@@ -29,6 +30,11 @@ def safe_name(name: str) -> str:
     return re.sub(r"^[._]", lambda hiding: f"%{ord(hiding.group()):02X}", quote(name, safe="")) or "%"
 
 
+def open_location(location: str) -> tuple[FileSystem, str]:
+    """For use in tasks: the file system of a ``Folder.qualified`` location, and the path within it."""
+    return FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+
+
 @dataclass(frozen=True)
 class Folder:
     """A path, which need not exist yet. ``folder / "name"`` is the path of a child."""
@@ -84,16 +90,6 @@ class Folder:
         file_system, path = self._hadoop()
         return file_system.makeQualified(path).toUri().toASCIIString()
 
-    def names(self) -> list[str]:
-        """The names of the direct children."""
-        file_system, path = self._hadoop()
-        if not file_system.exists(path):
-            return []
-        # Joined in the JVM, because fetching the children one by one costs several calls each.
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
-        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
-        return [child.rpartition("/")[2] for child in joined.split("\0") if child]
-
     def files_and_bytes(self) -> tuple[int, int]:
         """The number and the total size of the files at or under this path."""
         file_system, path = self._hadoop()
@@ -148,16 +144,22 @@ class Folder:
         table = self.spark.read.schema(schema).format(file_format).load(self.path)
         return table if table.columns == schema.names else table.selectExpr(*map(identifier, schema.names))
 
-    def _version_numbers(self) -> list[int]:
-        matches = map(_VERSION_NAME.fullmatch, self.names())
-        return sorted((int(match.group(1)) for match in matches if match), reverse=True)
+    def _last_version_number(self) -> int:
+        """Versions are numbered without gaps, so doubling and then halving finds the last one without a listing."""
+        present, absent = 0, 1
+        while self._version(absent).exists():
+            present, absent = absent, 2 * absent
+        while absent - present > 1:
+            middle = (present + absent) // 2
+            present, absent = (middle, absent) if self._version(middle).exists() else (present, middle)
+        return present
 
     def _version(self, number: int) -> "Folder":
         return self / f"v{number:06d}"
 
     def versions(self) -> Iterator["Folder"]:
         """The published versions, newest first."""
-        candidates = map(self._version, self._version_numbers())
+        candidates = map(self._version, range(self._last_version_number(), 0, -1))
         return (version for version in candidates if (version / _PUBLISHED).exists())
 
     def latest_or_none(self) -> "Folder | None":
@@ -174,6 +176,7 @@ class Folder:
     @contextmanager
     def publish(self) -> Iterator["Folder"]:
         """Yield an empty folder that becomes the newest version if the block succeeds. One writer at a time."""
-        version = self._version(max(self._version_numbers(), default=0) + 1)
+        version = self._version(self._last_version_number() + 1)
+        version.create()
         yield version
         version.write_json(_PUBLISHED, {})

@@ -1,5 +1,6 @@
 """Input tables, versioned folders, the table of current rows, and the shared working folder."""
 
+import shutil
 from itertools import permutations
 from unittest.mock import Mock
 
@@ -8,7 +9,7 @@ import pytest
 from docketry.plans.current_table import CurrentTable
 from docketry.plans.deliveries import hand_over_for_review, review_table
 from docketry.session import shared_folder, small_frame
-from docketry.sources.folder import safe_name
+from docketry.sources.folder import Folder, safe_name
 from docketry.sources.tables import tasks_to_spread_over
 from tests.support import assert_same_rows
 
@@ -35,6 +36,36 @@ def test_order_and_repeats_of_deliveries_do_not_matter(spark, folder, order):
     assert (folder.latest() / "changes").read_table().isEmpty()
 
 
+def test_superseded_tables_can_be_removed(spark, folder):
+    table = CurrentTable(folder, "id", "changed_at", count_by=("colour",), snapshot_every=1)
+    for rows in (*DELIVERIES[:2], DELIVERIES[0]):
+        table.merge(delivery(spark, rows))
+    superseded = [old.path for old in table.superseded()]
+    assert sum(path.endswith("snapshot") for path in superseded) == 1
+    for path in superseded:
+        shutil.rmtree(path)
+    table.merge(delivery(spark, DELIVERIES[2]))
+    assert_same_rows(table.read().collect(), CURRENT)
+    assert_same_rows(table.counts().collect(), [(None, 1), ("red", 2)])
+
+
+def test_newest_version_is_found_in_few_lookups(folder, monkeypatch):
+    for number in range(70):
+        with folder.publish() as version:
+            version.write_json("number.json", number)
+    lookups, exists = [], Folder.exists
+    monkeypatch.setattr(Folder, "exists", lambda self: lookups.append(self) or exists(self))
+    assert folder.latest().read_json("number.json") == 69
+    assert len(lookups) <= 16
+
+
+def test_temporary_folder_goes_even_if_its_block_fails(spark):
+    with pytest.raises(OSError), Folder.temporary(spark, "trial") as scratch:
+        assert scratch.store(spark.range(3)).count() == 3
+        raise OSError
+    assert not scratch.exists()
+
+
 def test_merge_that_stopped_can_be_run_again(spark, folder, monkeypatch):
     table = CurrentTable(folder, "id", "changed_at", count_by=("colour",))
     table.merge(delivery(spark, DELIVERIES[0]))

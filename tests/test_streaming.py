@@ -21,6 +21,12 @@ def test_records_are_neither_lost_nor_repeated(folder, tables):
     assert_same_rows(output.read_table().collect(), feed_results.analyze_sentences(tables))
 
 
+def test_mentions_are_neither_lost_nor_repeated(folder, tables):
+    mentions = run_with_a_stop(folder, tables, "sentence_texts", feed.append_mentions).read_table()
+    columns = "row_id", "mention_index", "phrase", "days", "pre_text", "post_text"
+    assert_same_rows(mentions.select(*columns).collect(), feed_results.stream_duration_search(tables))
+
+
 def test_daily_totals_stay_intact(folder, tables):
     output = run_with_a_stop(folder, tables, "sentence_texts", feed.keep_daily_totals)
     assert_same_rows(current_totals(output).collect(), feed_results.stream_daily_term_totals(tables))
