@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from docketry.operators.analysis import DEFAULT_RULES, Rules, with_type_and_term
+from docketry.operators.analysis import DEFAULT_RULES, Rules, nest_ranges, with_type_and_term
 from docketry.operators.documents import task_spans
 from docketry.operators.rule_audit import COMPLETE, coverage_by_source, with_outcome
 from docketry.plans.current_table import CurrentTable
@@ -59,3 +59,12 @@ def review_table(folder: Folder) -> DataFrame:
     """The records last handed over for review, each with its ``reason``."""
     outcomes = (folder.latest() / "outcomes").read_table()
     return outcomes.where("needs_review").selectExpr("row_id", "sentence_id", "source", "text", "outcome AS reason")
+
+
+def publish_records(folder: Folder, records: DataFrame) -> DataFrame:
+    """Store the standard records of any analyzer as nested JSON, null fields included, and return them as read back."""
+    nested = nest_ranges(records)
+    with folder.publish() as version:
+        nested.write.json((version / "records").path, ignoreNullFields=False)
+        (version / "records").declare_table(nested.schema)
+    return (version / "records").read_table("json")

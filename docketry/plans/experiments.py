@@ -32,7 +32,7 @@ def train_tagger(
     experiment: Experiment, dataset: Dataset, vectors: DataFrame | None, settings: TaggerSettings = DEFAULT_SETTINGS
 ) -> None:
     """Fit one tagger on the whole train corpus and store it."""
-    with examples_of(dataset.corpus(TRAIN), vectors) as examples:
+    with examples_of(dataset.corpus(TRAIN), vectors, settings.shard_documents) as examples:
         experiment.store_model(fit(examples, settings))
 
 
@@ -48,7 +48,7 @@ def train_with_early_stopping(
     Every improvement is stored at once, so the best model so far survives a stop.
     """
     history, best_f, best_number = [], -1.0, 0
-    with fit_and_dev(dataset.corpus(TRAIN), vectors) as (examples, dev):
+    with fit_and_dev(dataset.corpus(TRAIN), vectors, settings.shard_documents) as (examples, dev):
         for number, tagger in enumerate(islice(training_passes(examples, settings), max_passes), start=1):
             dev_scores = score(tagger, dev)
             history.append((number, dev_scores.documents, dev_scores.ents_f))
@@ -66,8 +66,8 @@ def tune_tagger(
     vectors: DataFrame | None,
     candidates: Sequence[TaggerSettings] = CANDIDATES,
 ) -> DataFrame:
-    """Fit all candidates on the same encoded documents, store the best by dev F1, and return their scores."""
-    with fit_and_dev(dataset.corpus(TRAIN), vectors) as (examples, dev):
+    """Fit all candidates on the shards of the first, store the best by dev F1, and return their scores."""
+    with fit_and_dev(dataset.corpus(TRAIN), vectors, candidates[0].shard_documents) as (examples, dev):
 
         def try_out(settings: TaggerSettings) -> tuple[Tagger, Row]:
             tagger = fit(examples, settings)

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.operators.analysis import entity_ranges
+from docketry.functions.sentence_types import SENTENCE_TYPES
+from docketry.operators.analysis import FLAGS, entity_ranges, tagged_records
 from docketry.operators.corpus import list_entities, list_entity_texts
 from docketry.operators.scoring import SCORE_COLUMNS, corpus_scores
 from docketry.plans import experiments
+from docketry.plans.deliveries import publish_records
 from docketry.plans.workspace import Dataset, Experiment, Workspace
 from docketry.queries.corpus import existing_dataset
 from docketry.queries.exports import exported_documents
@@ -14,6 +16,7 @@ from docketry.queries.rules import RANGE_COLUMNS
 from docketry.schemas import SPLITS, TEST, TRAIN
 from docketry.sources.folder import Folder
 from docketry.sources.tables import read_spread, read_table
+from docketry.tagger.imported import ImportedTagger
 from docketry.tagger.model import Tagger
 from docketry.tagger.training import examples_of, fit
 from docketry.tagger.validation import score, scores_on_unseen_sources
@@ -110,7 +113,7 @@ def evaluate_on_unseen_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _tagged_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_spread(spark, data_dir, "sentence_texts").selectExpr("row_id", "sentence_id", "text")
-    return stored_tagger(spark, data_dir).tag(feed, "row_id")
+    return stored_tagger(spark, data_dir).tag(feed)
 
 
 def predict_entities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,3 +126,23 @@ def predict_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 def tagger_sentence_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed as day ranges by the learned tagger, which gives each duration to its own sentence type."""
     return entity_ranges(_tagged_feed(spark, data_dir)).selectExpr("row_id", "sentence_id", *RANGE_COLUMNS)
+
+
+def _feed_tagged_by_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = read_spread(spark, data_dir, "sentence_texts").selectExpr("row_id", "sentence_id AS id", "text")
+    return ImportedTagger.from_files(read_table(spark, data_dir, "tagger_model")).tag(feed)
+
+
+def predict_with_imported_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled spans that a neural tagger, trained elsewhere and saved as files, finds in the whole feed."""
+    return list_entity_texts(_feed_tagged_by_import(spark, data_dir), ["row_id"])
+
+
+def publish_sentence_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand the feed on as nested JSON records whose ranges come from the saved tagger, or else from the rules."""
+    records = tagged_records(_feed_tagged_by_import(spark, data_dir), ["row_id", "id"])
+    fields = {"min_value": "min_days", "max_value": "max_days", "source": "source"}
+    ranges = [f"{kind}_range_days.{field} AS {kind}_{name}" for kind in SENTENCE_TYPES for field, name in fields.items()]
+    return publish_records(Folder.scratch(spark, "records"), records).selectExpr(
+        "row_id", "id AS sentence_id", "confidence", *ranges, "maximum_terms_of_confinement_days", *FLAGS
+    )

@@ -10,8 +10,9 @@ from docketry.operators.duration_search import search_durations
 from docketry.operators.term_reports import daily_totals
 from docketry.plans.current_table import CurrentTable
 from docketry.sources.folder import Folder
-from docketry.streaming.sinks import add_to_totals, append_batches_to, append_to, for_each_batch
+from docketry.streaming.sinks import add_to_totals, append_to, for_each_batch
 from docketry.streaming.state import growing_state
+from docketry.tagger.imported import ImportedTagger
 from docketry.tagger.model import Tagger
 
 
@@ -22,20 +23,18 @@ def append_records(
     return append_to(analyze_sentences(feed, ["row_id", "sentence_id"], rules=rules), folder, every)
 
 
-def append_mentions(feed: DataFrame, folder: Folder, compat: bool = False, every: str | None = None) -> StreamingQuery:
+def append_mentions(
+    feed: DataFrame, folder: Folder, rules: Rules = DEFAULT_RULES, every: str | None = None
+) -> StreamingQuery:
     """Append the duration mentions of each arriving row."""
-    return append_to(search_durations(feed, ["row_id"], compat=compat), folder, every)
+    return append_to(search_durations(feed, ["row_id"], rules=rules), folder, every)
 
 
-def append_entities(feed: DataFrame, folder: Folder, tagger: Tagger, every: str | None = None) -> StreamingQuery:
+def append_entities(
+    feed: DataFrame, folder: Folder, tagger: Tagger | ImportedTagger, every: str | None = None
+) -> StreamingQuery:
     """Append the entities that a trained tagger finds in each arriving row."""
-
-    def entities_of(rows: DataFrame) -> DataFrame:
-        return list_entity_texts(tagger.tag(rows.selectExpr("row_id", "text"), "row_id"), ["row_id"])
-
-    if tagger.encoder.is_row_local:
-        return append_to(entities_of(feed), folder, every)
-    return append_batches_to(feed, folder, every, entities_of)
+    return append_to(list_entity_texts(tagger.tag(feed.selectExpr("row_id", "text")), ["row_id"]), folder, every)
 
 
 def keep_daily_totals(

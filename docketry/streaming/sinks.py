@@ -1,6 +1,5 @@
 """Exactly-once outputs for streaming jobs. Each keeps its progress in a hidden part of its own folder."""
 
-import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -29,25 +28,6 @@ def for_each_batch(
     return _writer(stream, folder, every).outputMode(mode).foreachBatch(store).start()
 
 
-def append_batches_to(
-    stream: DataFrame, folder: Folder, every: str | None, transform: Callable[[DataFrame], DataFrame]
-) -> StreamingQuery:
-    """``append_to`` for a transformation that Spark cannot run on a stream, such as a regrouping.
-
-    Each batch is written out of sight and then renamed into the table, unless an earlier attempt got that far.
-    """
-
-    def append(batch: DataFrame, number: int) -> None:
-        target, attempt = folder / f"batch={number}", folder / f"_attempt-{uuid.uuid4().hex}"
-        if not target.exists():
-            rows = transform(batch)
-            folder.declare_table(rows.schema)
-            rows.write.parquet(attempt.path)
-            attempt.rename_to(target)
-
-    return for_each_batch(stream, folder, every, append)
-
-
 def _publish(folder: Folder, totals: DataFrame, batch_number: int) -> None:
     with folder.publish() as version:
         (version / "totals").write_table(totals)

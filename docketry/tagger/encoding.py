@@ -1,14 +1,13 @@
 """Tokens as the tagger's input. Training and tagging share this one definition."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from docketry.functions import tokens
-from docketry.functions.sql import identifier
 from docketry.operators.vocabulary import WordVectors
+from docketry.tagger.lexicon import Lexicon, share_lexicon, word_key
 
 
 def window_features(radius: int) -> tuple[tuple[int, int, int], ...]:
@@ -24,46 +23,27 @@ def window_features(radius: int) -> tuple[tuple[int, int, int], ...]:
 
 @dataclass(frozen=True)
 class Encoder:
-    """Hashes token attributes and supplies word vectors.
-
-    A vector table that is small enough goes to the executors as the ``lexicon``, and encoding is row-local. A
-    larger one is joined to the tokens instead, with the same result.
-    """
+    """Hashes token attributes, and gives tasks the word vectors of a table of any size as their ``lexicon``."""
 
     vectors: WordVectors | None
-    lexicon: Broadcast | None
+    lexicon: Callable[[], Lexicon]
 
     @classmethod
     def using(cls, vectors: WordVectors | None) -> "Encoder":
         """The encoder for a vector table, or for none."""
-        if vectors is None or not vectors.lookup.fits_broadcast:
-            return cls(vectors, None)
-        table = vectors.lookup.table
-        return cls(vectors, table.sparkSession.sparkContext.broadcast(table.toArrow().combine_chunks()))
+        return cls(vectors, share_lexicon(vectors))
 
     @property
     def dimension(self) -> int:
         """The length of the word vectors; 0 without any."""
         return self.vectors.dimension if self.vectors else 0
 
-    @property
-    def is_row_local(self) -> bool:
-        """Whether ``encode`` needs no shuffle."""
-        return self.vectors is None or self.lexicon is not None
-
-    def encode(self, documents: DataFrame, id_column: str = "doc_id") -> DataFrame:
-        """Add the struct ``encoded`` to documents that have ``tokens`` and a unique, non-null ``id_column``."""
+    def encode(self, documents: DataFrame) -> DataFrame:
+        """Add the struct ``encoded`` to documents that have ``tokens``. This is row-local."""
         buckets = ", ".join(
             tokens.bucket(value, tokens.TABLE_SIZES[attribute])
             for attribute, value in tokens.attributes("token").items()
         )
-        fields = f"tokens.text AS words, flatten(transform(tokens.text, token -> array({buckets}))) AS buckets"
-        if self.is_row_local:
-            return documents.selectExpr("*", f"struct({fields}) AS encoded")
-
-        listed = documents.selectExpr(identifier(id_column), "posexplode(tokens.text) AS (token_index, token)")
-        in_order = "flatten(sort_array(collect_list(struct(token_index, vector))).vector) AS _vectors"
-        vectors = self.vectors.attach(listed, [id_column, "token_index"]).groupBy(id_column).agg(F.expr(in_order))
-        return documents.join(vectors, id_column, "left").selectExpr(
-            "* EXCEPT (_vectors)", f"struct({fields}, _vectors AS vectors) AS encoded"
-        )
+        words = f"transform(tokens.text, token -> {word_key('token')})"
+        fields = f"{words} AS words, flatten(transform(tokens.text, token -> array({buckets}))) AS buckets"
+        return documents.selectExpr("*", f"struct({fields}) AS encoded")

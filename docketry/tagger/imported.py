@@ -1,132 +1,95 @@
 """Tagging across the cluster with a neural model that was trained on one machine and saved as a folder.
 
-Two kinds of folder are understood, each needing its runtime on the executors:
-
-* an ONNX token classifier: ``model.onnx``, ``tokenizer.json``, and ``config.json`` with ``id2label``
-  (``onnxruntime`` and ``tokenizers``);
-* a spaCy pipeline, recognised by its ``meta.json`` (``spacy``).
-
-A task loads the model once and streams its rows through it. There is no shuffle, so streams are accepted.
+The folder holds ``meta.json`` (the ``tags`` in the order of the scores), ``vocab.json`` (the ids of each token
+attribute's values) and ``model.onnx`` (from the ids of tokens to their scores). Spark tokenises, derives the attributes
+and decodes the tags; only the network runs in Python, with ``onnxruntime``. There is no shuffle, so streams are accepted.
 """
 
 import json
-from collections.abc import Callable, Iterator
-from itertools import batched
-from pathlib import Path
-from urllib.parse import unquote, urlparse
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.tags import OUTSIDE, decode_tags
+from docketry.functions import tokens
+from docketry.functions.tags import decode_tags
 from docketry.operators.corpus import with_tokens
 from docketry.sources.folder import Folder
 
-_MAX_WINDOW = 512
-_WINDOWS_PER_CALL = 128
+MODEL_FILES = ("meta.json", "vocab.json", "model.onnx")
+MAX_MODEL_BYTES = 512 * 2**20
+
+_PADDING_ID, _UNKNOWN_ID = 0, 1
+_TOKENS_PER_CALL = 2**13
+
+
+@dataclass(frozen=True)
+class ImportedTagger:
+    """The files of a model, and its ``reach``: on how many tokens on either side a token's scores may depend."""
+
+    files: Broadcast
+    reach: int
 
+    @classmethod
+    def from_files(cls, files: DataFrame, reach: int = 4) -> "ImportedTagger":
+        """Load a model from a table of ``file_name`` and ``content``. It is measured before it is broadcast."""
+        needed = files.where(F.col("file_name").isin(*MODEL_FILES))
+        sizes = dict(needed.selectExpr("file_name", "length(content)").collect())
+        if missing := [name for name in MODEL_FILES if name not in sizes]:
+            raise FileNotFoundError(f"The model lacks {', '.join(missing)}.")
+        if sum(sizes.values()) > MAX_MODEL_BYTES:
+            raise ValueError("The model is too large to be sent to every executor.")
+        contents = dict(needed.select("file_name", "content").collect())
+        return cls(files.sparkSession.sparkContext.broadcast(contents), reach)
 
-class OnnxClassifier:
-    """Tags whole token lists with a model that sees only a limited window of subwords."""
+    @classmethod
+    def load(cls, folder: Folder, reach: int = 4) -> "ImportedTagger":
+        """Load a model folder."""
+        files = folder.spark.read.format("binaryFile").load(folder.path)
+        return cls.from_files(files.selectExpr("substring_index(path, '/', -1) AS file_name", "content"), reach)
 
-    def __init__(self, folder: Path):
+    def tag(self, texts: DataFrame, text_column: str = "text") -> DataFrame:
+        """Add the ``entities`` found in each whole text. The earliest tag wins a tie, and a stray inside tag begins one."""
+        files, reach = self.files, self.reach
+
+        @F.arrow_udf("array<string>")
+        def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            yield from map(_Network(files.value, reach).tags, batches)
+
+        fields = ", ".join(f"{value} AS {name}" for name, value in tokens.attributes("token").items())
+        described = F.expr(f"transform(tokens.text, token -> struct({fields}))")
+        tagged = with_tokens(texts, text_column).withColumn("_tags", classify(described))
+        entities = f"coalesce({decode_tags('tokens', '_tags')}, array()) AS entities"
+        return tagged.selectExpr("* EXCEPT (tokens, _tags)", entities)
+
+
+class _Network:
+    def __init__(self, files: Mapping[str, bytes], reach: int) -> None:
         import onnxruntime
-        import tokenizers
-
-        config = json.loads((folder / "config.json").read_text(encoding="utf-8"))
-        self._tags = {int(number): tag for number, tag in config["id2label"].items()}
-        window = min(config.get("max_position_embeddings", _MAX_WINDOW), _MAX_WINDOW)
-        self._overlap = window // 4
-        self._tokenizer = tokenizers.Tokenizer.from_file(str(folder / "tokenizer.json"))
-        self._tokenizer.no_padding()
-        self._tokenizer.enable_truncation(window, stride=self._overlap)
+
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        self._session = onnxruntime.InferenceSession(str(folder / "model.onnx"), options)
-
-    def tag(self, documents: list[list[str]]) -> list[list[str]]:
-        """One tag per token: that of its first subword. Long texts are read in overlapping windows."""
-        windows = [
-            (document, window, 0 if number == 0 else self._overlap // 2)
-            for document, first in enumerate(self._tokenizer.encode_batch(documents, is_pretokenized=True))
-            for number, window in enumerate([first, *first.overflowing])
-            if len(window)
-        ]
-        classes = self._classify([window.ids for _, window, _ in windows])
-        tags = [[OUTSIDE] * len(tokens) for tokens in documents]
-        for (document, window, takes_over_at), found in zip(windows, classes, strict=True):
-            previous = None
-            for place, token in enumerate(window.word_ids):
-                if token is not None and token != previous and place >= takes_over_at:
-                    tags[document][token] = self._tags[found[place]]
-                previous = token
-        return tags
-
-    def _classify(self, windows: list[list[int]]) -> list[list[int]]:
-        """The best class of each subword. Windows of similar length share a call, which keeps padding small."""
-        classes = [[] for _ in windows]
-        by_length = sorted(range(len(windows)), key=lambda number: len(windows[number]))
-        for call in batched(by_length, _WINDOWS_PER_CALL):
-            lengths = np.array([len(windows[number]) for number in call])
-            filled = np.arange(lengths.max()) < lengths[:, None]
-            ids = np.zeros(filled.shape, np.int64)
-            ids[filled] = [subword for number in call for subword in windows[number]]
-            offered = {"input_ids": ids, "attention_mask": filled.astype(np.int64), "token_type_ids": 0 * ids}
-            logits = self._session.run(None, {item.name: offered[item.name] for item in self._session.get_inputs()})[0]
-            for number, found in zip(call, logits.argmax(axis=-1).tolist(), strict=True):
-                classes[number] = found
-        return classes
-
-
-def _distribute(folder: Folder) -> Callable[[], Path]:
-    """Make a model folder available to tasks, and return how they find it. A ``file:`` path is a shared mount."""
-    location = urlparse(folder.qualified())
-    path = Path(unquote(location.path))
-    if location.scheme == "file":
-        return lambda: path
-    folder.spark.sparkContext.addFile(folder.path, recursive=True)
-    return lambda: Path(SparkFiles.get(path.name))
-
-
-def _tag_with_onnx(texts: DataFrame, locate: Callable[[], Path], text_column: str) -> DataFrame:
-    @F.arrow_udf("array<string>")
-    def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = OnnxClassifier(locate())
-        for batch in batches:
-            yield pa.array(model.tag([tokens or [] for tokens in batch.to_pylist()]), pa.list_(pa.string()))
-
-    tagged = with_tokens(texts, text_column).withColumn("_tags", classify("tokens.text"))
-    entities = f"transform({decode_tags('tokens', '_tags')}, found -> struct(found.start, found.end, found.label))"
-    return tagged.selectExpr("* EXCEPT (tokens, _tags)", f"coalesce({entities}, array()) AS entities")
-
-
-def _tag_with_spacy(texts: DataFrame, locate: Callable[[], Path], text_column: str) -> DataFrame:
-    @F.arrow_udf("array<struct<start: int, end: int, label: string>>")
-    def recognise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        import spacy
-
-        model = spacy.load(locate())
-        entity = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("label", pa.string())])
-        for batch in batches:
-            whole_texts = batch.fill_null("").to_pylist()
-            model.max_length = max([model.max_length, *map(len, whole_texts)])
-            found = [
-                [(span.start_char, span.end_char, span.label_) for span in document.ents]
-                for document in model.pipe(whole_texts)
-            ]
-            yield pa.array(found, pa.list_(entity))
-
-    return texts.withColumn("entities", recognise(texts[text_column]))
-
-
-def tag_with_imported_model(texts: DataFrame, model_folder: Folder, text_column: str = "text") -> DataFrame:
-    """Add the ``entities`` that an imported model finds in each whole text, as ``start``, ``end`` and ``label``."""
-    files = model_folder.names()
-    if "model.onnx" in files:
-        return _tag_with_onnx(texts, _distribute(model_folder), text_column)
-    if "meta.json" in files:
-        return _tag_with_spacy(texts, _distribute(model_folder), text_column)
-    raise FileNotFoundError(f"{model_folder.path} holds neither an ONNX token classifier nor a spaCy pipeline.")
+        self.session, self.reach = onnxruntime.InferenceSession(bytes(files["model.onnx"]), options), reach
+        self.names = pa.array(json.loads(files["meta.json"])["tags"])
+        self.vocabulary = json.loads(files["vocab.json"])
+
+    def tags(self, documents: pa.ListArray) -> pa.ListArray:
+        """One tag per token. All documents stand in one line, parted by padding, which is read in overlapping windows."""
+        lengths, described = pc.list_value_length(documents).fill_null(0).to_numpy(), documents.flatten()
+        places = np.arange(len(described)) + self.reach * np.repeat(np.arange(len(lengths)), lengths)
+        line = np.full((len(described) + self.reach * len(lengths), len(tokens.TABLE_SIZES)), _PADDING_ID)
+        for column, attribute in enumerate(tokens.TABLE_SIZES):
+            values = described.field(attribute).dictionary_encode()
+            ids = [self.vocabulary[attribute].get(value, _UNKNOWN_ID) for value in values.dictionary.to_pylist()]
+            line[places, column] = np.array(ids, np.int64)[values.indices.to_numpy()]
+        best = np.empty(len(line), np.int64)
+        for first in range(0, len(line), _TOKENS_PER_CALL):
+            start, last = max(first - self.reach, 0), first + _TOKENS_PER_CALL
+            (scores,) = self.session.run(["scores"], {"ids": line[None, start : last + self.reach]})
+            best[first:last] = scores[0, first - start : last - start].argmax(axis=1)
+        return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]), self.names.take(best[places]))

@@ -11,6 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from docketry.tagger.lexicon import Lexicon
+
 WEIGHTS_SCHEMA = "feature int, weights array<float>, squared_gradient float"
 
 _TOKENS_PER_CHUNK = 100_000
@@ -54,7 +56,7 @@ def chunks(encoded: pa.StructArray) -> Iterator[slice]:
     return map(slice, starts.tolist(), [*starts[1:].tolist(), len(encoded)])
 
 
-def unpack(encoded: pa.StructArray, layout: Layout, lexicon: pa.Table | None) -> Tokens:
+def unpack(encoded: pa.StructArray, layout: Layout, lexicon: Lexicon) -> Tokens:
     """Spread each token's buckets to its neighbours. Beyond a document's ends a table's spare last row is used."""
     lengths = _lengths(encoded)
     offsets = np.concatenate([[0], np.cumsum(lengths)])
@@ -72,11 +74,8 @@ def unpack(encoded: pa.StructArray, layout: Layout, lexicon: pa.Table | None) ->
         rows[:, column] = first_row + np.where(inside, np.roll(buckets[:, attribute], -distance), size)
         first_row += size + 1
 
-    if layout.dimension and lexicon is None:
-        vectors = _matrix(encoded.field("vectors"), count)
-    elif layout.dimension:
-        entry = pc.index_in(pc.list_flatten(encoded.field("words")), lexicon["token"]).fill_null(-1).to_numpy()
-        vectors[entry >= 0] = _matrix(lexicon["vector"], len(lexicon))[entry[entry >= 0]]
+    if layout.dimension:
+        vectors = lexicon.vectors(pc.list_flatten(encoded.field("words")).to_numpy())
     return Tokens(offsets, rows, _directions(vectors))
 
 

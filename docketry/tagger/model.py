@@ -27,21 +27,23 @@ _RANGES = "array<struct<token_start: int, token_end: int, label: string>>"
 class TaggerSettings:
     """What a tagger sees and how it is trained.
 
-    ``radius`` is the number of tokens seen on each side. Unless ``passes`` is given, a large corpus is read once,
-    since more passes gain next to nothing there, and a small one twice.
+    ``radius`` is the number of tokens seen on each side. The corpus is read ``passes`` times, in shards of about
+    ``shard_documents`` whose models are averaged; larger shards learn more per pass, smaller ones use more cores.
+    Only these settings and the corpus decide the weights, not the cluster.
     """
 
     radius: int = 5
     use_vectors: bool = True
-    passes: int | None = None
+    passes: int = 2
     learning_rate: float = 1.5
     seed: int = 0
+    shard_documents: int = 1500
 
     def __post_init__(self) -> None:
         if not 0 <= self.radius <= MAX_RADIUS:
             raise ValueError(f"The radius must be from 0 to {MAX_RADIUS}, not {self.radius}.")
-        if self.passes is not None and self.passes < 1:
-            raise ValueError("Training needs at least one pass.")
+        if self.passes < 1 or self.shard_documents < 1:
+            raise ValueError("Training needs at least one pass, and a shard at least one document.")
 
 
 DEFAULT_SETTINGS = TaggerSettings()
@@ -62,26 +64,26 @@ class Tagger:
         tags = (OUTSIDE, *(prefix + label for prefix in (BEGIN, INSIDE) for label in self.labels))
         return linear.Layout(window_features(self.settings.radius), self.encoder.dimension, tags)
 
-    def tag(self, texts: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-        """Add the disjoint, token-aligned ``entities`` found in each whole text. ``id_column`` must be unique."""
-        tagged = self.tag_corpus(with_tokens(texts, text_column), id_column)
+    def tag(self, texts: DataFrame, text_column: str = "text") -> DataFrame:
+        """Add the disjoint, token-aligned ``entities`` found in each whole text. Streams are accepted."""
+        tagged = self.tag_corpus(with_tokens(texts, text_column))
         return tagged.selectExpr("* EXCEPT (tokens, predicted)", "predicted AS entities")
 
-    def tag_corpus(self, corpus: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    def tag_corpus(self, corpus: DataFrame) -> DataFrame:
         """Add the ``predicted`` entities to documents that have ``tokens``, and may already be ``encoded``."""
-        layout, labels, lexicon = self.layout, self.labels, self.encoder.lexicon
+        layout, labels, open_lexicon = self.layout, self.labels, self.encoder.lexicon
         table = corpus.sparkSession.sparkContext.broadcast(self.weights)
 
         @F.arrow_udf(_RANGES)
         def find_ranges(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            weights = linear.Weights(layout, table.value)
+            weights, lexicon = linear.Weights(layout, table.value), open_lexicon()
             for batch in batches:
                 for chunk in linear.chunks(batch):
-                    tokens = linear.unpack(batch[chunk], layout, lexicon and lexicon.value)
+                    tokens = linear.unpack(batch[chunk], layout, lexicon)
                     tags = linear.best_tags(weights.scores(tokens.rows, tokens.vectors), tokens.offsets)
                     yield linear.token_ranges(tags, tokens.offsets, labels)
 
-        encoded = corpus if "encoded" in corpus.columns else self.encoder.encode(corpus, id_column)
+        encoded = corpus if "encoded" in corpus.columns else self.encoder.encode(corpus)
         found = entity("tokens", "found.token_start", "found.token_end", "found.label")
         return encoded.withColumn("_ranges", find_ranges("encoded")).selectExpr(
             "* EXCEPT (encoded, _ranges)", f"transform(_ranges, found -> {found}) AS predicted"

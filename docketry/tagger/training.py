@@ -2,7 +2,7 @@
 
 The corpus is dealt into shards once. In each pass every shard improves its own copy of the model, and Spark
 averages the copies row by row. Only models are shuffled or collected, and feature hashing fixes their size: at
-most about 100,000 rows by ``2 * MAX_LABELS + 1`` tags. A lost task is simply run again on the same shard.
+most about 100,000 rows by two tags per label. A lost task is simply run again on the same shard.
 """
 
 import math
@@ -24,12 +24,7 @@ from docketry.tagger import linear
 from docketry.tagger.encoding import Encoder
 from docketry.tagger.model import DEFAULT_SETTINGS, Tagger, TaggerSettings
 
-MAX_LABELS = 256
-
 _RATE_DECAY_PER_PASS = 0.6
-_DOCUMENTS_FOR_ONE_PASS = 10_000
-_MIN_SHARD_DOCUMENTS = 1000
-_MAX_SHARD_DOCUMENTS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -37,7 +32,7 @@ class Examples:
     """A corpus that is encoded, tagged, sharded and cached, ready for any number of fits."""
 
     rows: DataFrame
-    corpus_size: int
+    shard_documents: int
     labels: tuple[str, ...]
     encoder: Encoder
 
@@ -49,14 +44,14 @@ class Examples:
 def _size_and_labels(corpus: DataFrame) -> tuple[int, tuple[str, ...]]:
     """Every document is counted once under each of its labels and once under null."""
     sightings = corpus.selectExpr("explode(array_append(array_distinct(entities.label), string(NULL))) AS label")
-    documents = dict(sightings.groupBy("label").count().limit(MAX_LABELS + 2).collect())
-    if len(documents) > MAX_LABELS + 1:
-        raise ValueError(f"The corpus has over {MAX_LABELS} labels. Choose the labels when creating the dataset.")
+    documents = dict(sightings.groupBy("label").count().collect())
     return documents.pop(None, 0), tuple(sorted(documents))
 
 
 @contextmanager
-def examples_of(corpus: DataFrame, vectors: DataFrame | None) -> Iterator[Examples]:
+def examples_of(
+    corpus: DataFrame, vectors: DataFrame | None, shard_documents: int = DEFAULT_SETTINGS.shard_documents
+) -> Iterator[Examples]:
     """Prepare a corpus for training, with an optional table of ``word`` and ``vector``."""
     spark = corpus.sparkSession
     (documents, labels), encoder = concurrently(
@@ -64,29 +59,23 @@ def examples_of(corpus: DataFrame, vectors: DataFrame | None) -> Iterator[Exampl
         lambda: _size_and_labels(corpus),
         lambda: Encoder.using(None if vectors is None else WordVectors.measure(vectors)),
     )
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(documents / _MIN_SHARD_DOCUMENTS))
-    shards = max(1, busy_cores, math.ceil(documents / _MAX_SHARD_DOCUMENTS))
-
-    def deal(rows: DataFrame) -> DataFrame:
-        return rows.drop("text").repartition(shards, "doc_id").sortWithinPartitions(F.xxhash64("doc_id"), "doc_id")
-
-    # Encoding makes rows wider, so it comes after the shuffle unless it has to shuffle itself.
-    encoded = encoder.encode(deal(corpus)) if encoder.is_row_local else deal(encoder.encode(corpus))
+    shards = corpus.drop("text").repartition(max(1, math.ceil(documents / shard_documents)), "doc_id")
+    encoded = encoder.encode(shards.sortWithinPartitions(F.xxhash64("doc_id"), "doc_id"))
     with cached(encoded.selectExpr("*", f"{encode_tags('tokens', 'entities')} AS tags")) as rows:
-        yield Examples(rows, documents, labels, encoder)
+        yield Examples(rows, shard_documents, labels, encoder)
 
 
 def _one_more_pass(tagger: Tagger, rows: DataFrame, number: int) -> Tagger:
-    layout, lexicon = tagger.layout, tagger.encoder.lexicon
+    layout, open_lexicon = tagger.layout, tagger.encoder.lexicon
     learning_rate, seed = tagger.settings.learning_rate * _RATE_DECAY_PER_PASS ** (number - 1), tagger.settings.seed
     start = rows.sparkSession.sparkContext.broadcast(tagger.weights)
 
     def learn_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = linear.Weights(layout, start.value)
+        weights, lexicon = linear.Weights(layout, start.value), open_lexicon()
         random = np.random.default_rng([seed, number])
         for batch in batches:
             for chunk in linear.chunks(batch["encoded"]):
-                tokens = linear.unpack(batch["encoded"][chunk], layout, lexicon and lexicon.value)
+                tokens = linear.unpack(batch["encoded"][chunk], layout, lexicon)
                 tags = pc.index_in(pc.list_flatten(batch["tags"][chunk]), pa.array(layout.tags)).to_numpy()
                 weights.learn(tokens, tags, learning_rate, random)
         yield weights.updated_rows()
@@ -105,6 +94,7 @@ def _one_more_pass(tagger: Tagger, rows: DataFrame, number: int) -> Tagger:
 
 def training_passes(examples: Examples, settings: TaggerSettings = DEFAULT_SETTINGS) -> Iterator[Tagger]:
     """The tagger after one pass over the examples, after two, and so on for as long as the caller asks."""
+    settings = replace(settings, shard_documents=examples.shard_documents)
     tagger = Tagger(settings, examples.labels, examples.encoder if settings.use_vectors else Encoder.using(None))
     for number in count(1):
         tagger = _one_more_pass(tagger, examples.rows, number)
@@ -113,5 +103,4 @@ def training_passes(examples: Examples, settings: TaggerSettings = DEFAULT_SETTI
 
 def fit(examples: Examples, settings: TaggerSettings = DEFAULT_SETTINGS) -> Tagger:
     """The tagger after as many passes as the settings ask for."""
-    passes = settings.passes or (1 if examples.corpus_size >= _DOCUMENTS_FOR_ONE_PASS else 2)
-    return next(islice(training_passes(examples, settings), passes - 1, None))
+    return next(islice(training_passes(examples, settings), settings.passes - 1, None))

@@ -27,10 +27,13 @@ def score(tagger: Tagger, corpus: DataFrame) -> Row:
 
 
 @contextmanager
-def fit_and_dev(train_corpus: DataFrame, vectors: DataFrame | None) -> Iterator[tuple[Examples, DataFrame]]:
+def fit_and_dev(
+    train_corpus: DataFrame, vectors: DataFrame | None, shard_documents: int = DEFAULT_SETTINGS.shard_documents
+) -> Iterator[tuple[Examples, DataFrame]]:
     """Hold out a tenth of each source's train documents as dev, so that no choice is made on the test split."""
     drawn = stratified_split(train_corpus, ["source"], FIT_PROPORTION, _DEV_SEED)
-    with examples_of(drawn.selectExpr("* EXCEPT (split)", f"split != '{TRAIN}' AS is_dev"), vectors) as examples:
+    marked = drawn.selectExpr("* EXCEPT (split)", f"split != '{TRAIN}' AS is_dev")
+    with examples_of(marked, vectors, shard_documents) as examples:
         yield examples.where("NOT is_dev"), examples.where("is_dev").rows
 
 
@@ -53,7 +56,7 @@ def scores_on_unseen_sources(
 ) -> DataFrame:
     """Per source: the scores of a tagger fitted only on the sources of the other folds."""
     assigned = Lookup.computed(source_folds(corpus, folds)).join_to(corpus, "source", ["doc_id"], "inner")
-    with examples_of(assigned, vectors) as examples:
+    with examples_of(assigned, vectors, settings.shard_documents) as examples:
 
         def tag_fold(fold: int) -> DataFrame:
             return fit(examples.where(f"fold != {fold}"), settings).tag_corpus(examples.where(f"fold = {fold}").rows)

@@ -162,6 +162,7 @@ def odd_rows():
             for run in range(80)
             for doc_id, length in ((three_tokens, 3), (three_tokens, 2), (three_tokens, 4), (None, 3), (-1, 3))
         ],
+        "tagger_model": [],
         "word_vectors": [{"word": "📎", "vector": [None, 3.0, 4.0]}, {"word": "通訳", "vector": []}],
         "dataset_settings": [
             {"dataset_name": "not_a_number", "train_proportion": float("nan"), "stratify_column": "Source"},

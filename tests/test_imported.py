@@ -1,46 +1,71 @@
-"""Tagging with a model folder from elsewhere."""
+"""Tagging with a model folder from elsewhere, against running its network on one text at a time."""
 
+import json
+
+import onnxruntime
 import pytest
 
 from docketry.cli import main
+from docketry.queries import tagging
 from docketry.session import small_frame
-from docketry.tagger.imported import tag_with_imported_model
+from docketry.tagger import imported
+from docketry.tagger.imported import ImportedTagger
+from tests.brute_force import annotations, feed_results
+from tests.support import assert_same_rows
+
+
+@pytest.fixture(scope="module")
+def files(tables):
+    return {row["file_name"]: row["content"] for row in tables["tagger_model"]}
+
+
+@pytest.fixture(scope="module")
+def spans(tables, files):
+    session = onnxruntime.InferenceSession(files["model.onnx"])
+    names, vocabulary = json.loads(files["meta.json"])["tags"], json.loads(files["vocab.json"])
 
-# Made up for the test: a stand-in for the spaCy package that marks the word named in the folder's meta.json.
-STAND_IN = """
-import json, re
-from types import SimpleNamespace
+    def spans_of(text):
+        if not (tokens := annotations.tokens(text)):
+            return []
+        described = [annotations.attributes(token.text) for token in tokens]
+        ids = [[vocabulary[name].get(value, 1) for name, value in token.items()] for token in described]
+        return annotations.decoded(tokens, [names[tag] for tag in session.run(None, {"ids": [ids]})[0][0].argmax(1)])
 
-class Pipeline:
-    max_length = 10
+    return {row["row_id"]: spans_of(row["text"]) for row in tables["sentence_texts"]}
 
-    def __init__(self, folder):
-        self.meta = json.loads((folder / "meta.json").read_text())
 
-    def pipe(self, texts):
-        for text in texts:
-            assert len(text) <= self.max_length
-            spans, label = [match.span() for match in re.finditer(self.meta["word"], text)], self.meta["label"]
-            yield SimpleNamespace(ents=[SimpleNamespace(start_char=a, end_char=b, label_=label) for a, b in spans])
+def test_feed_is_tagged_whole_whatever_the_window(spark, tables, spans, monkeypatch):
+    monkeypatch.setattr(imported, "_TOKENS_PER_CALL", 97)
+    texts = feed_results.texts(tables)
+    expected = [(row_id, *span, text[span[0] : span[1]]) for row_id, text in texts for span in spans[row_id]]
+    assert_same_rows(tagging.predict_with_imported_model(spark, tables.folder).collect(), expected)
 
-load = Pipeline
-"""
 
+def test_published_ranges_name_their_source(spark, tables, spans):
+    expected = []
+    for row, by_rules in zip(tables["sentence_texts"], feed_results.analyze_sentences(tables), strict=True):
+        by_tagger, ranges = [*feed_results.day_ranges(row["text"], spans[row["row_id"]]), None, None], []
+        for first in (0, 2, 4):
+            offers = (*by_tagger[first : first + 2], "tagger"), (*by_rules[3 + first : 5 + first], "rules")
+            ranges += next((offer for offer in offers if offer[0] is not None), [None] * 3)
+        expected.append((*by_rules[:3], *ranges, ranges[1], *by_rules[-5:]))
+    assert {row[5] for row in expected} == {"tagger", "rules", None}
+    assert_same_rows(tagging.publish_sentence_records(spark, tables.folder).collect(), expected)
 
-def test_pipeline_folder_tags_whole_texts(spark, folder, tmp_path):
-    (tmp_path / "spacy.py").write_text(STAND_IN)
-    spark.sparkContext.addPyFile(str(tmp_path / "spacy.py"))
-    (folder / "best model").write_json("meta.json", {"word": "JAIL", "label": "CONFINEMENT"})
-    texts = small_frame(spark, [(1, None), (2, "📎" + " " * 5000 + "JAIL")], "id int, wording string")
-    tagged = tag_with_imported_model(texts, folder / "best model", "wording").collect()
-    assert {row.id: list(map(tuple, row.entities)) for row in tagged} == {1: [], 2: [(5001, 5005, "CONFINEMENT")]}
 
+def test_model_folder_on_the_command_line(spark, tmp_path, files):
+    (tmp_path / "best model").mkdir()
+    for name, content in files.items():
+        (tmp_path / "best model" / name).write_bytes(content)
+    texts = small_frame(spark, [(1, None), (2, " " * 5000 + "JAIL 30 DAYS")], "id int, wording string")
     texts.write.parquet(f"{tmp_path}/texts")
     options = ["--model", f"{tmp_path}/best model", "--text-column", "wording"]
     main(["tag-imported", f"{tmp_path}/texts", f"{tmp_path}/entities", *options])
-    assert spark.read.parquet(f"{tmp_path}/entities").collect() == [(2, 5001, 5005, "CONFINEMENT", "JAIL")]
+    expected = [(2, 5000, 5004, "CONFINEMENT", "JAIL"), (2, 5005, 5012, "CONFINEMENT_DURATION", "30 DAYS")]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/entities").collect(), expected)
 
 
-def test_unknown_folder_is_refused(spark, folder):
-    with pytest.raises(FileNotFoundError, match="neither"):
-        tag_with_imported_model(spark.range(1), folder)
+def test_incomplete_folder_is_refused(folder):
+    folder.write_json("meta.json", {})
+    with pytest.raises(FileNotFoundError, match="vocab.json, model.onnx"):
+        ImportedTagger.load(folder)

@@ -4,15 +4,16 @@ from collections import Counter
 from itertools import pairwise
 
 import pytest
+from pyspark import SparkContext
 
 from docketry.operators import joins
-from docketry.operators.corpus import list_entity_texts
+from docketry.operators.corpus import build_corpus, list_entity_texts
 from docketry.plans.workspace import Workspace
 from docketry.queries import streams, tagging
 from docketry.queries.corpus import existing_dataset
 from docketry.sources.tables import read_table
 from docketry.streaming.feed import append_entities
-from docketry.tagger import training
+from docketry.tagger import lexicon, training
 from docketry.tagger.model import Tagger, TaggerSettings
 from docketry.tagger.training import examples_of, fit
 from docketry.tagger.validation import score, source_folds
@@ -37,7 +38,7 @@ def small_dataset(spark, tables):
 
 
 def tag_feed(spark, tables, tagger):
-    return list_entity_texts(tagger.tag(read_table(spark, tables.folder, "sentence_texts"), "row_id"), ["row_id"])
+    return list_entity_texts(tagger.tag(read_table(spark, tables.folder, "sentence_texts")), ["row_id"])
 
 
 def test_held_out_accuracy(spark, sample):
@@ -114,24 +115,41 @@ def test_reloaded_model_predicts_the_same(spark, tables):
 def test_vectors_too_large_to_broadcast_give_the_same_entities(spark, tables, tagger, folder, monkeypatch):
     tagger.save(folder / "model")
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    joining = Tagger.load(folder / "model")
-    assert not joining.encoder.is_row_local
-    output = run_with_a_stop(folder, tables, "sentence_texts", lambda feed, to: append_entities(feed, to, joining))
+    monkeypatch.setattr(lexicon, "_PART_BYTES", 100_000)
+    tagged = tag_feed(spark, tables, Tagger.load(folder / "model"))
+    assert "Exchange" not in plan_of(tagged)
+    assert_same_rows(tagged.collect(), tag_feed(spark, tables, tagger).collect())
+
+
+def test_tagging_stream_resumes_after_a_stop(spark, tables, tagger, folder):
+    output = run_with_a_stop(folder, tables, "sentence_texts", lambda feed, to: append_entities(feed, to, tagger))
     assert_same_rows(output.read_table().collect(), tag_feed(spark, tables, tagger).collect())
 
 
-def test_weights_depend_neither_on_partitioning_nor_on_how_vectors_arrive(spark, tables, small_dataset, monkeypatch):
-    def weights(corpus):
-        with examples_of(corpus, read_table(spark, tables.folder, "word_vectors")) as examples:
-            return fit(examples).weights.sort_by("feature").to_pylist()
+def test_mixed_weights_depend_neither_on_the_cluster_nor_on_how_vectors_arrive(spark, tables, small_dataset, monkeypatch):
+    def weights(corpus, cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with examples_of(corpus, read_table(spark, tables.folder, "word_vectors"), shard_documents=50) as examples:
+            assert examples.rows.selectExpr("spark_partition_id()").distinct().count() >= 4
+            trained = fit(examples)
+        assert trained.settings.shard_documents == 50
+        return trained.weights.sort_by("feature").to_pylist()
 
-    expected = weights(small_dataset.corpus("train"))
+    expected = weights(small_dataset.corpus("train"), cores=1)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    assert weights(small_dataset.corpus("train").repartition(5)) == expected
+    assert weights(small_dataset.corpus("train").repartition(5), cores=12) == expected
+
+
+@pytest.mark.parametrize("documents", [100, 12_000])
+def test_every_corpus_gets_the_same_passes(spark, documents):
+    spans = "array(named_struct('start', 0, 'end', 4, 'labels', array('CONFINEMENT'))) AS spans"
+    corpus = build_corpus(spark.range(documents).selectExpr("id AS doc_id", "'JAIL' AS text", spans))
+    with examples_of(corpus, None) as examples:
+        assert fit(examples).settings.passes == 2
 
 
 def test_losing_the_cached_shards_between_passes_changes_nothing(spark, small_dataset):
-    with examples_of(small_dataset.corpus("train"), None) as examples:
+    with examples_of(small_dataset.corpus("train"), None, shard_documents=50) as examples:
         expected = fit(examples, TaggerSettings(passes=2))
         passes = training.training_passes(examples)
         next(passes)
@@ -146,12 +164,12 @@ def test_tagger_that_saw_nothing_finds_nothing(small_dataset, folder):
     assert (scores.tp, scores.fp, scores.ents_f) == (0, 0, 0.0)
 
 
-def test_model_size_is_bounded(small_dataset, monkeypatch):
+def test_radius_is_bounded_but_labels_are_not(spark):
     with pytest.raises(ValueError, match="radius"):
         TaggerSettings(radius=9)
-    monkeypatch.setattr(training, "MAX_LABELS", 3)
-    with pytest.raises(ValueError, match="over 3 labels"), examples_of(small_dataset.corpus(), None):
-        pass
+    spans = "array(named_struct('start', 0, 'end', 4, 'labels', array(string(id)))) AS spans"
+    with examples_of(build_corpus(spark.range(300).selectExpr("id AS doc_id", "'JAIL' AS text", spans)), None) as examples:
+        assert len(fit(examples, TaggerSettings(radius=0, passes=1)).labels) == 300
 
 
 def test_unseen_sources(spark, sample):
