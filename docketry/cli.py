@@ -13,16 +13,15 @@ from docketry.operators.duration_search import search_durations
 from docketry.operators.splitting import DEFAULT_TRAIN_PROPORTION
 from docketry.plans import experiments
 from docketry.plans.datasets import prepare_corpus
-from docketry.plans.file_intake import DEFAULT_KINDS, FILE_KINDS, create_dataset_from_folder
+from docketry.plans.file_intake import DEFAULT_KINDS, FILE_KINDS, create_dataset_from_folder, import_split
 from docketry.plans.manifest import SIZES
 from docketry.plans.settings import BY_LABEL, BY_SOURCE, DatasetSettings
 from docketry.plans.workspace import Workspace
 from docketry.schemas import TABLES
 from docketry.session import build_session
-from docketry.sources.drop_folder import check_folder
+from docketry.sources.drop_folder import check_files, list_files
 from docketry.sources.folder import Folder
-from docketry.tagger.imported import tag_with_imported_model
-from docketry.tagger.training import MAX_LABELS
+from docketry.tagger.imported import ImportedTagger
 
 _TRAINERS = {
     "fixed": experiments.train_tagger,
@@ -43,27 +42,27 @@ def _analyze(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _durations(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write every distinct duration in each text of a Parquet table."""
-    texts = spark.read.parquet(options.texts)
-    search_durations(texts, [options.id_column], options.text_column, options.compat).write.parquet(options.output)
+    texts, rules = spark.read.parquet(options.texts), Rules(compat=options.compat)
+    search_durations(texts, [options.id_column], options.text_column, rules).write.parquet(options.output)
 
 
 def _tag(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the entities that an experiment's best model finds in the texts of a Parquet table."""
     tagger = _workspace(spark, options).experiment(options.experiment).best_model()
-    tagged = tagger.tag(spark.read.parquet(options.texts), options.id_column, options.text_column)
+    tagged = tagger.tag(spark.read.parquet(options.texts), options.text_column)
     list_entity_texts(tagged, [options.id_column], options.text_column).write.parquet(options.output)
 
 
 def _tag_imported(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the entities that a model trained elsewhere finds in the texts of a Parquet table."""
-    texts = spark.read.parquet(options.texts)
-    tagged = tag_with_imported_model(texts, Folder(spark, options.model), options.text_column)
+    tagger = ImportedTagger.load(Folder(spark, options.model))
+    tagged = tagger.tag(spark.read.parquet(options.texts), options.text_column)
     list_entity_texts(tagged, [options.id_column], options.text_column).write.parquet(options.output)
 
 
 def _check_files(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the format and the number of records of every file in a drop folder, as JSON."""
-    check_folder(Folder(spark, options.exports)).write.json(options.output)
+    check_files(list_files(Folder(spark, options.exports))).write.json(options.output)
 
 
 def _create_dataset(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -75,14 +74,21 @@ def _create_dataset(spark: SparkSession, options: argparse.Namespace) -> None:
         options.csv_renames,
         options.json_renames,
         options.seed,
+        tuple(options.extra_columns),
     )
     dataset = _workspace(spark, options).dataset(options.dataset)
-    create_dataset_from_folder(dataset, Folder(spark, options.exports), settings, options.kinds)
+    create_dataset_from_folder(dataset, Folder(spark, options.exports), settings, options.kinds, options.files)
     prepare_corpus(dataset)
     manifest = dataset.manifest()
     print(json.dumps({size: manifest[size] for size in SIZES}))
 
 
+def _import_split(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Adopt existing train and test CSV files as a dataset and its corpus, keeping every document on its side."""
+    dataset = _workspace(spark, options).dataset(options.dataset)
+    import_split(dataset, Folder(spark, options.train), Folder(spark, options.test), options.index_column)
+
+
 def _export_csv(spark: SparkSession, options: argparse.Namespace) -> None:
     """Export a dataset's splits as span CSV files, inside the dataset's folder."""
     dataset = _workspace(spark, options).dataset(options.dataset)
@@ -99,7 +105,7 @@ def _run_experiment(spark: SparkSession, options: argparse.Namespace) -> None:
     scores = experiments.run_experiment(
         workspace, options.experiment, options.dataset, vectors=vectors, trainer=_TRAINERS[options.training]
     )
-    scores.orderBy("label").show(2 * MAX_LABELS, truncate=False)
+    scores.orderBy("label").show(scores.count(), truncate=False)
 
 
 def _add_text_options(command: argparse.ArgumentParser) -> None:
@@ -111,10 +117,12 @@ def _add_text_options(command: argparse.ArgumentParser) -> None:
 
 def _add_dataset_options(command: argparse.ArgumentParser, exports_required: bool) -> None:
     command.add_argument("--exports", required=exports_required, help="a folder of CSV and JSON exports")
+    command.add_argument("--files", nargs="+", help="the files of that folder to use; by default all")
+    command.add_argument("--extra-columns", nargs="+", default=(), help="further CSV columns to keep")
     command.add_argument("--kinds", nargs="+", choices=list(FILE_KINDS), default=DEFAULT_KINDS)
     command.add_argument("--labels", nargs="+", default=CORE_LABELS)
     command.add_argument("--train-proportion", type=float, default=DEFAULT_TRAIN_PROPORTION)
-    command.add_argument("--stratify-column", choices=(BY_SOURCE, BY_LABEL), default=BY_SOURCE)
+    command.add_argument("--stratify-column", default=BY_SOURCE, help=f"{BY_SOURCE}, {BY_LABEL} or an extra column")
     command.add_argument("--csv-renames", type=json.loads, default=LEGACY_RENAMES, help='such as {"OLD": "NEW"}')
     command.add_argument("--json-renames", type=json.loads, default={})
     command.add_argument("--seed", type=int, default=0)
@@ -138,6 +146,8 @@ def _parser() -> argparse.ArgumentParser:
     _add_text_options(add("tag-imported", _tag_imported, "--model"))
     add("check-files", _check_files, "--exports", "--output")
     _add_dataset_options(add("create-dataset", _create_dataset, "--workspace", "--dataset"), exports_required=True)
+    adopting = add("import-split", _import_split, "--workspace", "--dataset", "--train", "--test")
+    adopting.add_argument("--index-column", default="", help="the column of document ids; by default the unnamed one")
     add("export-csv", _export_csv, "--workspace", "--dataset")
     experiment = add("run-experiment", _run_experiment, "--workspace", "--experiment", "--dataset")
     _add_dataset_options(experiment, exports_required=False)

@@ -22,20 +22,20 @@ JSON = "json"
 OFFSET = "offset"
 
 
-def _documents(rows: DataFrame, origin: str, source: str, text: str, spans: str) -> DataFrame:
+def _documents(rows: DataFrame, origin: str, source: str, text: str, spans: str, extra: Sequence[str] = ()) -> DataFrame:
     """Null ``spans`` mean that they could not be read.
 
     The identity is where a document came from, not what it says: copies stay apart, and neither row order nor a
     retried task can change it.
     """
     return rows.selectExpr(
-        "row_id", "file_name", f"{source} AS source", f"{text} AS text", f"{spans} AS parsed"
+        "row_id", "file_name", f"{source} AS source", f"{text} AS text", *map(identifier, extra), f"{spans} AS _parsed"
     ).selectExpr(
         f"concat_ws(':', '{origin}', file_name, string(row_id)) AS doc_id",
         f"'{origin}' AS origin",
-        "* EXCEPT (parsed)",
-        "coalesce(parsed, array()) AS spans",
-        "parsed IS NULL AS parse_error",
+        "* EXCEPT (_parsed)",
+        "coalesce(_parsed, array()) AS spans",
+        "_parsed IS NULL AS parse_error",
     )
 
 
@@ -46,9 +46,9 @@ def task_spans(annotations: str) -> str:
     return f"coalesce(transform(filter({results}.value, value -> value IS NOT NULL), value -> {span}), array())"
 
 
-def from_span_rows(rows: DataFrame) -> DataFrame:
+def from_span_rows(rows: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
     """Documents from span CSV records. An unreadable ``label`` cell gives no spans and sets ``parse_error``."""
-    return _documents(rows, CSV, "source", "text", parse_cell("label"))
+    return _documents(rows, CSV, "source", "text", parse_cell("label"), extra_columns)
 
 
 def from_tasks(tasks: DataFrame) -> DataFrame:

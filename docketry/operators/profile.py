@@ -23,9 +23,9 @@ _SPLIT_SIZES = tuple(f"count_if(split = '{split}') AS {split}_documents" for spl
 
 
 def by_source_and_overall(rows: DataFrame, *aggregates: str) -> DataFrame:
-    """Aggregate per source and over everything. ``scope`` tells the overall row from that of the null source."""
-    scope = F.expr("if(grouping(source) = 1, 'all', 'source') AS scope")
-    return rows.rollup("source").agg(scope, *map(F.expr, aggregates)).selectExpr("scope", "* EXCEPT (scope)")
+    """Aggregate per source and over everything, even over no rows. ``scope`` tells that row from the null source's."""
+    per_source = rows.groupBy(F.expr("'source' AS scope"), "source").agg(*map(F.expr, aggregates))
+    return per_source.union(rows.selectExpr("'all'", "string(NULL)", *aggregates))
 
 
 def _span_count_histogram(documents: DataFrame, *by: str) -> DataFrame:
@@ -58,14 +58,22 @@ def split_label_counts(documents: DataFrame) -> DataFrame:
     return _per_label(documents.where(IN_A_SPLIT), [], [*_SPLIT_SPANS, "sum(instances) AS total_spans", *_SPLIT_SIZES])
 
 
-def label_profile(documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``label_statistics`` and ``split_label_counts`` in one pass."""
-    return _per_label(documents, by, [*_LABEL_TOTALS, *_SPLIT_SPANS, *_SPLIT_SIZES])
+def dataset_profile(documents: DataFrame) -> DataFrame:
+    """All that a manifest says about each ``dataset_name``, in one pass over split documents.
 
+    A row has the label totals, spans per split and documents per split for one ``key`` of a ``topic``: a ``label``,
+    a ``source`` (counting ``kept_spans``), a ``stratum``, or a number of ``spans`` in a document.
+    """
 
-def file_counts(documents: DataFrame) -> DataFrame:
-    """Per ``origin``: the number of export files."""
-    return documents.groupBy("origin").agg(F.expr("count(DISTINCT file_name) AS files"))
+    def fact(topic: str, key: str, instances: str) -> str:
+        return f"named_struct('topic', '{topic}', 'key', {key}, 'instances', {instances})"
+
+    spans = span_count("spans")
+    own = fact("source", "source", "kept_spans"), fact("stratum", "to_json(stratum)", "0")
+    of_labels = f"transform({label_counts('spans')}, own -> {fact('label', 'own.label', 'own.instances')})"
+    facts = f"array({', '.join(own)}, {fact('spans', f'string({spans})', spans)}) || coalesce({of_labels}, array())"
+    listed = documents.selectExpr("dataset_name", "split", f"inline({facts})")
+    return listed.groupBy("dataset_name", "topic", "key").agg(*map(F.expr, _LABEL_TOTALS + _SPLIT_SPANS + _SPLIT_SIZES))
 
 
 def split_sizes(documents: DataFrame, by: Sequence[str], *also: str) -> DataFrame:

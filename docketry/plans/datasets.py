@@ -10,13 +10,13 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from docketry.functions.spans import labels_of
-from docketry.functions.sql import literal, string_array
+from docketry.functions.sql import identifier, literal, string_array
 from docketry.operators import profile
 from docketry.operators.corpus import build_corpus
 from docketry.operators.documents import keep_labels, rename_labels, union_documents, with_label_presence
 from docketry.operators.splitting import stratified_split
-from docketry.plans.manifest import MANIFEST, SIZES, describe_inputs, describe_splits
-from docketry.plans.settings import BY_LABEL, DEFAULT_DATASET, DatasetSettings, checked_requests
+from docketry.plans.manifest import MANIFEST, SIZES, describe
+from docketry.plans.settings import BY_LABEL, BY_SOURCE, DEFAULT_DATASET, DatasetSettings, checked_requests
 from docketry.plans.workspace import Dataset, Workspace
 from docketry.schemas import IN_A_SPLIT, TRAIN
 from docketry.session import cached, concurrently, small_frame
@@ -63,7 +63,8 @@ def split_exactly(documents: DataFrame) -> DataFrame:
 def _variant(documents: DataFrame, name: str, settings: DatasetSettings) -> DataFrame:
     """One dataset's view of the documents: renamed and ready to be split, but with all their spans still."""
     kept = f"filter({labels_of('spans')}, label -> array_contains({string_array(settings.labels)}, label))"
-    stratum = f"sort_array(array_distinct({kept}))" if settings.stratify_column == BY_LABEL else "array(source)"
+    column = "source" if settings.stratify_column == BY_SOURCE else identifier(settings.stratify_column)
+    stratum = f"sort_array(array_distinct({kept}))" if settings.stratify_column == BY_LABEL else f"array({column})"
     return rename_labels(documents, settings.renames_by_origin).selectExpr(
         "*",
         f"size({kept}) AS kept_spans",
@@ -90,21 +91,28 @@ def create_datasets(
 ) -> list[dict[str, Any]]:
     """Create several datasets from the same exports, and return their manifests.
 
-    The exports are parsed once, and all datasets share one split and one set of profiling jobs. Documents and
-    manifest are published together. ``files`` lists the inputs as ``origin`` and ``file_name``; by default they are
-    those that gave a document.
+    The exports are parsed once, and all datasets share one split and one pass for their statistics. Documents and
+    manifest are published together. ``files`` lists the inputs by ``file_name``, with an ``origin`` if they were used;
+    by default they are those that gave a document.
     """
     settings = {dataset.name: chosen for dataset, chosen in requests.items()}
-    with cached(union_documents(exports)) as documents, ExitStack() as publishing:
+    stacked = union_documents(exports)
+    absent = {column for chosen in settings.values() for column in chosen.extra_columns} - set(stacked.columns)
+    stacked = stacked.selectExpr("*", *(f"string(NULL) AS {identifier(column)}" for column in sorted(absent)))
+    with cached(stacked) as documents, ExitStack() as publishing:
         split = splitter(reduce(DataFrame.union, (_variant(documents, *request) for request in settings.items())))
         versions = {dataset.name: publishing.enter_context(dataset.versions.publish()) for dataset in requests}
-        inputs, splits, *_ = concurrently(
+        if files is None:
+            files = documents.groupBy("file_name", "origin").count().withColumnRenamed("count", "records")
+        contents, *_ = concurrently(
             documents.sparkSession,
-            partial(describe_inputs, documents, documents if files is None else files),
-            partial(describe_splits, split, versions),
+            partial(describe, split, files, versions),
             *(partial(_write_documents, versions[name], split, name, settings[name]) for name in settings),
         )
-        manifests = [{"dataset_name": name, **asdict(settings[name]), **inputs, **splits[name]} for name in settings]
+        manifests = [
+            {"dataset_name": name, **asdict(chosen), "columns": chosen.columns, **contents[name]}
+            for name, chosen in settings.items()
+        ]
         for version, manifest in zip(versions.values(), manifests, strict=True):
             version.write_json(MANIFEST, manifest)
     return manifests

@@ -1,21 +1,29 @@
-"""The manifest: one JSON file that says how a dataset was made and what it holds."""
+"""The manifest: one JSON file that says how a dataset was made and what it holds.
 
-from collections import Counter
+It has the same layout at every size. Settings, sizes and the statistics per label stand in it, and it points to two
+tables beside it: ``sources`` with the documents of each source per split, and ``files`` with the input files.
+"""
+
+from collections import Counter, defaultdict
 from collections.abc import Mapping
+from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from docketry.functions.sql import literal
-from docketry.operators import profile
 from docketry.operators.documents import CSV, JSON, OFFSET
-from docketry.session import concurrently
+from docketry.operators.profile import dataset_profile
+from docketry.session import checkpointed, concurrently
 from docketry.sources.folder import Folder
 
 MANIFEST = "manifest.json"
-MAX_LISTED_ENTRIES = 50_000
 SIZES = ("strata", "kept_spans", "train_size", "test_size")
 
+_SOURCES, _FILES = "sources", "files"
+_FILE_LISTS = {"csv_filenames": ".csv", "json_filenames": ".json"}
+_TOTALS = ("spans", "rows_with_label", "train_spans", "test_spans", "train_documents", "test_documents")
 _OVERALL_STATISTICS = (
     "train_proportion",
     "num_csvs",
@@ -29,48 +37,61 @@ _OVERALL_STATISTICS = (
 _LABEL_STATISTICS = ("rows_with_label", "max_instances_per_row")
 
 
-def _listings(rows: DataFrame, title: str, versions: Mapping[str, Folder]) -> dict[str, list[dict[str, Any]] | None]:
-    """Each dataset's rows for its manifest. If they are too many for that, they go to a table beside it instead."""
-    listed = rows.limit(MAX_LISTED_ENTRIES + 1).collect()
-    if len(listed) > MAX_LISTED_ENTRIES:
-        for name, version in versions.items():
-            (version / title).write_table(rows.where(f"dataset_name = {literal(name)}"), file_format="json")
-        return dict.fromkeys(versions)
-    entries = {name: [] for name in versions}
-    for entry in (row.asDict() for row in sorted(listed, key=repr)):
-        entries[entry.pop("dataset_name")].append(entry)
-    return entries
-
+def describe(split: DataFrame, files: DataFrame, versions: Mapping[str, Folder]) -> dict[str, dict[str, Any]]:
+    """Store the tables of each ``dataset_name`` in its version, and return what its manifest says about its content.
 
-def describe_inputs(documents: DataFrame, files: DataFrame) -> dict[str, Any]:
-    """What all datasets from the same exports have in common: the numbers of ``files`` and of spans per document."""
-    file_counts, (span_counts,) = concurrently(
-        documents.sparkSession, profile.file_counts(files).collect, profile.span_count_summary(documents).collect
+    ``split`` documents still have all their spans, so the label statistics show what the choice of labels loses.
+    ``files`` has a row per ``file_name``, with the ``origin`` of its documents unless it was skipped.
+    """
+    spark = split.sparkSession
+    lists = " ".join(f"WHEN endswith(file_name, '{ending}') THEN '{name}'" for name, ending in _FILE_LISTS.items())
+    listed = files.selectExpr("*", f"CASE {lists} END AS listed_under")
+    profile, listed = concurrently(spark, partial(checkpointed, dataset_profile(split)), partial(checkpointed, listed))
+
+    def store_tables(name: str) -> None:
+        sources = profile.where(f"topic = 'source' AND dataset_name = {literal(name)}")
+        sizes = sources.selectExpr("key AS source", "train_documents", "test_documents")
+        (versions[name] / _SOURCES).write_table(sizes, file_format="json")
+        (versions[name] / _FILES).write_table(listed, file_format="json")
+
+    summary, file_counts, *_ = concurrently(
+        spark,
+        _summary(profile).collect,
+        listed.groupBy("origin").count().collect,
+        *(partial(store_tables, name) for name in versions),
     )
     files_of = Counter(dict(file_counts))
-    return {"num_csvs": files_of[CSV] + files_of[OFFSET], "num_jsons": files_of[JSON], **span_counts.asDict()}
-
+    inputs = {"num_csvs": files_of[CSV] + files_of[OFFSET], "num_jsons": files_of[JSON], "file_report": _FILES}
+    inputs |= {name: {"table": _FILES, "listed_under": name} for name in _FILE_LISTS}
+    return {name: inputs | _content([row for row in summary if row.dataset_name == name]) for name in versions}
 
-def describe_splits(split: DataFrame, versions: Mapping[str, Folder]) -> dict[str, dict[str, Any]]:
-    """The ``SIZES`` and the statistics per label and source of each ``dataset_name`` among some split documents.
 
-    The documents still have all their spans, so the label statistics show what the choice of labels loses.
-    """
-    by = ["dataset_name"]
-    sizes = profile.split_sizes(split, by, "count(DISTINCT stratum)", "sum(kept_spans)")
-    size_rows, labels, sources = concurrently(
-        split.sparkSession,
-        sizes.collect,
-        lambda: _listings(profile.label_profile(split, by), "labels", versions),
-        lambda: _listings(profile.split_sizes(split, [*by, "source"]), "sources", versions),
+def _summary(profile: DataFrame) -> DataFrame:
+    """Per dataset: a row for each label, and one for each other topic."""
+    median = "percentile(if(topic = 'spans', max_instances_per_row, NULL), 0.5, rows_with_label) AS median"
+    return profile.groupBy("dataset_name", "topic", F.expr("if(topic = 'label', key, NULL) AS label")).agg(
+        *(F.sum(name).alias(name) for name in _TOTALS),
+        *map(F.expr, ("max(max_instances_per_row) AS max_instances_per_row", "count(*) AS key_count", median)),
     )
-    sizes_of = {name: dict(zip(SIZES, values, strict=True)) for name, *values in size_rows}
+
+
+def _content(summary: list[Row]) -> dict[str, Any]:
+    topics = defaultdict(dict, {row.topic: row.asDict() for row in summary})
+    sources, spans = topics["source"], topics["spans"]
+    labels = sorted((row for row in summary if row.topic == "label"), key=lambda row: (row.label is None, row.label))
     return {
-        name: {
-            **sizes_of.get(name, dict.fromkeys(SIZES, 0)),
-            "statistics": {"labels": labels[name], "sources": sources[name]},
-        }
-        for name in versions
+        "documents": spans.get("rows_with_label", 0),
+        "max_labels_per_row": spans.get("max_instances_per_row"),
+        "avg_labels_per_row": spans["spans"] / spans["rows_with_label"] if spans else None,
+        "med_labels_per_row": spans.get("median"),
+        "strata": topics["stratum"].get("key_count", 0),
+        "kept_spans": sources.get("spans", 0),
+        "train_size": sources.get("train_documents", 0),
+        "test_size": sources.get("test_documents", 0),
+        "statistics": {
+            "labels": [{name: row[name] for name in ("label", "max_instances_per_row", *_TOTALS)} for row in labels],
+            "sources": {"table": _SOURCES},
+        },
     }
 
 
@@ -87,6 +108,5 @@ def manifest_statistics(version: Folder) -> DataFrame:
     per_label = f"array<struct<label string, {declared(_LABEL_STATISTICS)}>>"
     schema = f"{declared(_OVERALL_STATISTICS)}, statistics struct<labels {per_label}>"
     manifest = version.spark.read.json((version / MANIFEST).path, schema, multiLine=True)
-    overflow = version / "labels"
-    labels = overflow.read_table("json") if overflow.has_table() else manifest.selectExpr("inline(statistics.labels)")
+    labels = manifest.selectExpr("inline(statistics.labels)")
     return stacked(manifest, _OVERALL_STATISTICS, "string(NULL)").union(stacked(labels, _LABEL_STATISTICS, "label"))

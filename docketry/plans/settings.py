@@ -12,16 +12,24 @@ from docketry.labels import CORE_LABELS, LEGACY_RENAMES
 from docketry.operators.documents import CSV, JSON, OFFSET, list_spans
 from docketry.operators.joins import repeat_for_each
 from docketry.operators.splitting import DEFAULT_TRAIN_PROPORTION, check_proportion
+from docketry.sources.csv_exports import SPAN_COLUMNS
 
 BY_SOURCE = "Source"
 BY_LABEL = "label"
 
+# The columns that documents have while a dataset is made.
+_OWN_COLUMNS = tuple(
+    """doc_id origin row_id file_name source text label spans parse_error spans_before kept_spans dataset_name stratum
+    train_proportion seed split""".split()
+)
+
 
 @dataclass(frozen=True)
 class DatasetSettings:
     """The settings of one dataset. Invalid ones are rejected here, before any work starts.
 
-    ``stratify_column`` is ``Source``, or ``label`` for the combination of labels that a document keeps.
+    ``extra_columns`` are further columns of the span CSV exports to keep; they are null in documents from other
+    exports. ``stratify_column`` is one of those, ``Source``, or ``label`` for the labels that a document keeps.
     """
 
     labels: tuple[str, ...] = CORE_LABELS
@@ -30,11 +38,20 @@ class DatasetSettings:
     csv_renames: Mapping[str, str] = field(default_factory=LEGACY_RENAMES.copy)
     json_renames: Mapping[str, str] = field(default_factory=dict)
     seed: int = 0
+    extra_columns: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         check_proportion(self.train_proportion)
-        if self.stratify_column not in (BY_SOURCE, BY_LABEL):
-            raise ValueError(f"Stratify by {BY_SOURCE!r} or {BY_LABEL!r}, not by {self.stratify_column!r}.")
+        if self.stratify_column not in (choices := (BY_SOURCE, BY_LABEL, *self.extra_columns)):
+            raise ValueError(f"Stratify by one of the kept columns {choices}, not by {self.stratify_column!r}.")
+        names = [*_OWN_COLUMNS, *map(str.lower, self.extra_columns)]
+        if len(set(names)) < len(names) or any(name.startswith("_") or not name for name in names):
+            raise ValueError(f"Extra columns need distinct names, without a leading underscore and not {_OWN_COLUMNS}.")
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """All columns of a span CSV export that the dataset keeps."""
+        return (*SPAN_COLUMNS, *self.extra_columns)
 
     @property
     def renames_by_origin(self) -> dict[str, Mapping[str, str]]:

@@ -3,9 +3,10 @@
 ::
 
     datasets/<name>/versions/v*/documents     train and test documents, a partition each
-                               /manifest.json
+                               /manifest.json with its tables ``files`` and ``sources``
                                /corpus/v*     the corpus prepared from these documents
-                   /csv/v*                    CSV exports
+                   /csv                       the current CSV export, for outside tools
+                   /csv_history               the exports that it replaced
     experiments/<name>/experiment.json
                       /model/v*               the newest version is the best model so far
                       /results/v*             scores as JSON
@@ -40,6 +41,11 @@ class Dataset:
         """The versions of the documents and their manifest."""
         return self.folder / "versions"
 
+    @property
+    def csv_folder(self) -> Folder:
+        """Where the current CSV export lies, and nothing else."""
+        return self.folder / "csv"
+
     def documents(self, split: str | None = None) -> DataFrame:
         """The stored documents with their spans."""
         return _of_split((self.versions.latest() / "documents").read_table(), split)
@@ -48,6 +54,14 @@ class Dataset:
         """How the stored documents were made, and what they hold."""
         return self.versions.latest().read_json(MANIFEST)
 
+    def files(self) -> DataFrame:
+        """The input files that the manifest points to, each with the list that it is ``listed_under``."""
+        return (self.versions.latest() / self.manifest()["file_report"]).read_table("json")
+
+    def source_sizes(self) -> DataFrame:
+        """The train and test documents of each source, from the table that the manifest points to."""
+        return (self.versions.latest() / self.manifest()["statistics"]["sources"]["table"]).read_table("json")
+
     def _corpus_versions(self) -> Folder:
         """A corpus lives with the documents it came from, so that replacing those never leaves a stale one in use."""
         return (self.versions.latest_or_none() or self.folder) / "corpus"
@@ -61,8 +75,8 @@ class Dataset:
         """The table to which a stream appends further corpus documents."""
         versions = self._corpus_versions()
         if versions.latest_or_none() is None:
-            with versions.publish() as version:
-                version.create()
+            with versions.publish():
+                pass
         return versions.latest() / "arrivals"
 
     def corpus_tables(self) -> list[Folder]:
@@ -78,13 +92,16 @@ class Dataset:
         return _of_split(union_documents([part.read_table() for part in self.corpus_tables()]), split)
 
     def store_csv(self, documents: DataFrame) -> None:
-        """Replace the CSV export."""
-        with (self.folder / "csv").publish() as version:
-            write_split_csv(documents, version / "documents")
+        """Replace the CSV export. The new one is written aside, and changes places with the old once it is whole."""
+        with (self.folder / "csv_history").publish() as exchange:
+            write_split_csv(documents, exchange / "incoming")
+            if self.csv_folder.exists():
+                self.csv_folder.rename_to(exchange / "replaced")
+            (exchange / "incoming").rename_to(self.csv_folder)
 
     def csv_documents(self, split: str | None = None) -> DataFrame:
         """The documents in the CSV export."""
-        return _of_split(read_split_csv((self.folder / "csv").latest() / "documents"), split)
+        return _of_split(read_split_csv(self.csv_folder), split)
 
 
 @dataclass(frozen=True)

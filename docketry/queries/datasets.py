@@ -1,6 +1,7 @@
 """Creating, splitting and profiling datasets."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docketry.functions.sql import string_array
 from docketry.labels import CORE_LABELS, KNOWN_LABELS
@@ -12,6 +13,9 @@ from docketry.plans.settings import BY_LABEL, DatasetSettings
 from docketry.plans.workspace import Dataset, Workspace
 from docketry.queries.exports import exported_documents, unpacked_folder
 from docketry.schemas import IN_A_SPLIT, TRAIN
+from docketry.session import concurrently
+from docketry.sources.archive import ARCHIVED_NAME, with_archived_names
+from docketry.sources.drop_folder import list_files
 from docketry.sources.tables import read_spread, read_table
 
 _CORE_FLAGS = tuple(documents.presence_columns(CORE_LABELS).values())
@@ -51,6 +55,34 @@ def create_dataset_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.split_sizes(dataset.documents(), ["source"], *origins, "sum(size(spans)) AS kept_spans")
 
 
+def create_dataset_from_chosen_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one dataset of the drop folder's odd-numbered files and one of the rest, and list what each file gave."""
+    workspace, folder = Workspace.scratch(spark), unpacked_folder(spark, data_dir)
+    is_odd = rf"{ARCHIVED_NAME} RLIKE '[13579][^0-9]*+\\z'"
+
+    def create(name: str, choice: str) -> DataFrame:
+        dataset = workspace.dataset(name)
+        files = create_dataset_from_folder(dataset, folder, file_names=list_files(folder).where(choice))
+        totals = F.expr("count(*) AS documents"), F.expr("sum(size(spans)) AS kept_spans")
+        given = files.join(dataset.documents().groupBy("file_name").agg(*totals), "file_name", "left").fillna(0)
+        sizes = [f"{dataset.manifest()[size]}L AS {size}" for size in ("train_size", "test_size")]
+        columns = ["file_name", "listed_under", "kind", "documents", "kept_spans"]
+        return with_archived_names(given).selectExpr(f"'{name}' AS dataset_name", *columns, *sizes)
+
+    odd, rest = concurrently(spark, lambda: create("odd", is_odd), lambda: create("rest", f"NOT {is_odd}"))
+    return odd.union(rest)
+
+
+def create_dataset_with_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a dataset that keeps each record's id and annotator, with nine tenths of each annotator's work in train."""
+    dataset = Workspace.scratch(spark).dataset("by_annotator")
+    settings = DatasetSettings(stratify_column="annotator", extra_columns=("id", "annotator"))
+    create_dataset_from_folder(dataset, unpacked_folder(spark, data_dir), settings)
+    return with_archived_names(dataset.documents()).selectExpr(
+        "file_name", "source", "text", *settings.extra_columns, "size(spans) AS span_count", "split"
+    )
+
+
 def create_configured_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create every valid dataset in the table of settings, and report on each request."""
     requests = read_table(spark, data_dir, "dataset_settings")
@@ -99,7 +131,7 @@ def approx_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_complement(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents that a tagger has not trained on: the test split and those that were never assigned."""
     rows = read_table(spark, data_dir, "dataset_docs").selectExpr("doc_id", "source", "split")
-    return splitting.holdout_complement(rows, rows.where(f"split = '{TRAIN}'"))
+    return rows.where(f"split IS DISTINCT FROM '{TRAIN}'")
 
 
 def filter_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docketry.functions.span_cells import cell_objects
 from docketry.functions.spans import covered_text, label_of, span_count
 from docketry.operators import documents
-from docketry.plans.file_intake import report_files
+from docketry.plans.file_intake import take_in
 from docketry.plans.settings import preview_renames
 from docketry.sources import csv_exports, drop_folder, task_exports
 from docketry.sources.archive import unpack_files, with_archived_names
@@ -32,10 +32,9 @@ def unpacked_folder(spark: SparkSession, data_dir: str) -> Folder:
     return folder
 
 
-def _files_of_kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    folder = unpacked_folder(spark, data_dir)
-    report_files(folder, Folder.scratch(spark, "file-report"), [kind])
-    return with_archived_names(drop_folder.read_files(folder))
+def _records_of_kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    files = with_archived_names(drop_folder.list_files(unpacked_folder(spark, data_dir)))
+    return drop_folder.records(take_in(files, Folder.scratch(spark, "intake"), [kind]), kind)
 
 
 def validate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +44,7 @@ def validate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_span_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all span CSV files in the drop folder, whatever their column layouts."""
-    rows = csv_exports.read_span_rows(_files_of_kind(spark, data_dir, drop_folder.SPAN_CSV))
+    rows = csv_exports.span_rows(_records_of_kind(spark, data_dir, drop_folder.SPAN_CSV))
     return rows.selectExpr("*", f"{cell_objects('label')} AS objects").selectExpr(
         "file_name",
         "source",
@@ -58,13 +57,13 @@ def read_span_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_task_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spans of all annotators of every task in the drop folder's JSON files."""
-    tasks = task_exports.read_tasks(_files_of_kind(spark, data_dir, drop_folder.TASK_JSON))
+    tasks = task_exports.task_rows(_records_of_kind(spark, data_dir, drop_folder.TASK_JSON))
     return documents.list_spans(documents.from_tasks(tasks), ["file_name", "source", "text"], keep_empty=True)
 
 
 def read_offset_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the drop folder's offset CSV files, as one-span documents."""
-    rows = csv_exports.read_offset_rows(with_archived_names(drop_folder.read_files(unpacked_folder(spark, data_dir))))
+    rows = csv_exports.offset_rows(_records_of_kind(spark, data_dir, drop_folder.OFFSET_CSV))
     return documents.list_spans(documents.from_offset_rows(rows), ["file_name", "text"]).drop("span_index")
 
 

@@ -1,97 +1,44 @@
-"""CSV exports, read from a table of whole files (``file_name``, ``content``).
+"""CSV exports of spans and of offsets."""
 
-Every export has its own column order, while Spark's CSV source binds all files of a scan to one layout and
-rewrites line breaks inside quotes. So each file's header is matched by name within its own row, and any number of
-layouts is read in one scan.
-"""
-
-from collections.abc import Mapping
+import csv
+import re
+import sys
+from collections.abc import Iterator, Sequence
+from typing import TextIO
 
 from pyspark.sql import DataFrame
 
-from docketry.functions.characters import without_byte_order_mark
-from docketry.functions.sql import let, literal, string_array
-
-# The columns that each format requires, and their names in the files.
-SPAN_COLUMNS = {"source": "Source", "text": "Text", "label": "label"}
-OFFSET_COLUMNS = {"text": "Text", "begin_offset": "Begin Offset", "end_offset": "End Offset"}
-
-# Doubled quotes, as options of Spark's CSV source. Without the second, it would take NUL for an escape and drop it.
-QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+from docketry.functions.sql import identifier, literal
 
-IS_CSV = "endswith(file_name, '.csv')"
+# The columns that each format requires, by their names in the files.
+SPAN_COLUMNS = ("Source", "Text", "label")
+OFFSET_COLUMNS = ("Text", "Begin Offset", "End Offset")
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"?)?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
-_QUOTED_FIELD = r'\A"((?:[^"]++|"")*+)"?'
 _WHOLE_NUMBER = r"\A\s*([+-]?[0-9]+)(?:\.0*)?\s*\z"
+_BARE_RETURN = re.compile(r"\r(?!\n)")
+# A lone surrogate, which no decoded text can hold.
+_HIDDEN_RETURN = "\ud800"
 
 
-def _records(content: str) -> str:
-    """The non-empty records of a file, header first. A quoted line break does not end a record."""
-    return f"regexp_extract_all({without_byte_order_mark(content)}, {literal(_RECORD)}, 0)"
-
-
-def _raw_fields(record: str) -> str:
-    return f"regexp_extract_all(concat(',', {record}), {literal(f',({_FIELD})')}, 1)"
-
-
-def _value(raw_field: str) -> str:
-    """A field without its quoting; null if it is empty."""
-    unquoted = f"""replace(regexp_replace(raw, {literal(_QUOTED_FIELD)}, '$1'), '""', '"')"""
-    return let(
-        raw=raw_field,
-        result=f"""CASE WHEN raw IN ('', '"', '""') THEN NULL WHEN startswith(raw, '"') THEN {unquoted} ELSE raw END""",
-    )
-
-
-def header(content: str) -> str:
-    """The column names of a file, as ``array<string>``."""
-    first_record = f"regexp_extract({without_byte_order_mark(content)}, {literal(_RECORD)}, 0)"
-    return f"transform({_raw_fields(first_record)}, name -> {_value('name')})"
+def csv_records(lines: TextIO) -> Iterator[list[str]]:
+    """The non-empty records of a file. They end in LF or CRLF only, so a bare CR is hidden from the parser."""
+    csv.field_size_limit(sys.maxsize)
+    for record in csv.reader(_BARE_RETURN.sub(_HIDDEN_RETURN, line) for line in lines):
+        if record:
+            yield [field.replace(_HIDDEN_RETURN, "\r") for field in record]
 
 
-def has_columns(names: str, columns: Mapping[str, str]) -> str:
-    """Whether a header has all columns of a format."""
-    return f"size(array_except({string_array(columns.values())}, {names})) = 0"
+def span_rows(records: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
+    """Span records as ``row_id``, ``file_name``, ``source``, ``text``, the raw ``label`` cell and any extra columns."""
+    names = ("source", "text", "label", *extra_columns)
+    fields = [f"fields[{place}] AS {identifier(name)}" for place, name in enumerate(names)]
+    return records.selectExpr("row_id", "file_name", *fields)
 
 
-def record_count(content: str) -> str:
-    """The number of records after the header."""
-    return f"size({_records(content)}) - 1"
-
-
-def read_columns(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """One row per record of the CSV files that have all ``columns``; ``row_id`` is its position in the file."""
-    picked = [
-        f"{_value(f'get(fields, int(array_position(header, {literal(name)})) - 1)')} AS {column}"
-        for column, name in columns.items()
-    ]
-    return (
-        files.where(IS_CSV)
-        .selectExpr("file_name", "content", f"{header('content')} AS header")
-        .where(has_columns("header", columns))
-        .selectExpr("file_name", "header", f"posexplode({_records('content')}) AS (position, record)")
-        .where("position > 0")
-        .selectExpr("file_name", "header", "position", f"{_raw_fields('record')} AS fields")
-        .selectExpr("bigint(position) AS row_id", "file_name", *picked)
-    )
-
-
-def read_span_rows(files: DataFrame, columns: Mapping[str, str] = SPAN_COLUMNS) -> DataFrame:
-    """The records of span CSV files: ``row_id``, ``file_name``, ``source``, ``text`` and the raw ``label`` cell."""
-    return read_columns(files, columns)
-
-
-def with_typed_offsets(records: DataFrame) -> DataFrame:
-    """Read the offsets of offset records as numbers. One that is no whole 32-bit number becomes null."""
+def offset_rows(records: DataFrame) -> DataFrame:
+    """Offset records as ``row_id``, ``file_name``, ``text`` and the offsets; null if one is no whole 32-bit number."""
     offsets = [
-        f"try_cast(get(regexp_extract_all({column}, {literal(_WHOLE_NUMBER)}, 1), 0) AS int) AS {column}"
-        for column in ("begin_offset", "end_offset")
+        f"try_cast(get(regexp_extract_all(fields[{place}], {literal(_WHOLE_NUMBER)}, 1), 0) AS int) AS {column}"
+        for place, column in enumerate(("begin_offset", "end_offset"), start=1)
     ]
-    return records.selectExpr("row_id", "file_name", "text", *offsets)
-
-
-def read_offset_rows(files: DataFrame, columns: Mapping[str, str] = OFFSET_COLUMNS) -> DataFrame:
-    """The records of offset CSV files: ``row_id``, ``file_name``, ``text``, ``begin_offset`` and ``end_offset``."""
-    return with_typed_offsets(read_columns(files, columns))
+    return records.selectExpr("row_id", "file_name", "fields[0] AS text", *offsets)

@@ -8,12 +8,13 @@ import uuid
 from pyspark.sql import DataFrame
 
 from docketry.schemas import IN_A_SPLIT, SPANS
-from docketry.sources.csv_exports import QUOTING
 from docketry.sources.folder import Folder
 
-# Fixing the line separator keeps Spark from rewriting CR and LF inside quoted values.
-_DIALECT = {
-    **QUOTING,
+# Quotes are doubled; without the second option Spark would take NUL for an escape and drop it. Fixing the line
+# separator keeps Spark from rewriting CR and LF inside quoted values.
+DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "header": True,
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
@@ -31,7 +32,7 @@ def write_split_csv(documents: DataFrame, folder: Folder) -> None:
                    map('ignoreNullFields', 'false')) AS label""",
         "split",
     )
-    records.write.partitionBy("split").options(**_DIALECT).csv(folder.path)
+    records.write.partitionBy("split").options(**DIALECT).csv(folder.path)
     folder.declare_table(records.schema)
 
 
@@ -39,7 +40,7 @@ def read_split_csv(folder: Folder) -> DataFrame:
     """Load what ``write_split_csv`` wrote. A filter on ``split`` reads that split's files only."""
     # Null is written as nothing and the empty string as "". Spark tells them apart only if its text for null is
     # something that no value equals.
-    reader = folder.spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex, mode="FAILFAST")
+    reader = folder.spark.read.options(**DIALECT, multiLine=True, nullValue=uuid.uuid4().hex, mode="FAILFAST")
     records = reader.schema(folder.table_schema()).csv(folder.path)
     return records.selectExpr(
         "doc_id", "split", "Source AS source", "Text AS text", f"from_json(label, '{SPANS}') AS spans"

@@ -54,6 +54,14 @@ def plan_of(frame):
     return printed.getvalue()
 
 
+def write_files(folder, contents):
+    """Put texts below a local ``Folder``, byte for byte."""
+    for name, content in contents.items():
+        path = Path(folder.path, name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content.encode())
+
+
 def files_under(folder):
     """The content of every file below a local ``Folder``."""
     return {path: path.read_bytes() for path in Path(folder.path).rglob("*") if path.is_file()}

@@ -6,7 +6,7 @@ import pytest
 
 from docketry.operators import joins
 from docketry.operators.joins import repeat_for_each
-from docketry.queries import corpus, datasets, exports, features, reports, rules, scoring
+from docketry.queries import corpus, datasets, exports, features, reports, rules, scoring, tagging
 from docketry.sources import tables as table_sources
 from tests.support import assert_same_rows, plan_of
 
@@ -14,11 +14,11 @@ ROW_LOCAL = [
     rules.analyze_sentences,
     rules.duration_search,
     rules.sentence_records_from_spans,
-    exports.validate_export_files,
     exports.normalize_spans,
     exports.union_sources,
     datasets.build_dataset,
     datasets.approx_stratified_split,
+    datasets.holdout_complement,
     corpus.tokenize,
     corpus.entity_tags,
     corpus.resolve_overlaps,
@@ -36,6 +36,13 @@ def test_row_local_jobs_neither_shuffle_nor_leave_the_jvm(spark, sample, job):
     assert not re.search("Exchange|Python|Arrow", plan_of(job(spark, sample.folder)))
 
 
+@pytest.mark.parametrize("job", [exports.validate_export_files, tagging.predict_with_imported_model])
+def test_jobs_with_a_python_step_take_it_once_and_do_not_shuffle(spark, sample, job):
+    plan = plan_of(job(spark, sample.folder))
+    assert "Exchange" not in plan
+    assert len(re.findall(r"\(\d+\) (MapInArrow|ArrowEvalPython)", plan)) == 1
+
+
 @pytest.mark.parametrize(
     ("job", "costly_step"),
     [
