@@ -114,7 +114,7 @@ def _article(term: Term) -> Term:
         if not declared:
             boxed = tag_of(best) in _LAYOUT_TAGS and _weight(best) >= _MIN_ARTICLE_SHARE * _weight(term)
             in_series = best.key not in ("div.", "td.", "tr.") and any(part.key == best.key for part in others)
-            beside_prose = any(tag_of(part) in _PROSE_TAGS or part.key.startswith(GROUP) for part in others)
+            beside_prose = any(tag_of(part) in _PROSE_TAGS or part.key.startswith((TEXT, GROUP)) for part in others)
             if not boxed or in_series or beside_prose or term.key.endswith(MAIN):
                 break
         term = best
