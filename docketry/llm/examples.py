@@ -21,5 +21,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_column: str, limit
     marks = labels.selectExpr("doc_id", f"try_cast({identifier(label_column)} AS int) AS mark").where("mark IN (0, 1)")
     agreed = marks.groupBy("doc_id").agg(F.min("mark").alias("low"), F.max("mark").alias("high")).where("low = high")
     known = agreed.join(texts.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = known.selectExpr("doc_id", "low = 1 AS label").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    # Every task would offer its own lowest draws, so those that are far too high to be chosen are left out first.
+    draw, share = F.expr(f"xxhash64(doc_id) / {2**64}D + 0.5"), (2 * limit + 100) / max(known.count(), 1)
+    chosen = known.where(draw <= share).selectExpr("doc_id", "low = 1 AS label").orderBy(draw, "doc_id").limit(limit)
     return texts.join(F.broadcast(chosen), "doc_id")
