@@ -38,7 +38,8 @@ def test_local_stars(links):
 
 
 def test_long_path_and_large_star_across_partitions(spark, folder, many_partitions):
-    links = [*pairwise(random.Random(0).sample(range(1000), 1000)), *((9999, leaf) for leaf in range(2000, 5000)), (7, 7)]
+    path = pairwise(random.Random(0).sample(range(1000), 1000))
+    links = [*path, *((9999, leaf) for leaf in range(2000, 5000)), (7, 7)]
     assert sorted(connected_components(small_frame(spark, links, LINKS), folder).collect()) == stars_of(links)
 
 
@@ -67,4 +68,5 @@ def test_prefix_sums_run_across_ranges(spark, folder, many_partitions):
     for side in (0, 1):
         ids = [n for n in range(3000) if (n % 10 == 0) == side]
         expected += zip(ids, accumulate((n % 7 for n in ids), initial=0), strict=False)
-    assert_same_rows(with_prefix_sum(rows, "amount", ["id"], folder, ["side"]).select("id", "before").collect(), expected)
+    summed = with_prefix_sum(rows, "amount", ["id"], folder, ["side"])
+    assert_same_rows(summed.select("id", "before").collect(), expected)

@@ -63,8 +63,8 @@ def test_sample(spark, sample):
 def test_odd_documents_round_trip(odd, no_documents):
     encoded = encode_pieces(odd, keep=["doc_id", "piece_ids"])
     decoded = decode_pieces(encoded, keep=["doc_id", "piece_ids", "lossless"])
-    texts = [(doc_id, text or "") for doc_id, text in ODD_PAIRS]
-    expected = [(n, tuple(piece_processor().encode(text)), "▁" not in text, text.replace("▁", " ")) for n, text in texts]
+    texts, encode = [(doc_id, text or "") for doc_id, text in ODD_PAIRS], piece_processor().encode
+    expected = [(n, tuple(encode(text)), "▁" not in text, text.replace("▁", " ")) for n, text in texts]
     assert_same_rows(((n, tuple(ids), *rest) for n, ids, *rest in decoded.collect()), expected)
     assert "Exchange" not in plan_of(decoded)
     assert decode_pieces(encode_pieces(no_documents)).isEmpty()

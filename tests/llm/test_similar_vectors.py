@@ -46,7 +46,8 @@ def test_probes_find_more_and_strangers_stay_apart():
 def test_sample_with_near_copies_agrees_with_sql(spark, sample, tmp_path):
     table = pq.read_table(f"{sample.folder}/embeddings.parquet")
     copies = [{"vec_id": -1 - n, "embedding": [0.0, *sample["embeddings"][n % 40]["embedding"][1:]]} for n in range(60)]
-    pq.write_table(pa.concat_tables([table, pa.Table.from_pylist(copies, table.schema)]), tmp_path / "embeddings.parquet")
+    table = pa.concat_tables([table, pa.Table.from_pylist(copies, table.schema)])
+    pq.write_table(table, tmp_path / "embeddings.parquet")
     found = queries.similar_embedding_groups(spark, str(tmp_path)).collect()
     assert {row.n_links for row in found} >= {0, 1, 2}
     assert_same_rows(found, Tables(tmp_path).run_sql(queries_sql.SIMILAR_EMBEDDING_GROUPS))
@@ -67,7 +68,8 @@ def test_odd_vectors(spark):
     usable = [[1.0, 2.0], [1e300, 2e300], [1e-300, 2e-300], [-1.0, -2.0], [1.0, 2.0, 0.0], [3.0], [4.0], [1.0] * 3000]
     rows = list(enumerate([*unusable, *usable, [0, 0, 1.0], [0, 0.328, 1.0], [0, -0.329, 1.0]], start=-5))
     rows += rows[12:13] * 2
-    frame = small_frame(spark, [*rows, (None, [1.0, 2.0])], SCHEMA).selectExpr("*", "1 AS id", "2 AS vector", "3 AS kept")
+    frame = small_frame(spark, [*rows, (None, [1.0, 2.0])], SCHEMA)
+    frame = frame.selectExpr("*", "1 AS id", "2 AS vector", "3 AS kept")
     expected = [*brute_force.similar_vector_groups(rows), (None, 0, None, True)]
     assert_same_rows(group_similar_vectors(frame).collect(), expected)
 
