@@ -22,7 +22,9 @@ JSON = "json"
 OFFSET = "offset"
 
 
-def _documents(rows: DataFrame, origin: str, source: str, text: str, spans: str, extra: Sequence[str] = ()) -> DataFrame:
+def _documents(
+    rows: DataFrame, origin: str, source: str, text: str, spans: str, extra: Sequence[str] = ()
+) -> DataFrame:
     """Null ``spans`` mean that they could not be read.
 
     The identity is where a document came from, not what it says: copies stay apart, and neither row order nor a

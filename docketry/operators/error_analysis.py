@@ -9,7 +9,7 @@ from docketry.session import checkpointed
 _SAME_OFFSETS = "gold.span_start = span_start AND gold.span_end = span_end"
 _OVERLAPS = "greatest(gold.span_start, span_start) < least(gold.span_end, span_end)"
 
-# The kinds of prediction and their conditions on a gold entity that it touches. The first that any of them meets applies.
+# The kinds of prediction and their conditions on a gold entity that it touches. The first that is met applies.
 _KINDS = {
     "correct": f"{_SAME_OFFSETS} AND gold.label = label",
     "wrong_label": _SAME_OFFSETS,
@@ -94,9 +94,10 @@ def checkpoint_changes(comparison: Comparison) -> DataFrame:
     hits = checkpointed(history.groupBy(*CHECKPOINT, "label", "last_seen").agg(F.expr("count_if(hit) AS hits")))
 
     before = "OVER (PARTITION BY experiment, label ORDER BY step)"
-    steps = under_each_checkpoint(comparison.gold_counts(), hits).selectExpr("*", f"lag(step) {before} AS previous_step")
     counts = (
-        steps.join(hits, [*CHECKPOINT, "label"], "left")
+        under_each_checkpoint(comparison.gold_counts(), hits)
+        .selectExpr("*", f"lag(step) {before} AS previous_step")
+        .join(hits, [*CHECKPOINT, "label"], "left")
         .groupBy(*CHECKPOINT, "label", "previous_step", "gold")
         .agg(F.expr("coalesce(sum(hits), 0) AS found"), F.expr("sum(if(last_seen = previous_step, hits, 0)) AS again"))
         .selectExpr("*", f"lag(found) {before} AS found_before")

@@ -123,7 +123,9 @@ WITH current_tasks AS (
     FROM annotation_tasks WHERE task_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY task_id ORDER BY updated_at DESC NULLS LAST, row_id DESC) = 1
 ),
-passes AS (SELECT task_id, p.completed_by AS name, p.result FROM (SELECT task_id, unnest(annotations) p FROM current_tasks)),
+passes AS (
+    SELECT task_id, p.completed_by AS name, p.result FROM (SELECT task_id, unnest(annotations) AS p FROM current_tasks)
+),
 shared AS (
     SELECT DISTINCT task_id, a.name AS annotator_a, b.name AS annotator_b
     FROM passes a JOIN passes b USING (task_id) WHERE a.name < b.name

@@ -142,7 +142,7 @@ def publish_sentence_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand the feed on as nested JSON records whose ranges come from the saved tagger, or else from the rules."""
     records = tagged_records(_feed_tagged_by_import(spark, data_dir), ["row_id", "id"])
     fields = {"min_value": "min_days", "max_value": "max_days", "source": "source"}
-    ranges = [f"{kind}_range_days.{field} AS {kind}_{name}" for kind in SENTENCE_TYPES for field, name in fields.items()]
+    ranges = [f"{kind}_range_days.{old} AS {kind}_{new}" for kind in SENTENCE_TYPES for old, new in fields.items()]
     return publish_records(Folder.scratch(spark, "records"), records).selectExpr(
         "row_id", "id AS sentence_id", "confidence", *ranges, "maximum_terms_of_confinement_days", *FLAGS
     )

@@ -2,7 +2,7 @@
 
 The folder holds ``meta.json`` (the ``tags`` in the order of the scores), ``vocab.json`` (the ids of each token
 attribute's values) and ``model.onnx`` (from the ids of tokens to their scores). Spark tokenises, derives the attributes
-and decodes the tags; only the network runs in Python, with ``onnxruntime``. There is no shuffle, so streams are accepted.
+and decodes the tags; only the network runs in Python, with ``onnxruntime``. Nothing is shuffled; streams are accepted.
 """
 
 import json
@@ -54,7 +54,7 @@ class ImportedTagger:
         return cls.from_files(files.selectExpr("substring_index(path, '/', -1) AS file_name", "content"), reach)
 
     def tag(self, texts: DataFrame, text_column: str = "text") -> DataFrame:
-        """Add the ``entities`` found in each whole text. The earliest tag wins a tie, and a stray inside tag begins one."""
+        """Add the ``entities`` found in each whole text. The first tag wins a tie; a stray inside tag begins one."""
         files, reach = self.files, self.reach
 
         @F.arrow_udf("array<string>")
@@ -79,7 +79,7 @@ class _Network:
         self.vocabulary = json.loads(files["vocab.json"])
 
     def tags(self, documents: pa.ListArray) -> pa.ListArray:
-        """One tag per token. All documents stand in one line, parted by padding, which is read in overlapping windows."""
+        """One tag per token. All documents are lined up, with padding between, and read in overlapping windows."""
         lengths, described = pc.list_value_length(documents).fill_null(0).to_numpy(), documents.flatten()
         places = np.arange(len(described)) + self.reach * np.repeat(np.arange(len(lengths)), lengths)
         line = np.full((len(described) + self.reach * len(lengths), len(tokens.TABLE_SIZES)), _PADDING_ID)

@@ -73,7 +73,7 @@ def _arrays(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _write_parts(table: DataFrame, folder: Folder, size: int) -> dict[int, str]:
-    """Write each part in a task and return the file names. A repeated task takes a new name, so none is half written."""
+    """Write each part in a task and return the file names. Every attempt takes a new name, so these are whole."""
     folder.create()
     location = folder.qualified()
 

@@ -115,7 +115,8 @@ def test_keywords_and_unit_lengths_are_settings(spark):
 def test_another_analyzer_can_fill_the_standard_record(spark):
     schema = "id string, confidence string, restitution boolean, probation_min_days bigint, confinement_max_days bigint"
     facts = small_frame(spark, [("a", "HIGH", True, 5, 9)], schema)
-    records = sentence_records(facts.selectExpr("*", "'tagger' AS probation_source", "'x' AS confinement_source"), ["id"])
+    facts = facts.selectExpr("*", "'tagger' AS probation_source", "'x' AS confinement_source")
+    records = sentence_records(facts, ["id"])
     (record,) = nest_ranges(records).collect()
     assert records.first().confinement_source is None
     assert (record.confidence, record.restitution, record.diversion) == ("HIGH", True, False)

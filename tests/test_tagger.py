@@ -126,7 +126,7 @@ def test_tagging_stream_resumes_after_a_stop(spark, tables, tagger, folder):
     assert_same_rows(output.read_table().collect(), tag_feed(spark, tables, tagger).collect())
 
 
-def test_mixed_weights_depend_neither_on_the_cluster_nor_on_how_vectors_arrive(spark, tables, small_dataset, monkeypatch):
+def test_mixed_weights_depend_neither_on_cores_nor_on_how_vectors_arrive(spark, tables, small_dataset, monkeypatch):
     def weights(corpus, cores):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
         with examples_of(corpus, read_table(spark, tables.folder, "word_vectors"), shard_documents=50) as examples:
@@ -168,7 +168,8 @@ def test_radius_is_bounded_but_labels_are_not(spark):
     with pytest.raises(ValueError, match="radius"):
         TaggerSettings(radius=9)
     spans = "array(named_struct('start', 0, 'end', 4, 'labels', array(string(id)))) AS spans"
-    with examples_of(build_corpus(spark.range(300).selectExpr("id AS doc_id", "'JAIL' AS text", spans)), None) as examples:
+    corpus = build_corpus(spark.range(300).selectExpr("id AS doc_id", "'JAIL' AS text", spans))
+    with examples_of(corpus, None) as examples:
         assert len(fit(examples, TaggerSettings(radius=0, passes=1)).labels) == 300
 
 
