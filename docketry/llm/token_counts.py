@@ -15,12 +15,14 @@ from functools import cached_property
 from itertools import groupby
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Encoding, Tokenizer
 
 from docketry.llm.batches import map_rows, once_per_worker, text_of
+from docketry.llm.encoders import load_tokenizer, text_encoder
 from docketry.llm.vocabularies import read_vocabulary
 
 _LOOK_AHEAD = 4
@@ -47,20 +49,11 @@ def count_tokens(
     splicer = once_per_worker(spark, lambda: Splicer(load_tokenizer(definition), chunk_chars, overlap_chars))
 
     def count(texts: pa.Array) -> tuple:
-        runs = [list(map(len, splicer().runs(text))) for text in texts.to_pylist()]
-        return pc.binary_length(texts), list(map(sum, runs)), list(map(len, runs))
+        return pc.binary_length(texts), *splicer().count(texts)
 
     return map_rows(docs, count, [text_of(text_column)], "n_bytes bigint, n_tokens bigint, n_chunks int", keep)
 
 
-def load_tokenizer(definition: bytes) -> Tokenizer:
-    """A tokenizer that neither truncates nor pads, whatever its file says."""
-    tokenizer = Tokenizer.from_buffer(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
 @dataclass(frozen=True)
 class _Chunk:
     start: int
@@ -90,6 +83,17 @@ class Splicer:
         self.tokenizer, self.chunk_chars, self.overlap_chars = tokenizer, chunk_chars, overlap_chars
         special = tokenizer.get_added_tokens_decoder().values()
         self.margin = _LOOK_AHEAD + max((len(token.content) for token in special), default=0)
+        self.encode_whole = text_encoder(tokenizer)
+
+    def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens and the chunks of each text. A text of one chunk has no seam, so it is encoded without offsets."""
+        has_seams = pc.utf8_length(texts).to_numpy() > self.chunk_chars + self.overlap_chars
+        tokens, chunks = np.zeros(len(texts), np.int64), np.ones(len(texts), np.int32)
+        tokens[~has_seams] = pc.list_value_length(self.encode_whole(texts.filter(~has_seams))).to_numpy()
+        for row in np.flatnonzero(has_seams).tolist():
+            lengths = list(map(len, self.runs(texts[row].as_py())))
+            tokens[row], chunks[row] = sum(lengths), len(lengths)
+        return tokens, chunks
 
     def runs(self, text: str) -> Iterator[list[int]]:
         """The runs in order. Only two chunks are held at a time."""

@@ -7,30 +7,24 @@ So what a lost executor leaves behind is never listed, and a folder without a ma
 
 import uuid
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
-from docketry.llm.batches import once_per_worker, ranges_of, slices, text_of
+from docketry.llm.batches import once_per_worker, slices, text_of
+from docketry.llm.encoders import load_tokenizer, text_encoder
 from docketry.llm.prefix_sums import with_prefix_sum
-from docketry.llm.stretches import TEXT_START, StretchEncoder
-from docketry.llm.token_counts import load_tokenizer
 from docketry.llm.token_shards import ShardReader, ShardWriter
 from docketry.llm.vocabularies import read_vocabulary
-from docketry.sources.folder import Folder
+from docketry.sources.folder import Folder, open_location
 
 _SHARDS = "task bigint, number bigint, file_name string, n_tokens bigint, n_bytes bigint"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
-_BYTES_PER_CALL = 2**12
-# A tokenizer that encodes this alike whole and word by word does not join across spaces.
-_PROBE = " It's one of the  best, in the U.S. (as well as é 1 000)\n\n to be - or  not\t to be "
 
 
 def write_token_files(
@@ -64,7 +58,8 @@ def write_token_files(
             yield rows["doc_id"], np.diff(offsets) + 1, np.insert(ids.values.to_numpy(), offsets[1:], end_id)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (file_system, root), task, pending = _open(location), TaskContext.get().partitionId(), encoded(batches)
+        file_system, root = open_location(location)
+        task, pending = TaskContext.get().partitionId(), encoded(batches)
         for number, first in enumerate(pending):
             name = f"{task:06d}-{number:04d}-{uuid.uuid4().hex}.pfor"
             with file_system.open_output_stream(f"{root}/{name}") as stream:
@@ -94,7 +89,7 @@ def read_token_files(folder: Folder, with_ids: bool = True) -> DataFrame:
     location = folder.qualified()
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _open(location)
+        file_system, root = open_location(location)
         for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
             with file_system.open_input_file(f"{root}/{shard['file_name']}") as file:
                 for doc_ids, offsets, ids in ShardReader(file).documents():
@@ -108,23 +103,3 @@ def read_token_files(folder: Folder, with_ids: bool = True) -> DataFrame:
     tasks = int(folder.spark.conf.get("spark.sql.shuffle.partitions"))
     shards = (folder / "manifest").read_table().repartition(tasks)
     return shards.mapInArrow(read, f"{_DOCUMENTS}, ids array<int>" if with_ids else _DOCUMENTS)
-
-
-def text_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
-    """A function from texts to the ids that the tokenizer gives them, which asks it about each new word only."""
-
-    def encode(stretches: list[bytes]) -> Iterator[bytes]:
-        for first, last in ranges_of(np.array(list(map(len, stretches))), _BYTES_PER_CALL):
-            words = [stretch.removeprefix(TEXT_START).decode() for stretch in stretches[first:last]]
-            encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            packed = np.array(encoding.ids, np.int32).tobytes()
-            borders = 4 * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-            yield from (packed[start:end] for start, end in pairwise(borders.tolist()))
-
-    by_word = StretchEncoder(encode)
-    agrees = by_word(pa.array([_PROBE]))[0].as_py() == tokenizer.encode(_PROBE, add_special_tokens=False).ids
-    return by_word if agrees else StretchEncoder(encode, whole_texts=True)
-
-
-def _open(location: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(location.replace("s3a://", "s3://", 1))

@@ -1,5 +1,6 @@
 """Spliced chunks, against encoding each text whole."""
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -19,8 +20,9 @@ FRAGMENTS += ["\n", " ", "a" * 30, " " * 25, *[" "] * 5]
 @settings(max_examples=200, deadline=None, derandomize=True)
 @given(st.lists(st.sampled_from(FRAGMENTS), min_size=60, max_size=200), st.integers(1, 80), st.integers(1, 70))
 def test_any_cut_gives_the_ids_of_the_whole_text(name, fragments, chunk, overlap):
-    text = "".join(fragments)
-    assert sum(Splicer(tokenizer(name), chunk, overlap).runs(text), []) == token_ids(name, text)
+    text, splicer = "".join(fragments), Splicer(tokenizer(name), chunk, overlap)
+    assert sum(splicer.runs(text), []) == token_ids(name, text)
+    assert splicer.count(pa.array([text]))[0].tolist() == [len(token_ids(name, text))]
 
 
 def test_overlap_widens_over_a_long_word_and_narrows_again():

@@ -11,8 +11,9 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, normalizers
 
 from docketry.llm import batches, queries
+from docketry.llm.encoders import text_encoder
 from docketry.llm.pfor import pack_blocks, unpack_blocks
-from docketry.llm.token_files import read_token_files, text_encoder, write_token_files
+from docketry.llm.token_files import read_token_files, write_token_files
 from docketry.llm.token_shards import ShardReader, ShardWriter
 from tests.llm import brute_force
 from tests.llm.odd_documents import ODD_PAIRS, documents_of, prose
@@ -72,7 +73,8 @@ def test_sample(spark, sample):
 
 def test_odd_documents(odd, no_documents, folder):
     write_token_files(odd, folder / "odd")
-    assert_same_rows(read_token_files(folder / "odd", with_ids=False).collect(), brute_force.packed_documents(ODD_PAIRS))
+    stored = read_token_files(folder / "odd", with_ids=False)
+    assert_same_rows(stored.collect(), brute_force.packed_documents(ODD_PAIRS))
     write_token_files(no_documents, folder / "none")
     assert read_token_files(folder / "none").isEmpty()
     with pytest.raises(FileExistsError):
