@@ -5,7 +5,7 @@ three characters. The most specific term about which the counts are clear decide
 seen are scored by their stem, and a harmless word is not blamed for the stem that it shares with an insult.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from string import punctuation
 
@@ -22,7 +22,8 @@ _STEM_CHARS = range(8, 2, -1)
 _PUNCTUATION = punctuation + "¡¿«»‘’“”„…–—"
 _MAX_TERM_CHARS = 64
 _MIN_TOXIC_DOCUMENTS = 2
-_MIN_HARMLESS_DOCUMENTS = 5
+_MIN_HARMLESS_USES = 5
+_TALLY = ("documents", "uses")
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,7 @@ class LogOdds:
 
     prior: float = 1.0
     min_log_odds: float = 2.0
-    min_statistic: float = 12.0
+    min_statistic: float = 16.0
     gap_cost: float = 0.05
 
 
@@ -57,7 +58,10 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class TermCounts:
-    """In how many toxic and clean documents each term occurs, and the toxic documents' share of all text."""
+    """Each term's documents and uses in either class, as two rows, and the toxic documents' share of all text.
+
+    A word is used once per document however often it is repeated, so a stem is used once for each of its forms there.
+    """
 
     terms: pa.Array
     toxic: np.ndarray
@@ -67,29 +71,36 @@ class TermCounts:
     @classmethod
     def of(cls, examples: DataFrame, max_terms: int) -> "TermCounts":
         """Count over all ``text`` and ``label`` rows the ``max_terms`` terms that most toxic documents hold."""
-        partial = examples.where("label").select("text").mapInArrow(_count_all_terms, "term string, n bigint")
-        counted = partial.where(f"length(term) <= {_MAX_TERM_CHARS}").groupBy("term").agg(F.sum("n").alias("n"))
-        toxic = counted.where(f"n >= {_MIN_TOXIC_DOCUMENTS}").orderBy(F.desc("n"), "term").limit(max_terms).toArrow()
+
+        def tallied(label: str, count: Callable, key: str, key_type: str) -> DataFrame:
+            texts = examples.where(label).select("text")
+            partial = texts.mapInArrow(count, f"{key} {key_type}, documents bigint, uses bigint")
+            return partial.groupBy(key).agg(*(F.sum(name).alias(name) for name in _TALLY))
+
+        frequent = tallied("label", _count_all_terms, "term", "string").where(f"documents >= {_MIN_TOXIC_DOCUMENTS}")
+        toxic = frequent.orderBy(F.desc("documents"), "term").limit(max_terms).toArrow()
         terms = toxic["term"].combine_chunks().cast(pa.string())
         shared_terms = once_per_worker(examples.sparkSession, lambda: terms)
 
         def count_listed_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             listed = shared_terms()
-            counts = np.zeros(len(listed), np.int64)
+            tally = np.zeros((2, len(listed)), np.int64)
             for batch in slices(batches, "text"):
                 words = Words.of(batch["text"])
-                counts += _documents_per_term(words, _places(words.vocabulary, listed), len(listed))
-            yield pa.record_batch({"place": np.flatnonzero(counts), "n": counts[counts > 0]})
+                tally += _tally(words, _places(words.vocabulary, listed), len(listed))
+            yield pa.record_batch([np.arange(len(listed)), *tally], ["place", *_TALLY]).filter(tally[0] > 0)
 
-        partial = examples.where("NOT label").select("text").mapInArrow(count_listed_terms, "place bigint, n bigint")
-        found, clean = partial.groupBy("place").agg(F.sum("n").alias("n")).toArrow(), np.zeros(len(terms), np.int64)
-        clean[found["place"].to_numpy()] = found["n"].to_numpy()
+        found, clean = tallied("NOT label", count_listed_terms, "place", "bigint").toArrow(), np.zeros((2, len(terms)))
+        clean[:, found["place"].to_numpy()] = [found[name].to_numpy() for name in _TALLY]
         share = "(coalesce(sum(IF(label, octet_length(text), 0)), 0) + 1) / (coalesce(sum(octet_length(text)), 0) + 2)"
-        return cls(terms, toxic["n"].to_numpy(), clean, examples.selectExpr(share).first()[0])
+        return cls(terms, np.array([toxic[name] for name in _TALLY]), clean, examples.selectExpr(share).first()[0])
 
     def lexicon(self, settings: LogOdds, without_toxic: int = 0, without_clean: int = 0) -> Lexicon:
-        """The scores. Taking one off all counts of a class scores one of its documents as if it had been left out."""
-        toxic, clean = np.maximum(self.toxic - without_toxic, 0), np.maximum(self.clean - without_clean, 0)
+        """The scores. Taking one document's uses off every term scores a document of that class as if left out."""
+        toxic, clean = (
+            uses * (1 - left_out / np.maximum(documents, 1))
+            for (documents, uses), left_out in ((self.toxic, without_toxic), (self.clean, without_clean))
+        )
         share = self.toxic_share
         log_odds = np.log(toxic / share + settings.prior) - np.log(clean / (1 - share) + settings.prior)
         total = np.maximum(toxic + clean, 1)
@@ -99,7 +110,7 @@ class TermCounts:
         is_toxic = strong & (statistic >= settings.min_statistic)
         # A harmless term is worth listing only where it overrules a toxic stem.
         overrules = (_places(self.terms, self.terms.filter(is_toxic))[1:] >= 0).any(axis=0)
-        listed = is_toxic | overrules & ~strong & (clean >= _MIN_HARMLESS_DOCUMENTS)
+        listed = is_toxic | overrules & ~strong & (clean >= _MIN_HARMLESS_USES)
         scores = np.where(is_toxic, log_odds, -settings.gap_cost)
         return Lexicon(self.terms.filter(listed), scores[listed], -settings.gap_cost)
 
@@ -122,17 +133,19 @@ def _places(vocabulary: pa.Array, terms: pa.Array) -> np.ndarray:
     return _by_level(pc.index_in(_terms(vocabulary), terms))
 
 
-def _documents_per_term(words: Words, places: np.ndarray, terms: int) -> np.ndarray:
+def _tally(words: Words, places: np.ndarray, terms: int) -> np.ndarray:
     owners, codes = distinct_pairs(words.owners, words.codes)
-    counts = np.zeros(terms, np.int64)
+    tally = np.zeros((2, terms), np.int64)
     for level in (row[codes] for row in places):
-        counts += np.bincount(distinct_pairs(owners[level >= 0], level[level >= 0])[1], minlength=terms)
-    return counts
+        users, used = owners[level >= 0], level[level >= 0]
+        tally += [np.bincount(distinct_pairs(users, used)[1], minlength=terms), np.bincount(used, minlength=terms)]
+    return tally
 
 
 def _count_all_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         words = Words.of(batch["text"])
         coded = _terms(words.vocabulary).dictionary_encode()
-        counts = _documents_per_term(words, _by_level(coded.indices), len(coded.dictionary))
-        yield pa.record_batch({"term": coded.dictionary, "n": counts})
+        terms, tally = coded.dictionary, _tally(words, _by_level(coded.indices), len(coded.dictionary))
+        short = pc.less_equal(pc.utf8_length(terms), _MAX_TERM_CHARS)
+        yield pa.record_batch([terms, *tally], ["term", *_TALLY]).filter(short)
