@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from docketry.functions.sql import let, string_array, string_map
+from docketry.functions.sql import let, literal, string_array, string_map
 
 SENTENCE_TYPES = ("confinement", "probation", "suspension")
 
@@ -30,4 +30,6 @@ def keyword_type(keyword: str, keywords: Mapping[str, str] = TYPE_KEYWORDS) -> s
 
 def sentence_type(text: str, compat: bool = False, keywords: Mapping[str, str] = TYPE_KEYWORDS) -> str:
     """The type of the strongest keyword in a text, wherever it stands; null without one."""
-    return keyword_type(f"get({keywords_found(text, compat, keywords)}, 0)", keywords)
+    haystack = text if compat else f"upper({text})"
+    cases = [f"WHEN contains({haystack}, {literal(word)}) THEN {literal(kind)}" for word, kind in keywords.items()]
+    return f"CASE {' '.join(cases)} END" if cases else "string(NULL)"

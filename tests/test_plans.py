@@ -1,6 +1,7 @@
 """The physical plans that the jobs rely on to scale."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
@@ -8,6 +9,7 @@ from docketry.operators import joins
 from docketry.operators.joins import repeat_for_each
 from docketry.queries import corpus, datasets, exports, features, reports, rules, scoring, tagging
 from docketry.sources import tables as table_sources
+from tests.brute_force.annotations import document_spans
 from tests.support import assert_same_rows, plan_of
 
 ROW_LOCAL = [
@@ -62,10 +64,19 @@ def test_costly_expressions_are_not_copied_by_the_optimizer(spark, sample, job,
 @pytest.mark.parametrize(
     "job", [scoring.match_entities, scoring.entity_scores_by_source, scoring.label_confusion, exports.remap_labels]
 )
-def test_reports_per_group_use_no_cross_join(spark, sample, job):
+def test_reports_per_group_use_no_nested_loops(spark, sample, job):
     assert not re.search("Cartesian|NestedLoop", plan_of(job(spark, sample.folder)))
 
 
+@pytest.mark.parametrize("job", [scoring.label_confusion, scoring.compare_checkpoints, scoring.entity_scores_by_label])
+def test_only_totals_per_label_are_repeated_for_each_checkpoint(spark, sample, job, monkeypatch):
+    repeat = Mock(wraps=repeat_for_each)
+    monkeypatch.setattr("docketry.operators.scoring.repeat_for_each", repeat)
+    job(spark, sample.folder)
+    spans = (span for row in sample["dataset_docs"] for span in document_spans(row))
+    assert repeat.call_args.args[0].count() <= len({label for _, _, label in spans})
+
+
 def test_scans_are_pruned_and_filtered(spark, sample):
     assert "ReadSchema: struct<row_id:bigint,text:string>" in plan_of(rules.duration_search(spark, sample.folder))
     plan = plan_of(scoring.entity_error_kinds(spark, sample.folder))
