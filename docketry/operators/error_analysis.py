@@ -31,7 +31,7 @@ def _contacts(comparison: Comparison) -> DataFrame:
     """
     gold, predictions = comparison.gold(), comparison.predictions()
     both = gold.selectExpr(*ENTITY).union(predictions.selectExpr(*ENTITY))
-    in_use = both.groupBy("doc_id").agg(F.expr(f"bit_or(1L << {_OWN_SCALE}) AS scales"))
+    in_use = checkpointed(both.groupBy("doc_id").agg(F.expr(f"bit_or(1L << {_OWN_SCALE}) AS scales")))
 
     def in_cells(entities: DataFrame) -> DataFrame:
         scales = f"filter(array{_SCALES}, scale -> scale >= own_scale AND bit_get(scales, scale) = 1)"
