@@ -16,7 +16,9 @@ from pyspark.sql.types import StructType
 
 from docketry.functions.sql import identifier
 
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
+
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -112,7 +114,12 @@ def map_rows(
 
     ``compute`` gets one Arrow array for each SQL expression in ``inputs``, in slices by the size of the first, and
     returns one sequence for each field of ``results``. A result replaces a kept column of the same name.
+
+    Spark's own batches of 64 MB would be held several times over outside the heap, in the JVM and in each worker. So a
+    session that has not chosen their size gets a smaller one.
     """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     added = StructType.fromDDL(results)
     carried, types = Carried.beside(keep, added.names), to_arrow_schema(added).types
     kept, names = len(carried.names), [*carried.aliases, *added.names]
