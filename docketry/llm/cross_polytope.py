@@ -1,11 +1,15 @@
 """Cross-polytope hashing (Andoni et al. 2015, "Practical and Optimal LSH for Angular Distance")."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 
 from docketry.llm.words import scramble
 
+SIGN_BITS = 256
+
+_DEVIATIONS_OF_DOUBT = 6
 _ROTATION_STEPS = 3
 _MIN_DIMENSIONS = 64
 _VERTICES_TRIED = 3
@@ -22,6 +26,14 @@ def hadamard(values: np.ndarray) -> np.ndarray:
     return result
 
 
+def may_reach(cosine: float, left_signs: np.ndarray, right_signs: np.ndarray) -> np.ndarray:
+    """Which pairs might reach a cosine, going by their signs, each of which differs with probability angle over pi."""
+    chance, differing = math.acos(cosine) / math.pi, np.zeros((len(left_signs), len(right_signs)), np.uint16)
+    for left, right in zip(left_signs.view(np.uint64).T, right_signs.view(np.uint64).T, strict=True):
+        differing += np.bitwise_count(left[:, None] ^ right)
+    return differing <= SIGN_BITS * chance + _DEVIATIONS_OF_DOUBT * math.sqrt(SIGN_BITS * chance * (1 - chance) + 1)
+
+
 @dataclass(frozen=True)
 class CrossPolytope:
     """How vectors are dealt into buckets.
@@ -41,16 +53,22 @@ class CrossPolytope:
         if min(self.tables, self.hashes, self.probes) < 1 or self.probes > _VERTICES_TRIED**self.hashes:
             raise ValueError("tables, hashes and probes must be positive, and a hash offers three vertices to probe.")
 
-    def buckets(self, units: np.ndarray) -> np.ndarray:
-        """The 64-bit keys of the buckets that each of some unit vectors probes. Keys differ by table and length."""
+    def hash(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each of some unit vectors: the 64-bit keys of the buckets that it probes, and its packed signs.
+
+        Keys differ by table and length. The signs are those of ``SIGN_BITS`` rotated coordinates.
+        """
         step = max(1, _VALUES_AT_ONCE // (self.tables * self.hashes * max(units.shape[1], _MIN_DIMENSIONS)))
-        chunks = (units[first : first + step] for first in range(0, len(units), step))
-        return np.concatenate([self._nearest_buckets(self._rotated(chunk), units.shape[1]) for chunk in chunks])
+        buckets, signs = [], []
+        for rotated in map(self._rotated, np.split(units, range(step, len(units), step))):
+            buckets.append(self._nearest_buckets(rotated[:, :, : self.tables], units.shape[1]))
+            signs.append(np.packbits(rotated[0].reshape(rotated.shape[1], -1)[:, :SIGN_BITS] < 0, axis=1))
+        return np.concatenate(buckets), np.concatenate(signs).view(np.int64)
 
     def _rotated(self, units: np.ndarray) -> np.ndarray:
         """Each vector under each hash's rotation, indexed by hash, vector, table and coordinate."""
         size = max(_MIN_DIMENSIONS, 1 << (units.shape[1] - 1).bit_length())
-        shape = (_ROTATION_STEPS, size, self.hashes, 1, self.tables)
+        shape = (_ROTATION_STEPS, size, self.hashes, 1, max(self.tables, SIGN_BITS // size))
         draws = scramble(np.arange(1, np.prod(shape) + 1, dtype=np.uint64) + np.uint64(self.seed << 32))
         rotated = np.zeros((size, 1, len(units), 1), np.float32)
         rotated[: units.shape[1], 0, :, 0] = units.T

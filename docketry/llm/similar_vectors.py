@@ -1,11 +1,15 @@
 """Groups of near-duplicate embeddings, found by multiprobe cross-polytope hashing and verified by their cosines.
 
-Vectors that probe the same bucket are compared in tiles, and a pair counts in the first bucket that it shares. A tile
-hands on a count and one link per vector, never its pairs. A crowd of copies would make that quadratic, so vectors of
-crowded buckets are first measured against their common centre: all that lie within half the linking angle of it are
-linked with each other by the triangle inequality, and only the others are compared with them.
+Equal vectors are reduced to one. Those that probe the same bucket are screened in tiles by 32 bytes of signs, so only
+vectors with a plausible partner travel to a tile in full. A pair counts in the first bucket that it shares, and a tile
+hands on a count and one link per vector, never its pairs.
+
+A crowd of near copies would make that quadratic, so vectors of crowded buckets are first measured against their common
+centre: all that lie within half the linking angle of it are linked with each other by the triangle inequality, and
+only the others are compared with them.
 """
 
+import hashlib
 import math
 from functools import partial
 
@@ -15,13 +19,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.llm.batches import map_rows, offsets_of
+from docketry.llm.batches import map_rows
 from docketry.llm.components import as_stars, connected_components
-from docketry.llm.cross_polytope import CrossPolytope
+from docketry.llm.cross_polytope import CrossPolytope, may_reach
 from docketry.llm.tiles import Tile, map_tiles
 from docketry.session import checkpointed
 from docketry.sources.folder import Folder
 
+_HASHED = "length double, digest binary, buckets array<bigint>, signs array<bigint>"
+_MEMBERS = "bucket bigint, id bigint, part bigint"
 _FINDINGS = "id bigint, other bigint, n_links bigint"
 _ROUNDING_MARGIN = 1e-9
 
@@ -42,20 +48,31 @@ def group_similar_vectors(
     with Folder.temporary(embeddings.sparkSession, "similar-vectors") as scratch:
         rows = embeddings.selectExpr("bigint(vec_id) AS id", "embedding AS vector")
         unique = rows.where("id IS NOT NULL").groupBy("id").agg(F.max("vector").alias("vector"))
-        results = "length double, buckets array<bigint>"
-        hashed = scratch.store(map_rows(unique, partial(_hashed, hashing), ["vector"], results, ["id", "vector"]))
-        cliques = scratch.store(_cliques(hashed, min_cosine, block_vectors, scratch))
-
-        parts = hashed.select("id", "buckets").join(cliques, "id", "left")
-        members = parts.selectExpr("explode(buckets) AS bucket", "id", "coalesce(other, id) AS part", "1 AS weight")
-        verified = map_tiles(members, hashed.drop("length"), partial(_verified, min_cosine), _FINDINGS, block_vectors)
-        findings = scratch.store(verified.union(cliques))
+        hashed = scratch.store(map_rows(unique, partial(_hashed, hashing), ["vector"], _HASHED, ["id", "vector"]))
+        usable = hashed.where("length > 0")
+        firsts = scratch.store(usable.groupBy("digest").agg(F.expr("min(id) AS id"), F.expr("count(*) AS copies")))
+        distinct = scratch.store(usable.drop("digest").join(firsts.drop("digest"), "id"))
 
+        findings = scratch.store(_findings(distinct, min_cosine, block_vectors, scratch))
         counts = findings.groupBy("id").agg(F.sum("n_links").alias("n_links"))
         components = connected_components(findings.select("id", "other"), scratch)
-        grouped = rows.select("id").join(counts, "id", "left").join(components, "id", "left")
-        columns = ["id AS vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(other, id) AS component_id"]
-        return checkpointed(grouped.selectExpr(*columns, "other IS NULL AS kept"))
+        linked = firsts.join(counts, "id", "left").join(components, "id", "left")
+        n_links = "copies - 1 + coalesce(n_links, 0) AS n_links"
+        shared = linked.selectExpr("digest", n_links, "coalesce(other, id) AS root")
+        grouped = rows.select("id").join(usable.select("id", "digest").join(shared, "digest"), "id", "left")
+        columns = ["id AS vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(root, id) AS component_id"]
+        return checkpointed(grouped.selectExpr(*columns, "coalesce(root = id, true) AS kept"))
+
+
+def _findings(vectors: DataFrame, min_cosine: float, block_vectors: int, scratch: Folder) -> DataFrame:
+    """Rows whose ``n_links`` add up to each distinct vector's links to others, and whose ``other`` connects them."""
+    cliques = scratch.store(_cliques(vectors, min_cosine, block_vectors, scratch))
+    parts = vectors.select("id", "buckets").join(cliques, "id", "left")
+    members = parts.selectExpr("explode(buckets) AS bucket", "id", "coalesce(other, id) AS part", "1 AS weight")
+    signs, payloads = vectors.select("id", "signs"), vectors.select("id", "vector", "buckets", "copies")
+    screened = map_tiles(members, signs, partial(_suspects, min_cosine), _MEMBERS, block_vectors)
+    suspects = scratch.store(screened.distinct().selectExpr("*", "1 AS weight"))
+    return map_tiles(suspects, payloads, partial(_verified, min_cosine), _FINDINGS, block_vectors).union(cliques)
 
 
 def _units(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,21 +83,22 @@ def _units(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return scaled / lengths, (scales * lengths)[:, 0]
 
 
-def _hashed(hashing: CrossPolytope, vectors: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """The length and the buckets of each vector; zero and none if it is unusable."""
-    sizes = pc.list_value_length(vectors).fill_null(0).to_numpy()
-    lengths, buckets = np.zeros(len(vectors)), np.zeros((len(vectors), hashing.tables * hashing.probes), np.int64)
+def _hashed(hashing: CrossPolytope, vectors: pa.Array) -> tuple:
+    """The length, a digest, the buckets and the signs of each vector. An unusable one has length 0 and nothing else."""
+    sizes, lengths = pc.list_value_length(vectors).fill_null(0).to_numpy(), np.zeros(len(vectors))
+    digests, buckets, signs = ([None] * len(vectors) for _ in range(3))
     for size in np.unique(sizes[sizes > 0]):
         rows = np.flatnonzero(sizes == size)
         matrix = vectors.take(rows).flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
         if (usable := np.isfinite(matrix).all(axis=1) & matrix.any(axis=1)).any():
             units, lengths[rows[usable]] = _units(matrix[usable])
-            buckets[rows[usable]] = hashing.buckets(units)
-    return lengths, pa.ListArray.from_arrays(offsets_of((lengths > 0) * buckets.shape[1]), buckets[lengths > 0].ravel())
+            for row, unit, *hashes in zip(rows[usable].tolist(), units, *hashing.hash(units), strict=True):
+                digests[row], buckets[row], signs[row] = hashlib.sha256(unit).digest()[:16], *hashes
+    return lengths, digests, buckets, signs
 
 
 def _cliques(hashed: DataFrame, min_cosine: float, crowded: int, scratch: Folder) -> DataFrame:
-    """Findings for vectors that are all linked with each other: the smallest id among them and their number less one.
+    """Findings for vectors that are all linked with each other: the smallest id among them, and the others' number.
 
     A vector's crowd is the lowest draw in its crowded buckets, which a large group of copies is bound to agree on.
     """
@@ -90,7 +108,7 @@ def _cliques(hashed: DataFrame, min_cosine: float, crowded: int, scratch: Folder
     if crowds.isEmpty():
         return hashed.selectExpr("id", "id AS other", "0L AS n_links").limit(0)
     chosen = hashed.join(entries.join(crowds, "bucket").groupBy("id").agg(F.min("draw").alias("crowd")), "id")
-    units = scratch.store(chosen.selectExpr("id", "crowd", "transform(vector, x -> x / length) AS unit"))
+    units = scratch.store(chosen.selectExpr("id", "copies", "crowd", "transform(vector, x -> x / length) AS unit"))
     sums = units.selectExpr("crowd", "posexplode(unit)").groupBy("crowd", "pos").agg(F.sum("col").alias("total"))
     centres = sums.groupBy("crowd").agg(F.expr("array_sort(collect_list(struct(pos, total))).total AS centre"))
 
@@ -99,9 +117,22 @@ def _cliques(hashed: DataFrame, min_cosine: float, crowded: int, scratch: Folder
 
     half_angle = math.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN
     reach = centres.selectExpr("*", f"{half_angle}D * sqrt({dot('centre', 'centre')}) AS least_dot")
-    near = scratch.store(units.join(reach, "crowd").where(f"{dot('unit', 'centre')} > least_dot").select("id", "crowd"))
-    cliques = near.groupBy("crowd").agg(F.expr("min(id) AS other"), F.expr("count(*) - 1 AS n_links"))
-    return near.join(cliques, "crowd").drop("crowd")
+    within = units.join(reach, "crowd").where(f"{dot('unit', 'centre')} > least_dot")
+    near = scratch.store(within.select("id", "copies", "crowd"))
+    cliques = near.groupBy("crowd").agg(F.expr("min(id) AS other"), F.expr("sum(copies) AS size"))
+    return near.join(cliques, "crowd").selectExpr("id", "other", "size - copies AS n_links")
+
+
+def _suspects(min_cosine: float, tile: Tile) -> list[np.ndarray] | None:
+    """The members of a tile whose signs come close to those of a member from another part."""
+    signs = np.stack(tile["signs"])
+    plausible = may_reach(min_cosine, signs[tile.left], signs[tile.right]) & tile.open_pairs()
+    if not plausible.any():
+        return None
+    chosen = np.zeros(len(signs), bool)
+    chosen[tile.left] |= plausible.any(axis=1)
+    chosen[tile.right] |= plausible.any(axis=0)
+    return [tile[name][chosen] for name in ("bucket", "id", "part")]
 
 
 def _verified(min_cosine: float, tile: Tile) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
@@ -114,8 +145,8 @@ def _verified(min_cosine: float, tile: Tile) -> tuple[np.ndarray, np.ndarray, np
         linked &= tile.shared_items(np.nonzero(earlier)[0], buckets[earlier]) == 0
     if not linked.any():
         return None
-    pairs = tile.ids_of(linked)
-    ids, counts = np.unique(np.concatenate(pairs), return_counts=True)
-    (leaves, roots), others = as_stars(*pairs), ids.copy()
-    others[np.searchsorted(ids, leaves)] = roots
-    return ids, others, counts
+    ids, copies, counts = tile["id"], tile["copies"], np.zeros(len(units), np.int64)
+    counts[tile.left] += linked @ copies[tile.right]
+    counts[tile.right] += copies[tile.left] @ linked
+    roots = dict(zip(*as_stars(*tile.ids_of(linked)), strict=True))
+    return ids[counts > 0], np.array([roots.get(own, own) for own in ids[counts > 0]]), counts[counts > 0]

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from docketry.llm import queries, queries_sql
-from docketry.llm.cross_polytope import CrossPolytope, hadamard
+from docketry.llm.cross_polytope import CrossPolytope, hadamard, may_reach
 from docketry.llm.similar_vectors import group_similar_vectors
 from docketry.session import small_frame
 from tests.llm import brute_force
@@ -25,7 +25,9 @@ def share_that_meets(hashing, dimensions, cosine):
     left, other = unit(np.random.default_rng(0).normal(size=(2, 1000, dimensions)))
     across = unit(other - (left * other).sum(axis=1, keepdims=True) * left)
     right = cosine * left + math.sqrt(1 - cosine**2) * across
-    return (hashing.buckets(left)[:, :, None] == hashing.buckets(right)[:, None]).any(axis=(1, 2)).mean()
+    (buckets, signs), (other_buckets, other_signs) = hashing.hash(left), hashing.hash(right)
+    assert may_reach(0.95, signs, other_signs).diagonal().tolist() == [cosine >= 0.95] * 1000
+    return (buckets[:, :, None] == other_buckets[:, None]).any(axis=(1, 2)).mean()
 
 
 def test_fast_transform_is_the_hadamard_matrix():
@@ -58,7 +60,7 @@ def test_crowds_count_every_link_once(spark):
     centres = unit(draw.normal(size=(3, 24)))
     spreads = [0.0] * 150, [0.02] * 120 + [0.04] * 10, [0.06] * 15
     vectors = [centre + draw.normal(size=24) * s for centre, own in zip(centres, spreads, strict=True) for s in own]
-    rows = list(enumerate(draw.permutation([*vectors, *draw.normal(size=(100, 24))]).tolist()))
+    rows = list(enumerate(draw.permutation([*vectors, *vectors[::4], *draw.normal(size=(100, 24))]).tolist()))
     found = group_similar_vectors(small_frame(spark, rows, SCHEMA), block_vectors=40)
     assert_same_rows(found.collect(), brute_force.similar_vector_groups(rows))
 
