@@ -63,14 +63,18 @@ class MinHash:
         percent = np.int64(self.similarity_percent)
         return ((100 + percent) * shared >= percent * (sizes + other_sizes)) & (shared > 0)
 
-    def sketch(self, texts: pa.Array) -> tuple:
-        """The ``SKETCH`` of each text. Equal sets have equal digests, and an empty set has no signature or bucket."""
+    def hashed_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The exact size of each text's shingle set, and the hashes of the members of all sets in a row."""
         shingles = self.shingles(texts)
         numbers = shingles.numbers()
         owners, members = distinct_pairs(shingles.owners, numbers)
         hash_of = np.empty(len(numbers), np.uint64)
         hash_of[numbers] = shingles.hashes()
-        sizes, hashes = np.bincount(owners, minlength=len(texts)), hash_of[members]
+        return np.bincount(owners, minlength=len(texts)), hash_of[members]
+
+    def sketch(self, texts: pa.Array) -> tuple:
+        """The ``SKETCH`` of each text. Equal sets have equal digests, and an empty set has no signature or bucket."""
+        sizes, hashes = self.hashed_sets(texts)
         offsets, filled = offsets_of(sizes), sizes > 0
         digests = [hashlib.sha256(np.sort(hashes[a:b])).digest()[:16] for a, b in pairwise(offsets.tolist())]
         minima = self._minima(hashes, offsets[:-1][filled])

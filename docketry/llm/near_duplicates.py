@@ -4,7 +4,8 @@ Only the groups are asked for, so a pair whose documents are already connected n
 
 1. Documents with equal sets are reduced to one.
 2. Each is compared with the first document of each of its band buckets. That is linear work and connects most groups.
-3. Buckets that still hold several groups are screened in tiles, by bit counts alone. Documents that might be linked
+3. Where a common passage has crowded a bucket with strangers, those with too much text of their own are taken out.
+4. Buckets that still hold several groups are screened in tiles, by bit counts alone. Documents that might be linked
    gather in clusters, whose texts are compared in tiles as well. No bucket is capped and no pair is passed over.
 """
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.sql import identifier
-from docketry.llm.batches import map_rows, slices, text_of
+from docketry.llm.batches import map_rows, offsets_of, slices, text_of
 from docketry.llm.components import LINKS, as_stars, connected_components
 from docketry.llm.minhash import SKETCH, MinHash
 from docketry.llm.tiles import Tile, map_tiles
@@ -26,10 +27,12 @@ from docketry.operators.joins import Lookup
 from docketry.session import checkpointed
 from docketry.sources.folder import Folder
 
-_SHINGLES_PER_DOCUMENT = 256
+_SHINGLES_PER_DOCUMENT = 512
+# From about this many blocks on, screening a bucket costs more than counting the shingles of its documents.
+_CROWDED_BLOCKS = 8
 
 
-def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_documents: int = 1024) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_documents: int = 512) -> DataFrame:
     """For each row of ``doc_id`` and ``text``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     The component is the smallest id that links reach, and that document is the one kept. A null or blank text has no
@@ -80,17 +83,15 @@ def _links_between_sets(
     texts = scratch.store(_by_membership(rows, signatures.select("id"), "left_semi").distinct())
 
     known = connected_components(_links_to_firsts(candidates, signatures, texts, minhash), scratch)
+    parts = candidates.join(known, "id", "left").selectExpr("bucket", "id", "coalesce(other, id) AS part")
+    members = _without_loners(scratch.store(parts), texts, minhash, _CROWDED_BLOCKS * block_documents, scratch)
 
-    def in_parts(members: DataFrame, weight: str) -> DataFrame:
-        parts = members.join(known, "id", "left")
-        return scratch.store(parts.selectExpr("bucket", "id", "coalesce(other, id) AS part", f"{weight} AS weight"))
-
-    screened = in_parts(candidates, "1")
+    screened = members.selectExpr("*", "1 AS weight")
     plausible = map_tiles(screened, signatures, partial(_plausible_links, minhash), LINKS, block_documents)
-    clusters = connected_components(plausible, scratch).selectExpr("other AS bucket", "explode(array(id, other)) AS id")
-    suspects = in_parts(clusters.distinct().join(signatures, "id"), f"greatest(n_shingles, {_SHINGLES_PER_DOCUMENT})")
     block_shingles = block_documents * _SHINGLES_PER_DOCUMENT
-    return known.union(map_tiles(suspects, texts, partial(_confirmed_links, minhash), LINKS, block_shingles))
+    suspects = _suspects(connected_components(plausible, scratch), members, signatures, minhash.bands * block_shingles)
+    confirmed = map_tiles(scratch.store(suspects), texts, partial(_confirmed_links, minhash), LINKS, block_shingles)
+    return known.union(confirmed)
 
 
 def _links_to_firsts(candidates: DataFrame, signatures: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -114,6 +115,43 @@ def _links_to_firsts(candidates: DataFrame, signatures: DataFrame, texts: DataFr
     return with_both(likely.select("id", "other"), texts, "text").mapInArrow(confirm, LINKS)
 
 
+def _without_loners(members: DataFrame, texts: DataFrame, minhash: MinHash, crowded: int, scratch: Folder) -> DataFrame:
+    """Take out of crowded buckets the documents that cannot reach the threshold with anything there.
+
+    A link needs that share of a document's shingles to occur in other groups, which one linear count can refute.
+    """
+    crowds = scratch.store(members.groupBy("bucket").agg(F.count_distinct("part").alias("n")).where(f"n > {crowded}"))
+    if crowds.isEmpty():
+        return members
+
+    def hashed(texts: pa.Array) -> tuple:
+        sizes, hashes = minhash.hashed_sets(texts)
+        return sizes, pa.ListArray.from_arrays(offsets_of(sizes), hashes.view(np.int64))
+
+    inside, outside = (members.join(crowds, "bucket", how) for how in ("left_semi", "left_anti"))
+    documents = inside.select("id", "part").distinct().join(texts, "id")
+    sets = map_rows(documents, hashed, ["text"], "size bigint, shingles array<bigint>", ["id", "part"])
+    shingles = sets.selectExpr("id", "part", "size", "explode(shingles) AS shingle")
+    shared = shingles.groupBy("shingle").agg(F.expr("min(part) < max(part) AS shared")).where("shared")
+    counts = shingles.join(shared, "shingle", "left_semi").groupBy("id", "size").count()
+    able = counts.where(f"100 * count >= {minhash.similarity_percent} * size")
+    return scratch.store(outside.unionByName(inside.join(able, "id", "left_semi")))
+
+
+def _suspects(clusters: DataFrame, members: DataFrame, signatures: DataFrame, max_weight: int) -> DataFrame:
+    """The documents of clusters, in the groups within which their texts are compared.
+
+    A cluster is one group, so that each text moves once and not once per band. A cluster over ``max_weight`` may be a
+    long chain, most of whose pairs share no bucket, and is compared bucket by bucket instead.
+    """
+    listed = clusters.selectExpr("other AS cluster", "explode(array(id, other)) AS id").distinct()
+    weights = signatures.selectExpr("id", f"greatest(n_shingles, {_SHINGLES_PER_DOCUMENT}) AS weight")
+    weighed = listed.join(weights, "id")
+    sizes = weighed.groupBy("cluster").agg(F.expr(f"sum(weight) > {max_weight} AS is_large"))
+    placed = weighed.join(sizes, "cluster").join(members, "id")
+    return placed.selectExpr("IF(is_large, bucket, cluster) AS bucket", "id", "part", "weight").distinct()
+
+
 def _plausible_links(minhash: MinHash, tile: Tile) -> tuple[np.ndarray, np.ndarray] | None:
     signatures = np.stack(tile["signature"])
     estimates = minhash.estimates(signatures[tile.left], signatures[tile.right])

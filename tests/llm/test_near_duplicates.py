@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from docketry.llm import queries, queries_sql
+from docketry.llm import near_duplicates, queries, queries_sql
 from docketry.llm.minhash import MinHash
 from docketry.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from docketry.llm.tiles import map_tiles
 from docketry.session import small_frame
 from tests.llm import brute_force
 from tests.llm.odd_documents import ODD_PAIRS, documents_of
@@ -53,7 +54,8 @@ def test_sample_agrees_with_sql(spark, sample):
     assert_same_rows(found, sample.run_sql(queries_sql.NEAR_DUPLICATE_GROUPS))
 
 
-def test_crowded_buckets_chains_and_the_threshold_lose_no_link(spark):
+@pytest.mark.parametrize("block_documents", [3, 32])
+def test_crowded_buckets_chains_and_the_threshold_lose_no_link(spark, block_documents):
     draw, base = random.Random(0), words("b", 0, 90).split()
     texts = [" ".join(f"x{draw.random()}" if draw.random() < 0.03 else word for word in base) for _ in range(300)]
     texts += [f"{words('p', 0, 60)} {words(f'own{n // 2}-', 0, 12)} {words(f'end{n}-', 0, n % 20)}" for n in range(200)]
@@ -62,7 +64,21 @@ def test_crowded_buckets_chains_and_the_threshold_lose_no_link(spark):
     draw.shuffle(texts)
     expected = brute_force.near_duplicate_groups(list(enumerate(texts)))
     assert 100 < sum(kept for *_, kept in expected) < 400
-    assert_same_rows(group_near_duplicates(documents_of(spark, texts), block_documents=32).collect(), expected)
+    found = group_near_duplicates(documents_of(spark, texts), block_documents=block_documents)
+    assert_same_rows(found.collect(), expected)
+
+
+def test_strangers_with_a_common_passage_never_reach_a_tile_together(spark, monkeypatch):
+    largest_groups = []
+
+    def measured(members, *arguments):
+        largest_groups.append(members.groupBy("bucket").count().selectExpr("coalesce(max(count), 0)").first()[0])
+        return map_tiles(members, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "map_tiles", measured)
+    texts = [f"{words('p', 0, 70)} {words(f'own{n}-', 0, 30)}" for n in range(3000)]
+    assert group_near_duplicates(documents_of(spark, texts), block_documents=6).where("kept").count() == 3000
+    assert largest_groups[0] <= 50
 
 
 def test_odd_documents(odd):
