@@ -38,11 +38,10 @@ def connected_components(links: DataFrame, scratch: Folder) -> DataFrame:
     links = links.where("id != other").selectExpr("greatest(id, other) AS id", "least(id, other) AS other")
     while True:
         links = scratch.store(links.repartition("id").sortWithinPartitions("id").mapInArrow(_contract, LINKS))
-        if _are_stars(links):
+        if (inner := scratch.store(_inner_nodes(links))).isEmpty():
             return links
-        lowest = links.groupBy(F.col("id").alias("parent")).agg(F.min("other").alias("grandparent"))
-        raised = links.withColumnRenamed("other", "parent").join(lowest, "parent", "left")
-        links = raised.selectExpr("id", "coalesce(grandparent, parent) AS other")
+        raised = links.withColumnRenamed("other", "node").join(inner, "node", "left")
+        links = raised.selectExpr("id", "coalesce(parent, node) AS other")
 
 
 def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,7 +49,8 @@ def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(as_stars(links["id"].to_numpy(), links["other"].to_numpy())), ["id", "other"])
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether no id has two parents, or both a parent and children."""
-    ends = links.selectExpr("stack(2, id, 1, 0, other, 0, 1) AS (node, parents, children)")
-    return not ends.groupBy("node").agg(F.expr("sum(parents) + max(children) AS roles")).where("roles > 1").count()
+def _inner_nodes(links: DataFrame) -> DataFrame:
+    """Each ``node`` that has two parents, or a parent and children, with its smallest ``parent``. Stars have none."""
+    ends = links.selectExpr("stack(2, id, other, other, NULL) AS (node, parent)").groupBy("node")
+    roles = F.expr("count(parent) + max(int(parent IS NULL)) AS roles")
+    return ends.agg(F.min("parent").alias("parent"), roles).where("roles > 1").drop("roles")

@@ -7,6 +7,8 @@ Only the groups are asked for, so a pair whose documents are already connected n
 3. Where a common passage has crowded a bucket with strangers, those with too much text of their own are taken out.
 4. Buckets that still hold several groups are screened in tiles, by bit counts alone. Documents that might be linked
    gather in clusters, whose texts are compared in tiles as well. No bucket is capped and no pair is passed over.
+
+Totals per bucket, shingle or cluster are stored before they are joined back, which lets Spark split their hot keys.
 """
 
 from collections.abc import Iterable, Iterator
@@ -77,7 +79,8 @@ def _links_between_sets(
     """Confirmed links that connect whatever the links of all candidate pairs would."""
     entries = sets.selectExpr("id", "explode(buckets) AS bucket")
     ends = entries.groupBy("bucket").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-    candidates = scratch.store(entries.join(ends.where("first_id < last_id").drop("last_id"), "bucket"))
+    shared = scratch.store(ends.where("first_id < last_id").drop("last_id"))
+    candidates = scratch.store(entries.join(shared, "bucket"))
     involved = candidates.select("id").distinct()
     signatures = scratch.store(sets.select("id", "n_shingles", "signature").join(involved, "id", "left_semi"))
     texts = scratch.store(_by_membership(rows, signatures.select("id"), "left_semi").distinct())
@@ -86,12 +89,10 @@ def _links_between_sets(
     parts = candidates.join(known, "id", "left").selectExpr("bucket", "id", "coalesce(other, id) AS part")
     members = _without_loners(scratch.store(parts), texts, minhash, _CROWDED_BLOCKS * block_documents, scratch)
 
-    screened = members.selectExpr("*", "1 AS weight")
-    plausible = map_tiles(screened, signatures, partial(_plausible_links, minhash), LINKS, block_documents)
-    block_shingles = block_documents * _SHINGLES_PER_DOCUMENT
-    suspects = _suspects(connected_components(plausible, scratch), members, signatures, minhash.bands * block_shingles)
-    confirmed = map_tiles(scratch.store(suspects), texts, partial(_confirmed_links, minhash), LINKS, block_shingles)
-    return known.union(confirmed)
+    screened, block_shingles = members.selectExpr("*", "1 AS weight"), block_documents * _SHINGLES_PER_DOCUMENT
+    plausible = map_tiles(screened, signatures, partial(_plausible_links, minhash), LINKS, block_documents, scratch)
+    suspects = _suspects(plausible, members, signatures, minhash.bands * block_shingles, scratch)
+    return known.union(map_tiles(suspects, texts, partial(_confirmed_links, minhash), LINKS, block_shingles, scratch))
 
 
 def _links_to_firsts(candidates: DataFrame, signatures: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -133,23 +134,27 @@ def _without_loners(members: DataFrame, texts: DataFrame, minhash: MinHash, crow
     sets = map_rows(documents, hashed, ["text"], "size bigint, shingles array<bigint>", ["id", "part"])
     shingles = sets.selectExpr("id", "part", "size", "explode(shingles) AS shingle")
     shared = shingles.groupBy("shingle").agg(F.expr("min(part) < max(part) AS shared")).where("shared")
-    counts = shingles.join(shared, "shingle", "left_semi").groupBy("id", "size").count()
+    counts = shingles.join(scratch.store(shared), "shingle", "left_semi").groupBy("id", "size").count()
     able = counts.where(f"100 * count >= {minhash.similarity_percent} * size")
     return scratch.store(outside.unionByName(inside.join(able, "id", "left_semi")))
 
 
-def _suspects(clusters: DataFrame, members: DataFrame, signatures: DataFrame, max_weight: int) -> DataFrame:
-    """The documents of clusters, in the groups within which their texts are compared.
+def _suspects(
+    plausible: DataFrame, members: DataFrame, signatures: DataFrame, max_weight: int, scratch: Folder
+) -> DataFrame:
+    """The documents that plausible links join into clusters, in the groups within which their texts are compared.
 
     A cluster is one group, so that each text moves once and not once per band. A cluster over ``max_weight`` may be a
     long chain, most of whose pairs share no bucket, and is compared bucket by bucket instead.
     """
+    clusters = connected_components(plausible, scratch)
     listed = clusters.selectExpr("other AS cluster", "explode(array(id, other)) AS id").distinct()
     weights = signatures.selectExpr("id", f"greatest(n_shingles, {_SHINGLES_PER_DOCUMENT}) AS weight")
-    weighed = listed.join(weights, "id")
+    weighed = scratch.store(listed.join(weights, "id"))
     sizes = weighed.groupBy("cluster").agg(F.expr(f"sum(weight) > {max_weight} AS is_large"))
-    placed = weighed.join(sizes, "cluster").join(members, "id")
-    return placed.selectExpr("IF(is_large, bucket, cluster) AS bucket", "id", "part", "weight").distinct()
+    placed = weighed.join(scratch.store(sizes), "cluster").join(members, "id")
+    groups = placed.selectExpr("IF(is_large, bucket, cluster) AS bucket", "id", "part", "weight")
+    return scratch.store(groups.distinct())
 
 
 def _plausible_links(minhash: MinHash, tile: Tile) -> tuple[np.ndarray, np.ndarray] | None:

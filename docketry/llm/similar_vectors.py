@@ -70,9 +70,10 @@ def _findings(vectors: DataFrame, min_cosine: float, block_vectors: int, scratch
     parts = vectors.select("id", "buckets").join(cliques, "id", "left")
     members = parts.selectExpr("explode(buckets) AS bucket", "id", "coalesce(other, id) AS part", "1 AS weight")
     signs, payloads = vectors.select("id", "signs"), vectors.select("id", "vector", "buckets", "copies")
-    screened = map_tiles(members, signs, partial(_suspects, min_cosine), _MEMBERS, block_vectors)
+    screened = map_tiles(members, signs, partial(_suspects, min_cosine), _MEMBERS, block_vectors, scratch)
     suspects = scratch.store(screened.distinct().selectExpr("*", "1 AS weight"))
-    return map_tiles(suspects, payloads, partial(_verified, min_cosine), _FINDINGS, block_vectors).union(cliques)
+    verified = map_tiles(suspects, payloads, partial(_verified, min_cosine), _FINDINGS, block_vectors, scratch)
+    return verified.union(cliques)
 
 
 def _units(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,10 +118,10 @@ def _cliques(hashed: DataFrame, min_cosine: float, crowded: int, scratch: Folder
 
     half_angle = math.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN
     reach = centres.selectExpr("*", f"{half_angle}D * sqrt({dot('centre', 'centre')}) AS least_dot")
-    within = units.join(reach, "crowd").where(f"{dot('unit', 'centre')} > least_dot")
+    within = units.join(scratch.store(reach), "crowd").where(f"{dot('unit', 'centre')} > least_dot")
     near = scratch.store(within.select("id", "copies", "crowd"))
     cliques = near.groupBy("crowd").agg(F.expr("min(id) AS other"), F.expr("sum(copies) AS size"))
-    return near.join(cliques, "crowd").selectExpr("id", "other", "size - copies AS n_links")
+    return near.join(scratch.store(cliques), "crowd").selectExpr("id", "other", "size - copies AS n_links")
 
 
 def _suspects(min_cosine: float, tile: Tile) -> list[np.ndarray] | None:

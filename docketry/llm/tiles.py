@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docketry.llm.batches import group_starts, whole_groups
+from docketry.sources.folder import Folder
 
 _TILE_KEYS = ["bucket", "low_block", "high_block"]
 _CELLS_AT_ONCE = 2**22
@@ -64,6 +65,7 @@ def map_tiles(
     compare: Callable[[Tile], Sequence[np.ndarray] | None],
     results: str,
     block_weight: int,
+    scratch: Folder,
 ) -> DataFrame:
     """Call ``compare`` on every tile and gather the columns of ``results`` that it returns, if any.
 
@@ -77,14 +79,14 @@ def map_tiles(
             if found := [columns for columns in map(compare, _tiles_of(table)) if columns is not None]:
                 yield pa.record_batch([np.concatenate(column) for column in zip(*found, strict=True)], names)
 
-    placed = _in_blocks(members, block_weight).join(payloads, "id")
+    placed = _in_blocks(members, block_weight, scratch).join(payloads, "id")
     facing = placed.selectExpr("*", "explode(sequence(IF(block < settled, settled, 0), blocks - 1)) AS facing")
     corners = ["least(block, facing) AS low_block", "greatest(block, facing) AS high_block"]
     tiles = facing.selectExpr("bucket", *corners, "block", "part", *payloads.columns)
     return tiles.repartition(*_TILE_KEYS).sortWithinPartitions(*_TILE_KEYS, "block").mapInArrow(run, results)
 
 
-def _in_blocks(members: DataFrame, block_weight: int) -> DataFrame:
+def _in_blocks(members: DataFrame, block_weight: int, scratch: Folder) -> DataFrame:
     """Give each member a block. The first ``settled`` blocks of a large group hold its largest part and no other."""
     parts = members.groupBy("bucket", "part").agg(F.sum("weight").alias("weight"))
     groups = parts.groupBy("bucket").agg(F.expr("sum(weight) AS total"), F.expr("max(struct(weight, part)) AS top"))
@@ -95,7 +97,8 @@ def _in_blocks(members: DataFrame, block_weight: int) -> DataFrame:
         f"ceil((total - top.weight) / {block_weight}) AS mixed",
     )
     block = "IF(settled > 0 AND part = top_part, pmod(xxhash64(id), settled), settled + pmod(xxhash64(id), mixed))"
-    return members.join(layouts, "bucket").selectExpr(
+    # Spark splits the hot keys of a join only if neither side comes straight from an aggregate, so this one is stored.
+    return members.join(scratch.store(layouts), "bucket").selectExpr(
         "bucket", "id", "part", "settled", "settled + mixed AS blocks", f"{block} AS block"
     )
 

@@ -48,7 +48,7 @@ def test_no_key_is_split_between_tables():
     assert [table["key"].to_pylist() for table in whole_groups(batches, ["key"])] == [[1] * 3, [2, 2, 2, 3], [4, 4]]
 
 
-def test_tiles_are_small_and_hold_each_pair_of_different_parts_once(spark, many_partitions):
+def test_tiles_are_small_and_hold_each_pair_of_different_parts_once(spark, folder, many_partitions):
     rows = [(1, n, 0 if n < 300 else n, 1) for n in range(340)] + [(2, n, n % 2, 1) for n in range(5)] + [(3, 1, 1, 1)]
     members = small_frame(spark, rows, "bucket bigint, id bigint, part bigint, weight int")
 
@@ -56,7 +56,8 @@ def test_tiles_are_small_and_hold_each_pair_of_different_parts_once(spark, many_
         ids = tile.ids_of(tile.open_pairs())
         return np.minimum(*ids), np.maximum(*ids), np.full(len(ids[0]), len(tile["id"]))
 
-    found = map_tiles(members, spark.range(340), pairs_of, "low bigint, high bigint, members bigint", 20).collect()
+    results = "low bigint, high bigint, members bigint"
+    found = map_tiles(members, spark.range(340), pairs_of, results, 20, folder).collect()
     expected = [(a[1], b[1]) for a, b in combinations(rows, 2) if a[0] == b[0] and a[2] != b[2]]
     assert_same_rows((row[:2] for row in found), expected)
     assert max(row.members for row in found) < 70
