@@ -1,7 +1,7 @@
 """Encoding texts a word at a time, so that a word that was seen before costs a lookup.
 
-A stretch is a word with the spaces before it. Most tokenizers never join anything across the start of a run of spaces,
-so the ids of a text are those of its stretches.
+A text is cut into stretches where white space begins, and between a letter and a full stop or comma. Most tokenizers
+never join anything across those places, so the ids of a text are those of its stretches.
 """
 
 from collections.abc import Callable, Iterable
@@ -15,53 +15,57 @@ from docketry.llm.batches import offsets_of
 # Stands before the first stretch of each text. It is no part of any UTF-8 sequence.
 TEXT_START = b"\xff"
 
-_MEMORY_BYTES = 128 * 2**20
-_BYTES_PER_ENTRY = 130
+_MEMORY_BYTES = 32 * 2**20
 
 
 class StretchEncoder:
     """Encodes texts by ``encode``, which maps stretches to their ids as native 32-bit integers.
 
     Stretches are remembered until a fixed amount of memory is full; frequent words come early, so they are among them.
-    With ``whole_texts``, for a tokenizer that does join across spaces, each text is one stretch.
+    With ``whole_texts``, for a tokenizer that does join across the cuts, each text is one stretch.
     """
 
     def __init__(self, encode: Callable[[list[bytes]], Iterable[bytes]], whole_texts: bool = False) -> None:
         self.encode, self.whole_texts = encode, whole_texts
-        self.known: dict[bytes, bytes] = {}
-        self.room = _MEMORY_BYTES
+        self.known = self.known_ids = pa.array([], pa.large_binary())
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of some texts, none of which is null."""
-        stretches, firsts = self._cut(texts)
+        stretches, firsts = cut_stretches(texts, self.whole_texts)
         coded = stretches.dictionary_encode()
-        packed = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        offsets, data = _offsets_and_bytes(pa.array(packed, pa.large_binary()).take(coded.indices))
+        offsets, data = _offsets_and_bytes(self._ids_of(coded.dictionary).take(coded.indices))
         return pa.ListArray.from_arrays(offsets[firsts] // 4, data.view(np.int32))
 
-    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """All stretches, and the offsets of each text's own among them."""
-        start, nothing = pa.scalar(TEXT_START, pa.large_binary()), pa.scalar(b"", pa.large_binary())
-        borders, data = _offsets_and_bytes(pc.binary_join_element_wise(start, texts.cast(pa.large_binary()), nothing))
-        is_cut = np.zeros(len(data) + 1, bool)
-        if not self.whole_texts:
-            # Cut only after what is surely not white space: printable ASCII, or a character from U+00C0 to U+07FF.
-            visible = (data[1:-1] > 0x20) & (data[1:-1] < 0x7F) | (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-            is_cut[2:-1] = (data[2:] == 0x20) & visible
-        is_cut[borders] = True
-        cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers), np.searchsorted(cuts, borders)
-
-    def _look_up(self, stretches: list[bytes]) -> list[bytes]:
-        packed = list(map(self.known.get, stretches))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(missing, self.encode([stretches[place] for place in missing]), strict=True):
-            packed[place] = ids
-            if self.room > 0:
-                self.known[stretches[place]] = ids
-                self.room -= _BYTES_PER_ENTRY + len(stretches[place]) + len(ids)
-        return packed
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """Looking the known stretches up among the fewer new ones needs no lasting hash table, which would be large."""
+        places = pc.index_in(self.known, distinct)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(distinct)), found)
+        new = distinct.take(missing)
+        new_ids = pa.array(list(self.encode(new.to_numpy(zero_copy_only=False).tolist())), pa.large_binary())
+        ids = pa.concat_arrays([self.known_ids.filter(places.is_valid()), new_ids])
+        if self.known.nbytes + self.known_ids.nbytes + new.nbytes + new_ids.nbytes <= _MEMORY_BYTES:
+            self.known = pa.concat_arrays([self.known, new])
+            self.known_ids = pa.concat_arrays([self.known_ids, new_ids])
+        return ids.take(np.argsort(np.concatenate([found, missing])))
+
+
+def cut_stretches(texts: pa.Array, whole_texts: bool = False) -> tuple[pa.Array, np.ndarray]:
+    """All stretches of some texts, and the offsets of each text's own among them."""
+    start, nothing = pa.scalar(TEXT_START, pa.large_binary()), pa.scalar(b"", pa.large_binary())
+    borders, data = _offsets_and_bytes(pc.binary_join_element_wise(start, texts.cast(pa.large_binary()), nothing))
+    is_cut = np.zeros(len(data) + 1, bool)
+    if not whole_texts:
+        lead, last, following = data[:-2], data[1:-1], data[2:]
+        # What is surely not white space: printable ASCII, or a character from U+00C0 to U+07FF.
+        visible = (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)
+        letter = ((last | 0x20) >= ord("a")) & ((last | 0x20) <= ord("z"))
+        is_cut[2:-1] = visible & ((following == ord(" ")) | (following == ord("\n")))
+        is_cut[2:-1] |= letter & ((following == ord(".")) | (following == ord(",")))
+    is_cut[borders] = True
+    cuts = np.flatnonzero(is_cut)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers), np.searchsorted(cuts, borders)
 
 
 def _offsets_and_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -19,9 +19,10 @@ from dataclasses import dataclass
 from itertools import pairwise
 from math import inf
 
+import pyarrow as pa
 from sentencepiece import sentencepiece_model_pb2
 
-from docketry.llm.stretches import TEXT_START
+from docketry.llm.stretches import TEXT_START, cut_stretches
 
 WORD_MARK = "▁"
 
@@ -157,8 +158,9 @@ class Transducer:
 
     @property
     def joins_words(self) -> bool:
-        """Whether some piece reaches across the start of a run of spaces."""
-        return any(WORD_MARK in piece.lstrip(WORD_MARK) for piece in self.model.ids)
+        """Whether some piece reaches across a place where texts are cut into stretches."""
+        stretches, _ = cut_stretches(pa.array([piece.replace(WORD_MARK, " ") for piece in self.model.ids]))
+        return len(stretches) > len(self.model.ids)
 
     def encode(self, stretch: bytes) -> bytes:
         """The ids of a stretch, as native 32-bit integers."""
