@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from docketry.functions.sql import literal
+from docketry.functions.sql import string_array
 from docketry.operators.documents import CSV, JSON, OFFSET
 from docketry.operators.profile import dataset_profile
 from docketry.session import checkpointed, concurrently
@@ -48,17 +48,15 @@ def describe(split: DataFrame, files: DataFrame, versions: Mapping[str, Folder])
     listed = files.selectExpr("*", f"CASE {lists} END AS listed_under")
     profile, listed = concurrently(spark, partial(checkpointed, dataset_profile(split)), partial(checkpointed, listed))
 
-    def store_tables(name: str) -> None:
-        sources = profile.where(f"topic = 'source' AND dataset_name = {literal(name)}")
-        sizes = sources.selectExpr("key AS source", "train_documents", "test_documents")
-        (versions[name] / _SOURCES).write_table(sizes, file_format="json")
-        (versions[name] / _FILES).write_table(listed, file_format="json")
-
+    sources = profile.where("topic = 'source'")
+    sizes = sources.selectExpr("dataset_name", "key AS source", "train_documents", "test_documents")
+    files_of_each = listed.selectExpr("*", f"explode({string_array(versions)}) AS dataset_name")
     summary, file_counts, *_ = concurrently(
         spark,
         _summary(profile).collect,
         listed.groupBy("origin").count().collect,
-        *(partial(store_tables, name) for name in versions),
+        partial(_store_beside, versions, _SOURCES, sizes),
+        partial(_store_beside, versions, _FILES, files_of_each),
     )
     files_of = Counter(dict(file_counts))
     inputs = {"num_csvs": files_of[CSV] + files_of[OFFSET], "num_jsons": files_of[JSON], "file_report": _FILES}
@@ -66,6 +64,17 @@ def describe(split: DataFrame, files: DataFrame, versions: Mapping[str, Folder])
     return {name: inputs | _content([row for row in summary if row.dataset_name == name]) for name in versions}
 
 
+def _store_beside(versions: Mapping[str, Folder], title: str, rows: DataFrame) -> None:
+    """Write the rows of all datasets in one job, and then move each dataset's part into its version."""
+    staged = next(iter(versions.values())) / f"_{title}"
+    place = f"array_position({string_array(versions)}, dataset_name) AS place"
+    rows.selectExpr("* EXCEPT (dataset_name)", place).write.partitionBy("place").json(staged.path)
+    for number, version in enumerate(versions.values(), start=1):
+        if (part := staged / f"place={number}").exists():
+            part.rename_to(version / title)
+        (version / title).declare_table(rows.drop("dataset_name").schema)
+
+
 def _summary(profile: DataFrame) -> DataFrame:
     """Per dataset: a row for each label, and one for each other topic."""
     median = "percentile(if(topic = 'spans', max_instances_per_row, NULL), 0.5, rows_with_label) AS median"
