@@ -61,18 +61,18 @@ class _Chunk:
     encoding: Encoding
 
     @cached_property
-    def _tokens(self) -> tuple[list[int], list[tuple[int, int]], list[int]]:
-        return self.encoding.ids, self.encoding.offsets, self.encoding.word_ids
+    def ids(self) -> list[int]:
+        return self.encoding.ids
 
     def pre_tokens(self, low: int, high: int) -> dict[tuple, int]:
         """The whole pre-tokens between two offsets of the text: from their offsets and ids to their first token."""
-        ids, offsets, words = self._tokens
-        first, last = (bisect_left(offsets, (bound - self.start,)) for bound in (low, high))
-        groups = [list(group) for _, group in groupby(range(first, last), words.__getitem__)]
+        places, offsets = range(len(self.encoding)), self.encoding.token_to_chars
+        first, last = (bisect_left(places, (bound - self.start,), key=offsets) for bound in (low, high))
+        groups = [list(group) for _, group in groupby(places[first:last], self.encoding.token_to_word)]
         found: dict[tuple, int] = {}
         for tokens in groups[1:-1]:
-            start, end = offsets[tokens[0]][0] + self.start, offsets[tokens[-1]][1] + self.start
-            found.setdefault((start, end, *ids[tokens[0] : tokens[-1] + 1]), tokens[0])
+            start, end = offsets(tokens[0])[0] + self.start, offsets(tokens[-1])[1] + self.start
+            found.setdefault((start, end, *self.ids[tokens[0] : tokens[-1] + 1]), tokens[0])
         return found
 
 
@@ -102,13 +102,13 @@ class Splicer:
         while left.end < len(text):
             right = self._encode(text, seam, seam + self.chunk_chars + overlap)
             if splice := self._splice(left, first, right):
-                yield left.encoding.ids[first : splice[0]]
+                yield left.ids[first : splice[0]]
                 left, first, overlap = right, splice[1], self.overlap_chars
                 seam = left.end - overlap
             else:
                 overlap *= 2
                 left = self._encode(text, left.start, seam + overlap)
-        yield left.encoding.ids[first:]
+        yield left.ids[first:]
 
     def _encode(self, text: str, start: int, end: int) -> _Chunk:
         return _Chunk(start, min(end, len(text)), self.tokenizer.encode(text[start:end], add_special_tokens=False))
