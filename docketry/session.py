@@ -25,8 +25,6 @@ _DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Jobs of many small steps generate more classes than Spark keeps by default, and would compile them again.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # Sketches are grouped by court and type. Past this many groups in a task Spark would sort instead of hash.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
