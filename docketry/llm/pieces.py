@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding of a text column, by the transducers of ``transducer``."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 from pathlib import Path
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from docketry.functions.sql import identifier
 from docketry.llm.batches import map_rows, offsets_of, once_per_worker, text_of
+from docketry.llm.character_map import CharacterMap
 from docketry.llm.stretches import StretchEncoder
 from docketry.llm.transducer import WORD_MARK, PieceModel, Transducer, parse_model
 from docketry.llm.vocabularies import read_vocabulary
@@ -31,13 +32,14 @@ def encode_pieces(
 ) -> DataFrame:
     """The ``keep`` columns of each row, its ``piece_ids``, ``n_pieces``, and whether they decode to it (``lossless``).
 
-    The ids are those of the ``sentencepiece`` library, without begin or end ids. A null or empty text has none, and
-    long texts are encoded whole. A text that holds the word mark U+2581 is not lossless, as that decodes to a space.
+    The ids are those of the ``sentencepiece`` library, without begin or end ids. A null or empty text has none, nor
+    has one that the model's character map erases, and long texts are encoded whole. A text is not lossless if
+    normalising changes it, if it needs the unknown id, or if it holds the word mark U+2581, which decodes to a space.
     Rows are encoded one by one, repeated ones too, and no rows give no rows. A result replaces a kept column of its
     name. Nothing is shuffled.
     """
     model = parse_model(read_vocabulary(model_file))
-    codec = once_per_worker(docs.sparkSession, lambda: (piece_encoder(model), PieceDecoder(model)))
+    codec = once_per_worker(docs.sparkSession, lambda: (PieceEncoder(model), PieceDecoder(model)))
 
     def encode(texts: pa.Array) -> tuple:
         encoder, decoder = codec()
@@ -65,10 +67,29 @@ def decode_pieces(
     return map_rows(encoded, lambda lists: [decoder()(lists)], [ids], "text string", keep)
 
 
-def piece_encoder(model: PieceModel) -> Callable[[pa.Array], pa.ListArray]:
-    """A function from texts to their ids. All paths meet between words, so each word's path is searched on its own."""
-    transducer = Transducer(model)
-    return StretchEncoder(partial(map, transducer.encode), whole_texts=transducer.joins_words)
+class PieceEncoder:
+    """The whole cascade. All paths meet between words, so each word's path is searched on its own."""
+
+    def __init__(self, model: PieceModel) -> None:
+        self.model, transducer = model, Transducer(model)
+        self.character_map = CharacterMap(model.character_map, model.user_pieces) if model.character_map else None
+        self.by_stretches = StretchEncoder(partial(map, transducer.encode), whole_texts=transducer.joins_words)
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each of some texts, none of which is null."""
+        if self.character_map:
+            texts = self.character_map(texts)
+        if self.model.squeeze_spaces:
+            texts = pc.utf8_rtrim(texts, f" {WORD_MARK}")
+        lists = self.by_stretches(texts)
+        return lists if self.model.byte_ids else self._with_single_unknowns(lists)
+
+    def _with_single_unknowns(self, lists: pa.ListArray) -> pa.ListArray:
+        """A run of unknown symbols is one unknown id, also where it reaches across stretches."""
+        ids, owners = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
+        unknown, kept = ids == self.model.unknown_id, np.ones(len(ids), bool)
+        kept[1:] = ~(unknown[1:] & unknown[:-1] & (owners[1:] == owners[:-1]))
+        return pa.ListArray.from_arrays(offsets_of(np.bincount(owners[kept], minlength=len(lists))), ids[kept])
 
 
 class PieceDecoder:

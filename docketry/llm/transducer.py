@@ -2,9 +2,10 @@
 
 An input is composed with three machines, and the output labels of the shortest path are its ids:
 
-- the normaliser, which adds the dummy prefix and turns spaces into the word mark;
+- the normaliser, which reads the output of the model's character map (see ``character_map``), adds the dummy prefix
+  and turns spaces into the word mark;
 - the lexicon, a trie whose accepting states write a piece and return to the root, and which writes the UTF-8 bytes of
-  any symbol that is no piece;
+  any symbol that is no piece, or the unknown id if the model has no byte fallback;
 - for BPE models, the merge order: an acceptor whose state is the last piece.
 
 A unigram model weighs each piece by its negative score. The scores of a BPE model are merge priorities, and no sum of
@@ -13,6 +14,7 @@ neighbours apart (Berglund et al. 2024, "Constructing a BPE Tokenization DFA"),
 and all others infinity. Composition is lazy: only the states that the input reaches at a finite weight are built.
 """
 
+import re
 from array import array
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -22,52 +24,74 @@ from math import inf
 import pyarrow as pa
 from sentencepiece import sentencepiece_model_pb2
 
+from docketry.llm.character_map import longest_of
 from docketry.llm.stretches import TEXT_START, cut_stretches
 
 WORD_MARK = "▁"
 
 _TEXT_START = TEXT_START.decode(errors="surrogateescape")
 _FALLBACK_PENALTY = 10.0
+_USER_PIECE_SCORE = -0.1
 _MAX_REMEMBERED_ARCS = 1_000_000
 
 
 @dataclass(frozen=True)
 class PieceModel:
-    """What a model file says: each ordinary piece's id and score, the ids of the bytes, and what each id decodes to."""
+    """What a model file says: the ids of pieces and bytes, what each id decodes to, and how texts are normalised.
+
+    Only learnt pieces have ``scores``; the other ``ids`` are ``user_pieces``. Without byte fallback there are no
+    ``byte_ids``, and the identity has an empty ``character_map``.
+    """
 
     ids: dict[str, int]
     scores: dict[str, float]
-    byte_ids: list[int]
+    byte_ids: dict[int, int]
     surfaces: list[bytes]
+    unknown_id: int
+    character_map: bytes
     is_bpe: bool
     dummy_prefix: bool
     squeeze_spaces: bool
 
+    @property
+    def user_pieces(self) -> list[str]:
+        """The pieces that the model's author defined, such as markers. They are neither normalised nor merged."""
+        return [piece for piece in self.ids if piece not in self.scores]
+
 
 def parse_model(definition: bytes) -> PieceModel:
-    """Read a BPE or unigram model with byte fallback, no character map and no user-defined or unused pieces."""
+    """Read a BPE or unigram model. One that would not be encoded as the library does it is refused."""
     proto = sentencepiece_model_pb2.ModelProto.FromString(definition)
     trainer, normaliser, kinds = proto.trainer_spec, proto.normalizer_spec, proto.SentencePiece
-    if (
-        trainer.model_type not in (trainer.BPE, trainer.UNIGRAM)
-        or not (trainer.byte_fallback and normaliser.escape_whitespaces)
-        or trainer.treat_whitespace_as_suffix
-        or normaliser.precompiled_charsmap
-        or any(entry.type in (kinds.USER_DEFINED, kinds.UNUSED) for entry in proto.pieces)
-    ):
-        raise ValueError("Only BPE and unigram models with byte fallback and the identity normaliser are supported.")
-    ids, scores, byte_ids, surfaces = {}, {}, [0] * 256, []
+    unsupported = {
+        "a type other than BPE or unigram": trainer.model_type not in (trainer.BPE, trainer.UNIGRAM),
+        "no mark before words": trainer.treat_whitespace_as_suffix or not normaliser.escape_whitespaces,
+        "a character map for decoding": proto.denormalizer_spec.precompiled_charsmap,
+        "unused pieces": any(entry.type == kinds.UNUSED for entry in proto.pieces),
+    }
+    if reasons := [reason for reason, applies in unsupported.items() if applies]:
+        raise ValueError(f"Models with {' and '.join(reasons)} are not supported.")
+    ids, byte_ids, surfaces = {}, {}, []
     for number, entry in enumerate(proto.pieces):
-        if entry.type == kinds.NORMAL:
-            ids[entry.piece], scores[entry.piece] = number, entry.score
+        if entry.type in (kinds.NORMAL, kinds.USER_DEFINED):
+            ids[entry.piece] = number
             surfaces.append(entry.piece.replace(WORD_MARK, " ").encode())
         elif entry.type == kinds.BYTE:
             surfaces.append(bytes.fromhex(entry.piece[3:-1]))
             byte_ids[ord(surfaces[-1])] = number
         else:
             surfaces.append(trainer.unk_surface.encode() if entry.type == kinds.UNKNOWN else b"")
-    flags = trainer.model_type == trainer.BPE, normaliser.add_dummy_prefix, normaliser.remove_extra_whitespaces
-    return PieceModel(ids, scores, byte_ids, surfaces, *flags)
+    return PieceModel(
+        ids=ids,
+        scores={entry.piece: entry.score for entry in proto.pieces if entry.type == kinds.NORMAL},
+        byte_ids=byte_ids,
+        surfaces=surfaces,
+        unknown_id=[entry.type for entry in proto.pieces].index(kinds.UNKNOWN),
+        character_map=normaliser.precompiled_charsmap,
+        is_bpe=trainer.model_type == trainer.BPE,
+        dummy_prefix=normaliser.add_dummy_prefix,
+        squeeze_spaces=normaliser.remove_extra_whitespaces,
+    )
 
 
 class Normaliser:
@@ -149,8 +173,11 @@ class Transducer:
         self.merge_order = MergeOrder(model.scores)
         self.longest = max(map(len, model.ids))
         self.fallback_weight = 0.0 if model.is_bpe else _FALLBACK_PENALTY - min(model.scores.values())
+        # BPE sets user pieces aside before it merges. In a unigram model they compete, at next to no weight.
+        set_aside, competing = (model.user_pieces, []) if model.is_bpe else ([], model.user_pieces)
+        self.set_aside = re.compile(f"({longest_of(set_aside)})") if set_aside else None
         self.root: dict[str, list] = {}
-        for piece, score in model.scores.items():
+        for piece, score in (model.scores | dict.fromkeys(competing, _USER_PIECE_SCORE)).items():
             state = [self.root]
             for symbol in piece:
                 state = state[0].setdefault(symbol, [{}, None, inf])
@@ -165,13 +192,22 @@ class Transducer:
     def encode(self, stretch: bytes) -> bytes:
         """The ids of a stretch, as native 32-bit integers."""
         ids, output = self.model.ids, array("i")
-        for piece in self.shortest_path(self.normaliser.compose(stretch.decode(errors="surrogateescape"))):
+        for piece in self.segment(self.normaliser.compose(stretch.decode(errors="surrogateescape"))):
             if piece in ids:
                 output.append(ids[piece])
-            else:
+            elif self.model.byte_ids:
                 output.extend(self.model.byte_ids[byte] for byte in piece.encode())
+            else:
+                output.append(self.model.unknown_id)
         return output.tobytes()
 
+    def segment(self, symbols: str) -> list[str]:
+        """The user pieces that are set aside, and between them the pieces of the shortest paths."""
+        if self.set_aside is None:
+            return self.shortest_path(symbols)
+        parts = enumerate(self.set_aside.split(symbols))
+        return [piece for place, part in parts for piece in ([part] if place % 2 else self.shortest_path(part))]
+
     def shortest_path(self, symbols: str) -> list[str]:
         """The pieces and fallback symbols along the lightest path, in time linear in the input.
 

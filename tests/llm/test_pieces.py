@@ -1,13 +1,15 @@
 """The SentencePiece transducers, against the library."""
 
 import random
+import unicodedata
 
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor, sentencepiece_model_pb2
 
 from docketry.llm import queries
-from docketry.llm.pieces import MODEL_FILE, PieceDecoder, decode_pieces, encode_pieces, piece_encoder
+from docketry.llm.character_map import CharacterMap
+from docketry.llm.pieces import MODEL_FILE, PieceDecoder, PieceEncoder, decode_pieces, encode_pieces
 from docketry.llm.transducer import parse_model
 from docketry.llm.vocabularies import read_vocabulary
 from docketry.session import small_frame
@@ -15,19 +17,50 @@ from tests.llm.brute_force import piece_processor
 from tests.llm.odd_documents import ODD_PAIRS
 from tests.support import assert_same_rows, plan_of
 
+USER_PIECES = ["<sep>", "<sep><sep>", "[ﬁle]", "\n\n"]
+# Ligatures, wide forms, combining accents, Hangul letters, odd spaces and control characters, which NFKC rewrites.
+REWRITTEN = ["\ufb01", "\uff21\uff11", "e\u0301", "A\u0323\u0302", "\u1112\u1161\u11ab", "\xa0", "\xa8", "\x01"]
+
 
 @pytest.fixture
 def proto():
     return sentencepiece_model_pb2.ModelProto.FromString(read_vocabulary(MODEL_FILE))
 
 
+def as_unigram(proto):
+    proto.trainer_spec.model_type, draw = proto.trainer_spec.UNIGRAM, random.Random(1)
+    for entry in proto.pieces:
+        entry.score = -draw.randrange(1, 2**18) / 2**15
+
+
+def with_character_map(proto):
+    proto.normalizer_spec.precompiled_charsmap = character_map_of("nmt_nfkc")
+    proto.normalizer_spec.remove_extra_whitespaces = True
+
+
+def with_user_pieces(proto):
+    for piece in USER_PIECES:
+        proto.pieces.add(piece=piece, type=proto.SentencePiece.USER_DEFINED)
+
+
+def without_byte_fallback(proto):
+    proto.trainer_spec.byte_fallback = False
+    del proto.pieces[3:259]
+
+
+def character_map_of(rules):
+    definition = SentencePieceNormalizer(rule_name=rules).serialized_model_proto()
+    return sentencepiece_model_pb2.ModelProto.FromString(definition).normalizer_spec.precompiled_charsmap
+
+
 def assert_agrees_with_library(proto):
     draw, pieces = random.Random(0), [entry.piece.replace("▁", " ") for entry in proto.pieces]
     fragments = [*pieces, *["\n", "\t", " ", "  ", " " * 17, "\U00010348", "\x00", "aaa", "===", "é"] * 1000]
+    fragments += [*USER_PIECES, *REWRITTEN, "\u01c5\n"] * 300
     texts = ["".join(draw.choices(fragments, k=draw.randrange(8))) for _ in range(5000)]
     definition = proto.SerializeToString()
     library, model = SentencePieceProcessor(model_proto=definition), parse_model(definition)
-    ids, expected = piece_encoder(model)(pa.array(texts)), library.encode(texts, num_threads=1)
+    ids, expected = PieceEncoder(model)(pa.array(texts)), library.encode(texts, num_threads=1)
     assert PieceDecoder(model)(ids).to_pylist() == [library.decode(own) for own in expected]
     # Paths of a unigram model tie where they hold the same pieces in another order.
     arranged = list if model.is_bpe else sorted
@@ -41,15 +74,50 @@ def test_shortest_path_is_the_bpe_segmentation(proto, dummy_prefix, squeeze):
 
 
 def test_shortest_path_is_the_likeliest_unigram_segmentation(proto):
-    proto.trainer_spec.model_type, draw = proto.trainer_spec.UNIGRAM, random.Random(1)
-    for entry in proto.pieces:
-        entry.score = -draw.randrange(1, 2**18) / 2**15
+    as_unigram(proto)
     assert_agrees_with_library(proto)
 
 
+@pytest.mark.parametrize("is_unigram", [False, True])
+@pytest.mark.parametrize("change", [with_character_map, with_user_pieces, without_byte_fallback])
+def test_other_kinds_of_model(proto, change, is_unigram):
+    if is_unigram:
+        as_unigram(proto)
+    change(proto)
+    assert_agrees_with_library(proto)
+
+
+@pytest.mark.parametrize("rules", ["nfkc", "nmt_nfkc_cf"])
+def test_character_map_rewrites_every_character_as_the_library_does(proto, rules):
+    spec = proto.normalizer_spec
+    spec.precompiled_charsmap, spec.add_dummy_prefix, spec.escape_whitespaces = character_map_of(rules), False, False
+    library = SentencePieceProcessor(model_proto=proto.SerializeToString())
+    characters = "".join(chr(point) for point in range(0x30000) if not 0xD800 <= point < 0xE000)
+    texts = ["", characters, "\u0301".join(characters[:0x2000]), unicodedata.normalize("NFD", characters)]
+    assert CharacterMap(spec.precompiled_charsmap)(pa.array(texts)).to_pylist() == library.normalize(texts)
+
+
+def test_odd_documents_under_a_model_with_every_feature(odd, proto, tmp_path):
+    for change in (with_character_map, with_user_pieces, without_byte_fallback):
+        change(proto)
+    (model_file := tmp_path / "changed.model").write_bytes(proto.SerializeToString())
+    library = SentencePieceProcessor(model_file=str(model_file))
+    decoded = decode_pieces(encode_pieces(odd, model_file), model_file, keep=["doc_id", "piece_ids"])
+    encoded = [(doc_id, library.encode(text or "")) for doc_id, text in ODD_PAIRS]
+    expected = [(doc_id, tuple(ids), library.decode(ids)) for doc_id, ids in encoded]
+    assert_same_rows(((doc_id, tuple(ids), text) for doc_id, ids, text in decoded.collect()), expected)
+
+
+def test_squeezing_drops_word_marks_at_the_end(proto):
+    proto.normalizer_spec.remove_extra_whitespaces, texts = True, ["one ▁ ▁", "▁", "one▁ two"]
+    definition = proto.SerializeToString()
+    expected = SentencePieceProcessor(model_proto=definition).encode(texts, num_threads=1)
+    assert PieceEncoder(parse_model(definition))(pa.array(texts)).to_pylist() == expected
+
+
 def test_unsupported_model_is_refused(proto):
-    proto.trainer_spec.byte_fallback = False
-    with pytest.raises(ValueError, match="byte fallback"):
+    proto.trainer_spec.treat_whitespace_as_suffix = True
+    with pytest.raises(ValueError, match="no mark before words"):
         parse_model(proto.SerializeToString())
 
 
