@@ -1,8 +1,9 @@
 """Groups of near-duplicate embeddings, found by multiprobe cross-polytope hashing and verified by their cosines.
 
-Equal vectors are reduced to one. Those that probe the same bucket are screened in tiles by 32 bytes of signs, so only
-vectors with a plausible partner travel to a tile in full. A pair counts in the first bucket that it shares, and a tile
-hands on a count and one link per vector, never its pairs.
+Equal vectors are reduced to one, and one count of the bucket keys tells which buckets are shared or crowded. Vectors
+that share a bucket are screened in tiles by 32 bytes of signs, so only those with a plausible partner travel to a tile
+in full. A pair counts in the first bucket that it shares, and a tile hands on a count and one link per vector, never
+its pairs.
 
 A crowd of near copies would make that quadratic, so vectors of crowded buckets are first measured against their common
 centre: all that lie within half the linking angle of it are linked with each other by the triangle inequality, and
@@ -66,11 +67,16 @@ def group_similar_vectors(
 
 def _findings(vectors: DataFrame, min_cosine: float, block_vectors: int, scratch: Folder) -> DataFrame:
     """Rows whose ``n_links`` add up to each distinct vector's links to others, and whose ``other`` connects them."""
-    cliques = scratch.store(_cliques(vectors, min_cosine, block_vectors, scratch))
+    sizes = vectors.selectExpr("explode(buckets) AS bucket").groupBy("bucket").count()
+    shared = scratch.store(sizes.where("count > 1").selectExpr("bucket", f"count > {block_vectors} AS is_crowded"))
+    cliques = scratch.store(_cliques(vectors, shared.where("is_crowded"), min_cosine, scratch))
     parts = vectors.select("id", "buckets").join(cliques, "id", "left")
-    members = parts.selectExpr("explode(buckets) AS bucket", "id", "coalesce(other, id) AS part", "1 AS weight")
+    entries = parts.selectExpr("explode(buckets) AS bucket", "id", "coalesce(other, id) AS part")
+    members = scratch.store(entries.join(shared, "bucket"))
+    crowded, small = members.where("is_crowded").selectExpr("*", "1 AS weight"), members.where("NOT is_crowded")
+
     signs, payloads = vectors.select("id", "signs"), vectors.select("id", "vector", "buckets", "copies")
-    screened = map_tiles(members, signs, partial(_suspects, min_cosine), _MEMBERS, block_vectors, scratch)
+    screened = map_tiles(crowded, signs, partial(_suspects, min_cosine), _MEMBERS, block_vectors, scratch, small)
     suspects = scratch.store(screened.distinct().selectExpr("*", "1 AS weight"))
     verified = map_tiles(suspects, payloads, partial(_verified, min_cosine), _FINDINGS, block_vectors, scratch)
     return verified.union(cliques)
@@ -98,16 +104,15 @@ def _hashed(hashing: CrossPolytope, vectors: pa.Array) -> tuple:
     return lengths, digests, buckets, signs
 
 
-def _cliques(hashed: DataFrame, min_cosine: float, crowded: int, scratch: Folder) -> DataFrame:
+def _cliques(hashed: DataFrame, crowded_buckets: DataFrame, min_cosine: float, scratch: Folder) -> DataFrame:
     """Findings for vectors that are all linked with each other: the smallest id among them, and the others' number.
 
     A vector's crowd is the lowest draw in its crowded buckets, which a large group of copies is bound to agree on.
     """
-    entries = hashed.selectExpr("id", "explode(buckets) AS bucket")
-    sizes = entries.groupBy("bucket").agg(F.expr("count(*) AS size"), F.expr("min(xxhash64(id)) AS draw"))
-    crowds = scratch.store(sizes.where(f"size > {crowded}"))
-    if crowds.isEmpty():
+    if crowded_buckets.isEmpty():
         return hashed.selectExpr("id", "id AS other", "0L AS n_links").limit(0)
+    entries = hashed.selectExpr("id", "explode(buckets) AS bucket").join(crowded_buckets, "bucket", "left_semi")
+    crowds = scratch.store(entries.groupBy("bucket").agg(F.expr("min(xxhash64(id)) AS draw")))
     chosen = hashed.join(entries.join(crowds, "bucket").groupBy("id").agg(F.min("draw").alias("crowd")), "id")
     units = scratch.store(chosen.selectExpr("id", "copies", "crowd", "transform(vector, x -> x / length) AS unit"))
     sums = units.selectExpr("crowd", "posexplode(unit)").groupBy("crowd", "pos").agg(F.sum("col").alias("total"))

@@ -66,11 +66,13 @@ def map_tiles(
     results: str,
     block_weight: int,
     scratch: Folder,
+    small_groups: DataFrame | None = None,
 ) -> DataFrame:
     """Call ``compare`` on every tile and gather the columns of ``results`` that it returns, if any.
 
     ``members`` has ``bucket`` (the group), ``id``, ``part`` and ``weight``; a block weighs about ``block_weight`` at
     most. ``payloads`` adds further columns by ``id``, and is moved only for members of groups with several parts.
+    ``small_groups`` holds the members of further groups that are known to fit one block, and so need no measuring.
     """
     names = StructType.fromDDL(results).names
 
@@ -79,7 +81,11 @@ def map_tiles(
             if found := [columns for columns in map(compare, _tiles_of(table)) if columns is not None]:
                 yield pa.record_batch([np.concatenate(column) for column in zip(*found, strict=True)], names)
 
-    placed = _in_blocks(members, block_weight, scratch).join(payloads, "id")
+    blocks = _in_blocks(members, block_weight, scratch)
+    if small_groups is not None:
+        whole = small_groups.selectExpr("bucket", "id", "part", "0L AS settled", "1L AS blocks", "0L AS block")
+        blocks = blocks.unionByName(whole)
+    placed = blocks.join(payloads, "id")
     facing = placed.selectExpr("*", "explode(sequence(IF(block < settled, settled, 0), blocks - 1)) AS facing")
     corners = ["least(block, facing) AS low_block", "greatest(block, facing) AS high_block"]
     tiles = facing.selectExpr("bucket", *corners, "block", "part", *payloads.columns)
