@@ -60,16 +60,45 @@ def disjoint(aligned: str) -> str:
     Candidates are taken by most tokens, then earliest token, then list position. One is kept unless it shares a
     token with an entity already kept, so a rejected candidate rejects nothing. Labels play no part.
     """
-    overlaps = "other.token_start < next.entity.token_end AND next.entity.token_start < other.token_end"
+    return _for_each_cluster(aligned, _survivors("cluster"))
+
+
+def overlap_verdicts(aligned: str) -> str:
+    """For each entity of ``align``: its span index, label and token range, and whether ``disjoint`` has ``kept`` it."""
+    verdicts = let(
+        survivors=f"{_survivors('cluster')}.span_index",
+        result="""transform(cluster, span -> struct(
+            span.span_index, span.label, span.token_start, span.token_end,
+            array_contains(survivors, span.span_index) AS kept))""",
+    )
+    return _for_each_cluster(aligned, verdicts)
+
+
+def _for_each_cluster(aligned: str, result: str) -> str:
+    """Concatenate the ``result`` of each ``cluster`` of entities that overlaps connect, in text order.
+
+    Entities of different clusters are never compared. With starts and ends sorted apart, a cluster begins wherever
+    as many entities have ended as have started.
+    """
+    members = "transform(sequence(borders[number], border - 1), place -> by_start[place])"
     return let(
-        candidates=aligned,
-        ranked="""sort_array(transform(candidates, candidate -> named_struct(
-            'negated_length', candidate.token_start - candidate.token_end,
-            'token_start', candidate.token_start,
-            'span_index', candidate.span_index,
-            'entity', candidate)))""",
-        result=f"""sort_array(aggregate(
-            ranked,
-            slice(candidates, 1, 0),
-            (kept, next) -> if(exists(kept, other -> {overlaps}), kept, concat(kept, array(next.entity)))))""",
+        by_start=f"sort_array({aligned})",
+        ends="sort_array(by_start.token_end)",
+        borders="""filter(sequence(0, array_size(by_start)),
+            place -> (get(ends, place - 1) > get(by_start, place).token_start) IS NOT TRUE)""",
+        result=f"""flatten(transform(
+            slice(borders, 2, array_size(borders)), (border, number) -> {let(cluster=members, result=result)}))""",
     )
+
+
+def _survivors(candidates: str) -> str:
+    overlaps = "other.token_start < next.entity.token_end AND next.entity.token_start < other.token_end"
+    ranked = f"""sort_array(transform({candidates}, candidate -> named_struct(
+        'negated_length', candidate.token_start - candidate.token_end,
+        'token_start', candidate.token_start,
+        'span_index', candidate.span_index,
+        'entity', candidate)))"""
+    return f"""if(size({candidates}) = 1, {candidates}, sort_array(aggregate(
+        {ranked},
+        slice({candidates}, 1, 0),
+        (kept, next) -> if(exists(kept, other -> {overlaps}), kept, concat(kept, array(next.entity))))))"""

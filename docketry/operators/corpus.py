@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from docketry.functions import alignment, tags, tokens
 from docketry.functions.spans import label_of, span_count, text_between, within_text
-from docketry.functions.sql import identifier, let
+from docketry.functions.sql import identifier
 
 _ALIGNED = alignment.align("text", "tokens", "spans")
 
@@ -132,13 +132,7 @@ def aligned_spans(documents: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def overlap_decisions(documents: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per aligned span, and whether it is ``kept`` when overlaps are resolved."""
-    decisions = let(
-        spans_aligned=_ALIGNED,
-        survivors=f"{alignment.disjoint('spans_aligned')}.span_index",
-        result="""transform(spans_aligned, span -> struct(
-            span.span_index, span.label, span.token_start, span.token_end,
-            array_contains(survivors, span.span_index) AS kept))""",
-    )
+    decisions = alignment.overlap_verdicts(_ALIGNED)
     return with_tokens(trainable(documents)).selectExpr(*map(identifier, keep), f"inline({decisions})")
 
 

@@ -1,7 +1,7 @@
 """Alignment, overlap resolution and tags."""
 
 from docketry.functions.tags import decode_tags, encode_tags
-from docketry.operators.corpus import aligned_spans, build_corpus
+from docketry.operators.corpus import aligned_spans, build_corpus, overlap_decisions
 from docketry.schemas import SPANS
 from docketry.session import small_frame
 from docketry.sources.tables import read_table
@@ -39,6 +39,20 @@ def test_long_and_densely_annotated_document_is_processed_whole(spark):
     assert entities[-1] == (199_995, 199_999, 39_999, 40_000, "LAST")
 
 
+def test_tens_of_thousands_of_overlapping_spans_are_decided_cluster_by_cluster(spark):
+    starts = range(0, 240_000, 12)
+    spans = [span(start + shift, start + shift + 7, "TERM") for shift in (5, 0) for start in starts]
+    documents = small_frame(spark, [("JAIL 3 DAYS " * len(starts), spans)], f"text string, spans {SPANS}")
+    decisions = overlap_decisions(documents, []).collect()
+    assert len(decisions) == len(spans)
+    assert [row.span_index for row in decisions if row.kept] == list(range(len(starts), len(spans)))
+
+
+def test_span_within_another_does_not_end_the_cluster(spark):
+    spans = span(0, 9, "OUTER"), span(2, 3, "INNER"), span(8, 11, "ACROSS"), span(12, 13, "TOUCHING")
+    assert entities_of(spark, "a b c d e f g", *spans) == [(0, 9, 0, 5, "OUTER"), (12, 13, 6, 7, "TOUCHING")]
+
+
 def test_decoding_the_tags_gives_back_the_entities(spark, tables):
     corpus = build_corpus(read_table(spark, tables.folder, "dataset_docs"))
     tagged = corpus.selectExpr("tokens", "entities", f"{encode_tags('tokens', 'entities')} AS tags")
