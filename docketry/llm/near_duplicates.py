@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from docketry.functions.sql import identifier
 from docketry.llm.batches import map_rows, offsets_of, slices, text_of
 from docketry.llm.components import LINKS, as_stars, connected_components
+from docketry.llm.membership import by_membership
 from docketry.llm.minhash import SKETCH, MinHash
 from docketry.llm.tiles import Tile, map_tiles
 from docketry.llm.words import distinct_pairs
-from docketry.operators.joins import Lookup
 from docketry.session import checkpointed
 from docketry.sources.folder import Folder
 
@@ -61,16 +61,11 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     groups = group_near_duplicates(docs, minhash).where("doc_id IS NOT NULL").groupBy("doc_id", "kept").count()
     special = checkpointed(groups.where("NOT kept OR count > 1"))
     columns = [identifier(name) for name in docs.columns]
-    kept = _by_membership(docs, special.select("doc_id"), "left_anti").select(*columns)
+    kept = by_membership(docs, special.select("doc_id"), "left_anti").select(*columns)
     if (repeated := special.where("kept").select("doc_id")).isEmpty():
         return kept
     greatest = F.max_by(F.struct(*columns), F.struct("text", F.to_json(F.struct(*columns)))).alias("row")
-    return kept.union(_by_membership(docs, repeated, "left_semi").groupBy("doc_id").agg(greatest).select("row.*"))
-
-
-def _by_membership(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Filter rows by a stored column of ids. If those measure small enough to broadcast, no text is shuffled."""
-    return rows.join(F.broadcast(ids) if Lookup.measured(ids).fits_broadcast else ids, ids.columns, how)
+    return kept.union(by_membership(docs, repeated, "left_semi").groupBy("doc_id").agg(greatest).select("row.*"))
 
 
 def _links_between_sets(
@@ -83,7 +78,7 @@ def _links_between_sets(
     candidates = scratch.store(entries.join(shared, "bucket"))
     involved = candidates.select("id").distinct()
     signatures = scratch.store(sets.select("id", "n_shingles", "signature").join(involved, "id", "left_semi"))
-    texts = scratch.store(_by_membership(rows, signatures.select("id"), "left_semi").distinct())
+    texts = scratch.store(by_membership(rows, signatures.select("id"), "left_semi").distinct())
 
     known = connected_components(_links_to_firsts(candidates, signatures, texts, minhash), scratch)
     parts = candidates.join(known, "id", "left").selectExpr("bucket", "id", "coalesce(other, id) AS part")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from docketry.llm.batches import map_rows
 from docketry.llm.components import as_stars, connected_components
 from docketry.llm.cross_polytope import CrossPolytope, may_reach
+from docketry.llm.membership import by_membership
 from docketry.llm.tiles import Tile, map_tiles
 from docketry.session import checkpointed
 from docketry.sources.folder import Folder
@@ -52,9 +53,10 @@ def group_similar_vectors(
         hashed = scratch.store(map_rows(unique, partial(_hashed, hashing), ["vector"], _HASHED, ["id", "vector"]))
         usable = hashed.where("length > 0")
         firsts = scratch.store(usable.groupBy("digest").agg(F.expr("min(id) AS id"), F.expr("count(*) AS copies")))
-        distinct = scratch.store(usable.drop("digest").join(firsts.drop("digest"), "id"))
+        sketches = scratch.store(usable.select("id", "buckets", "signs").join(firsts.drop("digest"), "id"))
+        vectors = usable.select("id", "vector", "length")
 
-        findings = scratch.store(_findings(distinct, min_cosine, block_vectors, scratch))
+        findings = scratch.store(_findings(sketches, vectors, min_cosine, block_vectors, scratch))
         counts = findings.groupBy("id").agg(F.sum("n_links").alias("n_links"))
         components = connected_components(findings.select("id", "other"), scratch)
         linked = firsts.join(counts, "id", "left").join(components, "id", "left")
@@ -65,23 +67,32 @@ def group_similar_vectors(
         return checkpointed(grouped.selectExpr(*columns, "coalesce(root = id, true) AS kept"))
 
 
-def _findings(vectors: DataFrame, min_cosine: float, block_vectors: int, scratch: Folder) -> DataFrame:
+def _findings(
+    sketches: DataFrame, vectors: DataFrame, min_cosine: float, block_vectors: int, scratch: Folder
+) -> DataFrame:
     """Rows whose ``n_links`` add up to each distinct vector's links to others, and whose ``other`` connects them."""
-    sizes = vectors.selectExpr("explode(buckets) AS bucket").groupBy("bucket").count()
+    sizes = sketches.selectExpr("explode(buckets) AS bucket").groupBy("bucket").count()
     shared = scratch.store(sizes.where("count > 1").selectExpr("bucket", f"count > {block_vectors} AS is_crowded"))
-    cliques = scratch.store(_cliques(vectors, shared.where("is_crowded"), min_cosine, scratch))
-    parts = vectors.select("id", "buckets").join(cliques, "id", "left")
+    cliques = scratch.store(_cliques(sketches, vectors, shared.where("is_crowded"), min_cosine, scratch))
+    parts = sketches.select("id", "buckets").join(cliques, "id", "left")
     entries = parts.selectExpr("explode(buckets) AS bucket", "id", "coalesce(other, id) AS part")
     members = scratch.store(entries.join(shared, "bucket"))
     crowded, small = members.where("is_crowded").selectExpr("*", "1 AS weight"), members.where("NOT is_crowded")
 
-    signs, payloads = vectors.select("id", "signs"), vectors.select("id", "vector", "buckets", "copies")
+    signs = sketches.select("id", "signs")
     screened = map_tiles(crowded, signs, partial(_suspects, min_cosine), _MEMBERS, block_vectors, scratch, small)
     suspects = scratch.store(screened.distinct().selectExpr("*", "1 AS weight"))
+    involved = scratch.store(suspects.select("id").distinct())
+    payloads = _in_full(involved, sketches, vectors).select("id", "vector", "buckets", "copies")
     verified = map_tiles(suspects, payloads, partial(_verified, min_cosine), _FINDINGS, block_vectors, scratch)
     return verified.union(cliques)
 
 
+def _in_full(ids: DataFrame, sketches: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The sketches of some stored ids together with their vectors, both picked out before they are joined."""
+    return by_membership(sketches, ids, "left_semi").join(by_membership(vectors, ids, "left_semi"), "id")
+
+
 def _units(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Unit vectors and lengths. Scaling first keeps the squares of very large or small components in range."""
     scales = np.abs(vectors).max(axis=1, keepdims=True).astype(np.float64)
@@ -104,16 +115,19 @@ def _hashed(hashing: CrossPolytope, vectors: pa.Array) -> tuple:
     return lengths, digests, buckets, signs
 
 
-def _cliques(hashed: DataFrame, crowded_buckets: DataFrame, min_cosine: float, scratch: Folder) -> DataFrame:
+def _cliques(
+    sketches: DataFrame, vectors: DataFrame, crowded_buckets: DataFrame, min_cosine: float, scratch: Folder
+) -> DataFrame:
     """Findings for vectors that are all linked with each other: the smallest id among them, and the others' number.
 
     A vector's crowd is the lowest draw in its crowded buckets, which a large group of copies is bound to agree on.
     """
     if crowded_buckets.isEmpty():
-        return hashed.selectExpr("id", "id AS other", "0L AS n_links").limit(0)
-    entries = hashed.selectExpr("id", "explode(buckets) AS bucket").join(crowded_buckets, "bucket", "left_semi")
+        return sketches.selectExpr("id", "id AS other", "0L AS n_links").limit(0)
+    entries = sketches.selectExpr("id", "explode(buckets) AS bucket").join(crowded_buckets, "bucket", "left_semi")
     crowds = scratch.store(entries.groupBy("bucket").agg(F.expr("min(xxhash64(id)) AS draw")))
-    chosen = hashed.join(entries.join(crowds, "bucket").groupBy("id").agg(F.min("draw").alias("crowd")), "id")
+    assigned = scratch.store(entries.join(crowds, "bucket").groupBy("id").agg(F.min("draw").alias("crowd")))
+    chosen = _in_full(assigned.select("id"), sketches, vectors).join(assigned, "id")
     units = scratch.store(chosen.selectExpr("id", "copies", "crowd", "transform(vector, x -> x / length) AS unit"))
     sums = units.selectExpr("crowd", "posexplode(unit)").groupBy("crowd", "pos").agg(F.sum("col").alias("total"))
     centres = sums.groupBy("crowd").agg(F.expr("array_sort(collect_list(struct(pos, total))).total AS centre"))
