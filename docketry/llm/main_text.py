@@ -5,18 +5,20 @@ usually holds. The article is the part of the wrapper in which that data gathers
 menus, adverts and the like.
 """
 
+import math
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
-from itertools import batched, chain, groupby
+from functools import lru_cache, reduce
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from docketry.functions.sql import literal
-from docketry.llm.batches import Carried, map_rows, slices, text_of
+from docketry.llm.batches import Carried, map_rows, once_per_worker, slices, text_of
 from docketry.llm.html_tokens import FURNITURE, HEADINGS, MAIN, read_page, tag_of
 from docketry.llm.wrappers import GROUP, LINKS, TEXT, Term, apply_wrapper, generalise
 from docketry.operators.joins import Lookup
@@ -27,8 +29,7 @@ _HOST_PATTERN = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([
 _HOST = f"coalesce(lower(regexp_extract(url, {literal(_HOST_PATTERN)}, 1)), '') AS host"
 _WRAPPERS = "host string, branch bigint, layout bigint, wrapper string"
 _BRANCHES = 256
-_LAYOUTS_AT_ONCE = 1000
-_MAX_WRAPPER_CHARS = 20_000
+_LAYOUTS_AT_ONCE, _CHARS_AT_ONCE = 1000, 2**20
 _MIN_ARTICLE_SHARE, _MAX_TEMPLATE_SHARE = 0.6, 0.8
 _PROSE_TAGS = HEADINGS | {"p", "blockquote", "pre", "figcaption"}
 _LAYOUT_TAGS = {"div", "section", "table", "tbody", "tr", "td", "center", "form"}
@@ -38,8 +39,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     """``host`` and ``wrapper`` (JSON, see ``wrappers.Term``), from the ``url`` and ``html`` of all pages.
 
     Pages of one layout are combined before the shuffle. A host's layouts are then aligned in a fixed order along 256
-    branches, and the branches with each other, so a large host is no hot task and partitioning changes nothing. A
-    layout that would swell a wrapper beyond some thousand terms stays out of it; its pages are still extracted whole.
+    branches, and the branches with each other, so a large host is no hot task and partitioning changes nothing. Every
+    page takes part, so a wrapper grows with the blocks that its host's layouts do not share.
     """
     layouts = pages.selectExpr(_HOST, f"{text_of('html')} AS html").mapInArrow(_combine_layouts, _WRAPPERS)
     branches = _aligned(layouts).selectExpr("host", "0L AS branch", "branch AS layout", "wrapper")
@@ -60,19 +61,8 @@ def extract_main_text(
     carried = Carried.beside(keep, ["text"])
     rows = pages.selectExpr(*carried.hidden, _HOST, "url", f"{text_of('html')} AS html")
     lookup = Lookup.computed((infer_wrappers(pages) if wrappers is None else wrappers).select("host", "wrapper"))
-
-    def extract(markups: pa.Array, documents: pa.Array) -> list:
-        coded, texts = documents.dictionary_encode(), []
-        parsed = [Term.from_json(document) for document in coded.dictionary.to_pylist()]
-        for markup, place in zip(markups.to_pylist(), coded.indices.to_pylist(), strict=True):
-            page = read_page(markup)
-            if place is not None:
-                apply_wrapper(parsed[place], page)
-            texts.append(article_text(page))
-        return [texts]
-
-    wrapped = lookup.join_to(rows, "host", ["url", "html"])
-    return map_rows(wrapped, extract, ["html", "wrapper"], "text string", carried.aliases).toDF(*carried.names, "text")
+    extract = _extract_in_place if lookup.fits_broadcast else _extract_by_host
+    return extract(rows, lookup.table, carried.aliases).toDF(*carried.names, "text")
 
 
 def article_text(page: Term) -> str:
@@ -88,6 +78,51 @@ def article_text(page: Term) -> str:
     return " ".join([text for _, text in sorted(_texts(_article(content)))])
 
 
+def _page_text(markup: str, wrapper: Term | None) -> str:
+    page = read_page(markup)
+    if wrapper:
+        apply_wrapper(wrapper, page)
+    return article_text(page)
+
+
+def _extract_in_place(rows: DataFrame, wrappers: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Send the wrappers to each worker once. A join would copy a wrapper, however large, to every page of its host."""
+    documents = dict(zip(*wrappers.dropna().toArrow().to_pydict().values(), strict=True))
+    shared = once_per_worker(rows.sparkSession, lambda: (documents, lru_cache(maxsize=1)(Term.from_json)))
+
+    def extract(markups: pa.Array, hosts: pa.Array) -> list:
+        (known, parse), texts = shared(), [""] * len(markups)
+        for row, host in sorted(enumerate(hosts.to_pylist()), key=itemgetter(1)):
+            texts[row] = _page_text(markups[row].as_py(), parse(known[host]) if host in known else None)
+        return [texts]
+
+    return map_rows(rows, extract, ["html", "host"], "text string", keep)
+
+
+def _extract_by_host(rows: DataFrame, wrappers: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Deal each host's pages into a few sorted runs, so that it is no hot task, and lead each run with its wrapper."""
+    salts = 4 * math.isqrt(rows.sparkSession.sparkContext.defaultParallelism)
+    salted = rows.selectExpr(*keep, "host", "html", f"int(pmod(xxhash64(url, html), {salts})) AS salt", "true AS page")
+    every_salt = f"explode(sequence(0, {salts - 1})) AS salt"
+    copies = wrappers.dropna().selectExpr("host", "wrapper AS document", every_salt, "false AS page")
+    mixed = salted.withColumnRenamed("html", "document").unionByName(copies, allowMissingColumns=True)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leading: dict[str, Term] = {}
+        for batch in slices(batches, "document"):
+            texts = []
+            for row in batch.select(["host", "document", "page"]).to_pylist():
+                if row["page"]:
+                    texts.append(_page_text(row["document"], leading.get(row["host"])))
+                else:
+                    leading = {row["host"]: Term.from_json(row["document"])}
+            kept = [batch[name].filter(batch["page"]) for name in keep]
+            yield pa.record_batch([*kept, pa.array(texts, pa.string())], [*keep, "text"])
+
+    ordered = mixed.repartition("host", "salt").sortWithinPartitions("host", "salt", "page")
+    return ordered.mapInArrow(run, StructType(mixed.schema.fields[: len(keep)]).add("text", "string"))
+
+
 def _weight(term: Term) -> float:
     """The characters outside links that a term usually holds on a page."""
     return term.chars / term.pages if term.key == TEXT else sum(map(_weight, term.body))
@@ -132,39 +167,41 @@ def _texts(term: Term, in_prose: bool = False) -> Iterator[tuple[int, str]]:
 
 
 def _as_batches(wrappers: Iterable[tuple[tuple[str, int, int], Term]]) -> Iterator[pa.RecordBatch]:
-    for rows in batched(((*key, wrapper.to_json()) for key, wrapper in wrappers), _LAYOUTS_AT_ONCE):
-        yield pa.record_batch(list(map(list, zip(*rows, strict=True))), ["host", "branch", "layout", "wrapper"])
+    rows, chars = [], 0
+    for (host, branch, layout), wrapper in wrappers:
+        rows.append({"host": host, "branch": branch, "layout": layout, "wrapper": wrapper.to_json()})
+        chars += len(wrapper.shape)
+        if len(rows) == _LAYOUTS_AT_ONCE or chars >= _CHARS_AT_ONCE:
+            yield pa.RecordBatch.from_pylist(rows)
+            rows, chars = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows)
 
 
 def _combine_layouts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     layouts: dict[tuple[str, int, int], Term] = {}
+    chars = 0
     for batch in slices(batches, "html"):
         for host, markup in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
             page = read_page(markup)
-            if len(shape := page.shape.encode()) > _MAX_WRAPPER_CHARS:
-                continue
             for term in page.walk():
                 term.texts.clear()
+            shape = page.shape.encode()
             key = host, zlib.crc32(shape) % _BRANCHES, xxhash.xxh3_64_intdigest(shape) >> 1
+            chars += 0 if key in layouts else len(shape)
             layouts[key] = generalise(layouts[key], page) if key in layouts else page
-            if len(layouts) == _LAYOUTS_AT_ONCE:
+            if len(layouts) == _LAYOUTS_AT_ONCE or chars >= _CHARS_AT_ONCE:
                 yield from _as_batches(layouts.items())
-                layouts.clear()
+                layouts, chars = {}, 0
     yield from _as_batches(layouts.items())
 
 
 def _aligned(layouts: DataFrame) -> DataFrame:
     """One wrapper for each host and branch. Sorted rows stream past, so only one wrapper is in memory at a time."""
 
-    def grown(wrapper: Term, layout: Term) -> Term:
-        if len(wrapper.shape) + len(layout.shape) <= _MAX_WRAPPER_CHARS:
-            return generalise(wrapper, layout)
-        trial = generalise(Term.from_json(wrapper.to_json()), layout)
-        return trial if len(trial.shape) <= _MAX_WRAPPER_CHARS else wrapper
-
     def wrapper_of(rows: Iterable[dict]) -> Term:
         alike = (map(itemgetter("wrapper"), group) for _, group in groupby(rows, itemgetter("layout")))
-        return reduce(grown, (reduce(generalise, map(Term.from_json, documents)) for documents in alike))
+        return reduce(generalise, (reduce(generalise, map(Term.from_json, documents)) for documents in alike))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(batch.to_pylist() for batch in slices(batches, "wrapper"))

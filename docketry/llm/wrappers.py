@@ -154,7 +154,8 @@ def _pairs(left: list[Term], right: list[Term], *criteria: str) -> Iterator[tupl
         return
     ours, theirs = ([getattr(term, criteria[0]) for term in side] for side in (left, right))
     left_done = right_done = 0
-    for at_left, at_right, size in SequenceMatcher(None, ours, theirs).get_matching_blocks():
+    # By default the matcher would pass over the frequent terms of a long sequence.
+    for at_left, at_right, size in SequenceMatcher(None, ours, theirs, autojunk=False).get_matching_blocks():
         yield from _pairs(left[left_done:at_left], right[right_done:at_right], *criteria[1:])
         left_done, right_done = at_left + size, at_right + size
         yield from zip(left[at_left:left_done], right[at_right:right_done], strict=True)

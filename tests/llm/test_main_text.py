@@ -10,7 +10,7 @@ from docketry.llm import queries
 from docketry.llm.html_tokens import read_page, tag_of
 from docketry.llm.main_text import article_text, extract_main_text, infer_wrappers
 from docketry.llm.tables import SCHEMAS
-from docketry.llm.wrappers import GROUP, TEXT, generalise
+from docketry.llm.wrappers import GROUP, TEXT, Term, generalise
 from docketry.operators import joins
 from docketry.session import small_frame
 from tests.llm.brute_force import article_element_text
@@ -87,6 +87,39 @@ def test_only_the_wrapper_tells_template_text_and_the_usual_place_of_the_article
     assert_same_rows(extract_main_text(pages, keep=["page_id"]).collect(), expected)
 
 
+@pytest.mark.parametrize(("count", "menus", "shared"), [(6, 1200, True), (60, 40, False)], ids=["long", "varied"])
+def test_every_page_of_a_host_with_a_large_wrapper_counts(spark, monkeypatch, count, menus, shared):
+    def page(number):
+        draw = random.Random(0 if shared else number)
+        menu = "".join(f"<div class={''.join(draw.choices('bcdfgklmn', k=12))}>Go</div>" for _ in range(menus))
+        box = f"<div><h1>Title {number}</h1><pre>{articles[number]}</pre><p>Please subscribe</p></div>"
+        return number, f"https://site.example/{number}", f"<nav>{menu}</nav>{box}"
+
+    articles = [" ".join(prose(number, 40).split()) for number in range(count)]
+    pages = small_frame(spark, list(map(page, range(count))), SCHEMAS["pages"])
+    expected = [(number, f"Title {number} {article}") for number, article in enumerate(articles)]
+    assert_same_rows(extract_main_text(pages, keep=["page_id"]).collect(), expected)
+
+    wrappers = infer_wrappers(pages.coalesce(1)).collect()
+    assert_same_rows(infer_wrappers(pages.repartition(3)).collect(), wrappers)
+    wrapper = Term.from_json(wrappers[0].wrapper)
+    assert wrapper.pages == count and len(wrapper.shape) > 20_000
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    stranger = small_frame(spark, [(-1, "https://unknown.example/", page(0)[2])], SCHEMAS["pages"])
+    given = small_frame(spark, wrappers, "host string, wrapper string")
+    texts = extract_main_text(pages.union(stranger), given, keep=["page_id"])
+    assert_same_rows(texts.collect(), [*expected, (-1, f"{expected[0][1]} Please subscribe")])
+
+
+def test_long_sequences_of_few_kinds_of_blocks_are_aligned():
+    tags = random.Random(0).choices(["div", "section", "pre", "h2", "h3", "h4"], k=600)
+    blocks = "".join(f"<{tag}>x</{tag}>" for tag in tags)
+    plain = [term for term in read_page(blocks).body if not term.key.startswith(GROUP)]
+    left, right = (Term.from_json(Term("page.", body).to_json()) for body in (plain, [Term("h1."), *plain]))
+    assert [term.optional for term in generalise(left, right).body] == [True] + [False] * len(plain)
+
+
 def test_sample(spark, sample):
     texts = [(page, article_element_text(page["html"])) for page in sample["pages"]]
     expected = [(page["page_id"], page["url"], text, len(text)) for page, text in texts]
