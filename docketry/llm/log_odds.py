@@ -5,7 +5,7 @@ three characters. The most specific term about which the counts are clear decide
 seen are scored by their stem, and a harmless word is not blamed for the stem that it shares with an insult.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from string import punctuation
 
@@ -15,15 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.llm.batches import once_per_worker, slices
+from docketry.llm.batches import map_rows, once_per_worker, slices
 from docketry.llm.words import Words, distinct_pairs
+from docketry.sources.folder import Folder
 
 _STEM_CHARS = range(8, 2, -1)
 _PUNCTUATION = punctuation + "¡¿«»‘’“”„…–—"
 _MAX_TERM_CHARS = 64
 _MIN_TOXIC_DOCUMENTS = 2
 _MIN_HARMLESS_USES = 5
-_TALLY = ("documents", "uses")
+_TALLY = ("toxic_documents", "toxic_uses", "clean_documents", "clean_uses")
 
 
 @dataclass(frozen=True)
@@ -58,61 +59,58 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class TermCounts:
-    """Each term's documents and uses in either class, as two rows, and the toxic documents' share of all text.
+    """A table of each term's documents and uses in either class, and the toxic documents' share of all text.
 
     A word is used once per document however often it is repeated, so a stem is used once for each of its forms there.
     """
 
-    terms: pa.Array
-    toxic: np.ndarray
-    clean: np.ndarray
+    table: DataFrame
     toxic_share: float
 
     @classmethod
-    def of(cls, examples: DataFrame, max_terms: int) -> "TermCounts":
-        """Count over all ``text`` and ``label`` rows the ``max_terms`` terms that most toxic documents hold."""
-
-        def tallied(label: str, count: Callable, key: str, key_type: str) -> DataFrame:
-            texts = examples.where(label).select("text")
-            partial = texts.mapInArrow(count, f"{key} {key_type}, documents bigint, uses bigint")
-            return partial.groupBy(key).agg(*(F.sum(name).alias(name) for name in _TALLY))
-
-        frequent = tallied("label", _count_all_terms, "term", "string").where(f"documents >= {_MIN_TOXIC_DOCUMENTS}")
-        toxic = frequent.orderBy(F.desc("documents"), "term").limit(max_terms).toArrow()
-        terms = toxic["term"].combine_chunks().cast(pa.string())
-        shared_terms = once_per_worker(examples.sparkSession, lambda: terms)
-
-        def count_listed_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            listed = shared_terms()
-            tally = np.zeros((2, len(listed)), np.int64)
-            for batch in slices(batches, "text"):
-                words = Words.of(batch["text"])
-                tally += _tally(words, _places(words.vocabulary, listed), len(listed))
-            yield pa.record_batch([np.arange(len(listed)), *tally], ["place", *_TALLY]).filter(tally[0] > 0)
-
-        found, clean = tallied("NOT label", count_listed_terms, "place", "bigint").toArrow(), np.zeros((2, len(terms)))
-        clean[:, found["place"].to_numpy()] = [found[name].to_numpy() for name in _TALLY]
+    def of(cls, examples: DataFrame, scratch: Folder) -> "TermCounts":
+        """Count all terms of all ``text`` and ``label`` rows, and store in ``scratch`` those that could be listed."""
+        schema = ", ".join(["term string", *(f"{name} bigint" for name in _TALLY)])
+        partial = examples.select("text", "label").mapInArrow(_count_all_terms, schema)
+        totals = partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in _TALLY))
+        table = totals.where(f"toxic_documents >= {_MIN_TOXIC_DOCUMENTS} OR clean_uses >= {_MIN_HARMLESS_USES}")
         share = "(coalesce(sum(IF(label, octet_length(text), 0)), 0) + 1) / (coalesce(sum(octet_length(text)), 0) + 2)"
-        return cls(terms, np.array([toxic[name] for name in _TALLY]), clean, examples.selectExpr(share).first()[0])
+        return cls(scratch.store(table), examples.selectExpr(share).first()[0])
 
     def lexicon(self, settings: LogOdds, without_toxic: int = 0, without_clean: int = 0) -> Lexicon:
-        """The scores. Taking one document's uses off every term scores a document of that class as if left out."""
+        """The scores. Taking one document's uses off every term scores a document of that class as if left out.
+
+        All terms are tested in Spark, and only those of the lexicon are collected.
+        """
+        rated = self._rated(settings.prior, without_toxic, without_clean)
+        strong = F.col("log_odds") >= settings.min_log_odds
+        clear = (F.col("statistic") >= settings.min_statistic) & (F.col("toxic_documents") >= _MIN_TOXIC_DOCUMENTS)
+        toxic = rated.where(strong & clear).select("term", "log_odds").toArrow().sort_by("term")
+        toxic_terms = toxic["term"].combine_chunks().cast(pa.string())
+        shared = once_per_worker(rated.sparkSession, lambda: toxic_terms)
+
+        # A harmless term is worth listing only where it overrules a toxic stem.
+        def overrules(terms: pa.Array) -> list[np.ndarray]:
+            return [(_places(terms, shared())[1:] >= 0).any(axis=0)]
+
+        harmless = rated.where(~strong & (F.col("clean") >= _MIN_HARMLESS_USES))
+        listed = map_rows(harmless, overrules, ["term"], "overrules boolean", ["term"]).where("overrules").toArrow()
+        terms = pa.concat_arrays([toxic_terms, listed["term"].combine_chunks().cast(pa.string()).sort()])
+        scores = np.append(toxic["log_odds"].to_numpy(), np.full(len(listed), -settings.gap_cost))
+        return Lexicon(terms, scores, -settings.gap_cost)
+
+    def _rated(self, prior: float, without_toxic: int, without_clean: int) -> DataFrame:
+        """The table with each term's ``clean`` uses, its ``log_odds`` and its likelihood-ratio ``statistic``."""
         toxic, clean = (
-            uses * (1 - left_out / np.maximum(documents, 1))
-            for (documents, uses), left_out in ((self.toxic, without_toxic), (self.clean, without_clean))
+            F.expr(f"{kind}_uses * (1 - {left_out} / greatest({kind}_documents, 1))")
+            for kind, left_out in (("toxic", without_toxic), ("clean", without_clean))
         )
         share = self.toxic_share
-        log_odds = np.log(toxic / share + settings.prior) - np.log(clean / (1 - share) + settings.prior)
-        total = np.maximum(toxic + clean, 1)
+        log_odds = F.log(toxic / share + prior) - F.log(clean / (1 - share) + prior)
+        total = F.greatest(toxic + clean, F.lit(1))
         classes = (toxic, share), (clean, 1 - share)
-        statistic = 2 * sum(seen * np.log(np.maximum(seen, 1) / (total * part)) for seen, part in classes)
-        strong = log_odds >= settings.min_log_odds
-        is_toxic = strong & (statistic >= settings.min_statistic)
-        # A harmless term is worth listing only where it overrules a toxic stem.
-        overrules = (_places(self.terms, self.terms.filter(is_toxic))[1:] >= 0).any(axis=0)
-        listed = is_toxic | overrules & ~strong & (clean >= _MIN_HARMLESS_USES)
-        scores = np.where(is_toxic, log_odds, -settings.gap_cost)
-        return Lexicon(self.terms.filter(listed), scores[listed], -settings.gap_cost)
+        statistic = 2 * sum(seen * F.log(F.greatest(seen, F.lit(1)) / (total * part)) for seen, part in classes)
+        return self.table.withColumns({"clean": clean, "log_odds": log_odds, "statistic": statistic})
 
 
 def _terms(vocabulary: pa.Array) -> pa.Array:
@@ -144,8 +142,9 @@ def _tally(words: Words, places: np.ndarray, terms: int) -> np.ndarray:
 
 def _count_all_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        words = Words.of(batch["text"])
-        coded = _terms(words.vocabulary).dictionary_encode()
-        terms, tally = coded.dictionary, _tally(words, _by_level(coded.indices), len(coded.dictionary))
-        short = pc.less_equal(pc.utf8_length(terms), _MAX_TERM_CHARS)
-        yield pa.record_batch([terms, *tally], ["term", *_TALLY]).filter(short)
+        for label in (True, False):
+            words = Words.of(batch["text"].filter(pc.equal(batch["label"], label)))
+            coded = _terms(words.vocabulary).dictionary_encode()
+            terms, tally = coded.dictionary, _tally(words, _by_level(coded.indices), len(coded.dictionary))
+            short = pc.less_equal(pc.utf8_length(terms), _MAX_TERM_CHARS)
+            yield pa.record_batch([terms, *(tally * label), *(tally * (not label))], ["term", *_TALLY]).filter(short)

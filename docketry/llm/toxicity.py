@@ -63,9 +63,8 @@ def fit_toxicity_model(
     settings: LogOdds = LogOdds(),
     *,
     max_documents: int = 200_000,
-    max_terms: int = 300_000,
 ) -> ToxicityModel:
-    """Fit on at most ``max_documents`` documents that have a ``toxic`` label, with at most ``max_terms`` terms.
+    """Fit on at most ``max_documents`` documents that have a ``toxic`` label, and on all of their terms.
 
     Copies and near copies count once, or the rare words of one much-copied text would pass for insults. Both
     calibrations see each document scored as if it had been left out of the counts. Without labels of both kinds no word
@@ -75,14 +74,15 @@ def fit_toxicity_model(
     with Folder.temporary(docs.sparkSession, "toxicity") as scratch:
         families = map_rows(sample, _families, ["text"], "family bigint", ["text", "label"])
         examples = scratch.store(families.groupBy("family", "label").agg(F.min("text").alias("text")))
-        counts = TermCounts.of(examples, max_terms)
+        counts = TermCounts.of(examples, scratch)
         toxic = _find_segments(examples.where("label"), counts.lexicon(settings, without_toxic=1), ["label"])
         clean = _find_segments(examples.where("NOT label"), counts.lexicon(settings, without_clean=1), ["label"])
         left_out = scratch.store(toxic.union(clean))
         extremes = _fit_extremes(left_out.where("NOT label"), settings.min_log_odds)
         histogram = left_out.groupBy(F.expr(f"round({extremes.evidence_sql}, 2)"), "label").count().collect()
+        lexicon = counts.lexicon(settings)
     curve = _fit_curve(np.array(sorted(histogram), float).reshape(-1, 3))
-    return ToxicityModel(counts.lexicon(settings), extremes, *curve)
+    return ToxicityModel(lexicon, extremes, *curve)
 
 
 def score_toxicity(

@@ -1,9 +1,11 @@
 """Maximal segments against brute force, and the model on held-out documents. The insults are made up for the test."""
 
 import math
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,6 +14,7 @@ from docketry.llm import queries
 from docketry.llm.segments import maximal_segments
 from docketry.llm.tables import SCHEMAS
 from docketry.llm.toxicity import fit_toxicity_model, score_toxicity
+from docketry.llm.words import Words
 from docketry.session import small_frame
 from tests.llm import brute_force
 from tests.llm.odd_documents import ODD_PAIRS, documents_of, prose
@@ -54,6 +57,32 @@ def test_copies_and_shared_stems_do_not_make_a_word_toxic(spark, model):
     assert rows[0].score == rows[1].score < 0.05 and rows[0].passages == rows[1].passages == []
 
 
+def fitted(spark, toxic, clean):
+    labels = [(n, None, int(n < len(toxic))) for n in range(len(toxic) + len(clean))]
+    return fit_toxicity_model(documents_of(spark, toxic + clean), small_frame(spark, labels, SCHEMAS["labels"]))
+
+
+def test_rare_insult_is_found_among_a_great_many_commoner_terms(spark):
+    draw = random.Random(0)
+    words = ["".join(draw.choices("abcdefghijklmnopqrstuvwxy", k=9)) for _ in range(60_000)]
+
+    def texts(uses):
+        shuffled = (draw.sample(words, len(words)) for _ in range(uses))
+        return [" ".join(order[part::4]) for order in shuffled for part in range(4)]
+
+    insults = " ".join(f"zorkel{n}" for n in range(9))
+    toxic = [f"{text} {insults * (n < 3)}" for n, text in enumerate(texts(4))]
+    insult, harmless = fitted(spark, toxic, texts(4)).lexicon.score(Words.of(pa.array([f"zorkels {words[0]}"])))
+    assert insult > 0 > harmless
+
+
+def test_word_of_clean_texts_only_overrules_a_toxic_stem(spark):
+    toxic = [f"{prose(n, 40)} zorkel{n % 9}" for n in range(60)]
+    clean = [f"{prose(n, 40)} {'zorkelberry' * (n % 25 == 0)}" for n in range(100, 500)]
+    insult, harmless = fitted(spark, toxic, clean).lexicon.score(Words.of(pa.array(["zorkels zorkelberry"])))
+    assert insult > 0 > harmless
+
+
 def test_held_out_accuracy(spark, sample):
     rows = {row.doc_id: row for row in queries.toxicity_scores(spark, sample.folder).collect()}
     assert len(rows) == len(sample["documents"])
