@@ -5,10 +5,13 @@ three to five characters per token, generated keys about one and a half.
 """
 
 import base64
+import math
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -46,17 +49,23 @@ _PUBLIC_LABEL = re.compile(
 _LABEL_CHARS = 16
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 _DIGITS_IN_WORD = re.compile(r"(?<=[A-Za-z])[0-9]+(?=[A-Za-z])")
+_ALPHABET = re.compile(r"(?i)abcdefgh|stuvwxyz")
 _MIN_MEAN_PART, _LONGEST_WORD = 3, 40
 _SEPARATORS_AS_SPACES = str.maketrans("_-/+", "    ")
 
 
 @dataclass(frozen=True)
 class TokenEfficiency:
-    """A run of ``min_chars`` or more key characters is random if it has under ``max_chars_per_token``."""
+    """A run of ``min_chars`` or more key characters is random if it has under ``max_chars_per_token``.
+
+    Rare words are spelt little better than random letters. So a run that has both the shape of a name and the letter
+    frequencies of language is held to the stricter ``max_chars_per_word_token``.
+    """
 
     vocabulary_file: str | Path = "byte_bpe_50k.tiktoken"
     min_chars: int = 16
     max_chars_per_token: float = 1.9
+    max_chars_per_word_token: float = 1.6
 
 
 def scan_secrets(
@@ -110,7 +119,11 @@ class Scanner:
     def __init__(self, ranks: bytes, test: TokenEfficiency) -> None:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.strip().splitlines())}
         self.encoding = tiktoken.Encoding("ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
-        self.max_chars_per_token = test.max_chars_per_token
+        self.test = test
+        uses = Counter(b"".join(merges).lower().decode("ascii", "ignore"))
+        mean = sum(uses[letter] for letter in ascii_lowercase) / len(ascii_lowercase)
+        # The log-odds that a letter was drawn at random rather than from the language of the vocabulary.
+        self.rarity = {letter: math.log((mean + 1) / (uses[letter] + 1)) for letter in ascii_lowercase}
         self.patterns = {**PATTERNS, RANDOM: (rf"([A-Za-z0-9+/_-]{{{test.min_chars},}}={{0,2}})", test.min_chars)}
 
     def scan(self, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
@@ -137,17 +150,33 @@ class Scanner:
             covered[start:end] = True
         for start, end in candidates:
             candidate = _UUID_OR_DIGEST.sub("", text[start:end])
-            if _is_name(candidate) or _PUBLIC.fullmatch(candidate) or covered[start:end].all():
+            if _is_ruling(candidate) or _PUBLIC.fullmatch(candidate) or covered[start:end].all():
                 continue
             labelled = _PUBLIC_LABEL.search(text, max(0, start - _LABEL_CHARS), start)
-            if not labelled and self.chars_per_token(candidate) < self.max_chars_per_token:
+            if not labelled and self._is_random(candidate):
                 yield start, end
 
+    def _is_random(self, candidate: str) -> bool:
+        limit = self.test.max_chars_per_token
+        if _is_name(candidate):
+            parts = candidate.rstrip("=").translate(_SEPARATORS_AS_SPACES).split()
+            candidate, chars = " ".join(parts), sum(map(len, parts))
+            rarities = [self.rarity[char] for char in candidate.lower() if char.isalpha()]
+            # Short names padded by separators, serial numbers and listed alphabets are spelt badly, but are no keys.
+            if chars < self.test.min_chars or 2 * len(rarities) <= chars or _ALPHABET.search(candidate):
+                return False
+            if sum(rarities) <= 0:
+                limit = min(limit, self.test.max_chars_per_word_token)
+        return self.chars_per_token(candidate) < limit
+
+
+def _is_ruling(candidate: str) -> bool:
+    """Whether at least half of a string is separators."""
+    return 2 * sum(map(str.isalnum, candidate)) <= len(candidate)
+
 
 def _is_name(candidate: str) -> bool:
-    """Whether a string is mostly ruling, or a word, identifier or path whose parts are about as long as words are."""
+    """Whether a string has the shape of a word, identifier or path whose parts are about as long as words are."""
     lengths = list(map(len, _NAME_PART.findall(candidate)))
-    if 2 * sum(lengths) <= len(candidate):
-        return True
     wordy = sum(lengths) >= _MIN_MEAN_PART * len(lengths) and max(lengths) <= _LONGEST_WORD
     return wordy and len(_DIGITS_IN_WORD.findall(candidate)) < 2
