@@ -1,8 +1,9 @@
 """Operators that prepare a text corpus for language-model training. Nothing else in the library depends on them.
 
-Cleaning: ``main_text``, ``quality``, ``toxicity`` and ``secret_scan``.
+Cleaning: ``main_text``, ``quality``, ``toxicity``, ``secret_scan`` and ``spelling``.
 Deduplication: ``near_duplicates`` for texts and ``similar_vectors`` for embeddings.
-Assembly: ``mixing``, ``token_counts``, ``pieces`` and ``token_files``.
+Search: ``ranked_search``.
+Assembly: ``mixing``, ``token_counts``, ``pieces``, ``token_files`` and ``packing``.
 
 ``queries`` applies each of them to a whole table. The other modules are the parts they are built from.
 """

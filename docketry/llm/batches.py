@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Any
@@ -62,11 +63,30 @@ def once_per_worker(spark: SparkSession, build: Callable[[], Any]) -> Callable[[
     return built
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """For the actions in a block, hand rows to Python a few megabytes at a time, unless the session says otherwise."""
+    if spark.conf.get(_BATCH_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_SETTING)
+
+
 def offsets_of(lengths: Sequence[int]) -> np.ndarray:
     """Where each of some consecutive items starts, followed by the end of the last."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def spread_ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All members of some index ranges, in order: the number of each one's range, and its index."""
+    owners = np.repeat(np.arange(len(starts)), lengths)
+    return owners, (starts - offsets_of(lengths)[:-1])[owners] + np.arange(len(owners))
+
+
 def ranges_of(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut items into consecutive index ranges that exceed ``limit`` in total size by one item at most."""
     firsts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // limit, prepend=-1))

@@ -5,10 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from docketry.llm.main_text import extract_main_text
 from docketry.llm.mixing import cycling_weights, plan_mix
 from docketry.llm.near_duplicates import group_near_duplicates
+from docketry.llm.packing import pack_documents
 from docketry.llm.pieces import encode_pieces
 from docketry.llm.quality import assess_quality, fit_line_model
+from docketry.llm.ranked_search import rank_documents
 from docketry.llm.secret_scan import PATTERNS, RANDOM, scan_secrets
 from docketry.llm.similar_vectors import group_similar_vectors
+from docketry.llm.spelling import group_spelling_variants, list_words
 from docketry.llm.tables import read_table
 from docketry.llm.token_counts import count_tokens
 from docketry.llm.token_files import read_token_files, write_token_files
@@ -98,3 +101,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document for a mix of 150% of the corpus, with no source read more than twice."""
     docs = read_table(spark, data_dir, "documents")
     return plan_mix(docs, cycling_weights(docs, SOURCE_WEIGHTS))
+
+
+def benchmark_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, by BM25 in integers."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each frequent word of five letters or more, with the commoner spelling that it is a variant of, if any."""
+    return group_spelling_variants(list_words(read_table(spark, data_dir, "documents")))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into windows of up to 2,048 tokens in shared storage, and list each piece with a checksum."""
+    packed = pack_documents(read_table(spark, data_dir, "documents"), Folder.scratch(spark, "sequences"))
+    return packed.pieces(ids_crc32="crc32(token_ids)")

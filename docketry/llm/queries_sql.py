@@ -1,4 +1,4 @@
-"""DuckDB SQL that states, by comparing all pairs, what the two deduplication jobs return on small tables."""
+"""DuckDB SQL that states, by comparing all pairs, what the deduplication and search jobs return on small tables."""
 
 _REACHED = """
 reached(id, other) AS (
@@ -53,3 +53,30 @@ SELECT vec_id, coalesce(n_links, 0) AS n_links, coalesce(smallest, vec_id) AS co
     vec_id = component_id AS kept
 FROM embeddings LEFT JOIN counts ON counts.id = vec_id LEFT JOIN components ON components.id = vec_id
 """
+
+BENCHMARK_RANKINGS = r"""
+WITH
+texts AS (SELECT doc_id AS id, text, false AS asked FROM documents UNION ALL SELECT item_id, text, true FROM benchmark),
+terms AS (
+    SELECT id, asked, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+),
+counts AS (SELECT id AS doc_id, term, count(*) AS tf FROM terms WHERE NOT asked GROUP BY ALL),
+lengths AS (SELECT doc_id, sum(tf) AS n FROM counts GROUP BY doc_id),
+totals AS (SELECT count(*) AS n_documents, sum(n) AS n_terms FROM lengths),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * n_documents + 2)::DOUBLE / (2 * count(*) + 1)))::BIGINT AS w
+    FROM counts, totals GROUP BY term, n_documents
+),
+scores AS (
+    SELECT item_id, doc_id,
+        sum(w * ((1000000000 * tf) // (1000 * tf + 20 * (50 + (50 * n * n_documents) // n_terms))))::BIGINT AS score
+    FROM (SELECT DISTINCT id AS item_id, term FROM terms WHERE asked)
+        JOIN weights USING (term) JOIN counts USING (term) JOIN lengths USING (doc_id), totals
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""
