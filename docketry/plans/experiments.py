@@ -1,10 +1,11 @@
 """Experiments: train a tagger on a stored dataset, keep the best model, and score it on the test split.
 
-The three ways to train have the same first arguments, and any of them can be passed to ``run_experiment``. None
+The four ways to train have the same first arguments, and any of them can be passed to ``run_experiment``. None
 of them reads a test document.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import islice
 
@@ -17,7 +18,7 @@ from docketry.plans.workspace import Dataset, Experiment, Workspace
 from docketry.schemas import SPLITS, TEST, TRAIN
 from docketry.session import concurrently, small_frame
 from docketry.tagger.model import DEFAULT_SETTINGS, Tagger, TaggerSettings
-from docketry.tagger.training import examples_of, fit, training_passes
+from docketry.tagger.training import examples_of, fit, take_steps, training_passes, untrained
 from docketry.tagger.validation import fit_and_dev, score
 
 MAX_PASSES = 100
@@ -28,6 +29,26 @@ CANDIDATES = tuple(TaggerSettings(radius, use_vectors) for radius in (1, 2) for
 Trainer = Callable[[Experiment, Dataset, DataFrame | None], object]
 
 
+@dataclass(frozen=True)
+class Checkpointing:
+    """A checkpoint comes ``every`` so many steps, of which a pass has ``steps_per_pass``, or fewer on a tiny corpus.
+
+    Training ends after ``patience`` checkpoints in a row that did not beat the best, or at ``max_steps``.
+    """
+
+    every: int = 200
+    steps_per_pass: int = 500
+    patience: int = 1
+    max_steps: int = 20_000
+
+    def __post_init__(self) -> None:
+        if min(asdict(self).values()) < 1:
+            raise ValueError(f"All of {self} must be positive.")
+
+
+DEFAULT_CHECKPOINTING = Checkpointing()
+
+
 def train_tagger(
     experiment: Experiment, dataset: Dataset, vectors: DataFrame | None, settings: TaggerSettings = DEFAULT_SETTINGS
 ) -> None:
@@ -60,6 +81,59 @@ def train_with_early_stopping(
     return small_frame(dev.sparkSession, rows, "round_no int, dev_documents bigint, dev_f double, is_best boolean")
 
 
+def train_with_step_checkpoints(
+    experiment: Experiment,
+    dataset: Dataset,
+    vectors: DataFrame | None,
+    settings: TaggerSettings = DEFAULT_SETTINGS,
+    checkpointing: Checkpointing = DEFAULT_CHECKPOINTING,
+) -> DataFrame:
+    """Score a tagger on dev and store it every so many steps, also within a pass, and list these checkpoints.
+
+    The best and the latest model are stored before training goes on. Called again after a stop, it goes on from the
+    latest checkpoint and ends with the same models as an unbroken run. Without documents to fit there is no checkpoint.
+    """
+    with fit_and_dev(dataset.corpus(TRAIN), vectors, settings.shard_documents) as (examples, dev):
+        plan, tagger = examples.step_plan(checkpointing.steps_per_pass), untrained(examples, settings)
+        run = asdict(settings) | {"labels": list(tagger.labels), "dimension": tagger.encoder.dimension}
+        run |= {"fit_documents": plan.documents, "steps_per_pass": plan.steps_per_pass}
+        history = []
+        if progress := experiment.progress():
+            if progress["run"] != run:
+                raise ValueError(f"Experiment {experiment.name!r} was begun with {progress['run']}, not with {run}.")
+            history, tagger = progress["history"], experiment.latest_model()
+
+        while plan.documents and (steps := _next_steps(history, checkpointing)):
+            tagger = take_steps(tagger, examples, steps, plan.steps_per_pass)
+            dev_scores = score(tagger, dev)
+            history.append({"step": steps.stop, "dev_documents": dev_scores.documents, "dev_f": dev_scores.ents_f})
+            # The best model goes first, so that no stored progress names a best that was not stored.
+            if _best_checkpoint(history) is history[-1]:
+                experiment.store_model(tagger)
+            experiment.store_checkpoint(tagger, {"run": run, "history": history})
+
+    def as_row(checkpoint: dict) -> tuple:
+        sizes = plan.documents, checkpoint["dev_documents"], plan.documents_seen(checkpoint["step"])
+        return checkpoint["step"], *sizes, checkpoint["dev_f"], checkpoint is _best_checkpoint(history)
+
+    counts = "fit_documents bigint, dev_documents bigint, documents_seen bigint"
+    schema = f"step int, {counts}, dev_f double, is_best boolean"
+    return small_frame(dev.sparkSession, list(map(as_row, history)), schema)
+
+
+def _best_checkpoint(history: list[dict]) -> dict:
+    """The checkpoint with the highest dev F1; the earliest of several."""
+    return max(history, key=lambda checkpoint: checkpoint["dev_f"])
+
+
+def _next_steps(history: list[dict], checkpointing: Checkpointing) -> range:
+    """The steps up to the next checkpoint; none once training is over."""
+    if history and _best_checkpoint(history) not in history[-checkpointing.patience :]:
+        return range(0)
+    taken = history[-1]["step"] if history else 0
+    return range(taken, min(taken + checkpointing.every, checkpointing.max_steps))
+
+
 def tune_tagger(
     experiment: Experiment,
     dataset: Dataset,
@@ -122,3 +196,22 @@ def run_experiment(
     experiment.begin({"experiment_name": experiment_name, "dataset_name": dataset_name, "corpus": corpus_paths})
     trainer(experiment, dataset, vectors)
     return evaluate_tagger(experiment, dataset)
+
+
+def resume_experiment(
+    workspace: Workspace,
+    experiment_name: str,
+    vectors: DataFrame | None = None,
+    trainer: Trainer = train_with_step_checkpoints,
+) -> DataFrame:
+    """Finish an experiment that was stopped, from its last checkpoint, and return its test scores.
+
+    Its dataset must still have the corpus that it was begun on.
+    """
+    experiment = workspace.experiment(experiment_name)
+    begun = experiment.description()
+    dataset = workspace.dataset(begun["dataset_name"])
+    if [table.path for table in dataset.corpus_tables()] != begun["corpus"]:
+        raise ValueError(f"The corpus of dataset {dataset.name!r} has been replaced since the experiment began.")
+    trainer(experiment, dataset, vectors)
+    return evaluate_tagger(experiment, dataset)

@@ -9,6 +9,8 @@
                    /csv_history               the exports that it replaced
     experiments/<name>/experiment.json
                       /model/v*               the newest version is the best model so far
+                      /checkpoints/v*         the latest model of a run by steps, with its progress; the oldest
+                                              version holds the word vectors for all
                       /results/v*             scores as JSON
 """
 
@@ -24,6 +26,8 @@ from docketry.sources.folder import Folder, safe_name
 from docketry.sources.split_csv import read_split_csv, write_split_csv
 from docketry.tagger.model import Tagger
 
+_DESCRIPTION, _PROGRESS = "experiment.json", "progress.json"
+
 
 def _of_split(rows: DataFrame, split: str | None) -> DataFrame:
     return rows if split is None else rows.where(f"split = {literal(split)}")
@@ -119,7 +123,13 @@ class Experiment:
     def begin(self, description: dict[str, Any]) -> None:
         """Claim the name, and record what the experiment runs on."""
         self.check_unused()
-        self.folder.write_json("experiment.json", description)
+        self.folder.write_json(_DESCRIPTION, description)
+
+    def description(self) -> dict[str, Any]:
+        """What the experiment was begun on."""
+        if not (self.folder / _DESCRIPTION).exists():
+            raise FileNotFoundError(f"Experiment {self.name!r} has not been begun.")
+        return self.folder.read_json(_DESCRIPTION)
 
     def store_model(self, tagger: Tagger) -> None:
         """Make a tagger the best model. Until that has fully succeeded, the previous one stays."""
@@ -130,6 +140,23 @@ class Experiment:
         """Load the best model."""
         return Tagger.load((self.folder / "model").latest())
 
+    def store_checkpoint(self, tagger: Tagger, progress: dict[str, Any]) -> None:
+        """Make a tagger the latest model. Until it and its progress are both stored, the previous ones stay."""
+        checkpoints = self.folder / "checkpoints"
+        with checkpoints.publish() as version:
+            tagger.save(version, with_vectors=checkpoints.earliest_or_none() is None)
+            version.write_json(_PROGRESS, progress)
+
+    def latest_model(self) -> Tagger:
+        """Load the model of the last checkpoint."""
+        checkpoints = self.folder / "checkpoints"
+        return Tagger.load(checkpoints.latest(), vectors_from=checkpoints.earliest_or_none())
+
+    def progress(self) -> dict[str, Any] | None:
+        """What was stored with the last checkpoint, if there is one."""
+        version = (self.folder / "checkpoints").latest_or_none()
+        return version and version.read_json(_PROGRESS)
+
     def store_results(self, scores: DataFrame) -> None:
         """Replace the scores."""
         with (self.folder / "results").publish() as version:

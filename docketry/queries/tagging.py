@@ -97,6 +97,11 @@ def train_with_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.train_with_early_stopping(*_new_experiment(spark, data_dir))
 
 
+def train_with_step_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score and store a tagger every 200 steps, also within a pass, until its dev F1 stops rising; one row each."""
+    return experiments.train_with_step_checkpoints(*_new_experiment(spark, data_dir))
+
+
 def tune_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare context widths and the use of word vectors on dev documents, and test only the one chosen."""
     experiment, dataset, vectors = _new_experiment(spark, data_dir)

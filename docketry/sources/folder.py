@@ -8,14 +8,15 @@ tables within old versions, but leave the version folders themselves, by which t
 import json
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docketry.functions.sql import identifier
@@ -125,6 +126,20 @@ class Folder:
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def store_measuring(self, rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
+        """``store`` rows, and take an aggregate over them in the same job."""
+        observation = Observation()
+        stored = self.store(rows.observe(observation, F.expr(aggregate).alias("value")))
+        return stored, observation.get["value"]
+
+    def store_all(self, parts: Iterable[DataFrame], schema: str) -> DataFrame:
+        """``store`` any number of frames as one table, computing them one after another."""
+        table = self / uuid.uuid4().hex
+        table.create()
+        for rows in parts:
+            rows.write.mode("append").parquet(table.path)
+        return self.spark.read.schema(schema).parquet(table.path)
+
     def declare_table(self, schema: StructType) -> None:
         """Record a table's schema, so that it can be read without inference even while it is empty."""
         if not self.has_table():
@@ -162,6 +177,11 @@ class Folder:
         candidates = map(self._version, range(self._last_version_number(), 0, -1))
         return (version for version in candidates if (version / _PUBLISHED).exists())
 
+    def earliest_or_none(self) -> "Folder | None":
+        """The oldest published version, if there is one."""
+        candidates = map(self._version, range(1, self._last_version_number() + 1))
+        return next((version for version in candidates if (version / _PUBLISHED).exists()), None)
+
     def latest_or_none(self) -> "Folder | None":
         """The newest published version, if there is one."""
         return next(self.versions(), None)

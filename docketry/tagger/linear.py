@@ -14,9 +14,12 @@ import pyarrow.compute as pc
 from docketry.tagger.lexicon import Lexicon
 
 WEIGHTS_SCHEMA = "feature int, weights array<float>, squared_gradient float"
+NO_WEIGHTS = pa.schema(
+    {"feature": pa.int32(), "weights": pa.list_(pa.float32()), "squared_gradient": pa.float32()}
+).empty_table()
 
 _TOKENS_PER_CHUNK = 100_000
-_TOKENS_PER_STEP = 128
+_TOKENS_PER_UPDATE = 128
 
 
 class Layout(NamedTuple):
@@ -26,6 +29,11 @@ class Layout(NamedTuple):
     dimension: int
     tags: tuple[str, ...]
 
+    @property
+    def rows(self) -> int:
+        """The weight rows: those of each feature's table and its spare one, and then one per vector component."""
+        return sum(size + 1 for _, _, size in self.features) + self.dimension
+
 
 class Tokens(NamedTuple):
     """The tokens of some documents, which begin at ``offsets``: their weight ``rows`` and word ``vectors``."""
@@ -79,13 +87,19 @@ def unpack(encoded: pa.StructArray, layout: Layout, lexicon: Lexicon) -> Tokens:
     return Tokens(offsets, rows, _directions(vectors))
 
 
+def updated(table: pa.Table, changed: pa.Table) -> pa.Table:
+    """A table of weights with some of its rows replaced or added, in the order of their features."""
+    unchanged = table.filter(np.isin(table["feature"].to_numpy(), changed["feature"].to_numpy(), invert=True))
+    return pa.concat_tables(part.cast(NO_WEIGHTS.schema) for part in (unchanged, changed)).sort_by("feature")
+
+
 class Weights:
     """A model's weight matrix, with the running squared gradient that sets each row's step size (AdaGrad)."""
 
-    def __init__(self, layout: Layout, table: pa.Table | None):
-        hashed_rows = sum(size + 1 for _, _, size in layout.features)
-        self._vector_rows = np.arange(hashed_rows, hashed_rows + layout.dimension)
-        self._values = np.zeros((hashed_rows + layout.dimension, len(layout.tags)), np.float32)
+    def __init__(self, layout: Layout, table: pa.Table):
+        self.layout = layout
+        self._vector_rows = np.arange(layout.rows - layout.dimension, layout.rows)
+        self._values = np.zeros((layout.rows, len(layout.tags)), np.float32)
         self._squared_gradient = np.ones(len(self._values), np.float32)
         self._updated = np.zeros(len(self._values), bool)
         if table:
@@ -101,18 +115,18 @@ class Weights:
             scores += self._values.take(column, axis=0)
         return scores
 
-    def learn(self, tokens: Tokens, tags: np.ndarray, learning_rate: float, random: np.random.Generator) -> None:
-        """Go over the tokens once in small random steps, descending the softmax loss of their true tags."""
-        order = random.permutation(len(tags))
-        for step in np.split(order, range(_TOKENS_PER_STEP, len(order), _TOKENS_PER_STEP)):
-            rows, vectors, places = tokens.rows[step], tokens.vectors[step], np.arange(len(step))
+    def learn(self, tokens: Tokens, tags: np.ndarray, learning_rate: float, order: np.ndarray) -> None:
+        """Go over some tokens in the given order, a few at a time, descending the softmax loss of their true tags."""
+        for first in range(0, len(order), _TOKENS_PER_UPDATE):
+            some = order[first : first + _TOKENS_PER_UPDATE]
+            rows, vectors, places = tokens.rows[some], tokens.vectors[some], np.arange(len(some))
             scores = self.scores(rows, vectors)
             error = np.exp(scores - scores.max(axis=1, keepdims=True))
             error /= error.sum(axis=1, keepdims=True)
-            error[places, tags[step]] -= 1
+            error[places, tags[some]] -= 1
 
             seen, which = np.unique(rows, return_inverse=True)
-            inputs = np.zeros((len(seen) + vectors.shape[1], len(step)), np.float32)
+            inputs = np.zeros((len(seen) + vectors.shape[1], len(some)), np.float32)
             inputs[which.reshape(rows.shape), places[:, None]] = 1
             inputs[len(seen) :] = vectors.T
             gradient, touched = inputs @ error, np.concatenate([seen, self._vector_rows])
@@ -121,12 +135,16 @@ class Weights:
             self._values[touched] -= gradient * (learning_rate / np.sqrt(self._squared_gradient[touched]))[:, None]
             self._updated[touched] = True
 
-    def updated_rows(self) -> pa.RecordBatch:
-        """The rows that ``learn`` has touched, in ``WEIGHTS_SCHEMA``."""
-        rows = np.flatnonzero(self._updated).astype(np.int32)
-        offsets = np.arange(len(rows) + 1, dtype=np.int32) * self._values.shape[1]
-        weights = pa.ListArray.from_arrays(offsets, self._values[rows].ravel())
-        return pa.record_batch({"feature": rows, "weights": weights, "squared_gradient": self._squared_gradient[rows]})
+    def changes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rows that ``learn`` has touched, with their weights and squared gradients."""
+        rows = np.flatnonzero(self._updated)
+        return rows, self._values[rows], self._squared_gradient[rows]
+
+    def return_to(self, start: "Weights") -> None:
+        """Forget what was learned, given another copy of the weights from before."""
+        rows = np.flatnonzero(self._updated)
+        self._values[rows], self._squared_gradient[rows] = start._values[rows], start._squared_gradient[rows]
+        self._updated[rows] = False
 
 
 def best_tags(scores: np.ndarray, offsets: np.ndarray) -> np.ndarray:

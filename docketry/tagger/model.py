@@ -1,7 +1,7 @@
 """A trained tagger: applying it to texts, storing it and loading it."""
 
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from docketry.functions.tags import BEGIN, INSIDE, OUTSIDE
 from docketry.functions.tokens import TABLE_SIZES
 from docketry.operators.corpus import with_tokens
 from docketry.operators.joins import Lookup
+from docketry.operators.shipping import ship
 from docketry.operators.vocabulary import WordVectors
 from docketry.session import concurrently
 from docketry.sources.folder import Folder
@@ -29,7 +30,7 @@ class TaggerSettings:
 
     ``radius`` is the number of tokens seen on each side. The corpus is read ``passes`` times, in shards of about
     ``shard_documents`` whose models are averaged; larger shards learn more per pass, smaller ones use more cores.
-    Only these settings and the corpus decide the weights, not the cluster.
+    Only these settings and the corpus decide the weights, not the cluster or the session.
     """
 
     radius: int = 5
@@ -51,12 +52,12 @@ DEFAULT_SETTINGS = TaggerSettings()
 
 @dataclass(frozen=True)
 class Tagger:
-    """A linear model over hashed token attributes and word vectors. ``weights`` is None until it is trained."""
+    """A linear model over hashed token attributes and word vectors. It has no ``weights`` until it is trained."""
 
     settings: TaggerSettings
     labels: tuple[str, ...]
     encoder: Encoder
-    weights: pa.Table | None = None
+    weights: pa.Table = field(default_factory=lambda: linear.NO_WEIGHTS)
 
     @property
     def layout(self) -> linear.Layout:
@@ -72,11 +73,11 @@ class Tagger:
     def tag_corpus(self, corpus: DataFrame) -> DataFrame:
         """Add the ``predicted`` entities to documents that have ``tokens``, and may already be ``encoded``."""
         layout, labels, open_lexicon = self.layout, self.labels, self.encoder.lexicon
-        table = corpus.sparkSession.sparkContext.broadcast(self.weights)
+        open_weights = ship(corpus.sparkSession, self.weights)
 
         @F.arrow_udf(_RANGES)
         def find_ranges(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            weights, lexicon = linear.Weights(layout, table.value), open_lexicon()
+            weights, lexicon = linear.Weights(layout, open_weights()), open_lexicon()
             for batch in batches:
                 for chunk in linear.chunks(batch):
                     tokens = linear.unpack(batch[chunk], layout, lexicon)
@@ -89,14 +90,14 @@ class Tagger:
             "* EXCEPT (encoded, _ranges)", f"transform(_ranges, found -> {found}) AS predicted"
         )
 
-    def save(self, folder: Folder) -> None:
-        """Store all that tagging needs: settings, labels, weights and word vectors."""
+    def save(self, folder: Folder, with_vectors: bool = True) -> None:
+        """Store all that tagging needs: settings, labels, weights and, unless they are stored already, word vectors."""
         vectors = self.encoder.vectors
         weights = folder.spark.createDataFrame(self.weights, linear.WEIGHTS_SCHEMA).coalesce(1)
         concurrently(
             folder.spark,
             lambda: (folder / "weights").write_table(weights),
-            lambda: vectors and (folder / "vectors").write_table(vectors.lookup.table),
+            lambda: vectors and with_vectors and (folder / "vectors").write_table(vectors.lookup.table),
         )
         description = {
             "settings": asdict(self.settings),
@@ -107,14 +108,15 @@ class Tagger:
         folder.write_json("tagger.json", description)
 
     @classmethod
-    def load(cls, folder: Folder) -> "Tagger":
-        """Load what ``save`` stored."""
+    def load(cls, folder: Folder, vectors_from: Folder | None = None) -> "Tagger":
+        """Load what ``save`` stored, taking the word vectors from another saved tagger if one is named."""
         description = folder.read_json("tagger.json")
         if description["table_sizes"] != TABLE_SIZES:
             raise ValueError(f"The tagger in {folder.path} was trained with other feature tables.")
         vectors = None
         if stored := description["vectors"]:
-            vectors = WordVectors(Lookup((folder / "vectors").read_table(), stored["size_bytes"]), stored["dimension"])
+            table = ((vectors_from or folder) / "vectors").read_table()
+            vectors = WordVectors(Lookup(table, stored["size_bytes"]), stored["dimension"])
         encoder, weights = concurrently(
             folder.spark, lambda: Encoder.using(vectors), (folder / "weights").read_table().toArrow
         )

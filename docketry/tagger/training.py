@@ -1,15 +1,16 @@
 """Distributed training by iterative parameter mixing (McDonald, Hall and Mann, NAACL 2010).
 
-The corpus is dealt into shards once. In each pass every shard improves its own copy of the model, and Spark
-averages the copies row by row. Only models are shuffled or collected, and feature hashing fixes their size: at
-most about 100,000 rows by two tags per label. A lost task is simply run again on the same shard.
+The corpus is dealt into shards once, by a hash of each document's id. Every shard then improves its own copy of the
+model for a while, and the copies are averaged by ``mixing``. A task trains many shards one after another and hands on a
+single sum, so what is shuffled grows with the cluster and not with the corpus. Feature hashing fixes a model's size: at
+most about 100,000 rows by two tags per label. A lost task is simply run again on the same shards.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from itertools import count, islice
+from itertools import count, groupby, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,21 +19,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.tags import encode_tags
+from docketry.operators.shipping import shipped
 from docketry.operators.vocabulary import WordVectors
 from docketry.session import cached, concurrently
-from docketry.tagger import linear
+from docketry.tagger import linear, mixing
 from docketry.tagger.encoding import Encoder
+from docketry.tagger.lexicon import Lexicon
 from docketry.tagger.model import DEFAULT_SETTINGS, Tagger, TaggerSettings
+from docketry.tagger.steps import StepPlan, stretch
 
+MAX_SHARDS_PER_TASK = 1000
+
+_TASKS_PER_CORE = 2
 _RATE_DECAY_PER_PASS = 0.6
 
 
 @dataclass(frozen=True)
 class Examples:
-    """A corpus that is encoded, tagged, sharded and cached, ready for any number of fits."""
+    """A corpus that is encoded, tagged, sharded over some ``tasks`` and cached, ready for any number of fits."""
 
     rows: DataFrame
     shard_documents: int
+    tasks: int
     labels: tuple[str, ...]
     encoder: Encoder
 
@@ -40,6 +48,11 @@ class Examples:
         """A part of the examples, in the same shards."""
         return replace(self, rows=self.rows.where(condition))
 
+    def step_plan(self, steps_per_pass: int) -> StepPlan:
+        """How a pass over these examples is cut into about so many steps."""
+        sizes = self.rows.groupBy("shard").agg(F.expr("count(*) AS documents")).groupBy("documents").count()
+        return StepPlan.of(dict(sizes.collect()), steps_per_pass)
+
 
 def _size_and_labels(corpus: DataFrame) -> tuple[int, tuple[str, ...]]:
     """Every document is counted once under each of its labels and once under null."""
@@ -59,48 +72,84 @@ def examples_of(
         lambda: _size_and_labels(corpus),
         lambda: Encoder.using(None if vectors is None else WordVectors.measure(vectors)),
     )
-    shards = corpus.drop("text").repartition(max(1, math.ceil(documents / shard_documents)), "doc_id")
-    encoded = encoder.encode(shards.sortWithinPartitions(F.xxhash64("doc_id"), "doc_id"))
-    with cached(encoded.selectExpr("*", f"{encode_tags('tokens', 'entities')} AS tags")) as rows:
-        yield Examples(rows, shard_documents, labels, encoder)
-
-
-def _one_more_pass(tagger: Tagger, rows: DataFrame, number: int) -> Tagger:
-    layout, open_lexicon = tagger.layout, tagger.encoder.lexicon
-    learning_rate, seed = tagger.settings.learning_rate * _RATE_DECAY_PER_PASS ** (number - 1), tagger.settings.seed
-    start = rows.sparkSession.sparkContext.broadcast(tagger.weights)
-
-    def learn_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, lexicon = linear.Weights(layout, start.value), open_lexicon()
-        random = np.random.default_rng([seed, number])
-        for batch in batches:
-            for chunk in linear.chunks(batch["encoded"]):
-                tokens = linear.unpack(batch["encoded"][chunk], layout, lexicon)
-                tags = pc.index_in(pc.list_flatten(batch["tags"][chunk]), pa.array(layout.tags)).to_numpy()
-                weights.learn(tokens, tags, learning_rate, random)
-        yield weights.updated_rows()
-
-    averages = ", ".join(f"float(avg(weights[{tag}]))" for tag in range(len(layout.tags)))
-    mixed = (
-        rows.selectExpr("encoded", "tags")
-        .mapInArrow(learn_shard, linear.WEIGHTS_SCHEMA)
-        .groupBy("feature")
-        .agg(F.expr(f"array({averages}) AS weights"), F.expr("float(avg(squared_gradient)) AS squared_gradient"))
-        .toArrow()
-    )
-    start.unpersist()
-    return replace(tagger, weights=mixed, settings=replace(tagger.settings, passes=number))
+    shards, cores = max(1, math.ceil(documents / shard_documents)), spark.sparkContext.defaultParallelism
+    tasks = min(shards, max(_TASKS_PER_CORE * cores, math.ceil(shards / MAX_SHARDS_PER_TASK)))
+    sharded = corpus.drop("text").withColumn("shard", F.expr(f"pmod(hash(doc_id), {shards})"))
+    dealt = sharded.repartitionById(tasks, "shard").sortWithinPartitions("shard", F.xxhash64("doc_id"), "doc_id")
+    with cached(encoder.encode(dealt).selectExpr("*", f"{encode_tags('tokens', 'entities')} AS tags")) as rows:
+        yield Examples(rows, shard_documents, tasks, labels, encoder)
+
+
+def untrained(examples: Examples, settings: TaggerSettings = DEFAULT_SETTINGS) -> Tagger:
+    """A tagger for some examples that has not seen any of them."""
+    settings = replace(settings, shard_documents=examples.shard_documents)
+    return Tagger(settings, examples.labels, examples.encoder if settings.use_vectors else Encoder.using(None))
+
+
+def take_steps(tagger: Tagger, examples: Examples, steps: range, steps_per_pass: int) -> Tagger:
+    """The tagger after some further steps, counted from 0 across passes. This is one job, with one mixing at its end.
+
+    In a step every shard learns from its next few documents.
+    """
+    layout, settings, open_lexicon = tagger.layout, tagger.settings, tagger.encoder.lexicon
+    with shipped(examples.rows.sparkSession, tagger.weights) as open_weights:
+
+        def learn_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            table, lexicon = open_weights(), open_lexicon()
+            start, weights = linear.Weights(layout, table), linear.Weights(layout, table)
+            total = mixing.ModelSum(layout.rows, len(layout.tags))
+            for shard in _shards(batches):
+                for number, places, own_steps in stretch(len(shard), steps, steps_per_pass, settings.seed):
+                    rate = settings.learning_rate * _RATE_DECAY_PER_PASS**number
+                    random = np.random.default_rng([settings.seed, number, steps.start])
+                    _learn(weights, shard.take(places), own_steps, lexicon, rate, random)
+                total.add(*weights.changes())
+                weights.return_to(start)
+            yield total.as_batch()
+
+        sums = examples.rows.select("shard", "encoded", "tags").mapInArrow(learn_shards, mixing.SUMS_SCHEMA)
+        changed = mixing.average(sums, examples.tasks, len(layout.tags)).toArrow()
+    passes = math.ceil(steps.stop / steps_per_pass)
+    return replace(tagger, weights=linear.updated(tagger.weights, changed), settings=replace(settings, passes=passes))
 
 
 def training_passes(examples: Examples, settings: TaggerSettings = DEFAULT_SETTINGS) -> Iterator[Tagger]:
     """The tagger after one pass over the examples, after two, and so on for as long as the caller asks."""
-    settings = replace(settings, shard_documents=examples.shard_documents)
-    tagger = Tagger(settings, examples.labels, examples.encoder if settings.use_vectors else Encoder.using(None))
-    for number in count(1):
-        tagger = _one_more_pass(tagger, examples.rows, number)
+    tagger = untrained(examples, settings)
+    for number in count():
+        tagger = take_steps(tagger, examples, range(number, number + 1), steps_per_pass=1)
         yield tagger
 
 
 def fit(examples: Examples, settings: TaggerSettings = DEFAULT_SETTINGS) -> Tagger:
     """The tagger after as many passes as the settings ask for."""
     return next(islice(training_passes(examples, settings), settings.passes - 1, None))
+
+
+def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The index ranges of equal neighbours among numbers that are not negative."""
+    return pairwise(np.flatnonzero(np.diff(values, prepend=-1, append=-1)).tolist())
+
+
+def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """A task's shards, each one whole, so that the borders of Arrow batches play no part in what is learned."""
+    parts = (batch[first:last] for batch in batches for first, last in _runs(batch["shard"].to_numpy()))
+    return (pa.Table.from_batches(list(own)) for _, own in groupby(parts, lambda part: part["shard"][0]))
+
+
+def _learn(
+    weights: linear.Weights,
+    documents: pa.Table,
+    steps: np.ndarray,
+    lexicon: Lexicon,
+    rate: float,
+    random: np.random.Generator,
+) -> None:
+    """Learn from documents in the order of their steps, and within a step from their tokens in random order."""
+    encoded, names = documents["encoded"].combine_chunks(), documents["tags"].combine_chunks()
+    for chunk in linear.chunks(encoded):
+        tokens = linear.unpack(encoded[chunk], weights.layout, lexicon)
+        tags = pc.index_in(pc.list_flatten(names[chunk]), pa.array(weights.layout.tags)).to_numpy()
+        for first, last in _runs(steps[chunk]):
+            order = random.permutation(np.arange(tokens.offsets[first], tokens.offsets[last]))
+            weights.learn(tokens, tags, rate, order)

@@ -1,8 +1,9 @@
 """Helpers for comparing results and inspecting plans."""
 
 import io
+import uuid
 from collections import Counter
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -54,6 +55,26 @@ def plan_of(frame):
     return printed.getvalue()
 
 
+@contextmanager
+def session_setting(spark, name, value):
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
+def jobs_of(spark, action):
+    """The number of Spark jobs that an action starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def write_files(folder, contents):
     """Put texts below a local ``Folder``, byte for byte."""
     for name, content in contents.items():

@@ -1,6 +1,7 @@
 """Experiments from end to end, model choice, and what survives a stop."""
 
 from collections import Counter
+from functools import partial
 from itertools import pairwise
 from unittest.mock import Mock
 
@@ -11,6 +12,10 @@ from docketry.plans.settings import DatasetSettings
 from docketry.queries import tagging
 from docketry.queries.corpus import existing_dataset
 from docketry.queries.exports import exported_documents
+from docketry.sources.tables import read_table
+from docketry.tagger.model import TaggerSettings
+from docketry.tagger.training import take_steps
+from docketry.tagger.validation import score
 from tests.brute_force import annotation_results as expected
 from tests.brute_force.annotations import resolved
 from tests.support import files_under
@@ -49,6 +54,56 @@ def test_training_stops_when_the_dev_score_no_longer_rises(spark, sample):
     assert last.dev_documents == dev_documents(sample)
 
 
+def test_checkpoints_come_every_200_steps_also_within_a_pass(spark, sample):
+    *rising, last = rows = sorted(tagging.train_with_step_checkpoints(spark, sample.folder).collect())
+    assert [row.step for row in rows] == [200 * number for number in range(1, len(rows) + 1)]
+    assert all(before.dev_f < after.dev_f for before, after in pairwise(rising))
+    assert last.dev_f <= rising[-1].dev_f and rising[-1].dev_f >= 0.8
+    assert [row for row in rows if row.is_best] == rising[-1:]
+
+    train = sum(row["split"] == "train" for row, _, _ in expected.corpus(sample))
+    assert {row[1:3] for row in rows} == {(train - dev_documents(sample), dev_documents(sample))}
+    assert [row.documents_seen for row in rows] == [-(-row.step * row.fit_documents // 500) for row in rows]
+
+
+def test_run_that_stops_within_a_pass_goes_on_to_the_same_models(spark, tables, workspace, monkeypatch):
+    dataset, vectors = existing_dataset(workspace, tables.folder), read_table(spark, tables.folder, "word_vectors")
+    checkpointing = experiments.Checkpointing(every=4, steps_per_pass=10, patience=9, max_steps=11)
+    trainer = partial(experiments.train_with_step_checkpoints, checkpointing=checkpointing)
+    trainer = partial(trainer, settings=TaggerSettings(shard_documents=80))
+    unbroken, stopped = workspace.experiment("unbroken"), workspace.experiment("stopped")
+    assert [row.step for row in trainer(unbroken, dataset, vectors).collect()] == [4, 8, 11]
+
+    def stop_at_the_third(tagger, examples, steps, steps_per_pass):
+        if steps.start == 8:
+            raise OSError("stopped")
+        return take_steps(tagger, examples, steps, steps_per_pass)
+
+    monkeypatch.setattr(experiments, "take_steps", stop_at_the_third)
+    with pytest.raises(OSError, match="stopped"):
+        experiments.run_experiment(workspace, stopped.name, dataset.name, vectors=vectors, trainer=trainer)
+    assert all(score(model, dataset.corpus("test")).tp for model in (stopped.latest_model(), stopped.best_model()))
+    with pytest.raises(ValueError, match="was begun with"):
+        experiments.resume_experiment(workspace, stopped.name, None, trainer)
+
+    monkeypatch.setattr(experiments, "take_steps", Mock(wraps=take_steps))
+    assert experiments.resume_experiment(workspace, stopped.name, vectors, trainer).count() > 1
+    assert [call.args[2] for call in experiments.take_steps.call_args_list] == [range(8, 11)]
+    assert stopped.progress() == unbroken.progress()
+    assert stopped.latest_model().weights == unbroken.latest_model().weights
+
+
+def test_equal_scores_end_training_and_the_earliest_is_best(tables, workspace, monkeypatch):
+    monkeypatch.setattr(experiments, "score", Mock(return_value=Mock(documents=1, ents_f=0.0)))
+    dataset, nothing = existing_dataset(workspace, tables.folder), workspace.dataset("nothing")
+    rows = experiments.train_with_step_checkpoints(workspace.experiment("level"), dataset, None).collect()
+    assert [(row.step, row.is_best) for row in rows] == [(200, True), (400, False)]
+    nothing.store_corpus(dataset.corpus("test"))
+    assert experiments.train_with_step_checkpoints(workspace.experiment("idle"), nothing, None).collect() == []
+    with pytest.raises(FileNotFoundError, match="not been begun"):
+        experiments.resume_experiment(workspace, "unknown")
+
+
 def test_tuning_tests_only_the_best_candidate(spark, sample):
     rows = sorted(tagging.tune_tagger(spark, sample.folder).collect())
     best = max(rows, key=lambda row: row.dev_f)

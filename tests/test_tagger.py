@@ -1,10 +1,16 @@
 """The tagger: held-out accuracy, the laws of its output, and storing it."""
 
-from collections import Counter
-from itertools import pairwise
+from collections import Counter, defaultdict
+from itertools import accumulate, chain, pairwise, product
+from unittest.mock import Mock
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark import SparkContext
+from pyspark.sql import functions as F
 
 from docketry.operators import joins
 from docketry.operators.corpus import build_corpus, list_entity_texts
@@ -13,13 +19,14 @@ from docketry.queries import streams, tagging
 from docketry.queries.corpus import existing_dataset
 from docketry.sources.tables import read_table
 from docketry.streaming.feed import append_entities
-from docketry.tagger import lexicon, training
+from docketry.tagger import lexicon, mixing, training
 from docketry.tagger.model import Tagger, TaggerSettings
+from docketry.tagger.steps import StepPlan, stretch
 from docketry.tagger.training import examples_of, fit
 from docketry.tagger.validation import score, source_folds
 from tests.brute_force import annotation_results, annotations, text_rules
 from tests.brute_force.feed_results import day_ranges, grouped
-from tests.support import assert_same_rows, plan_of, run_with_a_stop
+from tests.support import assert_same_rows, plan_of, run_with_a_stop, session_setting
 
 
 @pytest.fixture(scope="module")
@@ -112,7 +119,7 @@ def test_reloaded_model_predicts_the_same(spark, tables):
     assert {row.split: (row.fp, row.fn, row.ents_f) for row in rows} == {"train": (0, 0, 1.0), "test": (0, 0, 1.0)}
 
 
-def test_vectors_too_large_to_broadcast_give_the_same_entities(spark, tables, tagger, folder, monkeypatch):
+def test_model_too_large_to_broadcast_gives_the_same_entities(spark, tables, tagger, folder, monkeypatch):
     tagger.save(folder / "model")
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(lexicon, "_PART_BYTES", 100_000)
@@ -126,18 +133,55 @@ def test_tagging_stream_resumes_after_a_stop(spark, tables, tagger, folder):
     assert_same_rows(output.read_table().collect(), tag_feed(spark, tables, tagger).collect())
 
 
-def test_mixed_weights_depend_neither_on_cores_nor_on_how_vectors_arrive(spark, tables, small_dataset, monkeypatch):
-    def weights(corpus, cores):
+def test_mixed_weights_depend_neither_on_the_cluster_nor_on_the_session(spark, tables, small_dataset, monkeypatch):
+    def weights(corpus, cores, tasks):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
-        with examples_of(corpus, read_table(spark, tables.folder, "word_vectors"), shard_documents=50) as examples:
-            assert examples.rows.selectExpr("spark_partition_id()").distinct().count() >= 4
+        with examples_of(corpus, read_table(spark, tables.folder, "word_vectors"), shard_documents=25) as examples:
+            assert examples.rows.selectExpr("spark_partition_id()").distinct().count() == tasks
             trained = fit(examples)
-        assert trained.settings.shard_documents == 50
+        assert trained.settings.shard_documents == 25
         return trained.weights.sort_by("feature").to_pylist()
 
-    expected = weights(small_dataset.corpus("train"), cores=1)
+    expected = weights(small_dataset.corpus("train"), cores=1, tasks=2)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    assert weights(small_dataset.corpus("train").repartition(5), cores=12) == expected
+    monkeypatch.setattr(mixing, "FAN_IN", 2)
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 7):
+        assert weights(small_dataset.corpus("train").repartition(5), cores=3, tasks=6) == expected
+
+
+def test_a_pass_shuffles_one_model_per_task_however_many_shards(spark, small_dataset, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    monkeypatch.setattr(mixing, "average", Mock(wraps=mixing.average))
+    with examples_of(small_dataset.corpus("train"), None, shard_documents=5) as examples:
+        fit(examples, TaggerSettings(passes=1))
+        sums = mixing.average.call_args.args[0].groupBy("feature").agg(F.count("*"), F.sum("shards")).collect()
+    assert max(models for _, models, _ in sums) == 2
+    assert max(shards for _, _, shards in sums) > 30
+
+
+def test_each_row_is_averaged_over_the_shards_that_changed_it(spark):
+    def task_sum(*shards):
+        total = mixing.ModelSum(rows=4, tags=2)
+        for rows, weights in shards:
+            total.add(np.array(rows), np.array(weights, np.float32), np.full(len(rows), 3, np.float32))
+        return spark.createDataFrame(pa.table(total.as_batch()), mixing.SUMS_SCHEMA).coalesce(1)
+
+    sums = task_sum(([0, 1], [[1, 2], [8, -8]]), ([0], [[2, 0.5]])).union(task_sum(([0, 3], [[6, 2], [0, 0]])))
+    assert sorted(mixing.average(sums, 2, 2).collect()) == [(0, [3, 1.5], 3), (1, [8, -8], 3), (3, [0, 0], 3)]
+
+
+@given(st.integers(1, 60), st.integers(1, 40), st.integers(1, 50))
+def test_steps_use_every_document_once_per_pass_wherever_training_pauses(size, wanted_steps, every):
+    plan = StepPlan.of({size: 1}, wanted_steps)
+    total, batches = 3 * plan.steps_per_pass, defaultdict(list)
+    for first in range(0, total, every):
+        for number, places, steps in stretch(size, range(first, min(first + every, total)), plan.steps_per_pass, 0):
+            for place, step in zip(places, steps, strict=True):
+                assert first <= step < first + every and step // plan.steps_per_pass == number
+                batches[step].append((number, place))
+    assert list(batches) == list(range(total))
+    assert sorted(chain(*batches.values())) == list(product(range(3), range(size)))
+    assert list(accumulate(map(len, batches.values()))) == [plan.documents_seen(step + 1) for step in batches]
 
 
 @pytest.mark.parametrize("documents", [100, 12_000])
