@@ -3,6 +3,10 @@
 from docketry.functions.spans import label_of, within_text
 from docketry.functions.sql import let
 
+_CANDIDATES_PER_BLOCK = 64
+# The bytes by which an occupancy map marks a free token, the first token of a kept entity, and a further one.
+_FREE, _FIRST, _FURTHER = ".", "B", "I"
+
 
 def entity(tokens: str, token_start: str, token_end: str, label: str, **extra_fields: str) -> str:
     """The ``struct<start, end, token_start, token_end, label>`` that covers a range of tokens."""
@@ -60,45 +64,70 @@ def disjoint(aligned: str) -> str:
     Candidates are taken by most tokens, then earliest token, then list position. One is kept unless it shares a
     token with an entity already kept, so a rejected candidate rejects nothing. Labels play no part.
     """
-    return _for_each_cluster(aligned, _survivors("cluster"))
+    by_map = let(occupancy=_occupancy("ranked"), result=f"filter(ranked, (candidate, place) -> {_IS_KEPT})")
+    kept = f"if(size(ranked) > {_CANDIDATES_PER_BLOCK}, {by_map}, {_winners('ranked')})"
+    return let(ranked=_ranked(aligned), result=f"sort_array({kept})")
 
 
 def overlap_verdicts(aligned: str) -> str:
     """For each entity of ``align``: its span index, label and token range, and whether ``disjoint`` has ``kept`` it."""
-    verdicts = let(
-        survivors=f"{_survivors('cluster')}.span_index",
-        result="""transform(cluster, span -> struct(
-            span.span_index, span.label, span.token_start, span.token_end,
-            array_contains(survivors, span.span_index) AS kept))""",
+    fields = ", ".join(f"candidate.{name}" for name in ("span_index", "label", "token_start", "token_end"))
+    return let(
+        ranked=_ranked(aligned),
+        occupancy=_occupancy("ranked"),
+        result=f"transform(ranked, (candidate, place) -> struct({fields}, {_IS_KEPT} AS kept))",
     )
-    return _for_each_cluster(aligned, verdicts)
 
 
-def _for_each_cluster(aligned: str, result: str) -> str:
-    """Concatenate the ``result`` of each ``cluster`` of entities that overlaps connect, in text order.
+def _ranked(aligned: str) -> str:
+    """The candidates in the order in which they are taken."""
+    return f"""sort_array(transform({aligned}, candidate -> named_struct(
+        'negated_length', candidate.token_start - candidate.token_end,
+        'token_start', candidate.token_start,
+        'span_index', candidate.span_index,
+        'entity', candidate))).entity"""
+
+
+def _winners(ranked: str) -> str:
+    """Those that are kept of a few ranked candidates, by comparing each with the ones kept before it."""
+    overlaps = "other.token_start < next.token_end AND next.token_start < other.token_end"
+    return f"""aggregate({ranked}, slice({ranked}, 1, 0),
+        (kept, next) -> if(exists(kept, other -> {overlaps}), kept, concat(kept, array(next))))"""
+
 
-    Entities of different clusters are never compared. With starts and ends sorted apart, a cluster begins wherever
-    as many entities have ended as have started.
+def _is_marked(token: str, mark: str) -> str:
+    return f"substring(occupancy, {token} + 1, 1) = binary('{mark}')"
+
+
+def _occupancy(ranked: str) -> str:
+    """One byte per token that tells how the kept ones of any number of ranked candidates cover it.
+
+    No kept entity is shorter than a later candidate, so it cannot lie within one without touching an end: looking up a
+    candidate's first and last token is enough. SQL values cannot be changed in place, so candidates come in blocks.
+    Those that the map leaves free are decided among themselves, and the map is copied once for each block.
     """
-    members = "transform(sequence(borders[number], border - 1), place -> by_start[place])"
-    return let(
-        by_start=f"sort_array({aligned})",
-        ends="sort_array(by_start.token_end)",
-        borders="""filter(sequence(0, array_size(by_start)),
-            place -> (get(ends, place - 1) > get(by_start, place).token_start) IS NOT TRUE)""",
-        result=f"""flatten(transform(
-            slice(borders, 2, array_size(borders)), (border, number) -> {let(cluster=members, result=result)}))""",
+    size = _CANDIDATES_PER_BLOCK
+    is_free = f"{_is_marked('candidate.token_start', _FREE)} AND {_is_marked('candidate.token_end - 1', _FREE)}"
+    gap_start = "coalesce(get(won, place - 1).token_end, 0)"
+    up_to_last_winner = f"""array_join(transform(won, (winner, place) -> concat(
+        string(substring(occupancy, {gap_start} + 1, winner.token_start - {gap_start})),
+        rpad('{_FIRST}', winner.token_end - winner.token_start, '{_FURTHER}'))), '')"""
+    rest = "substring(occupancy, coalesce(try_element_at(won, -1).token_end, 0) + 1)"
+    after_block = let(
+        contenders=f"""filter(
+            transform(sequence(first, least(first + {size - 1}, size({ranked}))), place -> get({ranked}, place)),
+            candidate -> {is_free})""",
+        won=f"sort_array({_winners('contenders')})",
+        result=f"concat(binary({up_to_last_winner}), {rest})",
     )
+    return f"""aggregate(
+        sequence(0, array_size({ranked}), {size}),
+        binary(repeat('{_FREE}', array_max({ranked}.token_end))),
+        (occupancy, first) -> {after_block})"""
 
 
-def _survivors(candidates: str) -> str:
-    overlaps = "other.token_start < next.entity.token_end AND next.entity.token_start < other.token_end"
-    ranked = f"""sort_array(transform({candidates}, candidate -> named_struct(
-        'negated_length', candidate.token_start - candidate.token_end,
-        'token_start', candidate.token_start,
-        'span_index', candidate.span_index,
-        'entity', candidate)))"""
-    return f"""if(size({candidates}) = 1, {candidates}, sort_array(aggregate(
-        {ranked},
-        slice({candidates}, 1, 0),
-        (kept, next) -> if(exists(kept, other -> {overlaps}), kept, concat(kept, array(next.entity))))))"""
+# Whatever rejects a candidate that starts where a kept entity does reaches beyond its end, or has the very same tokens
+# and stands just before it in the ranking.
+_IS_KEPT = f"""{_is_marked("candidate.token_start", _FIRST)} AND NOT {_is_marked("candidate.token_end", _FURTHER)}
+    AND NOT (get(ranked, place - 1).token_start <=> candidate.token_start
+             AND get(ranked, place - 1).token_end <=> candidate.token_end)"""

@@ -1,11 +1,16 @@
 """Alignment, overlap resolution and tags."""
 
+import random
+import time
+
 from docketry.functions.tags import decode_tags, encode_tags
 from docketry.operators.corpus import aligned_spans, build_corpus, overlap_decisions
 from docketry.schemas import SPANS
 from docketry.session import small_frame
 from docketry.sources.tables import read_table
+from tests.brute_force.annotations import aligned, resolved
 from tests.odd_rows import span
+from tests.support import assert_same_rows
 
 
 def entities_of(spark, text, *spans):
@@ -39,7 +44,7 @@ def test_long_and_densely_annotated_document_is_processed_whole(spark):
     assert entities[-1] == (199_995, 199_999, 39_999, 40_000, "LAST")
 
 
-def test_tens_of_thousands_of_overlapping_spans_are_decided_cluster_by_cluster(spark):
+def test_tens_of_thousands_of_overlapping_spans_are_decided(spark):
     starts = range(0, 240_000, 12)
     spans = [span(start + shift, start + shift + 7, "TERM") for shift in (5, 0) for start in starts]
     documents = small_frame(spark, [("JAIL 3 DAYS " * len(starts), spans)], f"text string, spans {SPANS}")
@@ -48,11 +53,40 @@ def test_tens_of_thousands_of_overlapping_spans_are_decided_cluster_by_cluster(s
     assert [row.span_index for row in decisions if row.kept] == list(range(len(starts), len(spans)))
 
 
-def test_span_within_another_does_not_end_the_cluster(spark):
+def test_span_within_another_hides_no_later_overlap(spark):
     spans = span(0, 9, "OUTER"), span(2, 3, "INNER"), span(8, 11, "ACROSS"), span(12, 13, "TOUCHING")
     assert entities_of(spark, "a b c d e f g", *spans) == [(0, 9, 0, 5, "OUTER"), (12, 13, 6, 7, "TOUCHING")]
 
 
+def test_dense_random_overlaps_are_decided_like_one_at_a_time(spark):
+    draw, documents = random.Random(0), []
+    for number in [0, 1, 63, 64, 65, 128, 129, *(draw.randrange(400) for _ in range(60))]:
+        text, longest = "a " * draw.choice([20, 300]), draw.choice([3, 9, 40])
+        starts = [draw.randrange(len(text) - longest + 1) & ~1 for _ in range(number)]
+        documents.append((text, [(start, start + draw.randint(1, longest), draw.choice("AB")) for start in starts]))
+    rows = [(doc_id, text, [span(*own) for own in spans]) for doc_id, (text, spans) in enumerate(documents)]
+    frame = small_frame(spark, rows, f"doc_id int, text string, spans {SPANS}")
+
+    kept = [resolved(*document) for document in documents]
+    assert dict(build_corpus(frame, keep_empty=True).select("doc_id", "entities").collect()) == {
+        doc_id: [entity[:5] for entity in entities] for doc_id, entities in enumerate(kept)
+    }
+    verdicts = [(n, own.span_index, own in kept[n]) for n, given in enumerate(documents) for own in aligned(*given)]
+    assert_same_rows(overlap_decisions(frame, ["doc_id"]).select("doc_id", "span_index", "kept").collect(), verdicts)
+
+
+def test_one_unbroken_chain_takes_about_linear_time(spark):
+    def seconds(length):
+        spans = [span(2 * token, 2 * token + 3, "TERM") for token in range(length)]
+        chain = small_frame(spark, [("a " * (length + 1), spans)], f"text string, spans {SPANS}").repartition(1)
+        began = time.perf_counter()
+        assert build_corpus(chain).selectExpr("entities.token_start").first()[0] == list(range(0, length, 2))
+        return time.perf_counter() - began
+
+    seconds(8000)
+    assert seconds(64_000) < 20 * seconds(8000)
+
+
 def test_decoding_the_tags_gives_back_the_entities(spark, tables):
     corpus = build_corpus(read_table(spark, tables.folder, "dataset_docs"))
     tagged = corpus.selectExpr("tokens", "entities", f"{encode_tags('tokens', 'entities')} AS tags")
