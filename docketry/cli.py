@@ -4,7 +4,7 @@ import argparse
 import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from docketry.labels import CORE_LABELS, LEGACY_RENAMES
 from docketry.operators.analysis import Rules, analyze_sentences
@@ -13,19 +13,21 @@ from docketry.operators.duration_search import search_durations
 from docketry.operators.splitting import DEFAULT_TRAIN_PROPORTION
 from docketry.plans import experiments
 from docketry.plans.datasets import prepare_corpus
-from docketry.plans.file_intake import DEFAULT_KINDS, FILE_KINDS, create_dataset_from_folder, import_split
+from docketry.plans.file_intake import DEFAULT_KINDS, FILE_KINDS, SPLIT_KINDS, create_dataset_from_folder, import_split
 from docketry.plans.manifest import SIZES
 from docketry.plans.settings import BY_LABEL, BY_SOURCE, DatasetSettings
 from docketry.plans.workspace import Workspace
 from docketry.schemas import TABLES
 from docketry.session import build_session
-from docketry.sources.drop_folder import check_files, list_files
+from docketry.sources.drop_folder import check_files
 from docketry.sources.folder import Folder
+from docketry.sources.listing import list_files
 from docketry.tagger.imported import ImportedTagger
 
 _TRAINERS = {
     "fixed": experiments.train_tagger,
     "early-stopping": experiments.train_with_early_stopping,
+    "checkpoints": experiments.train_with_step_checkpoints,
     "tuned": experiments.tune_tagger,
 }
 
@@ -34,6 +36,14 @@ def _workspace(spark: SparkSession, options: argparse.Namespace) -> Workspace:
     return Workspace(Folder(spark, options.workspace))
 
 
+def _vectors(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+    return spark.read.schema(TABLES["word_vectors"]).parquet(options.vectors) if options.vectors else None
+
+
+def _show_scores(scores: DataFrame) -> None:
+    scores.orderBy("label").show(scores.count(), truncate=False)
+
+
 def _analyze(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write one structured record for each text of a Parquet table."""
     texts, rules = spark.read.parquet(options.texts), Rules(compat=options.compat)
@@ -62,7 +72,8 @@ def _tag_imported(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _check_files(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the format and the number of records of every file in a drop folder, as JSON."""
-    check_files(list_files(Folder(spark, options.exports))).write.json(options.output)
+    with Folder.temporary(spark, "intake") as scratch:
+        check_files(list_files(Folder(spark, options.exports), scratch=scratch), scratch).write.json(options.output)
 
 
 def _create_dataset(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -86,7 +97,8 @@ def _create_dataset(spark: SparkSession, options: argparse.Namespace) -> None:
 def _import_split(spark: SparkSession, options: argparse.Namespace) -> None:
     """Adopt existing train and test CSV files as a dataset and its corpus, keeping every document on its side."""
     dataset = _workspace(spark, options).dataset(options.dataset)
-    import_split(dataset, Folder(spark, options.train), Folder(spark, options.test), options.index_column)
+    index_column = None if options.fresh_ids else options.index_column
+    import_split(dataset, Folder(spark, options.train), Folder(spark, options.test), index_column, options.kind)
 
 
 def _export_csv(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -101,11 +113,14 @@ def _run_experiment(spark: SparkSession, options: argparse.Namespace) -> None:
     workspace.experiment(options.experiment).check_unused()
     if options.exports:
         _create_dataset(spark, options)
-    vectors = spark.read.schema(TABLES["word_vectors"]).parquet(options.vectors) if options.vectors else None
-    scores = experiments.run_experiment(
-        workspace, options.experiment, options.dataset, vectors=vectors, trainer=_TRAINERS[options.training]
-    )
-    scores.orderBy("label").show(scores.count(), truncate=False)
+    training = {"vectors": _vectors(spark, options), "trainer": _TRAINERS[options.training]}
+    _show_scores(experiments.run_experiment(workspace, options.experiment, options.dataset, **training))
+
+
+def _resume_experiment(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Finish an experiment that was stopped while training with checkpoints, and score it."""
+    workspace = _workspace(spark, options)
+    _show_scores(experiments.resume_experiment(workspace, options.experiment, _vectors(spark, options)))
 
 
 def _add_text_options(command: argparse.ArgumentParser) -> None:
@@ -148,11 +163,14 @@ def _parser() -> argparse.ArgumentParser:
     _add_dataset_options(add("create-dataset", _create_dataset, "--workspace", "--dataset"), exports_required=True)
     adopting = add("import-split", _import_split, "--workspace", "--dataset", "--train", "--test")
     adopting.add_argument("--index-column", default="", help="the column of document ids; by default the unnamed one")
+    adopting.add_argument("--fresh-ids", action="store_true", help="give new ids instead of reading an index column")
+    adopting.add_argument("--kind", choices=SPLIT_KINDS, default=SPLIT_KINDS[0])
     add("export-csv", _export_csv, "--workspace", "--dataset")
     experiment = add("run-experiment", _run_experiment, "--workspace", "--experiment", "--dataset")
     _add_dataset_options(experiment, exports_required=False)
-    experiment.add_argument("--vectors", help="a Parquet table of word and vector")
     experiment.add_argument("--training", choices=list(_TRAINERS), default="early-stopping")
+    for command in (experiment, add("resume-experiment", _resume_experiment, "--workspace", "--experiment")):
+        command.add_argument("--vectors", help="a Parquet table of word and vector")
     return parser
 
 

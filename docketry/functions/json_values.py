@@ -8,32 +8,37 @@ from collections.abc import Iterable
 
 from docketry.functions.sql import identifier, let, literal
 
+# The options under which Spark's parser takes nothing but standard JSON.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def object_list(text: str, fields: Iterable[str], single_quotes: bool = False) -> str:
-    """Parse a list of objects into structs of variant ``fields``; null unless the text is exactly one such list.
+    """Parse a list of objects into structs of variant ``fields``; null unless the text is exactly one such list."""
+    struct = ", ".join([*(f"{identifier(field)}: variant" for field in fields), "_seal: string"])
+    is_whole = "get(get(envelope.pair, 1), 0)._seal = seal AND forall(get(envelope.pair, 0), item -> item IS NOT NULL)"
+    return _sealed(text, f"array<struct<{struct}>>", ("[", "]"), is_whole, single_quotes)
+
+
+def one_object(text: str, declared_fields: str) -> str:
+    """Parse an object into a struct; null unless the text is exactly one object whose values fit their fields."""
+    is_whole = "get(envelope.pair, 1)._seal = seal"
+    return _sealed(text, f"struct<{declared_fields}, _seal: string>", ("", ""), is_whole, single_quotes=False)
+
 
-    The text is parsed inside an envelope, followed by a seal that holds the text's own hash. Only one complete list
-    leaves the seal intact as the second of two elements, and any error that Spark skipped over sets ``damaged``.
+def _sealed(text: str, value_type: str, brackets: tuple[str, str], is_whole: str, single_quotes: bool) -> str:
+    """Parse a text inside an envelope, followed by a seal that holds the text's own hash.
+
+    Only one complete value leaves the seal intact as the second of two elements, and any error that Spark skipped
+    over sets ``damaged``.
     """
-    struct = ", ".join(f"{identifier(field)}: variant" for field in fields)
-    schema = literal(f"pair array<array<struct<{struct}, _seal: string>>>, damaged string")
-    options = {
-        "allowSingleQuotes": str(single_quotes),
-        "allowNonNumericNumbers": "false",
-        "columnNameOfCorruptRecord": "damaged",
-    }
+    options = STRICT_JSON | {"allowSingleQuotes": str(single_quotes), "columnNameOfCorruptRecord": "damaged"}
     settings = ", ".join(f"'{name}', '{value}'" for name, value in options.items())
-    sealed = """concat('{"pair":[', json_text, ',[{"_seal":', seal, '}]]}')"""
+    sealed = """concat('{"pair":[', json_text, ',%s{"_seal":', seal, '}%s]}')""" % brackets
     return let(
         json_text=text,
         seal="string(xxhash64(json_text))",
-        envelope=f"from_json({sealed}, {schema}, map({settings}))",
-        result="""if(
-            envelope.damaged IS NULL
-                AND array_size(envelope.pair) = 2
-                AND get(get(envelope.pair, 1), 0)._seal = seal
-                AND forall(get(envelope.pair, 0), item -> item IS NOT NULL),
-            envelope.pair[0], NULL)""",
+        envelope=f"from_json({sealed}, {literal(f'pair array<{value_type}>, damaged string')}, map({settings}))",
+        result=f"if(envelope.damaged IS NULL AND array_size(envelope.pair) = 2 AND {is_whole}, envelope.pair[0], NULL)",
     )
 
 
@@ -46,5 +51,10 @@ def as_whole_number(variant: str) -> str:
     """A variant's value if it is a whole number that fits 32 bits (``4.0`` is 4), else null."""
     return let(
         amount=f"if(schema_of_variant({variant}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({variant} AS double))",
-        result="if(amount = rint(amount), try_cast(amount AS int), NULL)",
+        result=whole_number("amount"),
     )
+
+
+def whole_number(amount: str) -> str:
+    """A double's value if it is a whole number that fits 32 bits, else null."""
+    return f"if({amount} = rint({amount}), try_cast({amount} AS int), NULL)"

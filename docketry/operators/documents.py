@@ -71,16 +71,19 @@ def union_documents(exports: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, more: stacked.unionByName(more, allowMissingColumns=True), exports)
 
 
-def rename_labels(documents: DataFrame, renames_by_origin: Mapping[str, Mapping[str, str]]) -> DataFrame:
-    """Rename labels in one step, with a separate mapping for each ``origin``."""
+def renamed_spans(renames_by_origin: Mapping[str, Mapping[str, str]]) -> str:
+    """SQL for a document's spans with their labels renamed in one step, by the mapping for its ``origin``."""
     cases = [
         f"WHEN {literal(origin)} THEN {span_functions.rename_labels('spans', renames)}"
         for origin, renames in renames_by_origin.items()
         if renames
     ]
-    if not cases:
-        return documents
-    return documents.withColumn("spans", F.expr(f"CASE origin {' '.join(cases)} ELSE spans END"))
+    return f"CASE origin {' '.join(cases)} ELSE spans END" if cases else "spans"
+
+
+def rename_labels(documents: DataFrame, renames_by_origin: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """Rename labels in one step, with a separate mapping for each ``origin``."""
+    return documents.withColumn("spans", F.expr(renamed_spans(renames_by_origin)))
 
 
 def keep_labels(documents: DataFrame, labels: Iterable[str]) -> DataFrame:

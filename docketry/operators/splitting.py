@@ -4,7 +4,9 @@ Every row draws a lot: a seeded hash of its identity. So a split is random-like
 whatever the row order, the partitioning or the tasks that were retried.
 """
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from docketry.session import checkpointed
 
 DEFAULT_TRAIN_PROPORTION = 0.9
 MAX_RANKED_ROWS = 2_000_000
+TICKET_COLUMNS = ("_stratum", "_ticket")
 
 _BUCKET_BITS = 8
 
@@ -42,9 +45,14 @@ def _side(is_train: str) -> Column:
     return F.expr(f"if({is_train}, '{TRAIN}', '{TEST}')")
 
 
+def _quota(rows: str) -> str:
+    """A stratum's train places, given the aggregate that counts its rows."""
+    return f"bigint(rint(_stratum._proportion * {rows} OVER (PARTITION BY _stratum)))"
+
+
 def _boundary_buckets(contenders: DataFrame, bucket: str) -> DataFrame:
     """Per stratum: the bucket in which its train places run out, its size, and the ``places_left`` for it."""
-    quota = "bigint(rint(_stratum._proportion * sum(size) OVER (PARTITION BY _stratum)))"
+    quota = _quota("sum(size)")
     in_earlier_buckets = "(sum(size) OVER (PARTITION BY _stratum ORDER BY boundary) - size)"
     return (
         contenders.groupBy("_stratum", "places_left", F.expr(f"{bucket} AS boundary"))
@@ -54,27 +62,48 @@ def _boundary_buckets(contenders: DataFrame, bucket: str) -> DataFrame:
     )
 
 
-def _last_train_tickets(drawn: DataFrame) -> Lookup:
-    """Per ``_stratum``, the ``_ticket`` that takes its last train place; no row if it has no such places.
+@dataclass(frozen=True)
+class Lottery:
+    """An exact split in three steps, so that the costly middle one can work on a narrow table of tickets.
 
-    No stratum is sorted or gathered. Counting the lots by their leading bits shows in which bucket the places run
-    out. That bucket is divided again until it is small enough for one task, and only then ranked.
+    The fields are as for ``stratified_split``.
     """
-    tickets = drawn.selectExpr("_stratum", "_ticket")
-    contenders = tickets.selectExpr("*", "bigint(NULL) AS places_left")
-    for shift in range(64 - _BUCKET_BITS, 0, -_BUCKET_BITS):
-        bucket = f"shiftright(_ticket.lot, {shift})"
-        boundaries = checkpointed(_boundary_buckets(contenders, bucket))
-        size_bytes, largest = boundaries.selectExpr(TABLE_BYTES, "coalesce(max(size), 0)").collect()[0]
-        located = Lookup(boundaries, size_bytes).join_to(tickets, "_stratum", ["_ticket"], "inner")
-        contenders = located.where(f"{bucket} = boundary")
-        if largest <= MAX_RANKED_ROWS:
-            break
-    return Lookup.computed(
-        contenders.selectExpr("*", "row_number() OVER (PARTITION BY _stratum ORDER BY _ticket) AS place")
-        .where("place = places_left")
-        .selectExpr("_stratum", "_ticket AS _last_train_ticket")
-    )
+
+    strata: Sequence[str]
+    train_proportion: float | str = DEFAULT_TRAIN_PROPORTION
+    seed: int | str = 0
+    id_columns: Sequence[str] = ("doc_id",)
+
+    def draw(self, rows: DataFrame) -> DataFrame:
+        """Add the ``TICKET_COLUMNS``. This is row-local, and gives a row the same ticket every time."""
+        proportion, lot = _proportion(self.train_proportion), _lot(self.id_columns, self.seed)
+        stratum = ", ".join([f"{proportion} AS _proportion", *map(identifier, self.strata)])
+        ticket = ", ".join([f"{lot} AS lot", *map(identifier, self.id_columns)])
+        return rows.selectExpr("*", f"struct({stratum}) AS _stratum", f"struct({ticket}) AS _ticket")
+
+    def cut_offs(self, drawn: DataFrame, rows_at_most: float = math.inf) -> DataFrame:
+        """Per stratum, the ticket that takes its last train place; no row if it has no such places.
+
+        No large stratum is sorted or gathered. Counting the lots by their leading bits shows in which bucket the places
+        run out. That bucket is divided again until it is small enough for one task, and only then ranked.
+        """
+        tickets = drawn.selectExpr(*TICKET_COLUMNS)
+        contenders, largest, shift = tickets.selectExpr("*", "bigint(NULL) AS places_left"), rows_at_most, 64
+        while largest > MAX_RANKED_ROWS and (shift := shift - _BUCKET_BITS):
+            bucket = f"shiftright(_ticket.lot, {shift})"
+            boundaries = checkpointed(_boundary_buckets(contenders, bucket))
+            size_bytes, largest = boundaries.selectExpr(TABLE_BYTES, "coalesce(max(size), 0)").collect()[0]
+            located = Lookup(boundaries, size_bytes).join_to(tickets, "_stratum", ["_ticket"], "inner")
+            contenders = located.where(f"{bucket} = boundary")
+        place = "row_number() OVER (PARTITION BY _stratum ORDER BY _ticket)"
+        ranked = contenders.selectExpr("*", f"{place} = coalesce(places_left, {_quota('count(*)')}) AS is_last")
+        return ranked.where("is_last").selectExpr("_stratum", "_ticket AS _last_train_ticket")
+
+    def decide(self, drawn: DataFrame, cut_offs: Lookup) -> DataFrame:
+        """Replace each row's ticket by its ``split``."""
+        decided = cut_offs.join_to(drawn, "_stratum", ["_ticket"])
+        split = decided.withColumn("split", _side("_ticket <= _last_train_ticket"))
+        return split.drop(*TICKET_COLUMNS, "_last_train_ticket")
 
 
 def stratified_split(
@@ -89,12 +118,9 @@ def stratified_split(
     Proportion and seed are numbers, or the names of columns that give each stratum its own. Null is a stratum
     value like any other, and ``id_columns`` must identify a row. The rows themselves are not shuffled.
     """
-    stratum = ", ".join([f"{_proportion(train_proportion)} AS _proportion", *map(identifier, strata)])
-    ticket = ", ".join([f"{_lot(id_columns, seed)} AS lot", *map(identifier, id_columns)])
-    drawn = rows.selectExpr("*", f"struct({stratum}) AS _stratum", f"struct({ticket}) AS _ticket")
-    decided = _last_train_tickets(drawn).join_to(drawn, "_stratum", ["_ticket"])
-    split = decided.withColumn("split", _side("_ticket <= _last_train_ticket"))
-    return split.drop("_stratum", "_ticket", "_last_train_ticket")
+    lottery = Lottery(strata, train_proportion, seed, id_columns)
+    drawn = lottery.draw(rows)
+    return lottery.decide(drawn, Lookup.computed(lottery.cut_offs(drawn)))
 
 
 def stable_split(

@@ -1,25 +1,29 @@
 """From annotation exports to stored train/test datasets and their corpora."""
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import batched
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from docketry.functions.spans import labels_of
+from docketry.functions import spans as span_functions
+from docketry.functions.spans import has_label, labels_of
 from docketry.functions.sql import identifier, literal, string_array
 from docketry.operators import profile
 from docketry.operators.corpus import build_corpus
-from docketry.operators.documents import keep_labels, rename_labels, union_documents, with_label_presence
-from docketry.operators.splitting import stratified_split
-from docketry.plans.manifest import MANIFEST, SIZES, describe
+from docketry.operators.documents import keep_labels, presence_columns, rename_labels, renamed_spans, union_documents
+from docketry.operators.joins import TABLE_BYTES, Lookup
+from docketry.operators.splitting import TICKET_COLUMNS, Lottery
+from docketry.plans.manifest import MANIFEST, SIZES, describe, store_in_versions
 from docketry.plans.settings import BY_LABEL, BY_SOURCE, DEFAULT_DATASET, DatasetSettings, checked_requests
 from docketry.plans.workspace import Dataset, Workspace
 from docketry.schemas import IN_A_SPLIT, TRAIN
-from docketry.session import cached, concurrently, small_frame
+from docketry.session import concurrently, small_frame
 from docketry.sources.folder import Folder
 
 DATASETS_PER_PASS = 16
@@ -55,59 +59,102 @@ def build_dataset(exports: Sequence[DataFrame], settings: DatasetSettings = DEFA
     return MergedExports(rename_labels(union_documents(exports), settings.renames_by_origin), settings.labels)
 
 
-def split_exactly(documents: DataFrame) -> DataFrame:
-    """The default ``Splitter``: every stratum of every dataset gets exactly its proportion."""
-    return stratified_split(documents, ["dataset_name", "stratum"], "train_proportion", seed="seed")
+def _per_dataset(settings: Mapping[str, DatasetSettings], sql_for: Callable[[DatasetSettings], str]) -> str:
+    """SQL for a value that each ``dataset_name`` derives in its own way. Datasets that agree share a case."""
+    names = defaultdict(list)
+    for name, chosen in settings.items():
+        names[sql_for(chosen)].append(literal(name))
+    *others, last = names
+    cases = " ".join(f"WHEN dataset_name IN ({', '.join(names[sql])}) THEN {sql}" for sql in others)
+    return f"CASE {cases} ELSE {last} END" if others else last
 
 
-def _variant(documents: DataFrame, name: str, settings: DatasetSettings) -> DataFrame:
-    """One dataset's view of the documents: renamed and ready to be split, but with all their spans still."""
-    kept = f"filter({labels_of('spans')}, label -> array_contains({string_array(settings.labels)}, label))"
-    column = "source" if settings.stratify_column == BY_SOURCE else identifier(settings.stratify_column)
-    stratum = f"sort_array(array_distinct({kept}))" if settings.stratify_column == BY_LABEL else f"array({column})"
-    return rename_labels(documents, settings.renames_by_origin).selectExpr(
-        "*",
-        f"size({kept}) AS kept_spans",
-        f"{literal(name)} AS dataset_name",
-        f"{stratum} AS stratum",
-        f"{float(settings.train_proportion)!r}D AS train_proportion",
-        f"{int(settings.seed)}L AS seed",
+def _stratum(settings: DatasetSettings) -> str:
+    if settings.stratify_column == BY_LABEL:
+        return "sort_array(array_distinct(_kept_labels))"
+    return f"array({'source' if settings.stratify_column == BY_SOURCE else identifier(settings.stratify_column)})"
+
+
+def _variants(documents: DataFrame, settings: Mapping[str, DatasetSettings]) -> DataFrame:
+    """Every dataset's view of the documents, from one scan: renamed and ready to be split, but with all spans still."""
+    own = partial(_per_dataset, settings)
+    labels = own(lambda chosen: string_array(chosen.labels))
+    return (
+        documents.selectExpr("*", f"explode({string_array(settings)}) AS dataset_name")
+        .withColumn("spans", F.expr(own(lambda chosen: renamed_spans(chosen.renames_by_origin))))
+        .selectExpr("*", f"filter({labels_of('spans')}, label -> array_contains({labels}, label)) AS _kept_labels")
+        .selectExpr(
+            "* EXCEPT (_kept_labels)",
+            "size(_kept_labels) AS kept_spans",
+            f"{own(_stratum)} AS stratum",
+            f"{own(lambda chosen: f'{float(chosen.train_proportion)!r}D')} AS train_proportion",
+            f"{own(lambda chosen: f'{int(chosen.seed)}L')} AS seed",
+        )
     )
 
 
-def _write_documents(version: Folder, split: DataFrame, name: str, settings: DatasetSettings) -> None:
-    annotated = split.where(f"dataset_name = {literal(name)}").drop("kept_spans", *SPLIT_INPUTS)
-    documents = MergedExports(annotated, settings.labels).documents()
-    if settings.stratify_column == BY_LABEL:
-        documents = with_label_presence(documents, settings.labels)
-    (version / "documents").write_table(documents, partition_by=["split"])
+def _split_exactly(variants: DataFrame, scratch: Folder) -> tuple[DataFrame, DataFrame]:
+    """Give every stratum of every dataset exactly its proportion. Returns the split tickets, and the split documents.
+
+    A ticket holds a document's id, stratum and lot and what a manifest counts, but no text. Tickets are stored once.
+    The documents themselves only meet each stratum's cut-off, on their way to being written.
+    """
+    lottery = Lottery(["dataset_name", "stratum"], "train_proportion", "seed")
+    drawn, labels = lottery.draw(variants), "transform(spans, span -> struct(slice(span.labels, 1, 1) AS labels))"
+    narrow = drawn.selectExpr(*TICKET_COLUMNS, "origin", "file_name", "source", "kept_spans", f"{labels} AS spans")
+    tickets, size = scratch.store_measuring(narrow, "count(*)")
+    cut_offs = Lookup(*scratch.store_measuring(lottery.cut_offs(tickets, size), TABLE_BYTES))
+    named = tickets.selectExpr("*", "_stratum.dataset_name", "_stratum.stratum")
+    return lottery.decide(named, cut_offs), lottery.decide(drawn, cut_offs)
+
+
+def _flags(settings: DatasetSettings) -> dict[str, str]:
+    """SQL for each presence flag of a dataset. Only one that is stratified by label has any."""
+    labels = settings.labels if settings.stratify_column == BY_LABEL else ()
+    return {column: has_label("spans", [label]) for label, column in presence_columns(labels).items()}
+
+
+def _write_documents(versions: Mapping[str, Folder], split: DataFrame, settings: Mapping[str, DatasetSettings]) -> None:
+    kept = _per_dataset(settings, lambda chosen: span_functions.keep_labels("spans", chosen.labels))
+    narrowed = split.selectExpr("*", "size(spans) AS spans_before").withColumn("spans", F.expr(kept))
+    shared = narrowed.drop("kept_spans", *SPLIT_INPUTS).columns
+    flags = {
+        column: F.expr(_per_dataset(settings, lambda chosen, column=column: _flags(chosen).get(column, "NULL")))
+        for column in dict.fromkeys(column for chosen in settings.values() for column in _flags(chosen))
+    }
+    documents = narrowed.selectExpr("dataset_name", *map(identifier, shared)).withColumns(flags)
+    columns = {name: [*shared, *_flags(chosen)] for name, chosen in settings.items()}
+    store_in_versions(versions, "documents", documents, partition_by=["split"], columns=columns)
 
 
 def create_datasets(
     requests: Mapping[Dataset, DatasetSettings],
     exports: Sequence[DataFrame],
-    splitter: Splitter = split_exactly,
+    splitter: Splitter | None = None,
     files: DataFrame | None = None,
 ) -> list[dict[str, Any]]:
     """Create several datasets from the same exports, and return their manifests.
 
-    The exports are parsed once, and all datasets share one split and one pass for their statistics. Documents and
-    manifest are published together. ``files`` lists the inputs by ``file_name``, with an ``origin`` if they were used;
-    by default they are those that gave a document.
+    However many datasets there are, the exports are scanned twice and never cached: without their texts to draw the
+    exact split, and then to be written. What another ``splitter`` returns is stored whole instead, as it may look at
+    anything. Documents and manifest are published together. ``files`` lists the inputs by ``file_name``, with an
+    ``origin`` if they were used; by default they are those that gave a document.
     """
     settings = {dataset.name: chosen for dataset, chosen in requests.items()}
     stacked = union_documents(exports)
     absent = {column for chosen in settings.values() for column in chosen.extra_columns} - set(stacked.columns)
     stacked = stacked.selectExpr("*", *(f"string(NULL) AS {identifier(column)}" for column in sorted(absent)))
-    with cached(stacked) as documents, ExitStack() as publishing:
-        split = splitter(reduce(DataFrame.union, (_variant(documents, *request) for request in settings.items())))
+    variants = _variants(stacked, settings)
+    with Folder.temporary(stacked.sparkSession, "tickets") as scratch, ExitStack() as publishing:
+        tickets, split = (scratch.store(splitter(variants)),) * 2 if splitter else _split_exactly(variants, scratch)
         versions = {dataset.name: publishing.enter_context(dataset.versions.publish()) for dataset in requests}
         if files is None:
-            files = documents.groupBy("file_name", "origin").count().withColumnRenamed("count", "records")
-        contents, *_ = concurrently(
-            documents.sparkSession,
-            partial(describe, split, files, versions),
-            *(partial(_write_documents, versions[name], split, name, settings[name]) for name in settings),
+            of_one_dataset = tickets.where(f"dataset_name = {literal(next(iter(settings)))}")
+            files = of_one_dataset.groupBy("file_name", "origin").agg(F.expr("count(*) AS records"))
+        contents, _ = concurrently(
+            stacked.sparkSession,
+            partial(describe, tickets, files, versions, scratch),
+            partial(_write_documents, versions, split, settings),
         )
         manifests = [
             {"dataset_name": name, **asdict(chosen), "columns": chosen.columns, **contents[name]}
@@ -122,7 +169,7 @@ def create_dataset(
     dataset: Dataset,
     exports: Sequence[DataFrame],
     settings: DatasetSettings = DEFAULT_DATASET,
-    splitter: Splitter = split_exactly,
+    splitter: Splitter | None = None,
 ) -> dict[str, Any]:
     """Merge exports, split them, publish the documents with their manifest, and return that."""
     return create_datasets({dataset: settings}, exports, splitter)[0]

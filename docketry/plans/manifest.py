@@ -4,18 +4,18 @@ It has the same layout at every size. Settings, sizes and the statistics per lab
 tables beside it: ``sources`` with the documents of each source per split, and ``files`` with the input files.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
-from docketry.functions.sql import string_array
+from docketry.functions.sql import identifier, string_array
 from docketry.operators.documents import CSV, JSON, OFFSET
 from docketry.operators.profile import dataset_profile
-from docketry.session import checkpointed, concurrently
+from docketry.session import concurrently
 from docketry.sources.folder import Folder
 
 MANIFEST = "manifest.json"
@@ -23,6 +23,7 @@ SIZES = ("strata", "kept_spans", "train_size", "test_size")
 
 _SOURCES, _FILES = "sources", "files"
 _FILE_LISTS = {"csv_filenames": ".csv", "json_filenames": ".json"}
+_FILE_COUNTS = (f"count_if(origin IN ('{CSV}', '{OFFSET}')) AS num_csvs", f"count_if(origin = '{JSON}') AS num_jsons")
 _TOTALS = ("spans", "rows_with_label", "train_spans", "test_spans", "train_documents", "test_documents")
 _OVERALL_STATISTICS = (
     "train_proportion",
@@ -37,42 +38,58 @@ _OVERALL_STATISTICS = (
 _LABEL_STATISTICS = ("rows_with_label", "max_instances_per_row")
 
 
-def describe(split: DataFrame, files: DataFrame, versions: Mapping[str, Folder]) -> dict[str, dict[str, Any]]:
+def describe(
+    split: DataFrame, files: DataFrame, versions: Mapping[str, Folder], scratch: Folder
+) -> dict[str, dict[str, Any]]:
     """Store the tables of each ``dataset_name`` in its version, and return what its manifest says about its content.
 
     ``split`` documents still have all their spans, so the label statistics show what the choice of labels loses.
     ``files`` has a row per ``file_name``, with the ``origin`` of its documents unless it was skipped.
     """
-    spark = split.sparkSession
-    lists = " ".join(f"WHEN endswith(file_name, '{ending}') THEN '{name}'" for name, ending in _FILE_LISTS.items())
-    listed = files.selectExpr("*", f"CASE {lists} END AS listed_under")
-    profile, listed = concurrently(spark, partial(checkpointed, dataset_profile(split)), partial(checkpointed, listed))
-
-    sources = profile.where("topic = 'source'")
-    sizes = sources.selectExpr("dataset_name", "key AS source", "train_documents", "test_documents")
-    files_of_each = listed.selectExpr("*", f"explode({string_array(versions)}) AS dataset_name")
-    summary, file_counts, *_ = concurrently(
-        spark,
-        _summary(profile).collect,
-        listed.groupBy("origin").count().collect,
-        partial(_store_beside, versions, _SOURCES, sizes),
-        partial(_store_beside, versions, _FILES, files_of_each),
-    )
-    files_of = Counter(dict(file_counts))
-    inputs = {"num_csvs": files_of[CSV] + files_of[OFFSET], "num_jsons": files_of[JSON], "file_report": _FILES}
-    inputs |= {name: {"table": _FILES, "listed_under": name} for name in _FILE_LISTS}
+
+    def list_files() -> dict[str, int]:
+        lists = " ".join(f"WHEN endswith(file_name, '{ending}') THEN '{name}'" for name, ending in _FILE_LISTS.items())
+        counted = files.observe(numbers := Observation(), *map(F.expr, _FILE_COUNTS))
+        listed = counted.selectExpr("*", f"CASE {lists} END AS listed_under")
+        for_each = listed.selectExpr("*", f"explode({string_array(versions)}) AS dataset_name")
+        store_in_versions(versions, _FILES, for_each, file_format="json")
+        return numbers.get
+
+    def take_statistics() -> list[Row]:
+        profile = scratch.store(dataset_profile(split))
+        sources = profile.where("topic = 'source'")
+        sizes = sources.selectExpr("dataset_name", "key AS source", "train_documents", "test_documents")
+        store_sizes = partial(store_in_versions, versions, _SOURCES, sizes, file_format="json")
+        return concurrently(scratch.spark, _summary(profile).collect, store_sizes)[0]
+
+    inputs, summary = concurrently(scratch.spark, list_files, take_statistics)
+    inputs |= {"file_report": _FILES} | {name: {"table": _FILES, "listed_under": name} for name in _FILE_LISTS}
     return {name: inputs | _content([row for row in summary if row.dataset_name == name]) for name in versions}
 
 
-def _store_beside(versions: Mapping[str, Folder], title: str, rows: DataFrame) -> None:
-    """Write the rows of all datasets in one job, and then move each dataset's part into its version."""
+def store_in_versions(
+    versions: Mapping[str, Folder],
+    title: str,
+    rows: DataFrame,
+    partition_by: Sequence[str] = (),
+    file_format: str = "parquet",
+    columns: Mapping[str, Sequence[str]] | None = None,
+) -> None:
+    """Write the rows of each ``dataset_name`` as a table in its version, with all other ``columns`` or its own.
+
+    Several datasets are written in one job, and their parts are then moved into place.
+    """
+    if len(versions) == 1:
+        (next(iter(versions.values())) / title).write_table(rows.drop("dataset_name"), partition_by, file_format)
+        return
     staged = next(iter(versions.values())) / f"_{title}"
-    place = f"array_position({string_array(versions)}, dataset_name) AS place"
-    rows.selectExpr("* EXCEPT (dataset_name)", place).write.partitionBy("place").json(staged.path)
-    for number, version in enumerate(versions.values(), start=1):
-        if (part := staged / f"place={number}").exists():
+    placed = rows.selectExpr("* EXCEPT (dataset_name)", f"array_position({string_array(versions)}, dataset_name) AS _n")
+    placed.write.partitionBy("_n", *partition_by).format(file_format).save(staged.path)
+    for number, (name, version) in enumerate(versions.items(), start=1):
+        if (part := staged / f"_n={number}").exists():
             part.rename_to(version / title)
-        (version / title).declare_table(rows.drop("dataset_name").schema)
+        own = rows.selectExpr(*map(identifier, columns[name])) if columns else rows.drop("dataset_name")
+        (version / title).declare_table(own.schema)
 
 
 def _summary(profile: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from docketry.queries.exports import exported_documents, unpacked_folder
 from docketry.schemas import IN_A_SPLIT, TRAIN
 from docketry.session import concurrently
 from docketry.sources.archive import ARCHIVED_NAME, with_archived_names
-from docketry.sources.drop_folder import list_files
+from docketry.sources.listing import list_files
 from docketry.sources.tables import read_spread, read_table
 
 _CORE_FLAGS = tuple(documents.presence_columns(CORE_LABELS).values())

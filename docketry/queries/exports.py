@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from docketry.functions.span_cells import cell_objects
 from docketry.functions.spans import covered_text, label_of, span_count
 from docketry.operators import documents
-from docketry.plans.file_intake import take_in
+from docketry.plans.file_intake import documents_of, take_in
 from docketry.plans.settings import preview_renames
 from docketry.sources import csv_exports, drop_folder, task_exports
-from docketry.sources.archive import unpack_files, with_archived_names
+from docketry.sources.archive import check_archive, unpack_files, with_archived_names
+from docketry.sources.export_formats import OFFSET_CSV, SPAN_CSV, TASK_JSON, TASK_LINES
 from docketry.sources.folder import Folder
+from docketry.sources.listing import list_files
 from docketry.sources.tables import read_spread, read_table
 
 
@@ -32,19 +34,19 @@ def unpacked_folder(spark: SparkSession, data_dir: str) -> Folder:
     return folder
 
 
-def _records_of_kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    files = with_archived_names(drop_folder.list_files(unpacked_folder(spark, data_dir)))
+def _records_of_kind(spark: SparkSession, data_dir: str, kind: str, ending: str) -> DataFrame:
+    files = with_archived_names(list_files(unpacked_folder(spark, data_dir))).where(f"endswith(file_name, '{ending}')")
     return drop_folder.records(take_in(files, Folder.scratch(spark, "intake"), [kind]), kind)
 
 
 def validate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export file's format and number of records, or why it is unusable."""
-    return drop_folder.check_files(read_spread(spark, data_dir, "export_files"))
+    return check_archive(read_spread(spark, data_dir, "export_files"))
 
 
 def read_span_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all span CSV files in the drop folder, whatever their column layouts."""
-    rows = csv_exports.span_rows(_records_of_kind(spark, data_dir, drop_folder.SPAN_CSV))
+    rows = csv_exports.span_rows(_records_of_kind(spark, data_dir, SPAN_CSV, ".csv"))
     return rows.selectExpr("*", f"{cell_objects('label')} AS objects").selectExpr(
         "file_name",
         "source",
@@ -57,13 +59,21 @@ def read_span_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_task_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spans of all annotators of every task in the drop folder's JSON files."""
-    tasks = task_exports.task_rows(_records_of_kind(spark, data_dir, drop_folder.TASK_JSON))
+    tasks = task_exports.task_rows(_records_of_kind(spark, data_dir, TASK_JSON, ".json"))
     return documents.list_spans(documents.from_tasks(tasks), ["file_name", "source", "text"], keep_empty=True)
 
 
+def task_lines_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the loaded tasks as JSON Lines, which any number of tasks can read, and list the spans read back."""
+    drop, scratch = Folder.scratch(spark, "task-lines"), Folder.scratch(spark, "intake")
+    task_exports.write_task_lines(read_spread(spark, data_dir, "annotation_tasks"), drop / "tasks.jsonl")
+    loaded = documents_of(drop_folder.scan_files(list_files(drop), [TASK_LINES], scratch=scratch), TASK_LINES)
+    return documents.list_spans(loaded, ["source", "text"], keep_empty=True)
+
+
 def read_offset_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the drop folder's offset CSV files, as one-span documents."""
-    rows = csv_exports.offset_rows(_records_of_kind(spark, data_dir, drop_folder.OFFSET_CSV))
+    rows = csv_exports.offset_rows(_records_of_kind(spark, data_dir, OFFSET_CSV, ".csv"))
     return documents.list_spans(documents.from_offset_rows(rows), ["file_name", "text"]).drop("span_index")
 
 

@@ -1,12 +1,13 @@
-"""The Spark session, its shared working folder, and running independent actions side by side."""
+"""The Spark session, its shared working folder, and a few ways of running work on it."""
 
 import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import batched
 from typing import Any
 
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
+_ROWS_PER_BATCH = 1000
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -85,6 +87,22 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows that each stand for much work over all cores. By their own size Spark would put them into one task."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def flat_map_rows(rows: DataFrame, expand: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
+    """Replace each row by those that ``expand`` yields for it, which are handed on in small batches as they come."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = (result for batch in batches for row in batch.to_pylist() for result in expand(row))
+        return (pa.RecordBatch.from_pylist(list(some), arrow_schema) for some in batched(results, _ROWS_PER_BATCH))
+
+    return rows.mapInArrow(run, schema)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that one's stragglers leave no cores idle, and return their results."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

@@ -3,8 +3,7 @@
 import csv
 import re
 import sys
-from collections.abc import Iterator, Sequence
-from typing import TextIO
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -20,7 +19,7 @@ _BARE_RETURN = re.compile(r"\r(?!\n)")
 _HIDDEN_RETURN = "\ud800"
 
 
-def csv_records(lines: TextIO) -> Iterator[list[str]]:
+def csv_records(lines: Iterable[str]) -> Iterator[list[str]]:
     """The non-empty records of a file. They end in LF or CRLF only, so a bare CR is hidden from the parser."""
     csv.field_size_limit(sys.maxsize)
     for record in csv.reader(_BARE_RETURN.sub(_HIDDEN_RETURN, line) for line in lines):

@@ -64,6 +64,9 @@ FILES = {
     "mixed.json": json.dumps([TASK, None]),
     "strings.json": '["{}"]',
     "literal.json": repr([TASK]),
+    "long_number.json": json.dumps([TASK | {"unused": 10**1500}]),
+    "quoted_header.csv": '"a\nb","Source"x,Source,"Text",label\n1,2,s,"t"u,[]\n""\n',
+    "wide.csv": f"{'x,' * 30_000}Source,Text,label\n{',' * 30_000}s,t,[]\n",
 }
 
 

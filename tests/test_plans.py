@@ -16,6 +16,7 @@ ROW_LOCAL = [
     rules.analyze_sentences,
     rules.duration_search,
     rules.sentence_records_from_spans,
+    exports.validate_export_files,
     exports.normalize_spans,
     exports.union_sources,
     datasets.build_dataset,
@@ -38,9 +39,8 @@ def test_row_local_jobs_neither_shuffle_nor_leave_the_jvm(spark, sample, job):
     assert not re.search("Exchange|Python|Arrow", plan_of(job(spark, sample.folder)))
 
 
-@pytest.mark.parametrize("job", [exports.validate_export_files, tagging.predict_with_imported_model])
-def test_jobs_with_a_python_step_take_it_once_and_do_not_shuffle(spark, sample, job):
-    plan = plan_of(job(spark, sample.folder))
+def test_imported_model_takes_one_python_step_and_no_shuffle(spark, sample):
+    plan = plan_of(tagging.predict_with_imported_model(spark, sample.folder))
     assert "Exchange" not in plan
     assert len(re.findall(r"\(\d+\) (MapInArrow|ArrowEvalPython)", plan)) == 1
 
