@@ -2,7 +2,7 @@
 
 A term is a maximal run of ASCII letters, digits and characters beyond ASCII, with A to Z lower-cased. Of N documents
 with terms, which hold L terms in all, let df hold a term. Its weight is floor(1000 ln((2N + 2) / (2 df + 1))). In a
-document of n terms that holds it tf times, its impact is 10^9 tf div (1000 tf + k m), where m = 100 - b + (b n N div L).
+document of n terms that holds it tf times, its impact is 10^9 tf div (1000 tf + k m), with m = 100 - b + b n N div L.
 A score is the sum of weight times impact over the query's distinct terms.
 
 Queries are taken in blocks of bounded size. For a block, one scan turns the texts into vectors over its terms, and each
