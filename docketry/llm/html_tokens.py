@@ -1,19 +1,21 @@
-"""Reading a page, however broken, as a balanced stream of block tags and texts.
+"""Reading a page, however broken or deep, as a balanced stream of block tags and texts.
 
 Inline markup dissolves into the text around it. Scripts, styles, comments and elements without text leave no token.
-An element's key is its tag, its first class or id without digits, and the role that its markup declares.
 """
 
 import html
 import re
 from collections import defaultdict
+from typing import NamedTuple
 
-from docketry.llm.wrappers import LINKS, TEXT, Term, as_page, fold_repeats
+import xxhash
 
-FURNITURE, MAIN = "!", "*"
+TEXT, LINKS, END = "#text", "#links", "/"
+# The roles that markup can declare. An id often only repeats a heading, so it is weaker evidence than a class.
+FURNITURE, FURNITURE_ID, MAIN = "!", "?", "*"
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
-# Elements, ARIA roles and words in class names that mark the parts of a page around its article.
+# Elements, and words in ARIA roles and class names, that mark the parts of a page around its article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select svg".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads adv advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs comment comments
@@ -21,6 +23,12 @@ _FURNITURE_WORDS = frozenset(
     menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply search
     share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# Words that only say where or what size such a part is. Any other word in a name means that it is about something else.
+_PLACING_WORDS = frozenset(
+    """area article articles bar block bottom box buttons col column container form global inline inner item items left
+    links list main mobile outer page panel post posts primary reader right secondary section site slot sticky thread
+    top unit user wrap wrapper""".split()
+)
 _BLOCK_TAGS = HEADINGS | frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer
     form header hgroup li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split()
@@ -35,7 +43,6 @@ _IMPLIED_ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-_MAX_DEPTH = 60
 
 _MARKUP = re.compile(
     r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))|[!?][^>]*+>?
@@ -50,8 +57,20 @@ _INVISIBLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
-def read_page(markup: str) -> Term:
-    """The expression of one page, holding its texts with references decoded and white space collapsed."""
+class Page(NamedTuple):
+    """A page's ``tokens``, and its ``texts`` with references decoded and white space collapsed.
+
+    An element is its tag, name and role, then its content, then ``END``. A text is ``TEXT``, or ``LINKS`` if it mostly
+    is links, with its length and a ``fingerprint`` of it and the tags around it. So the tokens can be stored and
+    compared without the texts.
+    """
+
+    tokens: list[tuple]
+    texts: list[str]
+
+
+def read_page(markup: str) -> Page:
+    """The tokens and texts of a whole page."""
     reader, position = _Reader(), 0
     for match in _MARKUP.finditer(markup):
         if match.start() > position:
@@ -66,35 +85,52 @@ def read_page(markup: str) -> Term:
     return reader.finish()
 
 
-def tag_of(term: Term) -> str:
-    """The tag of an element."""
-    return term.key.partition(".")[0]
+def fingerprint(text: str, place: int = 0) -> int:
+    """A 63-bit hash of a text or a name, at a place that is given by another such hash."""
+    return xxhash.xxh3_64_intdigest(text.encode(), place) >> 1
+
 
+def _names_furniture(names: list[str]) -> bool:
+    """Whether one of some names consists of furniture words, with nothing else than words that place them."""
+    telling = ({word.lower() for word in _NAME_WORD.findall(name)} - _PLACING_WORDS for name in names)
+    return any(words and words <= _FURNITURE_WORDS for words in telling)
 
-def _key(tag: str, attributes: str) -> str:
+
+def _name_and_role(tag: str, attributes: str) -> tuple[str, str]:
+    """An element's first class or its id, without digits, and its role. Names say nothing about inline elements."""
     role = FURNITURE if tag in _FURNITURE_TAGS else MAIN if tag in ("article", "main") else ""
     if not (attributes and _TELLING.search(attributes)):
-        return f"{tag}.{role}"
+        return "", role
     values = {name.lower(): "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    own = [name for name in names if not name.startswith(("has-", "no-", "with-", "tag-", "category-"))]
-    words = {word.lower() for word in _NAME_WORD.findall(" ".join(own))}
-    hidden = "hidden" in values or _INVISIBLE.search(values.get("style", ""))
-    if hidden or tag not in HEADINGS and words & _FURNITURE_WORDS:
+    classes, ids, aria_roles = (values.get(name, "").split() for name in ("class", "id", "role"))
+    names, is_box = classes + ids, tag in _BLOCK_TAGS and tag not in HEADINGS
+    if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
         role = FURNITURE
     elif values.get("role") in ("article", "main") or values.get("itemprop") == "articleBody":
         role = MAIN
-    return f"{tag}.{'-'.join(_NAME_WORD.findall(own[0] if own else ''))}{role}"
+    elif is_box and _names_furniture(classes + aria_roles):
+        role = FURNITURE
+    elif is_box and not role and _names_furniture(ids):
+        names, role = ids, FURNITURE_ID
+    return "-".join(_NAME_WORD.findall(names[0] if names else "")), role
+
+
+class _Open(NamedTuple):
+    """An element that has not ended: its tag, the number of tokens up to it, and the hash of all tags down to it."""
+
+    tag: str
+    tokens: int
+    place: int
 
 
 class _Reader:
-    """The open elements, each as its tag, its key and the terms within it so far, and the text being read."""
+    """The page so far, its open elements, and the text being read."""
 
     def __init__(self) -> None:
-        self.open: list[tuple[str, str, list[Term]]] = [("", "page.", [])]
+        self.page, self.open = Page([], []), [_Open("", 0, 0)]
         self.open_tags: dict[str, int] = defaultdict(int)
         self.pieces: list[str] = []
-        self.in_link, self.link_chars, self.blocks = False, 0, 0
+        self.in_link, self.link_chars = False, 0
 
     def add_text(self, raw: str) -> None:
         text = html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw
@@ -106,14 +142,15 @@ class _Reader:
         if tag in _EMPTY_TAGS or tag == "svg" and attributes.endswith("/"):
             self.pieces.append(" " if tag in ("br", "hr") else "")
             return
-        key = _key(tag, attributes)
-        if tag in _BLOCK_TAGS or key.endswith(FURNITURE):
+        name, role = _name_and_role(tag, attributes)
+        if tag in _BLOCK_TAGS or role == FURNITURE:
             self._end_text()
             if tag in _BLOCK_TAGS and self.open_tags["p"]:
                 self.end("p")
-            while self.open[-1][0] in _IMPLIED_ENDS.get(tag, ()):
+            while self.open[-1].tag in _IMPLIED_ENDS.get(tag, ()):
                 self._close()
-            self.open.append((tag, key, []))
+            self.page.tokens.append((tag, name, role))
+            self.open.append(_Open(tag, len(self.page.tokens), fingerprint(tag, self.open[-1].place)))
             self.open_tags[tag] += 1
         if tag == "a":
             self.in_link = "href" in attributes.lower()
@@ -128,26 +165,25 @@ class _Reader:
         if tag == "a" or tag in _BLOCK_TAGS:
             self.in_link = False
 
-    def finish(self) -> Term:
+    def finish(self) -> Page:
         self._end_text()
         while len(self.open) > 1:
             self._close()
-        _, key, body = self.open[0]
-        return as_page(Term(key, fold_repeats(body)))
+        return self.page
 
     def _end_text(self) -> None:
         if self.pieces and (text := " ".join("".join(self.pieces).split())):
             kind = LINKS if 2 * self.link_chars > len(text) else TEXT
-            self.open[-1][2].append(Term(kind, texts=[(self.blocks, text)]))
-            self.blocks += 1
+            self.page.tokens.append((kind, len(text), fingerprint(text, self.open[-1].place)))
+            self.page.texts.append(text)
         self.pieces, self.link_chars = [], 0
 
     def _close(self) -> str:
-        """End the innermost element. Below the greatest depth it leaves no token, only its content if that counts."""
-        tag, key, body = self.open.pop()
+        """End the innermost element, or take its start back if nothing has come since."""
+        tag, tokens_at_start, _ = self.open.pop()
         self.open_tags[tag] -= 1
-        if len(self.open) > _MAX_DEPTH:
-            self.open[-1][2].extend([] if key.endswith(FURNITURE) else fold_repeats(body))
-        elif body:
-            self.open[-1][2].append(Term(key, fold_repeats(body)))
+        if len(self.page.tokens) > tokens_at_start:
+            self.page.tokens.append((END,))
+        else:
+            self.page.tokens.pop()
         return tag

@@ -1,50 +1,69 @@
 """The main text of web pages, through a wrapper that is inferred from all pages of each host.
 
-A wrapper tells what each slot of a page is: template text that never changes, or data, and how much of it the slot
-usually holds. The article is the part of the wrapper in which that data gathers, less the parts that declare themselves
-menus, adverts and the like.
+Pages are scanned twice. The first scan keeps only their tokens, without any text. Spark counts which names and texts
+the distinct pages of a host share, and aligns their tokens in branches of bounded size, which are merged in a tree. The
+second scan matches each page against its host's wrapper.
 """
 
+import json
 import math
-import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache, reduce
 from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docketry.functions.sql import literal
-from docketry.llm.batches import Carried, map_rows, once_per_worker, slices, text_of
-from docketry.llm.html_tokens import FURNITURE, HEADINGS, MAIN, read_page, tag_of
-from docketry.llm.wrappers import GROUP, LINKS, TEXT, Term, apply_wrapper, generalise
+from docketry.llm.batches import SLICE_BYTES, Carried, map_rows, once_per_worker, slices, text_of
+from docketry.llm.expressions import generalise
+from docketry.llm.html_tokens import read_page
+from docketry.llm.wrappers import ANY_PAGE, Template, Wrapper, features_of
 from docketry.operators.joins import Lookup
+from docketry.sources.folder import Folder
 
-MIN_TEMPLATE_PAGES = 3
+PAGES_PER_BRANCH = 1000
+FAN_IN = 64
 
-_HOST_PATTERN = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
+_HOST_PATTERN = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*+)\s*(?:[/?#:]|$)"
 _HOST = f"coalesce(lower(regexp_extract(url, {literal(_HOST_PATTERN)}, 1)), '') AS host"
-_WRAPPERS = "host string, branch bigint, layout bigint, wrapper string"
-_BRANCHES = 256
-_LAYOUTS_AT_ONCE, _CHARS_AT_ONCE = 1000, 2**20
-_MIN_ARTICLE_SHARE, _MAX_TEMPLATE_SHARE = 0.6, 0.8
-_PROSE_TAGS = HEADINGS | {"p", "blockquote", "pre", "figcaption"}
-_LAYOUT_TAGS = {"div", "section", "table", "tbody", "tr", "td", "center", "form"}
+_TOKENS_AND_FEATURES = "document string, features map<bigint, bigint>"
+_WRAPPERS_AT_HAND = 64
 
 
-def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host`` and ``wrapper`` (JSON, see ``wrappers.Term``), from the ``url`` and ``html`` of all pages.
+def infer_wrappers(pages: DataFrame, min_template_share: float = 0.05) -> DataFrame:
+    """A stored table of ``host`` and ``wrapper`` (JSON, see ``Wrapper``), from the ``url`` and ``html`` of all pages.
 
-    Pages of one layout are combined before the shuffle. A host's layouts are then aligned in a fixed order along 256
-    branches, and the branches with each other, so a large host is no hot task and partitioning changes nothing. Every
-    page takes part, so a wrapper grows with the blocks that its host's layouts do not share.
+    Pages with equal tokens count once, and a host with only one gets no wrapper. A name or text can be part of a
+    template if ``min_template_share`` of the host's pages have it. Pages are aligned in the order of their hashes, so
+    partitioning changes nothing, and the work grows in proportion to their number.
     """
-    layouts = pages.selectExpr(_HOST, f"{text_of('html')} AS html").mapInArrow(_combine_layouts, _WRAPPERS)
-    branches = _aligned(layouts).selectExpr("host", "0L AS branch", "branch AS layout", "wrapper")
-    return _aligned(branches).select("host", "wrapper")
+    spark, markups = pages.sparkSession, pages.selectExpr(_HOST, f"{text_of('html')} AS html").where("host != ''")
+    with Folder.temporary(spark, "page-tokens") as scratch:
+        read = map_rows(markups, _tokens_and_features, ["html"], _TOKENS_AND_FEATURES, ["host"])
+        distinct = scratch.store(read.withColumn("features", F.map_entries("features")).distinct())
+        counts = scratch.store(_shared_features(distinct))
+        sizes = counts.where(f"feature = {ANY_PAGE}").selectExpr("host", "pages AS size")
+        hosts = Lookup.measured(sizes.selectExpr("*", f"ceil(size / {PAGES_PER_BRANCH}) AS branches"))
+
+        # However many pages a host has, only so many features can each be on a fixed share of them.
+        common = hosts.join_to(counts, "host", ["feature"], "inner").where(f"pages >= {min_template_share}D * size")
+        listed = F.expr("to_json(collect_list(array(feature, around, pages))) AS document")
+        every_branch = "explode(sequence(0, branches - 1)) AS branch"
+        templates = common.groupBy("host", "branches").agg(listed).selectExpr("host", every_branch, "document")
+        turns = distinct.selectExpr("host", "document", "xxhash64(document) AS turn")
+        sized = hosts.join_to(turns, "host", ["turn"], "inner")
+        dealt = sized.selectExpr(*turns.columns, "pmod(turn, branches) AS branch")
+        wrappers = _per_branch(dealt.unionByName(templates, allowMissingColumns=True), _aligned_pages)
+
+        branches = hosts.table.selectExpr("coalesce(max(branches), 1)").first()[0]
+        while branches > 1:
+            parts = wrappers.selectExpr("host", "document", "branch AS turn", f"branch div {FAN_IN} AS branch")
+            wrappers, branches = _per_branch(parts, _aligned_wrappers), math.ceil(branches / FAN_IN)
+        return Folder.scratch(spark, "wrappers").store(wrappers.selectExpr("host", "document AS wrapper"))
 
 
 def extract_main_text(
@@ -52,48 +71,77 @@ def extract_main_text(
 ) -> DataFrame:
     """The ``keep`` columns of each page and its ``text``: the blocks of the article, joined by single spaces.
 
-    ``wrappers`` are inferred from the pages themselves unless given. Whatever a wrapper does not accept, including a
-    page of an unknown host, is judged on that page alone. Pages without a usable url form one host. Null or empty html
-    gives the empty text, and long or broken pages are read whole. Repeated rows each get their text, and no rows give
-    no rows. The result replaces a kept column of its name. Pages are shuffled only if the wrappers are too large to
-    broadcast.
+    ``wrappers`` are inferred from the pages themselves unless given. A page without a usable url, or whose host has
+    no wrapper, is its own. Null or empty html gives the empty text, and pages of any length or depth, however broken,
+    are read whole. Of equally prominent boxes the first is the article. Repeated rows each get their text and change no
+    other, and no rows give no rows. The result replaces a kept column of its name. Pages are shuffled only if the
+    wrappers are too large to broadcast.
     """
     carried = Carried.beside(keep, ["text"])
     rows = pages.selectExpr(*carried.hidden, _HOST, "url", f"{text_of('html')} AS html")
-    lookup = Lookup.computed((infer_wrappers(pages) if wrappers is None else wrappers).select("host", "wrapper"))
+    lookup = Lookup.measured((infer_wrappers(pages) if wrappers is None else wrappers).select("host", "wrapper"))
     extract = _extract_in_place if lookup.fits_broadcast else _extract_by_host
     return extract(rows, lookup.table, carried.aliases).toDF(*carried.names, "text")
 
 
-def article_text(page: Term) -> str:
-    """The article of a page whose terms carry the statistics of a wrapper, or their own."""
-    usual = max(MIN_TEMPLATE_PAGES, page.pages / 2)
-    content = _without_furniture(page, _weight(page))
-    slots = [term for term in content.walk() if term.key == TEXT]
-    template = [slot for slot in slots if slot.literal is not None and slot.pages >= usual]
-    # Where next to nothing varies, the pages are copies of one article rather than uses of one template.
-    if sum(map(_weight, template)) <= _MAX_TEMPLATE_SHARE * _weight(content):
-        for slot in template:
-            slot.chars, slot.texts = 0, []
-    return " ".join([text for _, text in sorted(_texts(_article(content)))])
+def page_text(markup: str, wrapper: Wrapper | None = None) -> str:
+    """The article of one page."""
+    page = read_page(markup)
+    return (wrapper or Wrapper.of_page(page)).text_of(page)
 
 
-def _page_text(markup: str, wrapper: Term | None) -> str:
-    page = read_page(markup)
-    if wrapper:
-        apply_wrapper(wrapper, page)
-    return article_text(page)
+def _tokens_and_features(markups: pa.Array) -> tuple[list[str], list[dict]]:
+    streams = [read_page(markup).tokens for markup in markups.to_pylist()]
+    return [json.dumps(tokens, separators=(",", ":")) for tokens in streams], list(map(features_of, streams))
+
+
+def _shared_features(distinct: DataFrame) -> DataFrame:
+    """Each ``feature`` that several ``pages`` of a host have, and for a text the name ``around`` it on all of them."""
+    around = f"if(min(around) != max(around), {ANY_PAGE}, min(around)) AS around"
+    listed = distinct.selectExpr("host", "inline(features) AS (feature, around)")
+    return listed.groupBy("host", "feature").agg(F.expr(around), F.expr("count(*) AS pages")).where("pages > 1")
+
+
+def _aligned_pages(documents: Iterator[str]) -> Wrapper:
+    """The wrapper for a host's common features and the token streams that follow them."""
+    template = Template.of(json.loads(next(documents)))
+    return Wrapper(template, reduce(generalise, (template.expression(json.loads(tokens)) for tokens in documents)))
+
+
+def _aligned_wrappers(documents: Iterator[str]) -> Wrapper:
+    first = Wrapper.from_json(next(documents))
+    others = (Wrapper.from_json(document).expression for document in documents)
+    return Wrapper(first.template, reduce(generalise, others, first.expression))
+
+
+def _per_branch(rows: DataFrame, combine: Callable[[Iterator[str]], Wrapper]) -> DataFrame:
+    """One wrapper for each ``host`` and ``branch``. Its documents stream past in their ``turn``, null first."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
+        streamed = chain.from_iterable(batch.to_pylist() for batch in slices(batches, "document"))
+        for (host, branch), own in groupby(streamed, itemgetter("host", "branch")):
+            document = combine(map(itemgetter("document"), own)).to_json()
+            found.append({"host": host, "branch": branch, "document": document})
+            if (size := size + len(document)) >= SLICE_BYTES:
+                yield pa.RecordBatch.from_pylist(found)
+                found, size = [], 0
+        if found:
+            yield pa.RecordBatch.from_pylist(found)
+
+    ordered = rows.repartition("host", "branch").sortWithinPartitions("host", "branch", "turn")
+    return ordered.drop("turn").mapInArrow(run, "host string, branch bigint, document string")
 
 
 def _extract_in_place(rows: DataFrame, wrappers: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Send the wrappers to each worker once. A join would copy a wrapper, however large, to every page of its host."""
     documents = dict(zip(*wrappers.dropna().toArrow().to_pydict().values(), strict=True))
-    shared = once_per_worker(rows.sparkSession, lambda: (documents, lru_cache(maxsize=1)(Term.from_json)))
+    shared = once_per_worker(rows.sparkSession, lambda: (documents, lru_cache(_WRAPPERS_AT_HAND)(Wrapper.from_json)))
 
     def extract(markups: pa.Array, hosts: pa.Array) -> list:
         (known, parse), texts = shared(), [""] * len(markups)
         for row, host in sorted(enumerate(hosts.to_pylist()), key=itemgetter(1)):
-            texts[row] = _page_text(markups[row].as_py(), parse(known[host]) if host in known else None)
+            texts[row] = page_text(markups[row].as_py(), parse(known[host]) if host in known else None)
         return [texts]
 
     return map_rows(rows, extract, ["html", "host"], "text string", keep)
@@ -108,104 +156,16 @@ def _extract_by_host(rows: DataFrame, wrappers: DataFrame, keep: Sequence[str])
     mixed = salted.withColumnRenamed("html", "document").unionByName(copies, allowMissingColumns=True)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leading: dict[str, Term] = {}
+        leading: dict[str, Wrapper] = {}
         for batch in slices(batches, "document"):
             texts = []
             for row in batch.select(["host", "document", "page"]).to_pylist():
                 if row["page"]:
-                    texts.append(_page_text(row["document"], leading.get(row["host"])))
+                    texts.append(page_text(row["document"], leading.get(row["host"])))
                 else:
-                    leading = {row["host"]: Term.from_json(row["document"])}
+                    leading = {row["host"]: Wrapper.from_json(row["document"])}
             kept = [batch[name].filter(batch["page"]) for name in keep]
             yield pa.record_batch([*kept, pa.array(texts, pa.string())], [*keep, "text"])
 
     ordered = mixed.repartition("host", "salt").sortWithinPartitions("host", "salt", "page")
     return ordered.mapInArrow(run, StructType(mixed.schema.fields[: len(keep)]).add("text", "string"))
-
-
-def _weight(term: Term) -> float:
-    """The characters outside links that a term usually holds on a page."""
-    return term.chars / term.pages if term.key == TEXT else sum(map(_weight, term.body))
-
-
-def _without_furniture(term: Term, page_weight: float) -> Term:
-    """Drop what declares itself furniture, unless it wraps the page's main part, or its headline and most text."""
-
-    def wraps_page(part: Term) -> bool:
-        frames = tag_of(part) in _LAYOUT_TAGS or tag_of(part) == "article"
-        return "<main." in part.shape or frames and "<h1." in part.shape and 2 * _weight(part) > page_weight
-
-    parts = [part for part in term.body if not part.key.endswith(FURNITURE) or wraps_page(part)]
-    term.body = [_without_furniture(part, page_weight) for part in parts]
-    return term
-
-
-def _article(term: Term) -> Term:
-    """Descend to the declared article, or else through the layout for as long as one box holds most of the data."""
-    while tag_of(term) != "article" and (parts := [part for part in term.body if _weight(part)]):
-        declared = [part for part in parts if any(inner.key.endswith(MAIN) for inner in part.walk())]
-        best = max(declared or parts, key=_weight)
-        others = [part for part in parts if part is not best]
-        if not declared:
-            boxed = tag_of(best) in _LAYOUT_TAGS and _weight(best) >= _MIN_ARTICLE_SHARE * _weight(term)
-            in_series = best.key not in ("div.", "td.", "tr.") and any(part.key == best.key for part in others)
-            beside_prose = any(tag_of(part) in _PROSE_TAGS or part.key.startswith((TEXT, GROUP)) for part in others)
-            if not boxed or in_series or beside_prose or term.key.endswith(MAIN):
-                break
-        term = best
-    return term
-
-
-def _texts(term: Term, in_prose: bool = False) -> Iterator[tuple[int, str]]:
-    """The texts of a term with their places. Text that is mostly links is a menu, except in prose or among text."""
-    if term.key != LINKS or in_prose:
-        yield from term.texts
-    tag = tag_of(term)
-    in_prose = in_prose or tag in _PROSE_TAGS or tag in ("ul", "ol", "dl") and _weight(term) > 0
-    for part in term.body:
-        yield from _texts(part, in_prose)
-
-
-def _as_batches(wrappers: Iterable[tuple[tuple[str, int, int], Term]]) -> Iterator[pa.RecordBatch]:
-    rows, chars = [], 0
-    for (host, branch, layout), wrapper in wrappers:
-        rows.append({"host": host, "branch": branch, "layout": layout, "wrapper": wrapper.to_json()})
-        chars += len(wrapper.shape)
-        if len(rows) == _LAYOUTS_AT_ONCE or chars >= _CHARS_AT_ONCE:
-            yield pa.RecordBatch.from_pylist(rows)
-            rows, chars = [], 0
-    if rows:
-        yield pa.RecordBatch.from_pylist(rows)
-
-
-def _combine_layouts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    layouts: dict[tuple[str, int, int], Term] = {}
-    chars = 0
-    for batch in slices(batches, "html"):
-        for host, markup in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
-            page = read_page(markup)
-            for term in page.walk():
-                term.texts.clear()
-            shape = page.shape.encode()
-            key = host, zlib.crc32(shape) % _BRANCHES, xxhash.xxh3_64_intdigest(shape) >> 1
-            chars += 0 if key in layouts else len(shape)
-            layouts[key] = generalise(layouts[key], page) if key in layouts else page
-            if len(layouts) == _LAYOUTS_AT_ONCE or chars >= _CHARS_AT_ONCE:
-                yield from _as_batches(layouts.items())
-                layouts, chars = {}, 0
-    yield from _as_batches(layouts.items())
-
-
-def _aligned(layouts: DataFrame) -> DataFrame:
-    """One wrapper for each host and branch. Sorted rows stream past, so only one wrapper is in memory at a time."""
-
-    def wrapper_of(rows: Iterable[dict]) -> Term:
-        alike = (map(itemgetter("wrapper"), group) for _, group in groupby(rows, itemgetter("layout")))
-        return reduce(generalise, (reduce(generalise, map(Term.from_json, documents)) for documents in alike))
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(batch.to_pylist() for batch in slices(batches, "wrapper"))
-        return _as_batches(((*key, 0), wrapper_of(group)) for key, group in groupby(rows, itemgetter("host", "branch")))
-
-    ordered = layouts.repartition("host", "branch").sortWithinPartitions("host", "branch", "layout")
-    return ordered.mapInArrow(run, _WRAPPERS)

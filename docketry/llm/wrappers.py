@@ -1,161 +1,229 @@
-"""Union-free regular expressions over page tokens, inferred by alignment (Crescenzi et al. 2001, "RoadRunner").
+"""A host's wrapper: the expression that accepts its pages, and the terms of it that hold the article.
 
-An expression is a sequence of terms. A term is a text slot, an element (its start tag, a sequence and its end tag), or
-a plain group of terms, and any term may be optional or repeated. There are no alternatives. One page is an expression
-that accepts little else, and aligning two expressions gives one that accepts the pages of both:
-
-- texts that differ make a slot variable, and a slot whose text never differs is part of the template;
-- terms that mismatch but repeat their neighbours become a repeated group;
-- terms that mismatch otherwise become optional.
+Texts that match from page to page are the constants of the expression, and texts that mismatch are its slots. The
+article is where the slots' text gathers. That is decided once for the wrapper, from all pages, so a page with a very
+short article or a very long sidebar is read like the others. Tags and class names only rule out declared furniture.
 """
 
 import json
-import zlib
-from collections.abc import Iterator
-from dataclasses import dataclass, field
-from difflib import SequenceMatcher
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
-TEXT, LINKS, GROUP = "#text", "#links", "("
+from docketry.llm.expressions import GROUP, Term, fold_repeats, matching_parts
+from docketry.llm.html_tokens import END, FURNITURE, FURNITURE_ID, HEADINGS, LINKS, MAIN, TEXT, Page, fingerprint
 
-_MAX_GROUP_TERMS = 4
+CONSTANT = "#constant"
+# The feature that every page has, so that its count is the host's size.
+ANY_PAGE = fingerprint("")
+MIN_TEMPLATE_PAGES = 3
 
+_MIN_PAGES_OF_A_MINORITY = 10
+_MIN_CONSTANT_SHARE, _MIN_ARTICLE_SHARE, _MAX_TEMPLATE_SHARE = 0.8, 0.5, 0.8
+_HEADLINE_FACTOR = 3
+_PROSE_TAGS = HEADINGS | {"p", "blockquote", "pre", "figcaption"}
+_LIST_TAGS = {"ul", "ol", "dl"}
+_LAYOUT_TAGS = {"div", "section", "table", "tbody", "tr", "td", "center", "form"}
 
-@dataclass(slots=True)
-class Term:
-    """A part of an expression. ``key`` says which terms it can be aligned with, ``shape`` what it holds as well.
 
-    A slot knows on how many ``pages`` it was filled, with how many ``chars``, and the checksum of its text as long as
-    that is ``literal``. In the expression of a single page it also holds its ``texts``, with their places on the page.
-    """
+def features_of(tokens: Sequence[tuple]) -> dict[int, int | None]:
+    """The fingerprints of a page's names and texts. With each text goes that of the nearest name around it."""
+    features, around = {ANY_PAGE: None}, [ANY_PAGE]
+    for token in tokens:
+        if token[0] == END:
+            around.pop()
+        elif token[0] == TEXT:
+            features[token[2]] = around[-1]
+        elif token[0] != LINKS:
+            around.append(_name_fingerprint(token[1]) if token[1] else around[-1])
+            features[around[-1]] = None
+    return features
 
-    key: str
-    body: list["Term"] = field(default_factory=list)
-    optional: bool = False
-    repeated: bool = False
-    pages: int = 0
-    chars: int = 0
-    literal: int | None = None
-    texts: list[tuple[int, str]] = field(default_factory=list)
-    shape: str = field(init=False)
 
-    def __post_init__(self) -> None:
-        self.shape = f"<{self.key}{''.join([term.shape for term in self.body])}>" if self.body else self.key
+def _name_fingerprint(name: str) -> int:
+    """No text begins with a space, so no name is taken for one."""
+    return fingerprint(f" {name}")
 
-    def walk(self) -> Iterator["Term"]:
-        """This term and all within it."""
-        pending = [self]
-        while pending:
-            yield (term := pending.pop())
-            pending += term.body
 
-    def to_json(self) -> str:
-        """The expression and its statistics, without texts."""
+class Template(NamedTuple):
+    """The fingerprints of the ``names`` and ``constants`` that a host's pages share. With too few pages, any name."""
+
+    names: frozenset[int] | None = None
+    constants: frozenset[int] = frozenset()
+
+    @classmethod
+    def of(cls, shared: Iterable[tuple[int, int | None, int]]) -> "Template":
+        """From a host's common ``features_of``, each with its number of distinct pages.
+
+        A text is constant if nearly all pages with the name around it have it, and they are most of the host or many.
+        """
+        shared = list(shared)
+        pages = {feature: count for feature, _, count in shared}
+        if (size := pages.get(ANY_PAGE, 1)) < MIN_TEMPLATE_PAGES:
+            return cls()
+        enough = max(MIN_TEMPLATE_PAGES, min(size // 2 + 1, _MIN_PAGES_OF_A_MINORITY))
+        texts = [(feature, pages.get(around, size)) for feature, around, _ in shared if around is not None]
+        constants = (text for text, possible in texts if pages[text] >= max(enough, _MIN_CONSTANT_SHARE * possible))
+        return cls(frozenset(feature for feature, around, _ in shared if around is None), frozenset(constants))
+
+    def expression(self, tokens: Sequence[tuple], with_blocks: bool = False) -> Term:
+        """The expression of one page. A name of its own is left out of an element's key, so it does not mismatch."""
+        keys, bodies, blocks = ["page."], [[]], 0
+        for token in tokens:
+            if token[0] == END:
+                element = Term(keys.pop(), fold_repeats(bodies.pop()))
+                bodies[-1].append(element)
+            elif token[0] in (TEXT, LINKS):
+                key = CONSTANT if token[2] in self.constants else token[0]
+                bodies[-1].append(Term(key, chars=token[1], blocks=[blocks] if with_blocks else []))
+                blocks += 1
+            else:
+                keys.append(self._key(*token))
+                bodies.append([])
+        return Term(keys[0], fold_repeats(bodies[0]))
+
+    def _key(self, tag: str, name: str, role: str) -> str:
+        if name and self.names is not None and _name_fingerprint(name) not in self.names:
+            return f"{tag}.{role.replace(FURNITURE_ID, '')}"
+        return f"{tag}.{name}{role.replace(FURNITURE_ID, FURNITURE)}"
 
-        def fields(term: Term) -> list:
-            return [term.key, term.body, term.optional, term.repeated, term.pages, term.chars, term.literal]
 
-        return json.dumps(self, default=fields, separators=(",", ":"))
+@dataclass(frozen=True)
+class Wrapper:
+    """A host's template, and the expression that the pages read with it were aligned into."""
+
+    template: Template
+    expression: Term
 
     @classmethod
-    def from_json(cls, document: str) -> "Term":
-        """Read what ``to_json`` wrote."""
+    def of_page(cls, page: Page) -> "Wrapper":
+        """The wrapper of a host that has only this page."""
+        return cls(Template(), Template().expression(page.tokens))
 
-        def build(key: str, body: list, *rest: int) -> Term:
-            return cls(key, [build(*term) for term in body], *rest)
-
-        return build(*json.loads(document))
-
-
-def as_page(root: Term) -> Term:
-    """Fill in the statistics of an expression that holds the texts of one page."""
-    for term in root.walk():
-        term.pages = 1
-        if term.texts:
-            joined = " ".join([text for _, text in term.texts])
-            term.chars, term.literal = len(joined), zlib.crc32(joined.encode())
-    return root
-
-
-def fold_repeats(terms: list[Term]) -> list[Term]:
-    """Replace each run of like terms, and then of like groups of up to four, by one repeated term."""
-    for size in range(1, _MAX_GROUP_TERMS + 1):
-        if len(terms) < 2 * size:
-            break
-        shapes, folded, first = [term.shape for term in terms], [], 0
-        while first < len(terms):
-            last = first + size
-            while shapes[last : last + size] == shapes[first : first + size]:
-                last += size
-            if last == first + size:
-                square, last = terms[first], first + 1
-            else:
-                square = _grouped(terms[first : first + size])
-                for start in range(first + size, last, size):
-                    square = generalise(square, _grouped(terms[start : start + size]))
-                square.repeated = True
-            folded.append(square)
-            first = last
-        terms = folded
-    return terms
-
-
-def generalise(left: Term, right: Term) -> Term:
-    """The term that accepts what either of two terms with one key accepts. It takes over their parts."""
-    body = []
-    for ours, theirs in _align(left.body, right.body):
-        body.append(generalise(ours, theirs) if ours and theirs else ours or theirs)
-        body[-1].optional |= not (ours and theirs)
-    left.texts += right.texts
-    quantifiers = left.optional or right.optional, left.repeated or right.repeated
-    literal = left.literal if left.literal == right.literal else None
-    return Term(left.key, body, *quantifiers, left.pages + right.pages, left.chars + right.chars, literal, left.texts)
-
-
-def apply_wrapper(wrapper: Term, page: Term) -> None:
-    """Give each term of a page the statistics of the wrapper's term that accepts it. Any others keep their own."""
-    page.pages, page.chars = wrapper.pages, wrapper.chars
-    page.literal = page.literal if page.literal == wrapper.literal else None
-    for ours, theirs in _align(wrapper.body, page.body):
-        if ours and theirs:
-            apply_wrapper(ours, theirs)
-
-
-def _grouped(terms: list[Term]) -> Term:
-    return terms[0] if len(terms) == 1 else Term(_group_key(terms), terms)
-
-
-def _group_key(terms: list[Term]) -> str:
-    return f"{GROUP}{' '.join([term.key for term in terms])})"
-
-
-def _with_groups_of(other: list[Term], terms: list[Term]) -> list[Term]:
-    """Bracket the terms that occur once here and as a repeated group on the other side, so that the two can meet."""
-    wanted = {term.key for term in other if term.key.startswith(GROUP)}
-    if not wanted:
-        return terms
-    regrouped, first = [], 0
-    while first < len(terms):
-        size = next((n for n in range(2, _MAX_GROUP_TERMS + 1) if _group_key(terms[first : first + n]) in wanted), 1)
-        regrouped.append(_grouped(terms[first : first + size]))
-        first += size
-    return regrouped
-
-
-def _align(left: list[Term], right: list[Term]) -> Iterator[tuple[Term | None, Term | None]]:
-    """Both sequences in order, paired where they match: terms of equal shape, and between those terms of equal key."""
-    if [term.key for term in left] == [term.key for term in right]:
-        return zip(left, right, strict=True)
-    return _pairs(_with_groups_of(right, left), _with_groups_of(left, right), "shape", "key")
-
-
-def _pairs(left: list[Term], right: list[Term], *criteria: str) -> Iterator[tuple[Term | None, Term | None]]:
-    if not (left and right and criteria):
-        yield from [*((term, None) for term in left), *((None, term) for term in right)]
-        return
-    ours, theirs = ([getattr(term, criteria[0]) for term in side] for side in (left, right))
-    left_done = right_done = 0
-    # By default the matcher would pass over the frequent terms of a long sequence.
-    for at_left, at_right, size in SequenceMatcher(None, ours, theirs, autojunk=False).get_matching_blocks():
-        yield from _pairs(left[left_done:at_left], right[right_done:at_right], *criteria[1:])
-        left_done, right_done = at_left + size, at_right + size
-        yield from zip(left[at_left:left_done], right[at_right:right_done], strict=True)
+    def to_json(self) -> str:
+        """The wrapper with its statistics."""
+        shared = [None if found is None else sorted(found) for found in self.template]
+        return json.dumps([*shared, self.expression.flattened()], separators=(",", ":"))
+
+    @classmethod
+    def from_json(cls, document: str) -> "Wrapper":
+        """Read what ``to_json`` wrote."""
+        *shared, terms = json.loads(document)
+        return cls(Template(*(None if own is None else frozenset(own) for own in shared)), Term.unflattened(terms))
+
+    @cached_property
+    def data_keys(self) -> tuple[str, ...]:
+        """Where not even a headline varies and next to nothing else, the constants are one much-copied article."""
+        varying, both = (_Survey(self.expression, keys).of[self.expression] for keys in ((TEXT,), (TEXT, CONSTANT)))
+        is_copied = not varying.headlines and both.weight - varying.weight > _MAX_TEMPLATE_SHARE * both.weight
+        return (TEXT, CONSTANT) if is_copied else (TEXT,)
+
+    @cached_property
+    def content(self) -> frozenset[Term]:
+        """The terms that hold the article."""
+        return frozenset(_Survey(self.expression, self.data_keys).article())
+
+    def text_of(self, page: Page) -> str:
+        """The texts with which a page fills the ``content``, joined by single spaces.
+
+        If the content is optional and the page lacks it, the page has another layout. Its article is then chosen among
+        the terms that it does fill, by what they usually hold.
+        """
+        own = self.template.expression(page.tokens, with_blocks=True)
+        filled, matched = [], [(self.expression, own)]
+        for ours, theirs in matched:
+            theirs.pages, theirs.times, theirs.chars = ours.pages, ours.times, ours.chars
+            if ours in self.content:
+                filled.append(theirs)
+            elif ours.body:
+                matched += matching_parts(ours, theirs)
+        survey = _Survey(own, self.data_keys)
+        blocks = sorted(survey.blocks(filled)) or sorted(survey.blocks(survey.article()))
+        return " ".join([page.texts[block] for block in blocks])
+
+
+class _Facts(NamedTuple):
+    """What a term holds on a page that has it: characters of data, those of one record of each list, and landmarks."""
+
+    weight: float = 0
+    single: float = 0
+    headlines: int = 0
+    declared: int = 0
+    mains: int = 0
+
+
+class _Survey:
+    """The facts ``of`` every term of an expression, given the keys of the texts that count as data."""
+
+    def __init__(self, root: Term, data_keys: tuple[str, ...]) -> None:
+        self.root, self.data_keys, self.furniture = root, data_keys, set()
+        upwards = root.walk()[::-1]
+        self._measure(upwards)
+        self.furniture = {term for term in upwards if term.key.endswith(FURNITURE) and not self._frames_page(term)}
+        if self.furniture:
+            self._measure(upwards)
+
+    def article(self) -> list[Term]:
+        """Descend to the declared article, or else through the layout for as long as one box stands out.
+
+        Optional parts that most pages lack have no say. A headline just above the way down belongs to the article.
+        """
+        term, headlines = self.root, []
+        while term.tag != "article" and (parts := [part for part in term.body if self.of[part].weight]):
+            parts = [part for part in parts if not part.optional or 2 * part.pages > term.pages] or parts
+            declared = [part for part in parts if self.of[part].declared]
+            headed = [part for part in declared if self.of[part].headlines]
+            best = max(headed or declared or parts, key=self._prominence)
+            if not declared and (term.key.endswith(MAIN) or not self._stands_out(best, parts)):
+                break
+            headlines = [part for part in parts[: parts.index(best)] if self.of[part].headlines][-1:] or headlines
+            term = best
+        above = [] if self.of[term].headlines else [inner for part in headlines for inner in part.walk()]
+        return [*[inner for inner in above if inner.tag == "h1"][:1], term]
+
+    def blocks(self, terms: list[Term]) -> Iterator[int]:
+        """The blocks of data within some terms. Text that is mostly links is a menu, except in prose or among text."""
+        pending = [(term, False) for term in terms]
+        for term, in_prose in pending:
+            if term.key in self.data_keys or term.key == LINKS and in_prose:
+                yield from term.blocks
+            elif term.body:
+                in_prose = in_prose or term.tag in _PROSE_TAGS or term.tag in _LIST_TAGS and self.of[term].weight > 0
+                pending += [(part, in_prose) for part in term.body if part not in self.furniture]
+
+    def _measure(self, upwards: list[Term]) -> None:
+        self.of: dict[Term, _Facts] = {}
+        for term in upwards:
+            if term in self.furniture or not term.body:
+                weight = term.chars / term.pages if term.key in self.data_keys else 0
+                self.of[term] = _Facts(weight, weight)
+                continue
+            weight = single = headlines = declared = mains = 0
+            for part in term.body:
+                facts, share = self.of[part], part.pages / term.pages if part.optional else 1
+                weight, single = weight + share * facts.weight, single + share * facts.single
+                headlines, declared, mains = headlines + facts.headlines, declared + facts.declared, mains + facts.mains
+            tag = term.tag
+            if term.repeated and (len(term.body) > 1 or tag == "li") and not tag.startswith(GROUP):
+                single *= term.pages / term.times
+            headlines, declared = headlines + (tag == "h1" and weight > 0), declared + term.key.endswith(MAIN)
+            self.of[term] = _Facts(weight, single, headlines, declared, mains + (tag == "main"))
+
+    def _frames_page(self, term: Term) -> bool:
+        """Whether declared furniture is wrapped around the main part, or around most text with its landmarks."""
+        inside, page = self.of[term], self.of[self.root]
+        is_frame = (term.tag in _LAYOUT_TAGS or term.tag == "article") and 2 * inside.weight > page.weight
+        has_landmarks = inside.headlines or not page.headlines and 0 < inside.declared == page.declared
+        return bool(inside.mains or is_frame and has_landmarks)
+
+    def _prominence(self, term: Term) -> float:
+        """A thread of comments or a column of teasers counts as one of its records, however long it is."""
+        return self.of[term].single * (_HEADLINE_FACTOR if self.of[term].headlines else 1)
+
+    def _stands_out(self, best: Term, parts: list[Term]) -> bool:
+        others = [part for part in parts if part is not best and part.tag != "h1"]
+        in_series = best.key not in ("div.", "td.", "tr.") and any(part.key == best.key for part in others)
+        beside_prose = any(part.tag in _PROSE_TAGS or not part.body or part.key.startswith(GROUP) for part in others)
+        leads = self._prominence(best) >= _MIN_ARTICLE_SHARE * sum(map(self._prominence, parts))
+        return best.tag in _LAYOUT_TAGS and leads and not in_series and not beside_prose

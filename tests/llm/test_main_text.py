@@ -2,15 +2,19 @@
 
 import random
 import re
-from functools import reduce
+from functools import cache, reduce
+from itertools import pairwise
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from docketry.llm import queries
-from docketry.llm.html_tokens import read_page, tag_of
-from docketry.llm.main_text import article_text, extract_main_text, infer_wrappers
+from docketry.llm import main_text, queries
+from docketry.llm.expressions import GROUP, Term, common_subsequence, generalise
+from docketry.llm.html_tokens import TEXT, read_page
+from docketry.llm.main_text import extract_main_text, infer_wrappers, page_text
 from docketry.llm.tables import SCHEMAS
-from docketry.llm.wrappers import GROUP, TEXT, Term, generalise
+from docketry.llm.wrappers import Template, Wrapper
 from docketry.operators import joins
 from docketry.session import small_frame
 from tests.llm.brute_force import article_element_text
@@ -29,21 +33,78 @@ SINGLE_PAGES = {
     ),
     "<form id=page><div class=cookieNotice>Hi</div><h1>Head</h1><table><tr><td>one<td>two</table>": "Head one two",
     "<div><a href=1>Home</a></div><div><h2>Head</h2><p>Much longer body</div><div>aside</div>": "Head Much longer body",
+    "<div class=content-sidebar-wrap><article><h2>Head</h2><p>Body</article><div class=sidebar>No</div>": "Head Body",
+    "<div class=sidebar-wrap><article><h2>Head</h2><p>Body</article><div class=sidebar>No</div>": "Head Body",
+    "<h1>Head</h1><article class='post comments-open'><p>Body<section id=binary-search>Halve": "Head Body Halve",
+    "<p>closed at <span class=share-price>41 dollars</span> <i class=share>today</i>": "closed at 41 dollars today",
+    "<div class=a>first</div><div class=b>equal</div>": "first",
+    **{"<div>" * depth + "<form><main><article><p>Body</article><div>Box</div>": "Body" for depth in (0, 59, 5000)},
     "<div>x " * 5000 + "<nav>menu": " ".join("x" * 5000),
     "<p>many" * 20_000 + "<a href='" + "<" * 50_000: " ".join(["many"] * 20_000),
 }
 
 
 def as_regex(term):
-    body = "".join(map(as_regex, term.body))
-    plain = term.key.startswith(GROUP) or tag_of(term) == "page"
-    inner = "x" if term.key == TEXT else body if plain else f"<{tag_of(term)}>{body}</{tag_of(term)}>"
+    body = ("({})+" if term.mixed else "{}").format("".join(map(as_regex, term.body)))
+    plain = term.key.startswith(GROUP) or term.tag == "page"
+    inner = "x" if term.key == TEXT else body if plain else f"<{term.tag}>{body}</{term.tag}>"
     quantifier = ["", "?", "+", "*"][term.optional + 2 * term.repeated]
     return f"({inner}){quantifier}" if quantifier else inner
 
 
+def expression_of(markup):
+    return Template().expression(read_page(markup).tokens)
+
+
 def wrapper_regex(markups):
-    return as_regex(reduce(generalise, map(read_page, markups)))
+    return as_regex(reduce(generalise, map(expression_of, markups)))
+
+
+def words(seed, count):
+    return " ".join(prose(seed, count).split())
+
+
+def texts_of(spark, markups, wrappers=None):
+    rows = [(number, "https://site.example/", markup) for number, markup in enumerate(markups)]
+    texts = extract_main_text(small_frame(spark, rows, SCHEMAS["pages"]), wrappers)
+    return [row.text for row in sorted(texts.collect())]
+
+
+def plain_page(number):
+    """A page of boxes with meaningless names, and its article. Some have more comments or teasers than article."""
+    draw = random.Random(number)
+    article = [f"Title {number}", *(words(draw.random(), draw.choice([3, 60])) for _ in range(draw.randint(1, 4)))]
+    body = f"<h1>{article[0]}</h1>" + "".join(f"<p>{text}</p>" for text in article[1:])
+    comments = [f"<div class=c><p class=d>Reader {draw.random()}<p>{words(draw.random(), 25)}</div>" for _ in range(9)]
+    boxes = {
+        "k": "We moved house!" * (number % 3 == 0),
+        "m": "<a href=/>Home</a> <a href=/about>About</a>",
+        "q": body + "<p>Please subscribe</p>" * (number != 5),
+        "w": f"<p>{words(draw.random(), 30)}</p>",
+        "x": "".join(comments[: draw.randrange(10)]),
+        "z": f"<p>{words(0, 300)}</p>",
+    }
+    return "".join(f"<div class={name}>{content}</div>" for name, content in boxes.items()), " ".join(article)
+
+
+@settings(max_examples=300, deadline=None, derandomize=True)
+@given(st.text("abc", max_size=12), st.text("abc", max_size=12))
+def test_common_subsequence_is_a_longest_one(left, right):
+    @cache
+    def longest(a, b):
+        if not (a and b):
+            return 0
+        return longest(a[1:], b[1:]) + 1 if a[0] == b[0] else max(longest(a[1:], b), longest(a, b[1:]))
+
+    found = common_subsequence(left, right)
+    assert len(found) == longest(left, right) and all(left[i] == right[j] for i, j in found)
+    assert all(i < next_i and j < next_j for (i, j), (next_i, next_j) in pairwise(found))
+
+
+@pytest.mark.parametrize("tags", ["h2 p", "h2 h3 h4 p pre", "h2 p pre h2 pre p h3 h4 h3 h5 h4 h5"])
+def test_records_of_any_number_of_blocks_fold(tags):
+    record = "".join(f"<{tag}>x</{tag}>" for tag in tags.split())
+    assert wrapper_regex([f"<h1>x</h1>{record * 50}"]) == f"<h1>x</h1>({record})+"
 
 
 def test_mismatches_become_optional_and_repeated_groups():
@@ -52,6 +113,12 @@ def test_mismatches_become_optional_and_repeated_groups():
     assert wrapper_regex(pages) == f"<h1>x</h1>(<h2>x</h2>)?<dl>({entry})+</dl>(<p>x</p>)+"
 
 
+def test_blocks_in_ever_new_orders_become_one_repeated_group_of_optional_terms():
+    draw = random.Random(0)
+    pages = ["".join(f"<{tag}>x</{tag}>" for tag in draw.choices(["h2", "p", "pre"], k=12)) for _ in range(300)]
+    assert re.fullmatch(r"\((\(<(\w+)>x</\2>\)[?*]){3}\)\+", wrapper_regex(pages))
+
+
 def test_wrapper_accepts_every_page_it_was_inferred_from():
     draw = random.Random(0)
 
@@ -65,12 +132,12 @@ def test_wrapper_accepts_every_page_it_was_inferred_from():
 
 @pytest.mark.parametrize("markup", SINGLE_PAGES, ids=range(len(SINGLE_PAGES)))
 def test_page_without_a_wrapper(markup):
-    assert article_text(read_page(markup)) == SINGLE_PAGES[markup]
+    assert page_text(markup) == SINGLE_PAGES[markup]
 
 
 def test_only_the_wrapper_tells_template_text_and_the_usual_place_of_the_article(spark, monkeypatch):
     def page(number, article):
-        box = f"<div><h1>Title {number}</h1><pre>{article}</pre><p>Please subscribe</p></div>"
+        box = f"<div><h1>Title {number}</h1><p>{article}</p><p>Please subscribe</p></div>"
         return number, f"https://user@Site.example:8{number}/{number}", f"{box}<section>{prose(-number, 20)}</section>"
 
     articles = ["Short.", *(" ".join(prose(number, 80).split()) for number in range(1, 9))]
@@ -79,7 +146,7 @@ def test_only_the_wrapper_tells_template_text_and_the_usual_place_of_the_article
     pages = small_frame(spark, rows, SCHEMAS["pages"])
     expected = [(number, f"Title {number} {article}") for number, article in enumerate(articles)]
     expected += [(number, "The same article") for number in range(20, 25)]
-    assert "subscribe" in article_text(read_page(rows[1][2])) and "Short" not in article_text(read_page(rows[0][2]))
+    assert "subscribe" in page_text(rows[1][2]) and "Short" not in page_text(rows[0][2])
     assert_same_rows(extract_main_text(pages, keep=["page_id"]).collect(), expected)
 
     assert_same_rows(infer_wrappers(pages.repartition(3)).collect(), infer_wrappers(pages.coalesce(1)).collect())
@@ -87,12 +154,55 @@ def test_only_the_wrapper_tells_template_text_and_the_usual_place_of_the_article
     assert_same_rows(extract_main_text(pages, keep=["page_id"]).collect(), expected)
 
 
+def test_articles_among_boxes_with_meaningless_names_are_found_by_the_wrapper_alone(spark):
+    markups, articles = zip(*map(plain_page, range(30)), strict=True)
+    assert texts_of(spark, markups) == list(articles)
+    without = texts_of(spark, markups, small_frame(spark, [], "host string, wrapper string"))
+    assert sum(map(str.__eq__, without, articles)) <= 1
+
+
+def test_a_host_may_have_several_layouts(spark):
+    markups, articles = map(list, zip(*map(plain_page, range(30)), strict=True))
+    for number in range(12):
+        articles.append(words(number, 50))
+        markups.append(f"<div class=e>{words(-1 - number, 9)}</div><div class=f><p>{articles[-1]}<p>Free delivery")
+    assert texts_of(spark, markups) == articles
+
+
+def test_copies_of_a_page_do_not_turn_its_text_into_template(spark):
+    articles = [f"<h1>Title {number}</h1><p>{words(number, 200)}</p>" for number in range(4)]
+    articles[0] += "<h2>Subheading</h2><blockquote>Quotation</blockquote>"
+    markups = [f"<article>{article}</article>" for article in articles]
+    markups += [markups[0]] * 20 + [f"{markups[0]}<div>Visitor {number}</div>" for number in range(2)]
+    assert texts_of(spark, markups) == list(map(article_element_text, markups))
+
+
+def test_wrapper_stops_growing_although_every_page_has_its_own_ids_and_order(spark, monkeypatch):
+    def page(number):
+        draw = random.Random(number)
+        blocks = [(draw.choice(["p", "p", "h2", "pre"]), f"Block {n} of {number}") for n in range(draw.randint(1, 20))]
+        body = "".join(f"<{tag} id={''.join(draw.choices('bcdfgklmn', k=9))}>{text}</{tag}>" for tag, text in blocks)
+        host = "few" if number < 200 else "many"
+        markup = f"<div class=a>{host}</div><div class=b>{body}<p>Please subscribe</div>"
+        return (number, f"https://{host}/", markup), (number, " ".join(text for _, text in blocks))
+
+    rows, expected = zip(*map(page, range(2000)), strict=True)
+    monkeypatch.setattr(main_text, "FAN_IN", 3)
+    monkeypatch.setattr(main_text, "PAGES_PER_BRANCH", 200)
+    pages = small_frame(spark, rows, SCHEMAS["pages"])
+    wrappers = infer_wrappers(pages)
+    found = {host: Wrapper.from_json(document).expression for host, document in wrappers.collect()}
+    assert (found["few"].pages, found["many"].pages) == (200, 1800)
+    assert len(found["many"].walk()) == len(found["few"].walk()) < 20
+    assert_same_rows(extract_main_text(pages, wrappers, keep=["page_id"]).collect(), expected)
+
+
 @pytest.mark.parametrize(("count", "menus", "shared"), [(6, 1200, True), (60, 40, False)], ids=["long", "varied"])
-def test_every_page_of_a_host_with_a_large_wrapper_counts(spark, monkeypatch, count, menus, shared):
+def test_every_page_of_a_host_with_very_many_names_counts(spark, monkeypatch, count, menus, shared):
     def page(number):
         draw = random.Random(0 if shared else number)
         menu = "".join(f"<div class={''.join(draw.choices('bcdfgklmn', k=12))}>Go</div>" for _ in range(menus))
-        box = f"<div><h1>Title {number}</h1><pre>{articles[number]}</pre><p>Please subscribe</p></div>"
+        box = f"<div><h1>Title {number}</h1><p>{articles[number]}</p><p>Please subscribe</p></div>"
         return number, f"https://site.example/{number}", f"<nav>{menu}</nav>{box}"
 
     articles = [" ".join(prose(number, 40).split()) for number in range(count)]
@@ -102,8 +212,8 @@ def test_every_page_of_a_host_with_a_large_wrapper_counts(spark, monkeypatch, co
 
     wrappers = infer_wrappers(pages.coalesce(1)).collect()
     assert_same_rows(infer_wrappers(pages.repartition(3)).collect(), wrappers)
-    wrapper = Term.from_json(wrappers[0].wrapper)
-    assert wrapper.pages == count and len(wrapper.shape) > 20_000
+    expression = Wrapper.from_json(wrappers[0].wrapper).expression
+    assert expression.pages == count and len(expression.body[0].body) == (menus if shared else 1)
 
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     stranger = small_frame(spark, [(-1, "https://unknown.example/", page(0)[2])], SCHEMAS["pages"])
@@ -115,8 +225,8 @@ def test_every_page_of_a_host_with_a_large_wrapper_counts(spark, monkeypatch, co
 def test_long_sequences_of_few_kinds_of_blocks_are_aligned():
     tags = random.Random(0).choices(["div", "section", "pre", "h2", "h3", "h4"], k=600)
     blocks = "".join(f"<{tag}>x</{tag}>" for tag in tags)
-    plain = [term for term in read_page(blocks).body if not term.key.startswith(GROUP)]
-    left, right = (Term.from_json(Term("page.", body).to_json()) for body in (plain, [Term("h1."), *plain]))
+    plain = [term for term in expression_of(blocks).body if not term.key.startswith(GROUP)]
+    left, right = (Term.unflattened(Term("page.", body).flattened()) for body in (plain, [Term("h1."), *plain]))
     assert [term.optional for term in generalise(left, right).body] == [True] + [False] * len(plain)
 
 
