@@ -1,20 +1,55 @@
 """A linear-chain conditional random field with two labels (Lafferty et al. 2001): 0 is content, 1 is boilerplate."""
 
+from collections import deque
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 
-_MAX_STEPS = 200
-_MIN_GAIN = 1e-3
+from docketry.llm.batches import offsets_of
+
+_MAX_STEPS = 150
+_MIN_RELATIVE_GAIN = 1e-5
+_REMEMBERED_STEPS = 10
+_USUAL_DOUBT = 0.01
+
+
+class Observations(NamedTuple):
+    """Consecutive lines: a row of ``features`` for each, its number of words, and the hash buckets of all words."""
+
+    features: np.ndarray
+    sizes: np.ndarray
+    buckets: np.ndarray
+
+    def scores(self, weights: np.ndarray, word_weights: np.ndarray) -> np.ndarray:
+        """Each line's weighted features. Its words count as a vector of length one, so long lines do not dominate."""
+        scores = np.einsum("lf,f->l", self.features, weights)
+        if len(word_weights) and len(self.sizes):
+            scores += np.add.reduceat(word_weights[self.buckets], offsets_of(self.sizes)[:-1]) / np.sqrt(self.sizes)
+        return scores
 
 
 @dataclass(frozen=True)
 class LineModel:
-    """A labelling scores ``weights`` times the features of each boilerplate line, plus its ``transitions``."""
+    """A labelling scores the ``weights`` and ``word_weights`` of each boilerplate line, plus its ``transitions``.
+
+    A text is worth keeping if ``min_content_share`` of it is labelled as content.
+    """
 
     weights: tuple[float, ...]
     transitions: tuple[tuple[float, float], tuple[float, float]]
+    word_weights: tuple[float, ...] = ()
+    min_content_share: float = 0.5
+
+    @cached_property
+    def _arrays(self) -> tuple[np.ndarray, np.ndarray]:
+        return np.array(self.weights), np.array(self.word_weights)
+
+    def emissions(self, lines: Observations) -> np.ndarray:
+        """How much each line speaks for boilerplate on its own."""
+        return lines.scores(*self._arrays)
 
     def viterbi(self, emissions: Sequence[float]) -> list[bool]:
         """The best labelling of lines, given each one's weighted features. Content wins a tie."""
@@ -31,24 +66,38 @@ class LineModel:
             labels.append(origin[labels[-1]])
         return labels[::-1]
 
-    def fitted(self, features: np.ndarray, labels: np.ndarray, prior_strength: float = 1.0) -> "LineModel":
-        """The likeliest model for sequences of equal length, under a Gaussian prior centred on this one.
+    def fitted(
+        self, lines: Observations, labels: np.ndarray, lengths: np.ndarray, buckets: int, prior_strength: float = 0.3
+    ) -> "LineModel":
+        """The likeliest model for consecutive sequences of some ``lengths``, with weights for so many word ``buckets``.
 
-        ``features`` is indexed by sequence, line and feature, and ``labels`` by sequence and line.
+        A Gaussian prior is centred on this model's weights and transitions, and on no weight for any word.
         """
-        prior = np.concatenate([self.weights, np.ravel(self.transitions)])
-        steps = np.bincount((2 * labels[:, :-1] + labels[:, 1:]).ravel(), minlength=4)
-        observed = np.concatenate([np.einsum("sl,slf->f", labels, features), steps])
+        prior = np.concatenate([self.weights, np.ravel(self.transitions), np.zeros(buckets)])
+        starts = offsets_of(lengths)
+        by_length = [starts[:-1][lengths == length, None] + np.arange(length) for length in np.unique(lengths)]
+        followed = np.delete(np.arange(len(labels)), starts[1:] - 1)
+        seen_steps = np.bincount(2 * labels[followed] + labels[followed + 1], minlength=4)
+        borders = len(self.weights), len(self.weights) + 4
 
         def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-            weights, transitions, shift = parameters[:-4], parameters[-4:].reshape(2, 2), parameters - prior
-            total, marginals, expected_steps = forward_backward(features @ weights, transitions)
-            expected = np.concatenate([np.einsum("sl,slf->f", marginals, features), expected_steps.ravel()])
-            value = total - observed @ parameters + prior_strength * (shift @ shift) / 2
-            return value, expected - observed + prior_strength * shift
+            (weights, transitions, word_weights), shift = np.split(parameters, borders), parameters - prior
+            emissions, surplus, surplus_steps = lines.scores(weights, word_weights), -1.0 * labels, -1.0 * seen_steps
+            value = prior_strength * _dot(shift, shift) / 2 - _dot(emissions, labels) - transitions @ seen_steps
+            for places in by_length:
+                total, marginals, steps = forward_backward(emissions[places], transitions.reshape(2, 2))
+                value, surplus_steps = value + total, surplus_steps + steps.ravel()
+                surplus[places] += marginals
+            per_word = np.bincount(lines.buckets, np.repeat(surplus / np.sqrt(lines.sizes), lines.sizes), buckets)
+            per_feature = np.einsum("l,lf->f", surplus, lines.features)
+            return value, np.concatenate([per_feature, surplus_steps, per_word]) + prior_strength * shift
 
-        *weights, stay, enter, leave, remain = _minimum(loss, prior).tolist()
-        return LineModel(tuple(weights), ((stay, enter), (leave, remain)))
+        # The loss bends far more along features that most lines have than along rare words.
+        word_uses = np.bincount(lines.buckets, np.repeat(1 / lines.sizes, lines.sizes), buckets)
+        uses = np.concatenate([(lines.features**2).sum(axis=0), seen_steps, word_uses])
+        best = _minimum(loss, prior, 1 / (prior_strength + _USUAL_DOUBT * uses))
+        weights, transitions, word_weights = (tuple(part.tolist()) for part in np.split(best, borders))
+        return replace(self, weights=weights, transitions=(transitions[:2], transitions[2:]), word_weights=word_weights)
 
 
 def forward_backward(emissions: np.ndarray, transitions: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
@@ -63,19 +112,29 @@ def forward_backward(emissions: np.ndarray, transitions: np.ndarray) -> tuple[fl
     return totals.sum(), np.exp((forward + backward)[:, 1] - totals).T, np.exp(steps).sum(axis=(0, 3))
 
 
-def _minimum(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
-    """Minimise a strictly convex function by BFGS with backtracking."""
-    (value, gradient), identity = loss(point), np.eye(len(point))
-    inverse = identity
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    """A matrix product would start threads, which on a busy machine costs far more than these short sums."""
+    return np.einsum("i,i->", left, right)
+
+
+def _minimum(loss: Callable[[np.ndarray], tuple], point: np.ndarray, scales: np.ndarray) -> np.ndarray:
+    """Minimise a strictly convex function by limited-memory BFGS, given a guess at each coordinate's step size."""
+    (value, gradient), history = loss(point), deque(maxlen=_REMEMBERED_STEPS)
     for _ in range(_MAX_STEPS):
-        step = -inverse @ gradient
-        if -gradient @ step < _MIN_GAIN:
+        step, factors = -gradient, []
+        for moved, change, bend in reversed(history):
+            factors.append(_dot(moved, step) / bend)
+            step -= factors[-1] * change
+        step *= scales
+        if history:
+            _, change, bend = history[-1]
+            step *= bend / _dot(change, scales * change)
+        for moved, change, bend in history:
+            step += (factors.pop() - _dot(change, step) / bend) * moved
+        if (gain := -_dot(gradient, step)) < _MIN_RELATIVE_GAIN * max(value, 1):
             break
-        step /= max(1.0, np.abs(step).max())
-        while (trial := loss(point + step))[0] > value + 1e-4 * gradient @ step:
+        while (trial := loss(point + step))[0] > value - 1e-4 * gain:
             step /= 2
-        change = trial[1] - gradient
-        correction = identity - np.outer(step, change) / (step @ change)
-        inverse = correction @ inverse @ correction.T + np.outer(step, step) / (step @ change)
+        history.append((step, change := trial[1] - gradient, _dot(step, change)))
         point, (value, gradient) = point + step, trial
     return point

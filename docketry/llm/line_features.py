@@ -1,12 +1,13 @@
 """The lines of a slice of texts, with the features that tell content from boilerplate and each text's base counts."""
 
 from dataclasses import dataclass
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from docketry.llm.words import Words
+from docketry.llm.words import Words, hashes_of
 
 # Each feature of a line, from 0 to 1, with how much it speaks for boilerplate before any training.
 PRIOR_WEIGHTS = {
@@ -25,13 +26,15 @@ PRIOR_WEIGHTS = {
     "notice": 6.0,
 }
 REPEAT_WINDOW = 5
+WORD_BUCKETS = 2**16
 
 _SYMBOL = r"[#*$%&|<>]"
+# A first guess at notices, for where there are no labels. Training learns those of any language from their words.
 _NOTICE = (
     r"(?i)all rights reserved|©|(licensed|released) under|privacy policy|terms of (use|service)"
     r"|(uses?|accept( all)?) cookies|enable javascript|subscribe to|skip to (main )?content"
 )
-_MAX_NOTICE_WORDS = 20
+_WORDS_PER_NOTICE = 20
 _LONG_LINE_WORDS, _LONG_WORD_CHARS = 30, 12
 
 
@@ -39,6 +42,7 @@ _LONG_LINE_WORDS, _LONG_WORD_CHARS = 30, 12
 class Lines:
     """The lines that have a word: each one's text, its number there, its characters in words, and its features.
 
+    ``contents`` are the lines themselves, and ``buckets`` the hashes of their words, of which each has ``sizes``.
     ``counts`` holds, for each text, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``.
     """
 
@@ -46,6 +50,9 @@ class Lines:
     numbers: np.ndarray
     chars: np.ndarray
     features: np.ndarray
+    contents: pa.Array
+    sizes: np.ndarray
+    buckets: np.ndarray
     counts: dict[str, np.ndarray]
 
     @classmethod
@@ -83,13 +90,15 @@ class Lines:
             "repeated_words": per_line["n_repeat_words"] / sizes,
             "repeated_line": per_line["n_dup_lines"],
             "ends_sentence": matching(lines, r"""[.?…。]["')»”]?\s*$"""),
-            "notice": matching(pc.if_else(words.counts <= _MAX_NOTICE_WORDS, lines, ""), _NOTICE),
+            "notice": np.minimum(_WORDS_PER_NOTICE * pc.count_substring_regex(lines, _NOTICE).to_numpy() / sizes, 1),
         }
         counts = {name: np.bincount(owners, values, len(texts)).astype(np.int64) for name, values in per_line.items()}
         filled = np.flatnonzero(words.counts)
         numbers = filled - np.searchsorted(owners, owners[filled])
         matrix = np.column_stack([features[name] for name in PRIOR_WEIGHTS])
-        return cls(owners[filled], numbers, per_line["word_chars"][filled], matrix[filled], counts)
+        buckets = hashes_of(pc.utf8_trim(pc.utf8_lower(words.vocabulary), punctuation)) % WORD_BUCKETS
+        wording = lines.take(filled), sizes[filled], buckets.astype(np.int32)[words.codes]
+        return cls(owners[filled], numbers, per_line["word_chars"][filled], matrix[filled], *wording, counts)
 
     def feature(self, name: str) -> np.ndarray:
         """One feature of every line."""

@@ -1,17 +1,21 @@
 """Quality rules: two fixed tests, and the share of a text that a line labeller takes for content."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import replace
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.llm.batches import map_rows, offsets_of, slices, text_of
+from docketry.llm.batches import group_starts, map_rows, offsets_of, once_per_worker, slices, text_of
 from docketry.llm.examples import labelled_sample
-from docketry.llm.line_crf import LineModel
-from docketry.llm.line_features import PRIOR_WEIGHTS, Lines
+from docketry.llm.line_crf import LineModel, Observations
+from docketry.llm.line_features import PRIOR_WEIGHTS, WORD_BUCKETS, Lines
+from docketry.llm.words import hashes_of
+from docketry.sources.folder import Folder
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -19,14 +23,16 @@ UNTRAINED_MODEL = LineModel(tuple(PRIOR_WEIGHTS.values()), ((0.0, -1.0), (-1.0,
 
 _RESULTS = """n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
               base_failed boolean, kept boolean, content_share double, boilerplate_lines array<int>"""
-_RUN_LINES, _SEQUENCE_LINES = 4, 16
+_SAMPLED_LINES = """doc bigint, good boolean, line bigint, content bigint, chars double, repeats boolean,
+                    features array<double>, buckets array<int>"""
+_RUN_LINES = 16
 
 
 def assess_quality(
     docs: DataFrame,
     model: LineModel = UNTRAINED_MODEL,
     *,
-    min_content_share: float = 0.5,
+    min_content_share: float | None = None,
     text_column: str = "text",
     keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
@@ -35,28 +41,34 @@ def assess_quality(
     The counts are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines equal to an earlier one) and
     ``n_repeat_words`` (words in five-word windows that occur twice or more). ``base_failed`` marks texts of under ten
     words or with over a fifth of them repeated. Any other text is kept if its ``content_share``, by characters in
-    words, reaches ``min_content_share``. ``boilerplate_lines`` are numbered from 0; blank lines get no label.
+    words, reaches ``min_content_share``, by default the model's. ``boilerplate_lines`` are numbered from 0; blank lines
+    get no label, and content wins a tie.
 
     A null or blank text has counts and a share of 0 and is not kept, and long texts are labelled whole. Rows are judged
     one by one, repeated ones too, and no rows give no rows. A result replaces a kept column of its name. Nothing is
     shuffled.
     """
+    shared = once_per_worker(docs.sparkSession, lambda: model)
+    least = model.min_content_share if min_content_share is None else min_content_share
 
     def assess(texts: pa.Array) -> tuple:
-        lines = Lines.of(texts)
-        counts, emissions = lines.counts, (lines.features @ np.array(model.weights)).tolist()
+        lines, labeller = Lines.of(texts), shared()
+        counts = lines.counts
+        emissions = labeller.emissions(Observations(lines.features, lines.sizes, lines.buckets)).tolist()
         borders = offsets_of(np.bincount(lines.owners, minlength=len(texts))).tolist()
-        labels = chain.from_iterable(model.viterbi(emissions[first:last]) for first, last in pairwise(borders))
+        labels = chain.from_iterable(labeller.viterbi(emissions[first:last]) for first, last in pairwise(borders))
         boilerplate = np.fromiter(labels, bool, len(emissions))
         share = np.bincount(lines.owners, lines.chars * ~boilerplate, len(texts)) / np.maximum(counts["word_chars"], 1)
         offsets = offsets_of(np.bincount(lines.owners[boilerplate], minlength=len(texts)))
         numbers, failed = pa.ListArray.from_arrays(offsets, lines.numbers[boilerplate]), _fail_base_rules(lines)
-        return *counts.values(), failed, ~failed & (share >= min_content_share), share, numbers
+        return *counts.values(), failed, ~failed & (share >= least), share, numbers
 
     return map_rows(docs, assess, [text_of(text_column)], _RESULTS, keep)
 
 
-def drop_low_quality(docs: DataFrame, model: LineModel = UNTRAINED_MODEL, min_content_share: float = 0.5) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: LineModel = UNTRAINED_MODEL, min_content_share: float | None = None
+) -> DataFrame:
     """The rows that ``assess_quality`` keeps, unchanged and with all their columns."""
     rows = docs.selectExpr("struct(*) AS document", "text")
     assessed = assess_quality(rows, model, min_content_share=min_content_share, keep=["document"])
@@ -64,34 +76,67 @@ def drop_low_quality(docs: DataFrame, model: LineModel = UNTRAINED_MODEL, min_co
 
 
 def fit_line_model(
-    docs: DataFrame, labels: DataFrame, *, max_documents: int = 5_000, max_lines: int = 30_000
+    docs: DataFrame, labels: DataFrame, *, max_documents: int = 5_000, max_lines: int = 30_000, min_holders: int = 3
 ) -> LineModel:
     """Fit the line labeller on at most ``max_lines`` lines of at most ``max_documents`` documents with a ``quality``.
 
     Labels are per document, so the lines of a bad one (0) stand for boilerplate, and those of a good one (1) for
-    content, unless they are notices or repeats. Documents that fail the fixed tests teach nothing about their lines.
-    Short runs of lines from different documents are shuffled together, so that the sequences change labels as mixed
-    pages do. Unless both labels occur, the result is ``UNTRAINED_MODEL``.
+    content. But a line is boilerplate wherever it is repeated, and if ``min_holders`` documents have it that are mostly
+    lines of their own; copies of a text do not count for that. So the notices of a corpus are learned in its own words.
+    The model is fitted on runs of lines in their real order. Its content share is then set where it best tells the good
+    documents from the bad. Documents that fail the fixed tests teach nothing. Unless both labels occur among the rest,
+    the result is ``UNTRAINED_MODEL``.
     """
-
-    def labelled_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            lines = Lines.of(batch["text"])
-            plain = (lines.feature("notice") == 0) & (lines.feature("repeated_line") == 0)
-            features = pa.FixedSizeListArray.from_arrays(lines.features.ravel(), len(PRIOR_WEIGHTS))
-            columns = {"doc_id": batch["doc_id"].take(lines.owners), "good": batch["label"].take(lines.owners)}
-            columns |= {"line": lines.numbers, "plain": plain, "features": features.cast(pa.list_(pa.float64()))}
-            yield pa.record_batch(columns).filter(~_fail_base_rules(lines)[lines.owners])
-
-    schema = "doc_id bigint, good boolean, line bigint, plain boolean, features array<double>"
-    lines = labelled_sample(docs, labels, "quality", max_documents).mapInArrow(labelled_lines, schema)
-    chosen = lines.orderBy(F.expr(f"xxhash64(doc_id, line DIV {_RUN_LINES})"), "line", "features").limit(max_lines)
-    table = chosen.toArrow()
-    table = table[: len(table) - len(table) % _SEQUENCE_LINES]
-    good, plain = (table[name].to_numpy().reshape(-1, _SEQUENCE_LINES) for name in ("good", "plain"))
-    if good.all() or not good.any():
-        return UNTRAINED_MODEL
-    return UNTRAINED_MODEL.fitted(np.stack(table["features"].to_numpy()).reshape(*good.shape, -1), ~(good & plain))
+    with Folder.temporary(docs.sparkSession, "lines") as scratch:
+        sample = scratch.store(labelled_sample(docs, labels, "quality", max_documents).drop("doc_id").distinct())
+        lines = _with_line_labels(scratch.store(sample.mapInArrow(_lines_of, _SAMPLED_LINES)), min_holders)
+        runs = lines.selectExpr("*", f"xxhash64(doc, good, line DIV {_RUN_LINES}) AS run")
+        table = runs.orderBy("run", "line").limit(max_lines).toArrow().combine_chunks()
+        if len(pc.unique(table["good"])) < 2:
+            return UNTRAINED_MODEL
+        features, buckets = (pc.list_flatten(table[name]).to_numpy() for name in ("features", "buckets"))
+        sizes = pc.list_value_length(table["buckets"]).to_numpy()
+        seen = Observations(features.reshape(len(table), -1), sizes, buckets)
+        lengths = np.diff(group_starts(table, ["run"]), append=len(table))
+        model = UNTRAINED_MODEL.fitted(seen, table["boilerplate"].to_numpy(), lengths, WORD_BUCKETS)
+        return replace(model, min_content_share=_best_share(assess_quality(sample, model, keep=["label"])))
+
+
+def _lines_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text"):
+        lines = Lines.of(batch["text"])
+        features = pa.FixedSizeListArray.from_arrays(lines.features.ravel(), len(PRIOR_WEIGHTS))
+        columns = {
+            "doc": hashes_of(batch["text"]).view(np.int64)[lines.owners],
+            "good": batch["label"].take(lines.owners),
+            "line": lines.numbers,
+            "content": hashes_of(lines.contents).view(np.int64),
+            "chars": lines.chars.astype(np.float64),
+            "repeats": lines.feature("repeated_line") > 0,
+            "features": features.cast(pa.list_(pa.float64())),
+            "buckets": pa.ListArray.from_arrays(offsets_of(lines.sizes), lines.buckets),
+        }
+        yield pa.record_batch(columns).filter(~_fail_base_rules(lines)[lines.owners])
+
+
+def _with_line_labels(lines: DataFrame, min_holders: int) -> DataFrame:
+    held = lines.where("NOT repeats").select("doc", "content", "chars").distinct()
+    counted = held.join(held.groupBy("content").count(), "content")
+    originals = counted.groupBy("doc").agg(F.expr("2 * sum(if(count = 1, chars, 0)) >= sum(chars) AS is_original"))
+    holders = held.join(originals.where("is_original"), "doc").groupBy("content").count()
+    is_shared = f"coalesce(count, 0) >= {min_holders}"
+    return lines.join(holders, "content", "left").selectExpr("*", f"NOT good OR repeats OR {is_shared} AS boilerplate")
+
+
+def _best_share(assessed: DataFrame) -> float:
+    """The least content share, in whole percent, that misjudges the fewest labels; of several, the nearest to half."""
+    judged = assessed.where("NOT base_failed")
+    histogram = judged.groupBy(F.expr("floor(100 * content_share)"), "label").count().collect()
+
+    def errors(least: int) -> int:
+        return sum(count for percent, is_good, count in histogram if is_good != (percent >= least))
+
+    return min(range(1, 100), key=lambda least: (errors(least), abs(least - 50))) / 100
 
 
 def _fail_base_rules(lines: Lines) -> np.ndarray:

@@ -20,6 +20,12 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 32)
 
 
+def hashes_of(strings: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each string."""
+    encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(strings))
+
+
 def distinct_pairs(owners: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of two arrays of non-negative 32-bit numbers, in order."""
     pairs = np.sort(owners.astype(np.int64) << 32 | items)
@@ -77,8 +83,7 @@ class Shingles:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each window that depends on its words alone."""
-        words = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        word_hashes = np.array([*map(xxhash.xxh3_64_intdigest, words), 0], np.uint64)
+        word_hashes = np.append(hashes_of(self.vocabulary), np.uint64(0))
         hashes = np.zeros(len(self.windows), np.uint64)
         for codes in self.windows.T:
             hashes = hashes * _SPREAD + word_hashes[codes]

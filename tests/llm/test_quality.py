@@ -1,20 +1,64 @@
 """The line labeller, against enumerating all labellings, and the rules built on it."""
 
 import math
+import random
+import re
+import string
+from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from docketry.llm import queries
-from docketry.llm.line_crf import LineModel, forward_backward
+from docketry.llm.line_crf import LineModel, Observations, forward_backward
+from docketry.llm.line_features import WORD_BUCKETS
 from docketry.llm.quality import UNTRAINED_MODEL, assess_quality, drop_low_quality, fit_line_model
 from docketry.llm.tables import SCHEMAS, read_table
 from docketry.session import small_frame
-from tests.llm.brute_force import base_quality
+from tests.llm.brute_force import base_quality, words_of
 from tests.llm.odd_documents import ODD_PAIRS, PROSE_IDS, documents_of, prose
 from tests.support import assert_same_rows, plan_of
 
+NEUTRAL = LineModel((0.0, 0.0), ((0.0, 0.0), (0.0, 0.0)))
+# Made-up notices in four languages, each with a place for the name of a site.
+NOTICES = [
+    *("Sign in to your {} account.", "Share this {} page with a friend.", "Back to the top of {}."),
+    *("Die Webseite {} verwendet Cookies.", "Alle Rechte {} vorbehalten.", "Abonnieren Sie den Newsletter von {}."),
+    *("Le site {} utilise des témoins.", "Tous droits réservés à {}.", "Abonnez-vous à la lettre de {}."),
+    *("El sitio {} utiliza galletas.", "Todos los derechos reservados por {}.", "Suscríbase al boletín de {}."),
+]
+
+
+def share_by_plain_python(text, model):
+    """The content share from features worked out word by word, and the best labelling of each prefix."""
+    lines = [(line, own) for line in (text or "").split("\n") if (own := words_of(line))]
+    everything = words_of(text)
+    windows = [tuple(everything[start : start + 5]) for start in range(len(everything) - 4)]
+    uses = Counter(windows)
+    repeated = {start + step for start, window in enumerate(windows) if uses[window] > 1 for step in range(5)}
+    notice = r"(?i)all rights reserved|©|(licensed|released) under"
+    paths, seen, passed = (), set(), 0
+    for line, own in lines:
+        size, chars = len(own), sum(map(len, own))
+        tests = [lambda word: bool(re.search("[#*$%&|<>]", word)), lambda word: not any(map(str.isalpha, word))]
+        tests += [str.isupper, str.istitle, lambda word: word.endswith("!")]
+        features = [1, min(math.log(size, 30), 1), min(chars / size / 12, 1)]
+        features += [sum(map(test, own)) / size for test in tests] + [sum(a == b for a, b in pairwise(own)) / size]
+        features += [len(repeated.intersection(range(passed, passed + size))) / size, line in seen]
+        features += [line.rstrip().endswith((".", "?")), min(20 * len(re.findall(notice, line)) / size, 1)]
+        buckets = (xxh3_64_intdigest(word.lower().strip(string.punctuation).encode()) % WORD_BUCKETS for word in own)
+        emission = np.dot(features, model.weights) + sum(model.word_weights[n] for n in buckets) / math.sqrt(size)
+        (content_score, content), (other_score, other_content) = (
+            max(((path[0] + step[label], path[1]) for path, step in zip(paths, model.transitions)), default=(0, 0))
+            for label in (0, 1)
+        )
+        paths = (content_score, content + chars), (other_score + emission, other_content)
+        seen.add(line)
+        passed += size
+    return max(paths)[1] / sum(map(len, everything)) if paths else 0
+
 
 @pytest.mark.parametrize("seed", range(20))
 def test_decoding_and_marginals_agree_with_all_labellings(seed):
@@ -29,19 +73,29 @@ def test_decoding_and_marginals_agree_with_all_labellings(seed):
     assert steps[0, 1] == pytest.approx(odds @ [list(pairwise(own)).count((0, 1)) for own in labellings] / odds.sum())
 
 
+def test_content_wins_a_tie():
+    assert NEUTRAL.viterbi([0.0, 1.0, 0.0, 0.0]) == [False, True, False, False]
+
+
 def test_training_learns_emissions_and_that_labels_come_in_runs():
     draw = np.random.default_rng(0)
     labels = np.repeat(draw.random((200, 3)) < 0.5, 6, axis=1)
     features = np.stack([2.0 * labels - 1 + draw.normal(size=labels.shape), draw.normal(size=labels.shape)], axis=-1)
-    model = LineModel((0.0, 0.0), ((0.0, 0.0), (0.0, 0.0))).fitted(features[:100], labels[:100])
+    lines = Observations(features[:100].reshape(-1, 2), np.ones(1800, int), np.zeros(1800, int))
+    model = NEUTRAL.fitted(lines, labels[:100].ravel(), np.tile([1, 6, 11], 100), buckets=1)
     decoded = [model.viterbi((lines @ model.weights).tolist()) for lines in features[100:]]
     assert (decoded == labels[100:]).mean() > ((features[100:, :, 0] > 0) == labels[100:]).mean() + 0.05
 
 
-def test_held_out_accuracy(spark, sample):
+def test_verdicts_equal_plain_python_and_hold_on_unseen_labels(spark, sample):
     docs = read_table(spark, sample.folder, "documents")
     model = fit_line_model(docs, read_table(spark, sample.folder, "labels").where("doc_id % 2 = 0"))
-    kept = dict(assess_quality(docs, model).where("NOT base_failed").select("doc_id", "kept").collect())
+    assessed = {row.doc_id: row for row in assess_quality(docs, model).collect()}
+    for doc in sample["documents"]:
+        share, row = share_by_plain_python(doc["text"], model), assessed[doc["doc_id"]]
+        assert row.content_share == pytest.approx(share)
+        assert row.kept == (share >= model.min_content_share and not base_quality(doc["text"])[-1])
+    kept = {doc_id: row.kept for doc_id, row in assessed.items() if not row.base_failed}
     for quality in (0, 1):
         unseen = [row["doc_id"] for row in sample["labels"] if row["doc_id"] % 2 and row["quality"] == quality]
         assert np.mean([kept[doc_id] == quality for doc_id in unseen if doc_id in kept]) >= 0.9 + 0.09 * quality
@@ -61,6 +115,31 @@ def test_content_share_decides(spark):
     assert [(row.kept, row.boilerplate_lines) for row in sorted(rows)] == [(True, [0, 4, 5]), (False, [0, 3, 4])]
 
 
+def test_one_more_word_does_not_turn_a_notice_into_content(spark):
+    notices = [f"We use cookies {' '.join(prose(0, words).split())}" for words in (17, 18, 25, 400)]
+    assert [row.kept for row in sorted(assess_quality(documents_of(spark, notices)).collect())] == [False] * 3 + [True]
+
+
+def test_notices_of_any_language_are_learned_from_how_many_documents_hold_them(spark):
+    draw, copied = random.Random(0), prose(-1, 90)
+
+    def page(seed, site):
+        top, *bottom = (notice.format(site) for notice in draw.sample(NOTICES, 3))
+        return "\n".join([top, prose(seed, draw.randint(36, 54)), *bottom])
+
+    good = [page(seed, draw.choice(["Alfa", "Bravo", "Delta"])) for seed in range(300)]
+    good += [f"{copied}\n{prose(seed, 9)}" for seed in range(300, 400)]
+    bad = [prose(seed, 40).upper().replace(" ", "!! ") for seed in range(400, 420)]
+    labels = small_frame(spark, [(n, int(n < len(good)), 0) for n in range(len(good + bad))], SCHEMAS["labels"])
+    model = fit_line_model(documents_of(spark, good + bad), labels)
+
+    only_notices = ["\n".join(NOTICES[first : first + 3]).replace("{}", "Zulu") for first in range(0, 12, 3)]
+    unseen = [*only_notices, copied, *(page(seed, "Zulu") for seed in range(1000, 1020))]
+    rows = sorted(assess_quality(documents_of(spark, unseen), model).collect())
+    expected = [(False, [0, 1, 2])] * 4 + [(True, [])] + [(True, [0, 3, 4])] * 20
+    assert [(row.kept, row.boilerplate_lines) for row in rows] == expected
+
+
 def test_odd_documents(spark, odd, no_documents):
     labels = small_frame(spark, [(50, 1, 0), (50, 0, 0), (None, 1, 0), (8, None, 0), (-3, 0, 0)], SCHEMAS["labels"])
     assert fit_line_model(odd, labels) == fit_line_model(no_documents, labels) == UNTRAINED_MODEL
