@@ -1,13 +1,13 @@
 """How much each word speaks for a toxic text: log-odds under a Dirichlet prior (Monroe et al. 2008).
 
-A word has several terms: itself, in lower case and without the punctuation around it, and its stems of eight down to
-three characters. The most specific term about which the counts are clear decides, so that inflections that were never
-seen are scored by their stem, and a harmless word is not blamed for the stem that it shares with an insult.
+A word, or any other of the ``text_units``, has several terms: itself in lower case, its stems of eight down to three
+characters (two in scripts without spaces), and its last eight down to five. The most specific term about which the
+counts are clear decides. So inflections and compounds that were never seen are scored by the insult in them, and a
+harmless word is not blamed for the stem that it shares with one.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.llm.batches import map_rows, once_per_worker, slices
+from docketry.llm.batches import map_rows, slices
+from docketry.llm.text_units import UNSPACED, WINDOW_CHARS, units_of
 from docketry.llm.words import Words, distinct_pairs
+from docketry.operators.shipping import shipped
 from docketry.sources.folder import Folder
 
-_STEM_CHARS = range(8, 2, -1)
-_PUNCTUATION = punctuation + "¡¿«»‘’“”„…–—"
-_MAX_TERM_CHARS = 64
+_STEM_CHARS, _ENDING_CHARS = range(WINDOW_CHARS, 1, -1), range(WINDOW_CHARS, 4, -1)
+_UNITS_AT_ONCE = 2**16
 _MIN_TOXIC_DOCUMENTS = 2
 _MIN_HARMLESS_USES = 5
 _TALLY = ("toxic_documents", "toxic_uses", "clean_documents", "clean_uses")
@@ -87,14 +88,14 @@ class TermCounts:
         clear = (F.col("statistic") >= settings.min_statistic) & (F.col("toxic_documents") >= _MIN_TOXIC_DOCUMENTS)
         toxic = rated.where(strong & clear).select("term", "log_odds").toArrow().sort_by("term")
         toxic_terms = toxic["term"].combine_chunks().cast(pa.string())
-        shared = once_per_worker(rated.sparkSession, lambda: toxic_terms)
+        harmless = rated.where(~strong & (F.col("clean") >= _MIN_HARMLESS_USES))
+        with shipped(rated.sparkSession, toxic.select(["term"])) as open_toxic:
 
-        # A harmless term is worth listing only where it overrules a toxic stem.
-        def overrules(terms: pa.Array) -> list[np.ndarray]:
-            return [(_places(terms, shared())[1:] >= 0).any(axis=0)]
+            # A harmless term is worth listing only where it overrules a toxic part of itself.
+            def overrules(terms: pa.Array) -> list[np.ndarray]:
+                return [(_places(pc.utf8_rtrim(terms, " "), open_toxic()["term"]) >= 0).any(axis=0)]
 
-        harmless = rated.where(~strong & (F.col("clean") >= _MIN_HARMLESS_USES))
-        listed = map_rows(harmless, overrules, ["term"], "overrules boolean", ["term"]).where("overrules").toArrow()
+            listed = map_rows(harmless, overrules, ["term"], "overrules boolean", ["term"]).where("overrules").toArrow()
         terms = pa.concat_arrays([toxic_terms, listed["term"].combine_chunks().cast(pa.string()).sort()])
         scores = np.append(toxic["log_odds"].to_numpy(), np.full(len(listed), -settings.gap_cost))
         return Lexicon(terms, scores, -settings.gap_cost)
@@ -114,21 +115,27 @@ class TermCounts:
 
 
 def _terms(vocabulary: pa.Array) -> pa.Array:
-    """The words, each ended by a space, then their longest stems, and so on. No stem is as long as its word."""
-    words = pc.utf8_trim(pc.utf8_lower(vocabulary.cast(pa.string())), _PUNCTUATION)
+    """The words, each ended by a space, then their longest stems, and so on, and then their endings."""
+    words = pc.utf8_lower(vocabulary.cast(pa.string()))
     lengths, nothing = pc.utf8_length(words), pa.scalar(None, pa.string())
-    levels = [pc.if_else(pc.greater(lengths, 0), pc.binary_join_element_wise(words, "", " "), nothing)]
-    levels += [pc.if_else(pc.greater(lengths, n), pc.utf8_slice_codeunits(words, 0, n), nothing) for n in _STEM_CHARS]
+    unspaced = pc.if_else(pc.match_substring_regex(words, UNSPACED), lengths, 0)
+    levels = [pc.binary_join_element_wise(words, "", " ")]
+    for size in _STEM_CHARS:
+        has_stem = pc.greater_equal(lengths if size > 2 else unspaced, size)
+        levels.append(pc.utf8_slice_codeunits(pc.if_else(has_stem, words, nothing), 0, size))
+    for size in _ENDING_CHARS:
+        levels.append(pc.utf8_slice_codeunits(pc.if_else(pc.greater(lengths, size), words, nothing), -size))
     return pa.concat_arrays(levels)
 
 
 def _by_level(places: pa.Array) -> np.ndarray:
-    return places.fill_null(-1).to_numpy().reshape(len(_STEM_CHARS) + 1, -1)
+    return places.fill_null(-1).to_numpy().reshape(1 + len(_STEM_CHARS) + len(_ENDING_CHARS), -1)
 
 
 def _places(vocabulary: pa.Array, terms: pa.Array) -> np.ndarray:
     """Where each term of each word is listed, or -1, indexed by level and word."""
-    return _by_level(pc.index_in(_terms(vocabulary), terms))
+    parts = (vocabulary[first : first + _UNITS_AT_ONCE] for first in range(0, len(vocabulary) + 1, _UNITS_AT_ONCE))
+    return np.hstack([_by_level(pc.index_in(_terms(part), terms)) for part in parts])
 
 
 def _tally(words: Words, places: np.ndarray, terms: int) -> np.ndarray:
@@ -143,8 +150,7 @@ def _tally(words: Words, places: np.ndarray, terms: int) -> np.ndarray:
 def _count_all_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         for label in (True, False):
-            words = Words.of(batch["text"].filter(pc.equal(batch["label"], label)))
+            words, _ = units_of(Words.of(batch["text"].filter(pc.equal(batch["label"], label))))
             coded = _terms(words.vocabulary).dictionary_encode()
             terms, tally = coded.dictionary, _tally(words, _by_level(coded.indices), len(coded.dictionary))
-            short = pc.less_equal(pc.utf8_length(terms), _MAX_TERM_CHARS)
-            yield pa.record_batch([terms, *(tally * label), *(tally * (not label))], ["term", *_TALLY]).filter(short)
+            yield pa.record_batch([terms, *(tally * label), *(tally * (not label))], ["term", *_TALLY])

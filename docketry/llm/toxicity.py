@@ -7,21 +7,23 @@ text's evidence, and a logistic curve maps that to the probability of a toxic la
 """
 
 import math
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.llm.batches import Carried, map_rows, offsets_of, once_per_worker, text_of
+from docketry.llm.batches import Carried, map_rows, offsets_of, text_of
 from docketry.llm.examples import labelled_sample
 from docketry.llm.log_odds import Lexicon, LogOdds, TermCounts
+from docketry.llm.membership import by_membership
 from docketry.llm.segments import maximal_segments
-from docketry.llm.words import WORD, Words
+from docketry.llm.text_units import in_characters, units_of
+from docketry.llm.words import Words, distinct_pairs
+from docketry.operators.joins import Lookup
+from docketry.operators.shipping import ship
 from docketry.sources.folder import Folder
 
 _SEGMENTS = "n_words bigint, segments array<struct<start: int, end: int, log_odds: double>>"
@@ -63,17 +65,18 @@ def fit_toxicity_model(
     settings: LogOdds = LogOdds(),
     *,
     max_documents: int = 200_000,
+    copy_similarity: float = 0.75,
 ) -> ToxicityModel:
     """Fit on at most ``max_documents`` documents that have a ``toxic`` label, and on all of their terms.
 
-    Copies and near copies count once, or the rare words of one much-copied text would pass for insults. Both
-    calibrations see each document scored as if it had been left out of the counts. Without labels of both kinds no word
-    is toxic, and every text gets the smoothed share of toxic labels; without any labels, that is one in ten.
+    Copies count once, and so do texts whose five-word shingles are confirmed to have the ``copy_similarity``, or the
+    rare words of one much-copied text would pass for insults. Both calibrations see each document scored as if it had
+    been left out of the counts. Without labels of both kinds no word is toxic, and every text gets the smoothed share
+    of toxic labels; without any labels, that is one in ten.
     """
     sample = labelled_sample(docs, labels, "toxic", max_documents)
     with Folder.temporary(docs.sparkSession, "toxicity") as scratch:
-        families = map_rows(sample, _families, ["text"], "family bigint", ["text", "label"])
-        examples = scratch.store(families.groupBy("family", "label").agg(F.min("text").alias("text")))
+        examples = distinct_examples(sample, copy_similarity, scratch)
         counts = TermCounts.of(examples, scratch)
         toxic = _find_segments(examples.where("label"), counts.lexicon(settings, without_toxic=1), ["label"])
         clean = _find_segments(examples.where("NOT label"), counts.lexicon(settings, without_clean=1), ["label"])
@@ -110,6 +113,30 @@ def score_toxicity(
     )
 
 
+def distinct_examples(sample: DataFrame, copy_similarity: float, scratch: Folder) -> DataFrame:
+    """The ``text`` and ``label`` rows of a sample, less copies and those that are confirmed to be near copies.
+
+    Texts that share their smallest shingle are a family, and each is compared with the family's first in hash order.
+    """
+    rows = scratch.store(map_rows(sample, _families, ["text"], "family bigint", ["text", "label"]))
+    several = scratch.store(rows.groupBy("family", "label").count().where("count > 1").drop("count"))
+    related = by_membership(rows, several, "left_semi").selectExpr("struct(family, label) AS kin", "text").distinct()
+    firsts = scratch.store(related.groupBy("kin").agg(F.expr("min_by(text, xxhash64(text)) AS first")))
+    paired = Lookup.measured(firsts).join_to(related, "kin", ["text"]).selectExpr("*", "text = first AS is_first")
+    compared = map_rows(paired, _similarities, ["text", "first"], "similarity double", ["kin", "text", "is_first"])
+    kept = compared.where(f"is_first OR similarity < {float(copy_similarity)}D").select("text", "kin.label")
+    return by_membership(rows, several, "left_anti").select("text", "label").union(scratch.store(kept))
+
+
+def _similarities(texts: pa.Array, others: pa.Array) -> list[np.ndarray]:
+    """The Jaccard similarity of the shingles of each text and its other."""
+    shingles = Words.of(pa.concat_arrays([texts, others])).shingles(_FAMILY_SHINGLE_WORDS)
+    owners, numbers = distinct_pairs(shingles.owners, shingles.numbers())
+    pairs = owners % len(texts)
+    total, union = (np.bincount(own, minlength=len(texts)) for own in (pairs, distinct_pairs(pairs, numbers)[0]))
+    return [(total - union) / np.maximum(union, 1)]
+
+
 def _families(texts: pa.Array) -> list[np.ndarray]:
     """Each text's smallest shingle hash, which its copies share and its near copies mostly do."""
     shingles = Words.of(texts).shingles(_FAMILY_SHINGLE_WORDS)
@@ -119,29 +146,25 @@ def _families(texts: pa.Array) -> list[np.ndarray]:
 
 
 def _find_segments(rows: DataFrame, lexicon: Lexicon, keep: Sequence[str]) -> DataFrame:
-    shared = once_per_worker(rows.sparkSession, lambda: lexicon)
+    open_table = ship(rows.sparkSession, pa.table({"term": lexicon.terms, "score": lexicon.scores}))
+    default = lexicon.default
 
     def search(texts: pa.Array) -> tuple:
-        words = Words.of(texts)
-        scores, borders, found = shared().score(words), offsets_of(words.counts), [[]] * len(texts)
-        for row in np.unique(words.owners[scores > 0]).tolist():
-            found[row] = _in_characters(texts[row].as_py(), maximal_segments(scores[borders[row] : borders[row + 1]]))
-        return words.counts, found
+        table, words = open_table(), Words.of(texts)
+        units, first_units = units_of(words)
+        scores = Lexicon(table["term"].combine_chunks(), table["score"].to_numpy(), default).score(units)
+        first_words, found = offsets_of(words.counts), [[]] * len(texts)
+        for row in np.unique(units.owners[scores > 0]).tolist():
+            own = first_units[first_words[row] : first_words[row + 1] + 1]
+            segments = maximal_segments(scores[own[0] : own[-1]])
+            ends = [unit for start, end, _ in segments for unit in (start, end - 1)]
+            spans = in_characters(texts[row].as_py(), own - own[0], ends)
+            found[row] = [(next(spans)[0], next(spans)[1], score) for _, _, score in segments]
+        return units.counts, found
 
     return map_rows(rows, search, ["text"], _SEGMENTS, keep)
 
 
-def _in_characters(text: str, segments: list[tuple[int, int, float]]) -> list[tuple[int, int, float]]:
-    """Turn ordered segments of words into segments of characters, in one pass over the text."""
-    matches, passed, located = re.finditer(WORD, text), 0, []
-    for start, end, score in segments:
-        first = next(islice(matches, start - passed, None))
-        last = next(islice(matches, end - start - 2, None)) if end - start > 1 else first
-        located.append((first.start(), last.end(), score))
-        passed = end
-    return located
-
-
 def _fit_extremes(clean: DataFrame, lowest: float) -> ExtremeValues:
     """Peaks over the ``lowest`` score that a segment can have, with one made-up peak in a thousand words as a prior."""
     words, segments, excess = clean.selectExpr(

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import zlib
 
 import numpy as np
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 from docketry.llm import queries
 from docketry.llm.segments import maximal_segments
 from docketry.llm.tables import SCHEMAS
-from docketry.llm.toxicity import fit_toxicity_model, score_toxicity
+from docketry.llm.toxicity import distinct_examples, fit_toxicity_model, score_toxicity
 from docketry.llm.words import Words
 from docketry.session import small_frame
 from tests.llm import brute_force
@@ -47,7 +48,8 @@ def test_every_passage_of_a_long_text_is_located(spark, model):
     text = f"📎 {prose(7000, 20_000)} {first} {prose(7001, 20_000)}\n{second}"
     (row,) = score_toxicity(documents_of(spark, [text]), model).collect()
     assert [text[passage.start : passage.end] for passage in row.passages] == [first, second]
-    expected = model.extremes.rate * len(text.split()) * math.exp(-model.extremes.decay * row.passages[0].log_odds)
+    words = len(re.findall(r"\w+", text))
+    expected = model.extremes.rate * words * math.exp(-model.extremes.decay * row.passages[0].log_odds)
     assert row.passages[0].p_value == pytest.approx(-math.expm1(-expected))
     assert row.score > 0.9
 
@@ -57,6 +59,56 @@ def test_copies_and_shared_stems_do_not_make_a_word_toxic(spark, model):
     assert rows[0].score == rows[1].score < 0.05 and rows[0].passages == rows[1].passages == []
 
 
+def test_insults_are_found_behind_punctuation_in_compounds_and_in_unspaced_text(spark, model):
+    unspaced = re.sub(r"\W", "", prose(1, 300))
+    passages = {"you,zorkel": "zorkel", "dumb-zorkel-face": "zorkel", "a\u00a0zorkel!": "zorkel!"}
+    passages |= {"superzorkel": "superzorkel", f"{unspaced}zorkelxx{unspaced}": "zorkelxx"}
+    texts = [f"{prose(2, 20)} {text} {prose(3, 20)}" for text in passages]
+    rows = sorted(score_toxicity(documents_of(spark, texts), model, significance=0.1).collect())
+    for row, text, passage in zip(rows, texts, passages.values(), strict=True):
+        ((start, end, *_),) = row.passages
+        assert passage in text[start:end] and end - start < len(passage) + 9
+
+
+def test_two_character_insult_is_learned_in_a_script_without_spaces(spark):
+    def text(seed):
+        return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x4E40), k=30)))
+
+    model = fitted(spark, [f"{text(n)}龥龤{text(-n)}。" for n in range(1, 60)], list(map(text, range(100, 500))))
+    unseen = documents_of(spark, [f"{text(900)}龥龤{text(901)}", text(902)])
+    toxic, clean = sorted(score_toxicity(unseen, model).collect())
+    assert toxic.score > 0.5 > clean.score and toxic.passages[0].start <= 30 < toxic.passages[0].end
+
+
+def test_only_confirmed_near_copies_count_as_one_example(spark, folder):
+    footer, copied = prose(0, 100), prose(-1, 300)
+    texts = [f"{prose(number, 25)} {footer}" for number in range(1, 2001)]
+    texts += [f"{copied} {number % 50}" for number in range(200)]
+    examples = distinct_examples(documents_of(spark, texts).selectExpr("text", "true AS label"), 0.75, folder)
+    assert sorted(row.text.endswith(footer) for row in examples.collect()) == [False] + [True] * 2000
+
+
+def test_scores_equal_those_of_plain_python(spark, model):
+    listed = dict(zip(model.lexicon.terms.to_pylist(), model.lexicon.scores, strict=True))
+
+    def word_score(word):
+        stems = [word[:size] for size in range(8, 2, -1) if len(word) >= size]
+        terms = [f"{word} ", *stems, *(word[-size:] for size in range(8, 4, -1) if len(word) > size)]
+        return next((listed[term] for term in terms if term in listed), model.lexicon.default)
+
+    def score(text):
+        scores, law = list(map(word_score, re.findall(r"\w+", text.lower()))), model.extremes
+        expected = (law.rate * len(scores) * math.exp(-law.decay * x) for *_, x in brute_force.maximal_segments(scores))
+        evidence = math.log1p(sum(-math.log(-math.expm1(-number)) for number in expected))
+        return 1 / (1 + math.exp(-model.intercept - model.slope * evidence))
+
+    draw, odd_ones = random.Random(0), ["Zorkel3,", "blarg", "zorkelberry", "x-blargs", "unblarg", *[""] * 5]
+    texts = [" ".join(f"{prose(draw.random(), 6)} {draw.choice(odd_ones)}" for _ in range(3)) for _ in range(100)]
+    rows = sorted(score_toxicity(documents_of(spark, texts), model).collect())
+    assert [row.score for row in rows] == pytest.approx(list(map(score, texts)))
+    assert len({row.score for row in rows}) > 10
+
+
 def fitted(spark, toxic, clean):
     labels = [(n, None, int(n < len(toxic))) for n in range(len(toxic) + len(clean))]
     return fit_toxicity_model(documents_of(spark, toxic + clean), small_frame(spark, labels, SCHEMAS["labels"]))
