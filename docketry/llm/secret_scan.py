@@ -35,18 +35,23 @@ KINDS = (*PATTERNS, RANDOM)
 # How the byte-level BPE vocabularies split a text before they merge.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CHARS_PER_CALL = 1024
-# Strings that look random but are public: numbers, hex digests, integrity hashes, ULIDs, content ids and times.
+# The hexadecimal digits of MD5, SHA-1 and the SHA-2 family.
+_DIGEST_DIGITS = (32, 40, 56, 64, 96, 128)
+# Strings that look random but are public: numbers, addresses, integrity hashes, ULIDs, content ids and times.
 _PUBLIC = re.compile(
-    r"(?:0x)?[0-9A-Fa-f+/_-]+|(?:md5|sha\d+)-.+|[0-7][0-9A-HJKMNP-TV-Z]{25}|Qm[1-9A-HJ-NP-Za-km-z]{44}"
+    r"[0-9+/_-]+|0x[0-9A-Fa-f]{0,16}|(?:md5|sha\d+)-.+|[0-7][0-9A-HJKMNP-TV-Z]{25}|Qm[1-9A-HJ-NP-Za-km-z]{44}"
     r"|\d{4}-?\d\d-?\d\dT[\dZ+-]+"
 )
-_UUID_OR_DIGEST = re.compile(
-    r"(?i)(?<![a-z0-9])(?:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{24,}+)(?![a-z0-9])"
-)
+_UUID = r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
+_DIGEST = "|".join(f"[0-9a-f]{{{digits}}}" for digits in _DIGEST_DIGITS)
+_UUID_OR_DIGEST = re.compile(rf"(?i)(?<![a-z0-9])(?:0x)?(?:{_UUID}|{_DIGEST})(?![a-z0-9])")
 _PUBLIC_LABEL = re.compile(
     r"(?i)(?:(?<![a-z])(?:md5|sha-?\d+|checksum|digest|hash|etag|commit|[gu]uid|id)[\"' :=]{1,5}|;base64,)\Z"
 )
-_LABEL_CHARS = 16
+# Ids and hashes that grant access are secrets after all.
+_PRIVATE_LABEL = re.compile(r"(?i)(?:sess(?:ion)?|auth|access|key|secret|token|password)[ _.-](?:id|hash)\W+\Z")
+_LABEL_CHARS = 24
+_HEXADECIMAL = re.compile(r"[0-9a-f]+|[0-9A-F]+")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 _DIGITS_IN_WORD = re.compile(r"(?<=[A-Za-z])[0-9]+(?=[A-Za-z])")
 _ALPHABET = re.compile(r"(?i)abcdefgh|stuvwxyz")
@@ -152,13 +157,14 @@ class Scanner:
             candidate = _UUID_OR_DIGEST.sub("", text[start:end])
             if _is_ruling(candidate) or _PUBLIC.fullmatch(candidate) or covered[start:end].all():
                 continue
-            labelled = _PUBLIC_LABEL.search(text, max(0, start - _LABEL_CHARS), start)
+            before = text, max(0, start - _LABEL_CHARS), start
+            labelled = _PUBLIC_LABEL.search(*before) and not _PRIVATE_LABEL.search(*before)
             if not labelled and self._is_random(candidate):
                 yield start, end
 
     def _is_random(self, candidate: str) -> bool:
         limit = self.test.max_chars_per_token
-        if _is_name(candidate):
+        if _is_name(candidate) and not _HEXADECIMAL.fullmatch(candidate):
             parts = candidate.rstrip("=").translate(_SEPARATORS_AS_SPACES).split()
             candidate, chars = " ".join(parts), sum(map(len, parts))
             rarities = [self.rarity[char] for char in candidate.lower() if char.isalpha()]
