@@ -1,7 +1,7 @@
 """Cross-polytope hashing (Andoni et al. 2015, "Practical and Optimal LSH for Angular Distance")."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -14,6 +14,10 @@ _ROTATION_STEPS = 3
 _MIN_DIMENSIONS = 64
 _VERTICES_TRIED = 3
 _VALUES_AT_ONCE = 2**17
+_BUCKETS_PER_VECTOR = 64
+_NOTABLE_MEAN = 0.2
+_PAIRS_PER_ENTRY = 20
+_TRIAL_PAIRS = 400
 
 
 def hadamard(values: np.ndarray) -> np.ndarray:
@@ -40,48 +44,83 @@ class CrossPolytope:
 
     One hash rotates a vector and names the nearest vertex of the cross-polytope: the largest coordinate and its sign.
     A bucket joins ``hashes`` of them. In each of ``tables``, a vector probes the ``probes`` buckets nearest to it, its
-    own first. With the defaults, two vectors at cosine 0.95 meet more than 99 times in 100. Each further hash makes
-    buckets about a hundred times emptier, which pays from some hundred million vectors on, and needs more tables.
+    own first. The last hash may look at only some ``last_axes``, and a ``centre`` is subtracted from the vectors of its
+    length beforehand. With the defaults, two vectors at cosine 0.95 meet more than 99 times in 100, but strangers meet
+    more often the more there are. ``fitted`` chooses settings for a table's size and shape.
     """
 
     tables: int = 10
     hashes: int = 3
     probes: int = 3
     seed: int = 0
+    last_axes: int | None = None
+    centre: tuple[float, ...] = ()
 
     def __post_init__(self) -> None:
         if min(self.tables, self.hashes, self.probes) < 1 or self.probes > _VERTICES_TRIED**self.hashes:
             raise ValueError("tables, hashes and probes must be positive, and a hash offers three vertices to probe.")
 
+    @classmethod
+    def fitted(cls, sample: np.ndarray, rows: int, min_cosine: float, recall: float = 0.995) -> "CrossPolytope":
+        """Settings for so many rows of unit vectors like some sampled ones, and for a ``recall`` at ``min_cosine``.
+
+        Buckets grow with the rows, so that a vector meets as few strangers in a large table as in a small one. Tables
+        are added until trial pairs at the threshold meet often enough. Real embeddings mostly share a direction, and
+        would crowd into few buckets. Subtracting their mean spreads them but needs more tables, so both ways are tried.
+        """
+        vertex_bits, bits = _padded(sample.shape[1]).bit_length(), math.log2(_BUCKETS_PER_VECTOR * rows)
+        hashes = math.ceil(bits / vertex_bits)
+        last_axes = max(_VERTICES_TRIED, round(2 ** (bits - vertex_bits * (hashes - 1) - 1)))
+        mean, plain = sample.mean(axis=0), cls(hashes=hashes, last_axes=last_axes)
+        options = [plain, replace(plain, centre=tuple(mean.tolist()))][: 1 + (np.linalg.norm(mean) >= _NOTABLE_MEAN)]
+        tried = [option._with_enough_tables(sample, min_cosine, recall) for option in options]
+        if len(tried) == 1:
+            return tried[0]
+        return min(tried, key=lambda option: option.tables * option._cost_of_a_table(sample, rows, min_cosine))
+
     def hash(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each of some unit vectors: the 64-bit keys of the buckets that it probes, and its packed signs.
 
-        Keys differ by table and length. The signs are those of ``SIGN_BITS`` rotated coordinates.
+        Keys differ by table and length. The signs are those of ``SIGN_BITS`` rotated coordinates of the vector itself.
         """
-        step = max(1, _VALUES_AT_ONCE // (self.tables * self.hashes * max(units.shape[1], _MIN_DIMENSIONS)))
+        size, centred = _padded(units.shape[1]), self._centred(units)
+        step = max(1, _VALUES_AT_ONCE // (self.tables * self.hashes * size))
         buckets, signs = [], []
-        for rotated in map(self._rotated, np.split(units, range(step, len(units), step))):
-            buckets.append(self._nearest_buckets(rotated[:, :, : self.tables], units.shape[1]))
-            signs.append(np.packbits(rotated[0].reshape(rotated.shape[1], -1)[:, :SIGN_BITS] < 0, axis=1))
+        for first in range(0, len(units), step):
+            rotated = _rotated(centred[first : first + step], self.hashes, self.tables, 2 * self.seed)
+            buckets.append(self._nearest_buckets(rotated, units.shape[1]))
+            (plain,) = _rotated(units[first : first + step], 1, -(-SIGN_BITS // size), 2 * self.seed + 1)
+            signs.append(np.packbits(plain.reshape(len(plain), -1)[:, :SIGN_BITS] < 0, axis=1))
         return np.concatenate(buckets), np.concatenate(signs).view(np.int64)
 
-    def _rotated(self, units: np.ndarray) -> np.ndarray:
-        """Each vector under each hash's rotation, indexed by hash, vector, table and coordinate."""
-        size = max(_MIN_DIMENSIONS, 1 << (units.shape[1] - 1).bit_length())
-        shape = (_ROTATION_STEPS, size, self.hashes, 1, max(self.tables, SIGN_BITS // size))
-        draws = scramble(np.arange(1, np.prod(shape) + 1, dtype=np.uint64) + np.uint64(self.seed << 32))
-        rotated = np.zeros((size, 1, len(units), 1), np.float32)
-        rotated[: units.shape[1], 0, :, 0] = units.T
-        for signs in np.where(draws & 1, np.float32(1), np.float32(-1)).reshape(shape):
-            rotated = hadamard(rotated * signs)
-        return np.ascontiguousarray(np.moveaxis(rotated, 0, -1))
+    def _centred(self, units: np.ndarray) -> np.ndarray:
+        return units - self.centre if len(self.centre) == units.shape[1] else units
+
+    def _with_enough_tables(self, sample: np.ndarray, cosine: float, recall: float) -> "CrossPolytope":
+        """Trial pairs start from the vectors nearest to the centre, whose angles centring widens the most."""
+        nearest = sample[np.argsort(np.linalg.norm(self._centred(sample), axis=1), kind="stable")]
+        left = nearest[np.arange(_TRIAL_PAIRS) % len(nearest)]
+        across = np.random.default_rng(self.seed).normal(size=left.shape)
+        across -= (across * left).sum(axis=1, keepdims=True) * left
+        across /= np.maximum(np.linalg.norm(across, axis=1, keepdims=True), np.finfo(float).tiny)
+        ours, theirs = (self.hash(side)[0] for side in (left, cosine * left + math.sqrt(1 - cosine**2) * across))
+        met = (ours.reshape(-1, self.probes, 1) == theirs.reshape(-1, 1, self.probes)).any(axis=(1, 2))
+        chance = (np.count_nonzero(met) + 1) / (len(met) + 2)
+        return replace(self, tables=max(self.tables, math.ceil(math.log(1 - recall, 1 - chance))))
+
+    def _cost_of_a_table(self, sample: np.ndarray, rows: int, cosine: float) -> float:
+        """A vector's bucket entries, and the strangers that it would meet there, which cost far less each."""
+        trial = replace(self, tables=CrossPolytope.tables)
+        keys, strangers = trial.hash(sample)[0][:, :: self.probes], sample @ sample.T < cosine
+        met = sum(np.count_nonzero((own[:, None] == own) & strangers) for own in keys.T) / trial.tables
+        return self.probes + self.probes**2 * met / len(sample) ** 2 * rows / _PAIRS_PER_ENTRY
 
     def _nearest_buckets(self, rotated: np.ndarray, dimensions: int) -> np.ndarray:
         """A beam search over the hashes. A vertex costs the square of how far it lies behind the nearest one."""
         vectors = rotated.shape[1]
         keys = scramble(np.arange(self.tables, dtype=np.uint64) + np.uint64(dimensions << 32))[None, :, None]
         costs = np.zeros((1, 1, 1), np.float32)
-        for coordinates in rotated:
+        for coordinates in (*rotated[:-1], rotated[-1, ..., : self.last_axes]):
             axes = _largest(np.abs(coordinates), _VERTICES_TRIED)
             values = np.take_along_axis(coordinates, axes, -1)
             vertices, gaps = (2 * axes + (values < 0)).astype(np.uint64), np.abs(values[..., :1]) - np.abs(values)
@@ -92,6 +131,21 @@ class CrossPolytope:
         return keys.reshape(vectors, -1).view(np.int64)
 
 
+def _padded(dimensions: int) -> int:
+    return max(_MIN_DIMENSIONS, 1 << (dimensions - 1).bit_length())
+
+
+def _rotated(vectors: np.ndarray, hashes: int, tables: int, seed: int) -> np.ndarray:
+    """Each vector under each hash's rotation, indexed by hash, vector, table and coordinate."""
+    shape = (_ROTATION_STEPS, _padded(vectors.shape[1]), hashes, 1, tables)
+    draws = scramble(np.arange(1, np.prod(shape) + 1, dtype=np.uint64) + np.uint64(seed << 32))
+    rotated = np.zeros((shape[1], 1, len(vectors), 1), np.float32)
+    rotated[: vectors.shape[1], 0, :, 0] = vectors.T
+    for signs in np.where(draws & 1, np.float32(1), np.float32(-1)).reshape(shape):
+        rotated = hadamard(rotated * signs)
+    return np.ascontiguousarray(np.moveaxis(rotated, 0, -1))
+
+
 def _largest(values: np.ndarray, count: int) -> np.ndarray:
     """The places of the few largest values along the last axis, in order. The first wins a tie."""
     remaining, places = values.copy(), []

@@ -12,6 +12,7 @@ only the others are compared with them.
 
 import hashlib
 import math
+import statistics
 from functools import partial
 
 import numpy as np
@@ -35,7 +36,11 @@ _ROUNDING_MARGIN = 1e-9
 
 
 def group_similar_vectors(
-    embeddings: DataFrame, min_cosine: float = 0.95, hashing: CrossPolytope = CrossPolytope(), block_vectors: int = 512
+    embeddings: DataFrame,
+    min_cosine: float = 0.95,
+    hashing: CrossPolytope | None = None,
+    block_vectors: int = 512,
+    sample_vectors: int = 2000,
 ) -> DataFrame:
     """For each row of ``vec_id`` and ``embedding``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -43,13 +48,15 @@ def group_similar_vectors(
     smallest id that links reach, and that vector is the one kept. A vector that is null, empty or zero, has a null or
     non-finite component, or has no id links with nothing, and vectors of different lengths never link. Rows that
     repeat an id are one vector, the greatest of them. Other columns are ignored, and no rows give no rows.
-    ``block_vectors`` sizes the tiles, and a bucket with more vectors than that is crowded.
+    ``block_vectors`` sizes the tiles, and a bucket with more vectors than that is crowded. Unless a ``hashing`` is
+    given, its settings are fitted on at most ``sample_vectors``; all vectors are then hashed.
     """
     if not 0 < min_cosine < 1:
         raise ValueError(f"min_cosine must lie between 0 and 1, not at {min_cosine}.")
     with Folder.temporary(embeddings.sparkSession, "similar-vectors") as scratch:
         rows = embeddings.selectExpr("bigint(vec_id) AS id", "embedding AS vector")
         unique = rows.where("id IS NOT NULL").groupBy("id").agg(F.max("vector").alias("vector"))
+        hashing = hashing or _fitted_hashing(rows, min_cosine, sample_vectors)
         hashed = scratch.store(map_rows(unique, partial(_hashed, hashing), ["vector"], _HASHED, ["id", "vector"]))
         usable = hashed.where("length > 0")
         firsts = scratch.store(usable.groupBy("digest").agg(F.expr("min(id) AS id"), F.expr("count(*) AS copies")))
@@ -67,6 +74,18 @@ def group_similar_vectors(
         return checkpointed(grouped.selectExpr(*columns, "coalesce(root = id, true) AS kept"))
 
 
+def _fitted_hashing(rows: DataFrame, min_cosine: float, sample_vectors: int) -> CrossPolytope:
+    """Settings for the usable vectors of the commonest length in a sample, which is drawn by the hashes of the ids."""
+    size, draw = rows.count(), F.expr(f"xxhash64(id) / {2**64}D + 0.5")
+    likely = rows.where(draw <= (2 * sample_vectors + 100) / max(size, 1))
+    drawn = likely.orderBy(draw, "vector").limit(sample_vectors).select("vector").toArrow()["vector"].drop_null()
+    usable = [vector for vector in drawn.to_numpy() if np.isfinite(vector).all() and vector.any()]
+    if not usable:
+        return CrossPolytope()
+    length = statistics.mode(map(len, usable))
+    return CrossPolytope.fitted(_units(np.stack([own for own in usable if len(own) == length]))[0], size, min_cosine)
+
+
 def _findings(
     sketches: DataFrame, vectors: DataFrame, min_cosine: float, block_vectors: int, scratch: Folder
 ) -> DataFrame:

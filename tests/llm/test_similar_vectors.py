@@ -45,6 +45,37 @@ def test_probes_find_more_and_strangers_stay_apart():
     assert share_that_meets(CrossPolytope(), 64, 0.0) < 0.01
 
 
+def leaning(rows, mean_cosine, seed=0):
+    """Unit vectors that share a direction."""
+    own = unit(np.random.default_rng(seed).normal(size=(rows, 64)))
+    return unit(math.sqrt(mean_cosine) * unit(np.arange(64.0) - 20) + math.sqrt(1 - mean_cosine) * own)
+
+
+@pytest.mark.parametrize("mean_cosine", [0, 0.75])
+def test_four_times_the_rows_give_far_less_than_sixteen_times_the_candidates(mean_cosine):
+    def candidates(rows):
+        vectors = leaning(rows, mean_cosine)
+        _, sizes = np.unique(CrossPolytope.fitted(vectors[:1000], rows, 0.95).hash(vectors)[0], return_counts=True)
+        return (sizes * (sizes - 1) // 2).sum()
+
+    few, many = candidates(2000), candidates(8000)
+    assert many < 8 * few and many < 15 * 8000
+
+
+def test_recall_against_all_pairs_where_vectors_share_a_direction(spark):
+    vectors, across = leaning(3000, 0.75), np.random.default_rng(1).normal(size=(1000, 64))
+    across = unit(across - (across * vectors[:1000]).sum(axis=1, keepdims=True) * vectors[:1000])
+    vectors = np.vstack([vectors, 0.951 * vectors[:1000] + math.sqrt(1 - 0.951**2) * across])
+    links = (vectors @ vectors.T >= 0.95).sum(axis=1) - 1
+    rows = sorted(group_similar_vectors(small_frame(spark, list(enumerate(vectors.tolist())), SCHEMA)).collect())
+    found = np.array([row.n_links for row in rows])
+    assert (found <= links).all() and found.sum() >= 0.97 * links.sum() >= 0.97 * 2000
+
+
+def test_table_that_is_mostly_one_crowd_is_not_centred():
+    assert CrossPolytope.fitted(np.vstack([leaning(900, 0.99), leaning(100, 0, seed=1)]), 10**6, 0.95).centre == ()
+
+
 def test_sample_with_near_copies_agrees_with_sql(spark, sample, tmp_path):
     table = pq.read_table(f"{sample.folder}/embeddings.parquet")
     copies = [{"vec_id": -1 - n, "embedding": [0.0, *sample["embeddings"][n % 40]["embedding"][1:]]} for n in range(60)]
