@@ -35,16 +35,17 @@ def encode_pieces(
     The ids are those of the ``sentencepiece`` library, without begin or end ids. A null or empty text has none, nor
     has one that the model's character map erases, and long texts are encoded whole. A text is not lossless if
     normalising changes it, if it needs the unknown id, or if it holds the word mark U+2581, which decodes to a space.
-    Rows are encoded one by one, repeated ones too, and no rows give no rows. A result replaces a kept column of its
-    name. Nothing is shuffled.
+    Repeated rows each get their ids, from one encoding if they stand close together, and no rows give no rows. A result
+    replaces a kept column of its name. Nothing is shuffled.
     """
     model = parse_model(read_vocabulary(model_file))
     codec = once_per_worker(docs.sparkSession, lambda: (PieceEncoder(model), PieceDecoder(model)))
 
     def encode(texts: pa.Array) -> tuple:
-        encoder, decoder = codec()
-        ids = encoder(texts)
-        return ids, pc.list_value_length(ids), pc.equal(decoder(ids), texts)
+        (encoder, decoder), distinct = codec(), texts.dictionary_encode()
+        ids = encoder(distinct.dictionary)
+        results = ids, pc.list_value_length(ids), pc.equal(decoder(ids), distinct.dictionary)
+        return tuple(column.take(distinct.indices) for column in results)
 
     return map_rows(docs, encode, [text_of(text_column)], _ENCODED, keep)
 

@@ -1,5 +1,6 @@
 """The source mix, against exact fractions."""
 
+import math
 import re
 from collections import Counter
 
@@ -36,6 +37,19 @@ def test_every_source_gets_its_exact_budget_without_python(spark, sample):
     assert not re.search("Python|Arrow|Pandas", plan_of(plan))
 
 
+def test_every_document_gives_what_a_walk_along_the_hashed_order_takes(spark, sample):
+    docs = [(doc["doc_id"], doc["source"], len(words_of(doc["text"]))) for doc in sample["documents"]]
+    sized = small_frame(spark, docs, "doc_id bigint, source string, size bigint")
+    drawn, sizes, expected = sorted(sized.selectExpr("xxhash64(0, doc_id, size)", "*").collect()), Counter(), Counter()
+    for _, source, size in docs:
+        sizes[source] += size
+    budgets = {source: math.floor(target + 0.5) for source, target in source_targets(sizes).items()}
+    for _, doc_id, source, size in drawn * 2:
+        expected[doc_id] += min(size, budgets[source])
+        budgets[source] -= min(size, budgets[source])
+    assert dict(queries.source_mix(spark, sample.folder).select("doc_id", "taken").collect()) == dict(expected)
+
+
 def test_odd_documents(odd):
     rows = plan_mix(odd, cycling_weights(odd, (5, 2, 1)), keep=odd.columns).collect()
     assert_meets_targets(rows, [(row.source, row.text) for row in rows], slack=2.5)
