@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the last return
 the columns that they were given. No documents give no documents, and null or blank texts go in the first stage.
+
+Every stage reads texts of any length whole. Further columns pass through the first four unchanged, even if they are
+named like a stage's own results; only ``text`` and ``n_chars`` are ever rewritten.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +21,42 @@ from docketry.sources.folder import Folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repetitive or mostly boilerplate, by a labeller fitted on ``labels``."""
+    """Drop documents that are too short, repetitive or mostly boilerplate, by a labeller fitted on ``labels``.
+
+    A long text is judged by all its lines, repeated rows are judged alike, and a share equal to the threshold stays.
+    """
     return drop_low_quality(docs, fit_line_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, and of rows that repeat an id, keep one. Texts without words all stay."""
+    """Of each group of near duplicates, and of rows that repeat an id, keep one. Texts without words all stay.
+
+    A long text is compared by all its shingles, and the smallest id of a group is the one that stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mask. All rows stay, and so does every text without a secret, null included."""
+    """Replace every secret by a mask. All rows stay, and so does every text without a secret, null included.
+
+    A long text is scanned to its end. ``n_chars`` is set to the length of the masked text, and added if it is absent.
+    """
     return _with_lengths(redact_secrets(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as the mix asks, under its own id. Texts without words are never taken."""
+    """Take each document as often as the mix asks, under its own id. Texts without words are never taken.
+
+    Only the text on which a source's budget ends is cut, however long it is, and ``n_chars`` is set as after masking.
+    """
     return _with_lengths(mix_documents(docs, cycling_weights(docs, SOURCE_WEIGHTS)))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row, repeats included, and check that it decodes to its text. A null text has no pieces."""
+    """Encode every row, repeats included, and check that it decodes to its text. A null text has no pieces.
+
+    A long text gets all its ids in one row. Of the given columns only ``doc_id``, ``lang`` and ``source`` are kept.
+    """
     return encode_pieces(docs, keep=["doc_id", "lang", "source"])
 
 
