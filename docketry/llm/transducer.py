@@ -212,7 +212,8 @@ class Transducer:
         """The pieces and fallback symbols along the lightest path, in time linear in the input.
 
         The composition is acyclic, so its states are relaxed from left to right. One state per position is enough:
-        unigram weights ignore the last piece, and the merge order accepts exactly one segmentation of any prefix.
+        unigram weights ignore the last piece, and the merge order accepts exactly one segmentation of any prefix. Of
+        paths of equal weight the one with the longest last piece wins.
         """
         root, ids, known, weigh = self.root, self.model.ids, self.merge_order.arcs, self.merge_order.weigh
         unlisted = None if self.model.is_bpe else 0.0

@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor, sente
 from docketry.llm import queries
 from docketry.llm.character_map import CharacterMap
 from docketry.llm.pieces import MODEL_FILE, PieceDecoder, PieceEncoder, decode_pieces, encode_pieces
-from docketry.llm.transducer import parse_model
+from docketry.llm.transducer import Transducer, parse_model
 from docketry.llm.vocabularies import read_vocabulary
 from docketry.session import small_frame
 from tests.llm.brute_force import piece_processor
@@ -78,6 +78,13 @@ def test_shortest_path_is_the_likeliest_unigram_segmentation(proto):
     assert_agrees_with_library(proto)
 
 
+def test_of_equally_light_paths_the_one_with_the_longest_last_piece_wins(proto):
+    as_unigram(proto)
+    for entry in proto.pieces:
+        entry.score = -1 if entry.piece in ("a", "b", "ab", "ba") else -9
+    assert Transducer(parse_model(proto.SerializeToString())).shortest_path("aba") == ["a", "ba"]
+
+
 @pytest.mark.parametrize("is_unigram", [False, True])
 @pytest.mark.parametrize("change", [with_character_map, with_user_pieces, without_byte_fallback])
 def test_other_kinds_of_model(proto, change, is_unigram):
