@@ -157,7 +157,7 @@ class Folder:
         """The table stored here."""
         schema = self.table_schema()
         table = self.spark.read.schema(schema).format(file_format).load(self.path)
-        return table if table.columns == schema.names else table.selectExpr(*map(identifier, schema.names))
+        return table if table.columns == schema.names else table.select(*map(identifier, schema.names))
 
     def _last_version_number(self) -> int:
         """Versions are numbered without gaps, so doubling and then halving finds the last one without a listing."""

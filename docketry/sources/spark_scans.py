@@ -16,20 +16,21 @@ from docketry.sources.split_csv import DIALECT
 # Spark's driver holds the paths of a scan, so a folder is read this many files at a time.
 FILES_AT_ONCE = 20_000
 
-_FILES = "url string, file_name string, kind string, places array<int>"
+_FILES = "url string, file_name string, part bigint, kind string, places array<int>"
 
 
 def scan_ordinary_files(files: DataFrame) -> Iterator[DataFrame]:
-    """The records of files that ``inspect_files`` found ordinary, for a bounded number of files at a time.
+    """The records of files that ``file_shapes`` found ordinary, for a bounded number of files at a time.
 
-    A record has its ``file_name`` and ``kind``, and the wanted ``fields`` of CSV or the ``task`` of JSON; a broken line
-    of JSON has neither. CSV files of one width and line ending share a scan, and each one's own column order is applied
-    to its records afterwards.
+    A record has its ``file_name``, ``part`` and ``kind``, and the wanted ``fields`` of CSV or the ``task`` of JSON; a
+    broken line of JSON has neither. CSV files of one width and line ending share a scan, and each one's own column
+    order is applied to its records afterwards.
     """
     source = f"if(kind IN ('{TASK_JSON}', '{TASK_LINES}'), kind, '{SOME_CSV}') AS source"
     scan = f"struct({source}, width, line_end, splittable) AS scan"
-    listed = files.selectExpr(scan, "url", "file_name", "kind", "places").toLocalIterator(prefetchPartitions=True)
-    return (_records_of(files.sparkSession, some) for some in batched(listed, FILES_AT_ONCE))
+    listed = files.selectExpr(scan, "url", "file_name", "part", "kind", "places")
+    for some in batched(listed.toLocalIterator(prefetchPartitions=True), FILES_AT_ONCE):
+        yield _records_of(files.sparkSession, some)
 
 
 def _records_of(spark: SparkSession, files: Sequence[Row]) -> DataFrame:
@@ -41,7 +42,8 @@ def _records_of(spark: SparkSession, files: Sequence[Row]) -> DataFrame:
     # Spark reports a path percent-encoded, and may write it with more slashes than it was given.
     decoded = F.expr("url_decode(replace(file_path, '+', '%2B'))")
     named = found.join(F.broadcast(known), F.regexp_replace(decoded, "/+", "/") == F.regexp_replace("url", "/+", "/"))
-    return named.selectExpr("file_name", "kind", "transform(places, n -> nullif(cells[n], '')) AS fields", "task")
+    fields = "transform(places, place -> nullif(cells[place], '')) AS fields"
+    return named.selectExpr("file_name", "part", "kind", fields, "task")
 
 
 def _scan(spark: SparkSession, scan: Row, urls: Sequence[str]) -> DataFrame:
