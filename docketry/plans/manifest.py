@@ -88,7 +88,7 @@ def store_in_versions(
     for number, (name, version) in enumerate(versions.items(), start=1):
         if (part := staged / f"_n={number}").exists():
             part.rename_to(version / title)
-        own = rows.selectExpr(*map(identifier, columns[name])) if columns else rows.drop("dataset_name")
+        own = rows.select(*map(identifier, columns[name])) if columns else rows.drop("dataset_name")
         (version / title).declare_table(own.schema)
 
 

@@ -88,11 +88,6 @@ def read_task_json(tables):
     return [(task.file_name, task.source, task.text, *span) for task in tasks for span in indexed(task.spans, 3)]
 
 
-def task_lines_roundtrip(tables):
-    tasks = (document for document in exported(tables) if document.origin == "json")
-    return [(task.source, task.text, *span) for task in tasks for span in indexed(task.spans, 3)]
-
-
 def read_offset_csv(tables):
     def offset(cell):
         return notes.whole_number(float(cell)) if re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", cell or "") else None

@@ -7,6 +7,7 @@ from docketry.queries import (
     deliveries,
     deliveries_sql,
     exports,
+    exports_sql,
     features,
     features_sql,
     reports,
@@ -19,6 +20,7 @@ from docketry.queries import (
 from tests.brute_force import annotation_results, feed_results
 
 WITH_SQL = {
+    exports.task_lines_roundtrip: exports_sql.SPANS_OF_TASKS,
     datasets.span_count_summary: datasets_sql.SPAN_COUNT_SUMMARY,
     datasets.label_statistics: datasets_sql.LABEL_STATISTICS,
     datasets.split_profile: datasets_sql.LABEL_STATISTICS_BY_SPLIT_AND_SOURCE,

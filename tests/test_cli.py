@@ -3,6 +3,7 @@
 from docketry.cli import main
 from docketry.queries.exports import unpacked_folder
 from docketry.session import small_frame
+from tests.support import write_files
 
 
 def write_texts(spark, folder):
@@ -31,3 +32,14 @@ def test_experiment_commands(spark, sample, folder, workspace, capsys):
     assert workspace.dataset("terms").csv_documents().count() == workspace.dataset("terms").documents().count()
     entities = spark.read.parquet(f"{folder.path}/entities").select("label", "entity_text").collect()
     assert sorted(entities) == [("CONFINEMENT", "JAIL"), ("CONFINEMENT_DURATION", "180 DAYS")]
+
+
+def test_offset_split_is_imported_and_a_finished_run_is_not_trained_again(folder, workspace):
+    write_files(folder, dict.fromkeys(["a.csv", "b.csv"], "Text,Begin Offset,End Offset\n" + "JAIL 9 DAYS,5,11\n" * 20))
+    where, run = ["--workspace", workspace.folder.path], ["--experiment", "first"]
+    sides = ["--train", f"{folder.path}/a.csv", "--test", f"{folder.path}/b.csv"]
+    main(["import-split", *where, "--dataset", "old", *sides, "--kind", "offset_csv"])
+    main(["run-experiment", *where, *run, "--dataset", "old", "--training", "checkpoints"])
+    main(["resume-experiment", *where, *run])
+    history = workspace.experiment("first").progress()["history"]
+    assert [(checkpoint["step"], checkpoint["dev_f"]) for checkpoint in history] == [(200, 1.0), (400, 1.0)]
