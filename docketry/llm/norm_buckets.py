@@ -7,8 +7,10 @@ This runs inside tasks.
 """
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ from docketry.llm.batches import offsets_of, ranges_of, spread_ranges
 SLACK = 1e-6
 
 _CELLS_AT_ONCE = 2**20
+_BUCKET_ENTRIES, _BUCKET_LENGTH_RATIO = 2**16, 0.9
 
 
 @dataclass(frozen=True)
@@ -51,6 +54,13 @@ def vector_norms(sizes: np.ndarray, weights: np.ndarray, impacts: np.ndarray) ->
     return np.sqrt(np.bincount(owners, weights * impacts.astype(np.float64) ** 2, minlength=len(sizes)))
 
 
+def bucket_ranges(norms: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Cut vectors that come longest first wherever their length has fallen by a tenth, or a bucket is full."""
+    steps = np.floor(np.log1p(norms) / np.log(_BUCKET_LENGTH_RATIO))
+    is_first = (np.diff(steps, prepend=np.nan) != 0) | (np.diff(offsets_of(sizes) // _BUCKET_ENTRIES) != 0)
+    return pairwise([*np.flatnonzero(is_first).tolist(), len(norms)])
+
+
 class Bucket:
     """Impact vectors of similar length, listed by term: the ``rows`` that hold each term, and their ``impacts``."""
 

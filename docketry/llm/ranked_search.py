@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from docketry.functions.sql import identifier
-from docketry.llm.batches import map_rows, offsets_of, ranges_of, small_batches, text_of
-from docketry.llm.norm_buckets import SLACK, Leaders, Queries, vector_norms
+from docketry.llm.batches import map_rows, offsets_of, small_batches, text_of
+from docketry.llm.norm_buckets import SLACK, Leaders, Queries, bucket_ranges, vector_norms
 from docketry.llm.prefix_sums import with_prefix_sum
 from docketry.llm.words import Words, distinct_pairs
 from docketry.session import concurrently
@@ -32,7 +32,6 @@ BLOCK_BYTES = 2**21
 
 # Bytes beyond ASCII stay, ASCII letters and digits are lower-cased, and all others become spaces.
 _TERM_BYTES = bytes(code if code > 0x7F or chr(code).isalnum() else 0x20 for code in range(256)).lower()
-_BUCKET_ENTRIES = 2**16
 _LEADING_SHARE = 1 / 16
 _TASKS_PER_MERGE = 1000
 
@@ -177,7 +176,7 @@ def _search(vectors: DataFrame, queries: Queries, top: int, bars: np.ndarray, im
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leaders = Leaders(shipped.value[0], top, shipped.value[1], to_arrow_type(id_type))
         for batch in batches:
-            for first, last in ranges_of(_sizes(batch["terms"]), _BUCKET_ENTRIES):
+            for first, last in bucket_ranges(batch["norm"].to_numpy(), _sizes(batch["terms"])):
                 ids, norms, n_terms, terms, counts = batch[first:last].columns
                 impacts = impacts_of(n_terms, counts)
                 leaders.offer(ids, norms.to_numpy(), _sizes(terms), terms.flatten().to_numpy(), impacts)

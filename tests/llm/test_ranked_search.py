@@ -10,7 +10,7 @@ import pytest
 
 from docketry.llm import queries, queries_sql
 from docketry.llm.batches import offsets_of
-from docketry.llm.norm_buckets import Leaders, Queries, vector_norms
+from docketry.llm.norm_buckets import Leaders, Queries, bucket_ranges, vector_norms
 from docketry.llm.ranked_search import Scoring, rank_documents, split_terms
 from docketry.session import small_frame
 from tests.llm.odd_documents import ODD_PAIRS, ODD_TEXTS, documents_of, prose
@@ -58,9 +58,10 @@ def test_bounds_exclude_most_pairs_and_no_leader(seed):
     vectors = Queries(offsets_of(asked.sum(axis=1)), asked.nonzero()[1], weights)
     norms = vector_norms(holds.sum(axis=1), weights[holds.nonzero()[1]], impacts[holds])
 
-    leaders = Leaders(vectors, top, np.ones(30, np.int64), pa.int64())
-    for rows in np.array_split(np.argsort(-norms), 40):
-        own = holds[rows]
+    leaders, order = Leaders(vectors, top, np.ones(30, np.int64), pa.int64()), np.argsort(-norms)
+    for first, last in bucket_ranges(norms[order], holds.sum(axis=1)[order]):
+        own = holds[rows := order[first:last]]
+        assert norms[rows[-1]] >= 0.89 * norms[rows[0]]
         leaders.offer(pa.array(rows), norms[rows], own.sum(axis=1), own.nonzero()[1], impacts[rows][own])
     scores = (asked * weights) @ impacts.T
     expected = [(n, row, own[row]) for n, own in enumerate(scores) for row in np.argsort(-own, kind="stable")[:top]]
