@@ -27,6 +27,8 @@ _DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Batches for Python are held several times over outside the heap, and would be up to 64 MB each.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Sketches are grouped by court and type. Past this many groups in a task Spark would sort instead of hash.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }

@@ -5,9 +5,10 @@ import time
 
 from docketry.functions.tags import decode_tags, encode_tags
 from docketry.operators.corpus import aligned_spans, build_corpus, overlap_decisions
-from docketry.schemas import SPANS
+from docketry.schemas import SPANS, TABLES
 from docketry.session import small_frame
 from docketry.sources.tables import read_table
+from docketry.streaming.inputs import watch
 from tests.brute_force.annotations import aligned, resolved
 from tests.odd_rows import span
 from tests.support import assert_same_rows
@@ -87,6 +88,15 @@ def test_one_unbroken_chain_takes_about_linear_time(spark):
     assert seconds(64_000) < 20 * seconds(8000)
 
 
+def test_stream_resolves_a_long_chain(spark, folder):
+    spans = [span(2 * token, 2 * token + 3, "TERM") for token in range(8000)]
+    (folder / "inbox").write_table(small_frame(spark, [(1, "train", None, "a " * 8001, spans)], TABLES["dataset_docs"]))
+    stream = build_corpus(watch(folder / "inbox", "dataset_docs")).writeStream.trigger(availableNow=True)
+    stream.start((folder / "corpus").path, checkpointLocation=(folder / "progress").path).awaitTermination()
+    (document,) = spark.read.parquet((folder / "corpus").path).collect()
+    assert [entity.token_start for entity in document.entities] == list(range(0, 8000, 2))
+
+
 def test_decoding_the_tags_gives_back_the_entities(spark, tables):
     corpus = build_corpus(read_table(spark, tables.folder, "dataset_docs"))
     tagged = corpus.selectExpr("tokens", "entities", f"{encode_tags('tokens', 'entities')} AS tags")
