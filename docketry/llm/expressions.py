@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 GROUP = "("
 
 _MISMATCHES_OF_A_FREE_ORDER = 24
-_CELLS_AT_ONCE = 2**28
+_CELLS_TO_WEIGH, _CELLS_AT_ONCE = 2**11, 2**28
 
 
 @dataclass(slots=True, eq=False)
@@ -133,18 +133,11 @@ def matching_parts(wrapper: Term, other: Term) -> list[tuple[Term, Term]]:
 
 
 def _align(left: list[Term], right: list[Term]) -> list[Pair]:
-    """Both sequences in order, paired where their keys match.
-
-    As many terms as possible are paired. Where that leaves a choice, terms of equal shape are paired first, and then
-    terms that begin alike.
-    """
-    if [term.key for term in left] == [term.key for term in right]:
+    """Both sequences in order, paired where their keys match."""
+    if list(map(_beginning, left)) == list(map(_beginning, right)):
         return list(zip(left, right, strict=True))
     left, right = _with_groups_of(right, left), _with_groups_of(left, right)
-    by_likeness = _pairs(left, right, (lambda term: term.shape, _beginning, lambda term: term.key))
-    if len(by_likeness) == max(len(left), len(right)):
-        return by_likeness
-    return min(by_likeness, _pairs(left, right, (lambda term: term.key,)), key=len)
+    return _pairs(left, right, (lambda term: term.shape, lambda term: term.key))
 
 
 def common_subsequence(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[tuple[int, int]]:
@@ -176,20 +169,53 @@ def _has_free_order(term: Term) -> bool:
     return sum([part.optional for part in term.body]) > _MISMATCHES_OF_A_FREE_ORDER and not term.key.startswith(GROUP)
 
 
-def _beginning(term: Term) -> tuple[str, ...]:
-    return term.key, *(first.key for first in term.body[:1])
+def _beginning(term: Term) -> tuple[str, str]:
+    return term.key, term.body[0].key if term.body else ""
 
 
 def _pairs(left: list[Term], right: list[Term], criteria: Sequence[Callable[[Term], Hashable]]) -> list[Pair]:
-    """Pair the terms that are equal by the first criterion, and those between them by the others."""
-    if not (left and right and criteria):
-        return [*((term, None) for term in left), *((None, term) for term in right)]
+    """Pair terms by their likeness. Long sequences are first anchored at terms that are equal by some criteria."""
+    if len(left) * len(right) <= _CELLS_TO_WEIGH:
+        anchors, criteria = _likeliest(left, right), None
+    else:
+        anchors = common_subsequence(list(map(criteria[0], left)), list(map(criteria[0], right))) if criteria else []
     pairs, left_done, right_done = [], 0, 0
-    for ours, theirs in common_subsequence(list(map(criteria[0], left)), list(map(criteria[0], right))):
-        pairs += _pairs(left[left_done:ours], right[right_done:theirs], criteria[1:])
-        pairs.append((left[ours], right[theirs]))
+    for ours, theirs in [*anchors, (len(left), len(right))]:
+        gaps = left[left_done:ours], right[right_done:theirs]
+        if criteria and all(gaps):
+            pairs += _pairs(*gaps, criteria[1:])
+        else:
+            pairs += [*((term, None) for term in gaps[0]), *((None, term) for term in gaps[1])]
+        pairs += zip(left[ours : ours + 1], right[theirs : theirs + 1], strict=True)
         left_done, right_done = ours + 1, theirs + 1
-    return pairs + _pairs(left[left_done:], right[right_done:], criteria[1:])
+    return pairs
+
+
+def _likeliest(left: list[Term], right: list[Term]) -> list[tuple[int, int]]:
+    """The places of the pairs with the most likeness in all. Boxes without names differ only in what they hold."""
+    contents = {term: {part.key for part in _ungrouped(term.body)} for term in left + right}
+
+    def likeness(ours: Term, theirs: Term) -> float:
+        alike = 2 * (_beginning(ours) == _beginning(theirs)) + (ours.shape == theirs.shape)
+        return 1 + alike + len(contents[ours] & contents[theirs]) + ours.pages / most
+
+    most, totals = max((term.pages for term in left), default=1), [[0.0] * (len(right) + 1)]
+    for ours in left:
+        above, row = totals[-1], [0.0]
+        for place, theirs in enumerate(right):
+            paired = above[place] + likeness(ours, theirs) if ours.key == theirs.key else 0
+            row.append(max(paired, above[place + 1], row[-1]))
+        totals.append(row)
+    found, ours, theirs = [], len(left), len(right)
+    while total := totals[ours][theirs]:
+        if total == totals[ours - 1][theirs]:
+            ours -= 1
+        elif total == totals[ours][theirs - 1]:
+            theirs -= 1
+        else:
+            ours, theirs = ours - 1, theirs - 1
+            found.append((ours, theirs))
+    return found[::-1]
 
 
 def _runs(shapes: list[int], size: int) -> Iterator[tuple[int, int]]:

@@ -222,7 +222,9 @@ class _Survey:
         return self.of[term].single * (_HEADLINE_FACTOR if self.of[term].headlines else 1)
 
     def _stands_out(self, best: Term, parts: list[Term]) -> bool:
-        others = [part for part in parts if part is not best and part.tag != "h1"]
+        """A headline can stand above named boxes of any kind, but unnamed ones beside it are its article's blocks."""
+        are_named = all(part.key.partition(".")[2] for part in parts if part.tag != "h1")
+        others = [part for part in parts if part is not best and not (are_named and part.tag == "h1")]
         in_series = best.key not in ("div.", "td.", "tr.") and any(part.key == best.key for part in others)
         beside_prose = any(part.tag in _PROSE_TAGS or not part.body or part.key.startswith(GROUP) for part in others)
         leads = self._prominence(best) >= _MIN_ARTICLE_SHARE * sum(map(self._prominence, parts))

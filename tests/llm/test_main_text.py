@@ -37,6 +37,8 @@ SINGLE_PAGES = {
     "<div class=sidebar-wrap><article><h2>Head</h2><p>Body</article><div class=sidebar>No</div>": "Head Body",
     "<h1>Head</h1><article class='post comments-open'><p>Body<section id=binary-search>Halve": "Head Body Halve",
     "<p>closed at <span class=share-price>41 dollars</span> <i class=share>today</i>": "closed at 41 dollars today",
+    "<h1>Head</h1><table><tr><td>By far the most text</table><ul><li>List</ul>": "Head By far the most text List",
+    "<h1>Head</h1><div class=a><p>By far the most text</div><div class=b>Box</div>": "Head By far the most text",
     "<div class=a>first</div><div class=b>equal</div>": "first",
     **{"<div>" * depth + "<form><main><article><p>Body</article><div>Box</div>": "Body" for depth in (0, 59, 5000)},
     "<div>x " * 5000 + "<nav>menu": " ".join("x" * 5000),
@@ -161,6 +163,17 @@ def test_articles_among_boxes_with_meaningless_names_are_found_by_the_wrapper_al
     assert sum(map(str.__eq__, without, articles)) <= 1
 
 
+def test_optional_box_does_not_shift_other_boxes_without_names(spark):
+    draw, markups, articles = random.Random(0), [], []
+    for number in range(60):
+        blocks = [(tag, words(draw.random(), 9)) for tag in ("h1", *draw.choices(["p", "h2", "pre"], k=3))]
+        boxes = ["We moved house!" * (draw.random() < 0.3), "".join(f"<{tag}>{text}</{tag}>" for tag, text in blocks)]
+        boxes += [words(draw.random(), 15) * (draw.random() < 0.7), "All ours"]
+        markups.append("".join(f"<div>{box}</div>" for box in boxes))
+        articles.append(" ".join(text for _, text in blocks))
+    assert texts_of(spark, markups) == articles
+
+
 def test_a_host_may_have_several_layouts(spark):
     markups, articles = map(list, zip(*map(plain_page, range(30)), strict=True))
     for number in range(12):
