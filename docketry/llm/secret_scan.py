@@ -83,7 +83,7 @@ def scan_secrets(
     """The ``keep`` columns of each row and its ``secrets``: ``kind``, ``start`` and ``end`` in code points.
 
     Spans are ordered by start and then as in ``KINDS``. Those of one kind never overlap, those of different kinds may.
-    The span of an assignment is the value assigned. A null or empty text has none, and long texts are scanned whole.
+    An assignment's span begins with its keyword. A null or empty text has none, and long texts are scanned whole.
     Rows are scanned one by one, repeated ones too, and no rows give no rows. The result replaces a kept column of its
     name. Nothing is shuffled.
     """
@@ -96,12 +96,15 @@ def scan_secrets(
 def redact_secrets(
     docs: DataFrame, test: TokenEfficiency = TokenEfficiency(), *, mask: str = "[REDACTED]", text_column: str = "text"
 ) -> DataFrame:
-    """All rows and columns, with each secret or group of overlapping secrets replaced by ``mask``. Null stays null."""
+    """All rows and columns, with each secret or group of overlapping secrets replaced by ``mask``.
+
+    Of an assignment only the value is replaced. Null stays null.
+    """
     ranks = read_vocabulary(test.vocabulary_file)
     scanner = once_per_worker(docs.sparkSession, lambda: Scanner(ranks, test))
 
     def redact(texts: pa.Array) -> list:
-        found = zip(texts.to_pylist(), scanner().scan(texts.fill_null("")), strict=True)
+        found = zip(texts.to_pylist(), scanner().scan(texts.fill_null(""), values_only=True), strict=True)
         return [[_masked(text, spans, mask) if spans else text for text, spans in found]]
 
     column = identifier(text_column)
@@ -131,13 +134,14 @@ class Scanner:
         self.rarity = {letter: math.log((mean + 1) / (uses[letter] + 1)) for letter in ascii_lowercase}
         self.patterns = {**PATTERNS, RANDOM: (rf"([A-Za-z0-9+/_-]{{{test.min_chars},}}={{0,2}})", test.min_chars)}
 
-    def scan(self, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
+    def scan(self, texts: pa.Array, values_only: bool = False) -> list[list[tuple[str, int, int]]]:
         """The spans of each text. Arrow's linear-time matcher first picks the texts in which a pattern occurs."""
         found: list[list[tuple[str, int, int]]] = [[] for _ in range(len(texts))]
         for kind, (pattern, min_chars) in self.patterns.items():
             for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
                 text = texts[row].as_py()
-                spans = [match.span(1) for match in re.finditer(pattern, text, re.ASCII) if len(match[1]) >= min_chars]
+                matches = (match for match in re.finditer(pattern, text, re.ASCII) if len(match[1]) >= min_chars)
+                spans = [match.span(1 if values_only else 0) for match in matches]
                 spans = list(self._random_among(spans, text, found[row])) if kind == RANDOM else spans
                 found[row] += [(kind, *span) for span in spans]
         return [sorted(spans, key=lambda span: span[1]) for spans in found]

@@ -91,7 +91,7 @@ def base_quality(text):
 
 def base_secrets(text):
     text = text or ""
-    spans = [("assign", *m.span(2)) for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(m[2]) >= 6]
+    spans = [("assign", *m.span()) for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
