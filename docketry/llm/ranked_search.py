@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from docketry.functions.sql import identifier
-from docketry.llm.batches import map_rows, offsets_of, small_batches, text_of
+from docketry.llm.batches import map_rows, offsets_of, once_per_worker, small_batches, text_of
 from docketry.llm.norm_buckets import SLACK, Leaders, Queries, bucket_ranges, vector_norms
 from docketry.llm.prefix_sums import with_prefix_sum
 from docketry.llm.words import Words, distinct_pairs
@@ -98,9 +98,10 @@ def rank_documents(
 
 def split_terms(texts: pa.Array) -> Words:
     """The terms of some texts, none of which is null."""
-    validity, offsets, data = texts.buffers()
+    # A slice shares the bytes of its whole batch, so it is copied first.
+    validity, offsets, data = pa.concat_arrays([texts]).buffers()
     spaced = pa.py_buffer((data.to_pybytes() if data else b"").translate(_TERM_BYTES))
-    return Words.of(pa.Array.from_buffers(texts.type, len(texts), [validity, offsets, spaced], offset=texts.offset))
+    return Words.of(pa.Array.from_buffers(texts.type, len(texts), [validity, offsets, spaced]))
 
 
 def _rank_block(texts: DataFrame, block: pa.Table, top: int, scoring: Scoring, scratch: Folder) -> DataFrame:
@@ -134,7 +135,7 @@ def _term_counts(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:
     shipped = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(some: pa.Array) -> tuple:
-        words = split_terms(pa.concat_arrays([some]))
+        words = split_terms(some)
         places = pc.index_in(shipped.value, words.vocabulary)
         listed = np.full(len(words.vocabulary), -1)
         listed[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
@@ -171,10 +172,10 @@ def _with_norms(counted: DataFrame, weights: np.ndarray, impacts_of: Callable) -
 
 def _search(vectors: DataFrame, queries: Queries, top: int, bars: np.ndarray, impacts_of: Callable) -> DataFrame:
     """Each task's ``top`` documents for each query, among those that reach the query's bar."""
-    shipped, id_type = vectors.sparkSession.sparkContext.broadcast((queries, bars)), vectors.schema["doc_id"].dataType
+    shared, id_type = once_per_worker(vectors.sparkSession, lambda: (queries, bars)), vectors.schema["doc_id"].dataType
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leaders = Leaders(shipped.value[0], top, shipped.value[1], to_arrow_type(id_type))
+        leaders = Leaders(shared()[0], top, shared()[1], to_arrow_type(id_type))
         for batch in batches:
             for first, last in bucket_ranges(batch["norm"].to_numpy(), _sizes(batch["terms"])):
                 ids, norms, n_terms, terms, counts = batch[first:last].columns
