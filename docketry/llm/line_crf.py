@@ -67,7 +67,7 @@ class LineModel:
         return labels[::-1]
 
     def fitted(
-        self, lines: Observations, labels: np.ndarray, lengths: np.ndarray, buckets: int, prior_strength: float = 0.3
+        self, lines: Observations, labels: np.ndarray, lengths: np.ndarray, buckets: int, prior_strength: float = 0.03
     ) -> "LineModel":
         """The likeliest model for consecutive sequences of some ``lengths``, with weights for so many word ``buckets``.
 
