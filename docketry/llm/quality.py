@@ -15,6 +15,7 @@ from docketry.llm.examples import labelled_sample
 from docketry.llm.line_crf import LineModel, Observations
 from docketry.llm.line_features import PRIOR_WEIGHTS, WORD_BUCKETS, Lines
 from docketry.llm.words import hashes_of
+from docketry.operators.joins import TABLE_BYTES, Lookup
 from docketry.sources.folder import Folder
 
 MIN_WORDS = 10
@@ -89,7 +90,7 @@ def fit_line_model(
     """
     with Folder.temporary(docs.sparkSession, "lines") as scratch:
         sample = scratch.store(labelled_sample(docs, labels, "quality", max_documents).drop("doc_id").distinct())
-        lines = _with_line_labels(scratch.store(sample.mapInArrow(_lines_of, _SAMPLED_LINES)), min_holders)
+        lines = _with_line_labels(scratch.store(sample.mapInArrow(_lines_of, _SAMPLED_LINES)), min_holders, scratch)
         runs = lines.selectExpr("*", f"xxhash64(doc, good, line DIV {_RUN_LINES}) AS run")
         table = runs.orderBy("run", "line").limit(max_lines).toArrow().combine_chunks()
         if len(pc.unique(table["good"])) < 2:
@@ -119,13 +120,16 @@ def _lines_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns).filter(~_fail_base_rules(lines)[lines.owners])
 
 
-def _with_line_labels(lines: DataFrame, min_holders: int) -> DataFrame:
-    held = lines.where("NOT repeats").select("doc", "content", "chars").distinct()
-    counted = held.join(held.groupBy("content").count(), "content")
-    originals = counted.groupBy("doc").agg(F.expr("2 * sum(if(count = 1, chars, 0)) >= sum(chars) AS is_original"))
-    holders = held.join(originals.where("is_original"), "doc").groupBy("content").count()
-    is_shared = f"coalesce(count, 0) >= {min_holders}"
-    return lines.join(holders, "content", "left").selectExpr("*", f"NOT good OR repeats OR {is_shared} AS boilerplate")
+def _with_line_labels(lines: DataFrame, min_holders: int, scratch: Folder) -> DataFrame:
+    def marked(rows: DataFrame, among: DataFrame, least: int) -> DataFrame:
+        shared = among.groupBy("content").count().where(f"count >= {least}").selectExpr("content", "true AS is_shared")
+        return Lookup(*scratch.store_measuring(shared, TABLE_BYTES)).join_to(rows, "content", ["doc"])
+
+    held = lines.where("NOT repeats").select("doc", "content", "chars")
+    is_original = F.expr("2 * sum(if(is_shared, chars, 0)) <= sum(chars) AS is_original")
+    originals = marked(held, held, 2).groupBy("doc").agg(is_original).where("is_original")
+    labelled = marked(lines, held.join(originals, "doc"), min_holders)
+    return labelled.selectExpr("*", "NOT good OR repeats OR is_shared IS TRUE AS boilerplate")
 
 
 def _best_share(assessed: DataFrame) -> float:
