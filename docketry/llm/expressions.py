@@ -166,7 +166,10 @@ def common_subsequence(left: Sequence[Hashable], right: Sequence[Hashable]) -> l
 
 
 def _has_free_order(term: Term) -> bool:
-    return sum([part.optional for part in term.body]) > _MISMATCHES_OF_A_FREE_ORDER and not term.key.startswith(GROUP)
+    """Whether an element's parts have mismatched very often, or are only kinds of text that stand in for each other."""
+    optional = [part for part in term.body if part.optional]
+    only_texts = len(optional) == len(term.body) > 1 and not any(part.body for part in optional)
+    return (only_texts or len(optional) > _MISMATCHES_OF_A_FREE_ORDER) and not term.key.startswith(GROUP)
 
 
 def _beginning(term: Term) -> tuple[str, str]:
