@@ -3,22 +3,40 @@
 ``B-LABEL`` begins an entity, ``I-LABEL`` continues it and ``O`` is outside. Both directions take linear time.
 """
 
+from collections.abc import Sequence
+
 from docketry.functions.alignment import entity
-from docketry.functions.sql import let
+from docketry.functions.sql import let, string_array
 
 OUTSIDE = "O"
 BEGIN = "B-"
 INSIDE = "I-"
 
 
+def tag_names(labels: Sequence[str]) -> tuple[str, ...]:
+    """The tags of some labels in the order of their numbers: outside, all begin tags, and then all inside tags."""
+    return OUTSIDE, *(prefix + label for prefix in (BEGIN, INSIDE) for label in labels)
+
+
 def encode_tags(tokens: str, entities: str) -> str:
     """One tag per token, as ``array<string>``, for a column of disjoint entities in text order."""
+    begin, inside = (f"concat('{prefix}', entity.label)" for prefix in (BEGIN, INSIDE))
+    return _per_token(tokens, entities, f"'{OUTSIDE}'", begin, inside)
+
+
+def encode_tag_numbers(tokens: str, entities: str, labels: Sequence[str]) -> str:
+    """``encode_tags`` as ``array<int>``: each tag's place among the ``tag_names`` of the entities' labels."""
+    begin = f"int(array_position({string_array(labels)}, entity.label))"
+    return _per_token(tokens, entities, "0", begin, f"{begin} + {len(labels)}")
+
+
+def _per_token(tokens: str, entities: str, outside: str, begin: str, inside: str) -> str:
     up_to_last_entity = f"""flatten(transform({entities}, (entity, place) -> concat(
-        array_repeat('{OUTSIDE}', entity.token_start - coalesce(get({entities}, place - 1).token_end, 0)),
-        array(concat('{BEGIN}', entity.label)),
-        array_repeat(concat('{INSIDE}', entity.label), entity.token_end - entity.token_start - 1))))"""
+        array_repeat({outside}, entity.token_start - coalesce(get({entities}, place - 1).token_end, 0)),
+        array({begin}),
+        array_repeat({inside}, entity.token_end - entity.token_start - 1))))"""
     remaining = f"size({tokens}) - coalesce(try_element_at({entities}, -1).token_end, 0)"
-    return f"concat({up_to_last_entity}, array_repeat('{OUTSIDE}', {remaining}))"
+    return f"concat({up_to_last_entity}, array_repeat({outside}, {remaining}))"
 
 
 def decode_tags(tokens: str, tags: str) -> str:

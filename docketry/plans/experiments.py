@@ -53,7 +53,7 @@ def train_tagger(
     experiment: Experiment, dataset: Dataset, vectors: DataFrame | None, settings: TaggerSettings = DEFAULT_SETTINGS
 ) -> None:
     """Fit one tagger on the whole train corpus and store it."""
-    with examples_of(dataset.corpus(TRAIN), vectors, settings.shard_documents) as examples:
+    with examples_of(dataset.corpus(TRAIN), vectors, settings.shard_documents, scored="false") as examples:
         experiment.store_model(fit(examples, settings))
 
 

@@ -4,7 +4,8 @@ A token's score for each tag is the sum of one weight row per hashed feature, pl
 rows. With L labels, tag 0 is outside, tags 1 to L begin an entity and the rest continue one.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,8 @@ NO_WEIGHTS = pa.schema(
 
 _TOKENS_PER_CHUNK = 100_000
 _TOKENS_PER_UPDATE = 128
+# So few that their weight rows stay in the processor's cache while they are added up.
+_TOKENS_PER_SUM = 128
 
 
 class Layout(NamedTuple):
@@ -36,10 +39,14 @@ class Layout(NamedTuple):
 
 
 class Tokens(NamedTuple):
-    """The tokens of some documents, which begin at ``offsets``: their weight ``rows`` and word ``vectors``."""
+    """The tokens of some documents, which begin at ``offsets``.
+
+    ``rows`` has a line per feature, with every token's weight row. ``words`` has every token's place in ``vectors``.
+    """
 
     offsets: np.ndarray
     rows: np.ndarray
+    words: np.ndarray
     vectors: np.ndarray
 
 
@@ -65,26 +72,43 @@ def chunks(encoded: pa.StructArray) -> Iterator[slice]:
 
 
 def unpack(encoded: pa.StructArray, layout: Layout, lexicon: Lexicon) -> Tokens:
+    """The tokens of encoded documents."""
+    keys = pc.list_flatten(encoded.field("words")).dictionary_encode()
+    buckets, vectors = _matrix(encoded.field("buckets"), len(keys)), lexicon.vectors(keys.dictionary.to_numpy())
+    return in_context(_lengths(encoded), buckets, keys.indices.to_numpy(), vectors, layout)
+
+
+def in_context(
+    lengths: np.ndarray, buckets: np.ndarray, words: np.ndarray, vectors: np.ndarray, layout: Layout
+) -> Tokens:
     """Spread each token's buckets to its neighbours. Beyond a document's ends a table's spare last row is used."""
-    lengths = _lengths(encoded)
     offsets = np.concatenate([[0], np.cumsum(lengths)])
-    count = offsets[-1]
-    rows = np.empty((count, len(layout.features)), np.int32)
-    vectors = np.zeros((count, layout.dimension), np.float32)
-    if count == 0:
-        return Tokens(offsets, rows, vectors)
-
-    buckets = _matrix(encoded.field("buckets"), count)
-    place, length = np.arange(count) - np.repeat(offsets[:-1], lengths), np.repeat(lengths, lengths)
-    first_row = 0
-    for column, (distance, attribute, size) in enumerate(layout.features):
-        inside = (place + distance >= 0) & (place + distance < length)
-        rows[:, column] = first_row + np.where(inside, np.roll(buckets[:, attribute], -distance), size)
+    rows = np.empty((len(layout.features), len(words)), np.intp)
+    before = np.arange(len(words)) - np.repeat(offsets[:-1], lengths)
+    after, first_row = np.repeat(lengths, lengths) - 1 - before, 0
+    for line, (distance, attribute, size) in enumerate(layout.features if len(words) else ()):
+        inside = (before if distance < 0 else after) >= abs(distance)
+        rows[line] = first_row + np.where(inside, np.roll(buckets[:, attribute], -distance), size)
         first_row += size + 1
+    return Tokens(offsets, rows, words, _directions(vectors))
+
+
+def _vector_scores(vectors: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Vectors times the last ``values``, in double precision so that rounding does not depend on a vector's place."""
+    last = values[len(values) - vectors.shape[1] :]
+    return vectors.astype(np.float64).dot(last.astype(np.float64)).astype(np.float32)
+
+
+def _sum_of_rows(values: np.ndarray, rows: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """For each token, its ``start`` plus one of the ``values`` per line of ``rows``, added in that order."""
+    terms = values.take(rows, axis=0)
+    terms[0] += start
+    return terms.sum(axis=0)
+
 
-    if layout.dimension:
-        vectors = lexicon.vectors(pc.list_flatten(encoded.field("words")).to_numpy())
-    return Tokens(offsets, rows, _directions(vectors))
+def _whole_rows(matrix: np.ndarray) -> np.ndarray:
+    """A view with one item per row, which numpy copies in one piece instead of number by number."""
+    return matrix.view(f"V{matrix.shape[1] * matrix.itemsize}")[:, 0]
 
 
 def updated(table: pa.Table, changed: pa.Table) -> pa.Table:
@@ -102,48 +126,83 @@ class Weights:
         self._values = np.zeros((layout.rows, len(layout.tags)), np.float32)
         self._squared_gradient = np.ones(len(self._values), np.float32)
         self._updated = np.zeros(len(self._values), bool)
+        self._places = np.zeros(len(self._values), np.intp)
         if table:
             rows = table["feature"].to_numpy()
             self._values[rows] = _matrix(table["weights"], len(rows))
             self._squared_gradient[rows] = table["squared_gradient"].to_numpy()
 
-    def scores(self, rows: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    def scores(self, tokens: Tokens) -> np.ndarray:
         """Each token's score for each tag."""
-        # In double precision, so that rounding does not depend on where in the batch a token stands.
-        scores = (vectors.astype(np.float64) @ self._values[self._vector_rows]).astype(np.float32)
-        for column in rows.T:
-            scores += self._values.take(column, axis=0)
+        scores = _vector_scores(tokens.vectors, self._values).take(tokens.words, axis=0)
+        for first in range(0, len(scores), _TOKENS_PER_SUM):
+            some = slice(first, first + _TOKENS_PER_SUM)
+            scores[some] = _sum_of_rows(self._values, tokens.rows[:, some], scores[some])
         return scores
 
-    def learn(self, tokens: Tokens, tags: np.ndarray, learning_rate: float, order: np.ndarray) -> None:
-        """Go over some tokens in the given order, a few at a time, descending the softmax loss of their true tags."""
-        for first in range(0, len(order), _TOKENS_PER_UPDATE):
-            some = order[first : first + _TOKENS_PER_UPDATE]
-            rows, vectors, places = tokens.rows[some], tokens.vectors[some], np.arange(len(some))
-            scores = self.scores(rows, vectors)
-            error = np.exp(scores - scores.max(axis=1, keepdims=True))
-            error /= error.sum(axis=1, keepdims=True)
-            error[places, tags[some]] -= 1
-
-            seen, which = np.unique(rows, return_inverse=True)
-            inputs = np.zeros((len(seen) + vectors.shape[1], len(some)), np.float32)
-            inputs[which.reshape(rows.shape), places[:, None]] = 1
-            inputs[len(seen) :] = vectors.T
-            gradient, touched = inputs @ error, np.concatenate([seen, self._vector_rows])
-
-            self._squared_gradient[touched] += np.einsum("ij,ij->i", gradient, gradient)
-            self._values[touched] -= gradient * (learning_rate / np.sqrt(self._squared_gradient[touched]))[:, None]
-            self._updated[touched] = True
+    def learn(
+        self, tokens: Tokens, tags: np.ndarray, learning_rate: float, order: np.ndarray, steps: Sequence[int] = (0,)
+    ) -> None:
+        """Go over some tokens in the given order, a few at a time, descending the softmax loss of their true tags.
+
+        ``steps`` has the places in that order at which steps begin. No update takes tokens of two steps.
+        """
+        rows, words, tags = tokens.rows.take(order, axis=1), tokens.words[order], tags[order]
+        for start, stop in pairwise([*steps, len(order)]):
+            for first in range(start, stop, _TOKENS_PER_UPDATE):
+                some = slice(first, min(first + _TOKENS_PER_UPDATE, stop))
+                self._update(rows[:, some].copy(), tokens.vectors.take(words[some], axis=0), tags[some], learning_rate)
+
+    def _update(self, rows: np.ndarray, vectors: np.ndarray, tags: np.ndarray, learning_rate: float) -> None:
+        touched, which, owners = self._touched(rows)
+        values, places = self._values.take(touched, axis=0), np.arange(len(tags))
+        error = _sum_of_rows(values, which, _vector_scores(vectors, values))
+        error -= error[places, error.argmax(axis=1)][:, None]
+        np.exp(error, out=error)
+        error /= error.sum(axis=1, keepdims=True)
+        error[places, tags] -= 1
+
+        # Most rows belong to one token, whose error is their gradient. They all share the unused last input line.
+        own, shared = len(owners), len(touched) - len(owners)
+        inputs = np.zeros((shared + 1, len(tags)), np.float32)
+        inputs.ravel()[np.maximum(which - own, -1) * len(tags) + places] = 1
+        inputs[shared - vectors.shape[1] : shared] = vectors.T
+        gradient = np.empty_like(values)
+        error.take(owners, axis=0, out=gradient[:own], mode="clip")
+        np.matmul(inputs[:shared], error, out=gradient[own:])
+
+        squared_gradient = self._squared_gradient[touched] + np.einsum("ij,ij->i", gradient, gradient)
+        gradient *= (learning_rate / np.sqrt(squared_gradient))[:, None]
+        values -= gradient
+        self._set(touched, values, squared_gradient)
+        self._updated[touched] = True
+
+    def _touched(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct weight rows of some tokens, found without sorting, and the place of each of ``rows`` in them.
+
+        Rows that only one token has come first, and the vector rows last. The third result names those single tokens.
+        """
+        listed = rows.ravel()
+        self._places[listed] = np.arange(len(listed))
+        uses = np.bincount(self._places[listed])
+        (single,) = (uses == 1).nonzero()
+        touched = np.concatenate([listed[single], listed[(uses > 1).nonzero()], self._vector_rows])
+        self._places[touched] = np.arange(len(touched))
+        return touched, self._places[rows], single % rows.shape[1]
+
+    def _set(self, rows: np.ndarray, values: np.ndarray, squared_gradient: np.ndarray) -> None:
+        _whole_rows(self._values).put(rows, _whole_rows(values))
+        self._squared_gradient[rows] = squared_gradient
 
     def changes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The rows that ``learn`` has touched, with their weights and squared gradients."""
         rows = np.flatnonzero(self._updated)
-        return rows, self._values[rows], self._squared_gradient[rows]
+        return rows, self._values.take(rows, axis=0), self._squared_gradient[rows]
 
     def return_to(self, start: "Weights") -> None:
         """Forget what was learned, given another copy of the weights from before."""
         rows = np.flatnonzero(self._updated)
-        self._values[rows], self._squared_gradient[rows] = start._values[rows], start._squared_gradient[rows]
+        self._set(rows, start._values.take(rows, axis=0), start._squared_gradient[rows])
         self._updated[rows] = False
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.alignment import entity
-from docketry.functions.tags import BEGIN, INSIDE, OUTSIDE
+from docketry.functions.tags import tag_names
 from docketry.functions.tokens import TABLE_SIZES
 from docketry.operators.corpus import with_tokens
 from docketry.operators.joins import Lookup
@@ -62,8 +62,7 @@ class Tagger:
     @property
     def layout(self) -> linear.Layout:
         """The model's features and tags."""
-        tags = (OUTSIDE, *(prefix + label for prefix in (BEGIN, INSIDE) for label in self.labels))
-        return linear.Layout(window_features(self.settings.radius), self.encoder.dimension, tags)
+        return linear.Layout(window_features(self.settings.radius), self.encoder.dimension, tag_names(self.labels))
 
     def tag(self, texts: DataFrame, text_column: str = "text") -> DataFrame:
         """Add the disjoint, token-aligned ``entities`` found in each whole text. Streams are accepted."""
@@ -81,7 +80,7 @@ class Tagger:
             for batch in batches:
                 for chunk in linear.chunks(batch):
                     tokens = linear.unpack(batch[chunk], layout, lexicon)
-                    tags = linear.best_tags(weights.scores(tokens.rows, tokens.vectors), tokens.offsets)
+                    tags = linear.best_tags(weights.scores(tokens), tokens.offsets)
                     yield linear.token_ranges(tags, tokens.offsets, labels)
 
         encoded = corpus if "encoded" in corpus.columns else self.encoder.encode(corpus)

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.tags import encode_tags
+from docketry.functions.tags import encode_tag_numbers, tag_names
 from docketry.operators.shipping import shipped
 from docketry.operators.vocabulary import WordVectors
 from docketry.session import cached, concurrently
@@ -63,9 +63,16 @@ def _size_and_labels(corpus: DataFrame) -> tuple[int, tuple[str, ...]]:
 
 @contextmanager
 def examples_of(
-    corpus: DataFrame, vectors: DataFrame | None, shard_documents: int = DEFAULT_SETTINGS.shard_documents
+    corpus: DataFrame,
+    vectors: DataFrame | None,
+    shard_documents: int = DEFAULT_SETTINGS.shard_documents,
+    scored: str = "true",
 ) -> Iterator[Examples]:
-    """Prepare a corpus for training, with an optional table of ``word`` and ``vector``."""
+    """Prepare a corpus for training, with an optional table of ``word`` and ``vector``.
+
+    Only documents that meet the condition ``scored`` keep their ``tokens`` and ``entities``, which learning does not
+    need and which would fill most of the cache.
+    """
     spark = corpus.sparkSession
     (documents, labels), encoder = concurrently(
         spark,
@@ -76,7 +83,9 @@ def examples_of(
     tasks = min(shards, max(_TASKS_PER_CORE * cores, math.ceil(shards / MAX_SHARDS_PER_TASK)))
     sharded = corpus.drop("text").withColumn("shard", F.expr(f"pmod(hash(doc_id), {shards})"))
     dealt = sharded.repartitionById(tasks, "shard").sortWithinPartitions("shard", F.xxhash64("doc_id"), "doc_id")
-    with cached(encoder.encode(dealt).selectExpr("*", f"{encode_tags('tokens', 'entities')} AS tags")) as rows:
+    tagged = encoder.encode(dealt).selectExpr("*", f"{encode_tag_numbers('tokens', 'entities', labels)} AS tags")
+    for_scoring = {name: F.expr(f"if({scored}, {name}, NULL)") for name in ("tokens", "entities")}
+    with cached(tagged.withColumns(for_scoring)) as rows:
         yield Examples(rows, shard_documents, tasks, labels, encoder)
 
 
@@ -92,6 +101,7 @@ def take_steps(tagger: Tagger, examples: Examples, steps: range, steps_per_pass:
     In a step every shard learns from its next few documents.
     """
     layout, settings, open_lexicon = tagger.layout, tagger.settings, tagger.encoder.lexicon
+    own_tags = np.array([layout.tags.index(name) for name in tag_names(examples.labels)])
     with shipped(examples.rows.sparkSession, tagger.weights) as open_weights:
 
         def learn_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +112,7 @@ def take_steps(tagger: Tagger, examples: Examples, steps: range, steps_per_pass:
                 for number, places, own_steps in stretch(len(shard), steps, steps_per_pass, settings.seed):
                     rate = settings.learning_rate * _RATE_DECAY_PER_PASS**number
                     random = np.random.default_rng([settings.seed, number, steps.start])
-                    _learn(weights, shard.take(places), own_steps, lexicon, rate, random)
+                    _learn(weights, shard.take(places), own_steps, own_tags, lexicon, rate, random)
                 total.add(*weights.changes())
                 weights.return_to(start)
             yield total.as_batch()
@@ -141,15 +151,20 @@ def _learn(
     weights: linear.Weights,
     documents: pa.Table,
     steps: np.ndarray,
+    own_tags: np.ndarray,
     lexicon: Lexicon,
     rate: float,
     random: np.random.Generator,
 ) -> None:
-    """Learn from documents in the order of their steps, and within a step from their tokens in random order."""
-    encoded, names = documents["encoded"].combine_chunks(), documents["tags"].combine_chunks()
+    """Learn from documents in the order of their steps, and within a step from their tokens in random order.
+
+    ``own_tags`` has the model's number for each tag number of the documents.
+    """
+    encoded, numbers = documents["encoded"].combine_chunks(), documents["tags"].combine_chunks()
     for chunk in linear.chunks(encoded):
         tokens = linear.unpack(encoded[chunk], weights.layout, lexicon)
-        tags = pc.index_in(pc.list_flatten(names[chunk]), pa.array(weights.layout.tags)).to_numpy()
-        for first, last in _runs(steps[chunk]):
-            order = random.permutation(np.arange(tokens.offsets[first], tokens.offsets[last]))
-            weights.learn(tokens, tags, rate, order)
+        tags = own_tags[pc.list_flatten(numbers[chunk]).to_numpy()]
+        order, offsets, runs = np.arange(len(tags)), tokens.offsets.tolist(), list(_runs(steps[chunk]))
+        for first, last in runs:
+            random.shuffle(order[offsets[first] : offsets[last]])
+        weights.learn(tokens, tags, rate, order, [offsets[first] for first, _ in runs])

@@ -33,7 +33,7 @@ def fit_and_dev(
     """Hold out a tenth of each source's train documents as dev, so that no choice is made on the test split."""
     drawn = stratified_split(train_corpus, ["source"], FIT_PROPORTION, _DEV_SEED)
     marked = drawn.selectExpr("* EXCEPT (split)", f"split != '{TRAIN}' AS is_dev")
-    with examples_of(marked, vectors, shard_documents) as examples:
+    with examples_of(marked, vectors, shard_documents, scored="is_dev") as examples:
         yield examples.where("NOT is_dev"), examples.where("is_dev").rows
 
 
