@@ -64,15 +64,26 @@ def session_setting(spark, name, value):
         spark.conf.unset(name)
 
 
-def jobs_of(spark, action):
-    """The number of Spark jobs that an action starts."""
+def _job_ids(spark, action):
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
         action()
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
-    return len(context.statusTracker().getJobIdsForGroup(group))
+    return context.statusTracker().getJobIdsForGroup(group)
+
+
+def jobs_of(spark, action):
+    """The number of Spark jobs that an action starts."""
+    return len(_job_ids(spark, action))
+
+
+def widest_stage_of(spark, action):
+    """The largest number of tasks in any stage that an action starts."""
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in _job_ids(spark, action) for stage in tracker.getJobInfo(job).stageIds]
+    return max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
 
 
 def write_files(folder, contents):
