@@ -76,6 +76,11 @@ def chain_pattern(compat: bool = False) -> str:
     return f"(?U)(?=[0-9]){_chain(compat)}"
 
 
+def lone_part_pattern(compat: bool = False) -> str:
+    """Matches a text, in any ASCII case, that is just one part whose whole number counts."""
+    return rf"\A[0-9]{{1,{2 if compat else 6}}}+ ?(?i:{'|'.join(unit.spelling for unit in UNITS)})\z"
+
+
 def shorthand_pattern(compat: bool = False) -> str:
     """Matches a shorthand, from its first digit to its last."""
     return f"(?U){_shorthand(compat)}"

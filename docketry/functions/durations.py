@@ -111,3 +111,15 @@ def phrase_days(phrase: str, days_per_unit: Mapping[str, float] = DAYS_PER_UNIT)
 def term_days(text: str, compat: bool = False, days_per_unit: Mapping[str, float] = DAYS_PER_UNIT) -> str:
     """A text's term: the days of its first duration, not of the longest or of their sum."""
     return phrase_days(first_phrase(text, compat), days_per_unit)
+
+
+def span_days(text: str, compat: bool = False, days_per_unit: Mapping[str, float] = DAYS_PER_UNIT) -> str:
+    """``term_days`` for the text of a duration span. One that is just a number with its unit needs no search."""
+    lengths = " ".join(f"WHEN '{unit.spelling[0]}' THEN {days_per_unit[unit.name]!r}D" for unit in UNITS)
+    of_part = let(
+        initial="upper(regexp_extract(covered, '[^0-9 ]', 0))",
+        days=f"rint(CASE initial {lengths} END * int(regexp_extract(covered, '[0-9]++', 0)))",
+        result="if(days = 0, NULL, bigint(days))",
+    )
+    is_part = f"covered RLIKE {literal(patterns.lone_part_pattern(compat))}"
+    return let(covered=text, result=f"if({is_part}, {of_part}, {term_days('covered', compat, days_per_unit)})")

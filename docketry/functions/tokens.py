@@ -29,6 +29,13 @@ def words(text: str) -> str:
     return f"regexp_extract_all({text}, {literal(WORD_PATTERN)}, 0)"
 
 
+def pieces(text: str) -> str:
+    """The tokens of a text as ``array<string>``, each with a space for every white-space character before it."""
+    spaced = rf"replace(replace(replace({text}, '\t', ' '), '\r', ' '), '\n', ' ')"
+    piece_pattern = rf"\G *+(?:{TOKEN_PATTERN})"
+    return f"regexp_extract_all({spaced}, {literal(piece_pattern)}, 0)"
+
+
 def tokens(text: str) -> str:
     """The tokens of a text as ``array<struct<start, end, text>>``.
 
@@ -36,10 +43,8 @@ def tokens(text: str) -> str:
     and its end is the running length of these pieces. Growing that sum in a fold would take quadratic time on long
     texts. Instead every piece counts its characters down, and the places where a count reaches one are the ends.
     """
-    spaced = rf"replace(replace(replace({text}, '\t', ' '), '\r', ' '), '\n', ' ')"
-    piece_pattern = rf"\G *+(?:{TOKEN_PATTERN})"
     return let(
-        pieces=f"regexp_extract_all({spaced}, {literal(piece_pattern)}, 0)",
+        pieces=pieces(text),
         countdown="flatten(transform(pieces, piece -> sequence(length(piece), 1, -1)))",
         ends="array_remove(transform(countdown, (remaining, place) -> if(remaining = 1, place + 1, 0)), 0)",
         result="""zip_with(

@@ -36,6 +36,10 @@ class Rules:
         """The expression for a text's term."""
         return durations.term_days(text, self.compat, self.days_per_unit)
 
+    def span_days(self, text: str) -> str:
+        """The expression for the term in the text of a duration span."""
+        return durations.span_days(text, self.compat, self.days_per_unit)
+
 
 DEFAULT_RULES = Rules()
 COMPAT_RULES = Rules(compat=True)
@@ -128,7 +132,7 @@ def analyze_sentences(
 
 def _with_ranges(documents: DataFrame, spans: str, label: str, covered: str, rules: Rules) -> DataFrame:
     """``label`` and ``covered`` are the expressions for the label and the text of one ``span`` among ``spans``."""
-    days = rules.term_days(covered)
+    days = rules.span_days(covered)
     terms = [
         f"transform(filter({spans}, span -> {label} = '{duration_label}'), span -> {days}) AS _{sentence_type}"
         for sentence_type, duration_label in DURATION_LABELS.items()

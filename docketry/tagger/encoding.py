@@ -1,13 +1,20 @@
-"""Tokens as the tagger's input. Training and tagging share this one definition."""
+"""Tokens as the tagger's input. A corpus is encoded in SQL and raw texts inside tasks, to the same numbers."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 
 from docketry.functions import tokens
 from docketry.operators.vocabulary import WordVectors
+from docketry.tagger import linear
 from docketry.tagger.lexicon import Lexicon, share_lexicon, word_key
+from docketry.tagger.reading import Reading
+
+_SPARK_HASH_SEED = 42
 
 
 def window_features(radius: int) -> tuple[tuple[int, int, int], ...]:
@@ -47,3 +54,17 @@ class Encoder:
         words = f"transform(tokens.text, token -> {word_key('token')})"
         fields = f"{words} AS words, flatten(transform(tokens.text, token -> array({buckets}))) AS buckets"
         return documents.selectExpr("*", f"struct({fields}) AS encoded")
+
+
+def encode_reading(reading: Reading, layout: linear.Layout, lexicon: Lexicon) -> linear.Tokens:
+    """What ``linear.unpack`` makes of the result of ``Encoder.encode``, but hashing each distinct token only once."""
+    buckets = np.stack([_hashes(reading.attributes[name]) % size for name, size in tokens.TABLE_SIZES.items()])
+    of_tokens, vectors = buckets.take(reading.words, axis=1).T, lexicon.vectors(_hashes(reading.forms))
+    return linear.in_context(np.diff(reading.offsets), of_tokens, reading.words, vectors, layout)
+
+
+def _hashes(values: pa.Array) -> np.ndarray:
+    """Spark's ``xxhash64`` of each string."""
+    distinct = values.dictionary_encode()
+    hashes = [xxhash.xxh64_intdigest(value.encode(), _SPARK_HASH_SEED) for value in distinct.dictionary.to_pylist()]
+    return np.array(hashes, np.uint64).view(np.int64)[distinct.indices.to_numpy()]

@@ -67,8 +67,13 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
 
 def chunks(encoded: pa.StructArray) -> Iterator[slice]:
     """Cut a batch into runs of whole documents, so that memory stays flat when documents are long."""
-    _, starts = np.unique(np.cumsum(_lengths(encoded)) // _TOKENS_PER_CHUNK, return_index=True)
-    return map(slice, starts.tolist(), [*starts[1:].tolist(), len(encoded)])
+    return chunks_by_length(_lengths(encoded))
+
+
+def chunks_by_length(lengths: np.ndarray) -> Iterator[slice]:
+    """The ``chunks`` of documents with so many tokens each."""
+    _, starts = np.unique(np.cumsum(lengths) // _TOKENS_PER_CHUNK, return_index=True)
+    return map(slice, starts.tolist(), [*starts[1:].tolist(), len(lengths)])
 
 
 def unpack(encoded: pa.StructArray, layout: Layout, lexicon: Lexicon) -> Tokens:

@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.alignment import entity
+from docketry.functions.sql import identifier
 from docketry.functions.tags import tag_names
 from docketry.functions.tokens import TABLE_SIZES
-from docketry.operators.corpus import with_tokens
 from docketry.operators.joins import Lookup
 from docketry.operators.shipping import ship
 from docketry.operators.vocabulary import WordVectors
 from docketry.session import concurrently
 from docketry.sources.folder import Folder
 from docketry.tagger import linear
-from docketry.tagger.encoding import Encoder, window_features
+from docketry.tagger.encoding import Encoder, encode_reading, window_features
+from docketry.tagger.reading import ENTITIES, cut_text, read
 
 MAX_RADIUS = 8
 
@@ -66,8 +67,18 @@ class Tagger:
 
     def tag(self, texts: DataFrame, text_column: str = "text") -> DataFrame:
         """Add the disjoint, token-aligned ``entities`` found in each whole text. Streams are accepted."""
-        tagged = self.tag_corpus(with_tokens(texts, text_column))
-        return tagged.selectExpr("* EXCEPT (tokens, predicted)", "predicted AS entities")
+        layout, labels, open_lexicon = self.layout, self.labels, self.encoder.lexicon
+        open_weights = ship(texts.sparkSession, self.weights)
+
+        @F.arrow_udf(ENTITIES)
+        def find_entities(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            weights, lexicon = linear.Weights(layout, open_weights()), open_lexicon()
+            for batch in batches:
+                for reading in read(batch):
+                    scores = weights.scores(encode_reading(reading, layout, lexicon))
+                    yield reading.entities(linear.best_tags(scores, reading.offsets), labels)
+
+        return texts.select("*", find_entities(F.expr(cut_text(identifier(text_column)))).alias("entities"))
 
     def tag_corpus(self, corpus: DataFrame) -> DataFrame:
         """Add the ``predicted`` entities to documents that have ``tokens``, and may already be ``encoded``."""
