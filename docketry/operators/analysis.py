@@ -167,7 +167,11 @@ def tagged_records(
     A range is the ``tagger``'s if it found a readable duration of that type, and otherwise that of the ``rules``.
     """
     texts = tagged.selectExpr(*map(identifier, id_columns), f"{identifier(text_column)} AS _text", "entities")
-    found, ranges = with_type_and_term(entity_ranges(texts, "_text", rules), "_text", rules), []
+    # The rules offer one range only, so a text is not searched for its term where the tagger has that range already.
+    has_range = ", ".join(f"'{kind}', {kind}_min_days IS NOT NULL" for kind in DURATION_LABELS)
+    unsettled = f"if(map({has_range})[{rules.sentence_type('_text')}], NULL, _text) AS _unsettled"
+    by_entities = entity_ranges(texts, "_text", rules).selectExpr("*", unsettled)
+    found, ranges = with_type_and_term(by_entities, "_unsettled", rules), []
     for kind in SENTENCE_TYPES:
         by_rules = f"if(sentence_type = '{kind}', term_days, NULL)"
         by_tagger = {end: f"{kind}_{end}_days" if kind in DURATION_LABELS else "NULL" for end in ("min", "max")}

@@ -1,25 +1,25 @@
 """Tagging across the cluster with a neural model that was trained on one machine and saved as a folder.
 
 The folder holds ``meta.json`` (the ``tags`` in the order of the scores), ``vocab.json`` (the ids of each token
-attribute's values) and ``model.onnx`` (from the ids of tokens to their scores). Spark tokenises, derives the attributes
-and decodes the tags; only the network runs in Python, with ``onnxruntime``. Nothing is shuffled; streams are accepted.
+attribute's values) and ``model.onnx`` (from the ids of tokens to their scores). Spark tokenises, and tasks run the
+network with ``onnxruntime`` on whole batches and decode its tags. Nothing is shuffled; streams are accepted.
 """
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions import tokens
-from docketry.functions.tags import decode_tags
-from docketry.operators.corpus import with_tokens
+from docketry.functions.sql import identifier
+from docketry.functions.tags import BEGIN, INSIDE
 from docketry.sources.folder import Folder
+from docketry.tagger.reading import ENTITIES, Reading, cut_text, read
 
 MODEL_FILES = ("meta.json", "vocab.json", "model.onnx")
 MAX_MODEL_BYTES = 512 * 2**20
@@ -57,15 +57,26 @@ class ImportedTagger:
         """Add the ``entities`` found in each whole text. The first tag wins a tie; a stray inside tag begins one."""
         files, reach = self.files, self.reach
 
-        @F.arrow_udf("array<string>")
-        def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            yield from map(_Network(files.value, reach).tags, batches)
+        @F.arrow_udf(ENTITIES)
+        def find_entities(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            network = _Network(files.value, reach)
+            for batch in batches:
+                for reading in read(batch):
+                    yield _decoded(reading, network.tags(reading), network.names)
 
-        fields = ", ".join(f"{value} AS {name}" for name, value in tokens.attributes("token").items())
-        described = F.expr(f"transform(tokens.text, token -> struct({fields}))")
-        tagged = with_tokens(texts, text_column).withColumn("_tags", classify(described))
-        entities = f"coalesce({decode_tags('tokens', '_tags')}, array()) AS entities"
-        return tagged.selectExpr("* EXCEPT (tokens, _tags)", entities)
+        return texts.select("*", find_entities(F.expr(cut_text(identifier(text_column)))).alias("entities"))
+
+
+def _decoded(reading: Reading, tags: np.ndarray, names: Sequence[str | None]) -> pa.ListArray:
+    """The entities that one place among ``names`` per token describes, with the repairs of ``decode_tags``."""
+    labelled = [name[len(BEGIN) :] if name and name.startswith((BEGIN, INSIDE)) else "" for name in names]
+    labels = tuple(dict.fromkeys(filter(None, labelled)))
+    numbers = np.array([labels.index(label) + 1 if label else 0 for label in labelled])[tags]
+    is_inside = np.array([name == INSIDE + label for name, label in zip(names, labelled, strict=True)])[tags]
+    before = np.append(0, numbers)
+    before[reading.offsets] = 0
+    continues = is_inside & (numbers > 0) & (numbers == before[:-1])
+    return reading.entities(numbers + len(labels) * continues, labels)
 
 
 class _Network:
@@ -75,21 +86,21 @@ class _Network:
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
         self.session, self.reach = onnxruntime.InferenceSession(bytes(files["model.onnx"]), options), reach
-        self.names = pa.array(json.loads(files["meta.json"])["tags"])
+        self.names = json.loads(files["meta.json"])["tags"]
         self.vocabulary = json.loads(files["vocab.json"])
 
-    def tags(self, documents: pa.ListArray) -> pa.ListArray:
+    def tags(self, reading: Reading) -> np.ndarray:
         """One tag per token. All documents are lined up, with padding between, and read in overlapping windows."""
-        lengths, described = pc.list_value_length(documents).fill_null(0).to_numpy(), documents.flatten()
-        places = np.arange(len(described)) + self.reach * np.repeat(np.arange(len(lengths)), lengths)
-        line = np.full((len(described) + self.reach * len(lengths), len(tokens.TABLE_SIZES)), _PADDING_ID)
+        lengths, count = np.diff(reading.offsets), len(reading.words)
+        places = np.arange(count) + self.reach * np.repeat(np.arange(len(lengths)), lengths)
+        line = np.full((count + self.reach * len(lengths), len(tokens.TABLE_SIZES)), _PADDING_ID)
         for column, attribute in enumerate(tokens.TABLE_SIZES):
-            values = described.field(attribute).dictionary_encode()
+            values = reading.attributes[attribute].dictionary_encode()
             ids = [self.vocabulary[attribute].get(value, _UNKNOWN_ID) for value in values.dictionary.to_pylist()]
-            line[places, column] = np.array(ids, np.int64)[values.indices.to_numpy()]
+            line[places, column] = np.array(ids, np.int64)[values.indices.to_numpy()][reading.words]
         best = np.empty(len(line), np.int64)
         for first in range(0, len(line), _TOKENS_PER_CALL):
             start, last = max(first - self.reach, 0), first + _TOKENS_PER_CALL
             (scores,) = self.session.run(["scores"], {"ids": line[None, start : last + self.reach]})
             best[first:last] = scores[0, first - start : last - start].argmax(axis=1)
-        return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]), self.names.take(best[places]))
+        return best[places]

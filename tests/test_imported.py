@@ -1,15 +1,20 @@
 """Tagging with a model folder from elsewhere, against running its network on one text at a time."""
 
 import json
+from itertools import product
 
+import numpy as np
 import onnxruntime
 import pytest
 
 from docketry.cli import main
+from docketry.operators.analysis import Rules, tagged_records
+from docketry.operators.corpus import with_decoded_entities
 from docketry.queries import tagging
 from docketry.session import small_frame
 from docketry.tagger import imported
 from docketry.tagger.imported import ImportedTagger
+from docketry.tagger.reading import cut_text, read
 from tests.brute_force import annotations, feed_results
 from tests.support import assert_same_rows
 
@@ -69,3 +74,27 @@ def test_incomplete_folder_is_refused(folder):
     folder.write_json("meta.json", {})
     with pytest.raises(FileNotFoundError, match="vocab.json, model.onnx"):
         ImportedTagger.load(folder)
+
+
+def test_broken_tag_sequences_are_repaired_as_in_sql(spark):
+    names = ["I-A", "O", "B-A", "I-B", "I-", "X-A", None]
+    sequences = [(), *product(range(len(names)), repeat=3), ()]
+    rows = [(" é  12;" if tags else "", [names[tag] for tag in tags]) for tags in sequences]
+    decoded = with_decoded_entities(small_frame(spark, rows, "text string, tags array<string>"))
+    table = decoded.selectExpr("entities", f"{cut_text('text')} AS cut").toArrow()
+    (reading,) = read(table["cut"].combine_chunks())
+    found = imported._decoded(reading, np.array([tag for tags in sequences for tag in tags]), names)
+    assert found.to_pylist() == table["entities"].to_pylist()
+
+
+def test_rules_search_only_texts_whose_range_the_tagger_left_open(spark):
+    class Watched(Rules):
+        def term_days(self, text):
+            return f"if(startswith({text}, 'JAIL'), raise_error('searched again'), {super().term_days(text)})"
+
+    entities = [{"start": 5, "end": 12, "label": "CONFINEMENT_DURATION"}]
+    schema = "id int, text string, entities array<struct<start: int, end: int, label: string>>"
+    tagged = small_frame(spark, [(1, "JAIL 30 DAYS", entities), (2, "PROB 30 DAYS", entities)], schema)
+    columns = "id", "confinement_min_days", "confinement_source", "probation_min_days", "probation_source"
+    expected = [(1, 30, "tagger", None, None), (2, 30, "tagger", 30, "rules")]
+    assert_same_rows(tagged_records(tagged, rules=Watched()).select(*columns).collect(), expected)
