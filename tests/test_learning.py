@@ -6,9 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from docketry.operators.corpus import build_corpus
 from docketry.tagger import linear
 from docketry.tagger.encoding import window_features
 from docketry.tagger.lexicon import Lexicon
+from docketry.tagger.training import fit
+from docketry.tagger.validation import fit_and_dev, score
 
 TAGS = ("O", "B-A", "I-A")
 
@@ -55,3 +58,12 @@ def test_an_update_builds_no_matrix_of_all_its_rows_by_all_its_tokens():
         tracemalloc.stop()
     whole_matrix = len(weights.changes()[0]) * len(places) * np.float32().itemsize
     assert peak < whole_matrix / 2
+
+
+def test_only_dev_documents_are_cached_with_tokens_and_entities(spark):
+    spans = "array(named_struct('start', 5, 'end', 12, 'labels', array('A'))) AS spans"
+    corpus = build_corpus(spark.range(50).selectExpr("id AS doc_id", "'X' AS source", "'JAIL 30 DAYS' AS text", spans))
+    with fit_and_dev(corpus, None) as (examples, dev):
+        assert examples.rows.select("tokens", "entities", "tags").collect() == [(None, None, [0, 1, 2])] * 45
+        scores = score(fit(examples), dev)
+    assert (scores.documents, scores.tp, scores.ents_f) == (5, 5, 1.0)
