@@ -66,7 +66,10 @@ def disjoint(aligned: str) -> str:
     """
     by_map = let(occupancy=_occupancy("ranked"), result=f"filter(ranked, (candidate, place) -> {_IS_KEPT})")
     kept = f"if(size(ranked) > {_CANDIDATES_PER_BLOCK}, {by_map}, {_winners('ranked')})"
-    return let(ranked=_ranked(aligned), result=f"sort_array({kept})")
+    resolved = let(ranked=_ranked("candidates"), result=f"sort_array({kept})")
+    # Candidates that already follow one another without overlap need no ranking.
+    clashes = "filter(candidates, (next, place) -> next.token_start < get(candidates, place - 1).token_end)"
+    return let(candidates=aligned, result=f"if(array_size({clashes}) = 0, candidates, {resolved})")
 
 
 def overlap_verdicts(aligned: str) -> str:

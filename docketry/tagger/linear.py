@@ -5,6 +5,7 @@ rows. With L labels, tag 0 is outside, tags 1 to L begin an entity and the rest
 """
 
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -89,11 +90,12 @@ def in_context(
     """Spread each token's buckets to its neighbours. Beyond a document's ends a table's spare last row is used."""
     offsets = np.concatenate([[0], np.cumsum(lengths)])
     rows = np.empty((len(layout.features), len(words)), np.intp)
-    before = np.arange(len(words)) - np.repeat(offsets[:-1], lengths)
-    after, first_row = np.repeat(lengths, lengths) - 1 - before, 0
+    columns, first_row = np.ascontiguousarray(buckets.T), 0
     for line, (distance, attribute, size) in enumerate(layout.features if len(words) else ()):
-        inside = (before if distance < 0 else after) >= abs(distance)
-        rows[line] = first_row + np.where(inside, np.roll(buckets[:, attribute], -distance), size)
+        rows[line] = first_row + np.roll(columns[attribute], -distance)
+        for gap in range(abs(distance)):
+            near_end = offsets[:-1] + gap if distance < 0 else offsets[1:] - 1 - gap
+            rows[line, near_end[lengths > gap]] = first_row + size
         first_row += size + 1
     return Tokens(offsets, rows, words, _directions(vectors))
 
@@ -108,7 +110,19 @@ def _sum_of_rows(values: np.ndarray, rows: np.ndarray, start: np.ndarray) -> np.
     """For each token, its ``start`` plus one of the ``values`` per line of ``rows``, added in that order."""
     terms = values.take(rows, axis=0)
     terms[0] += start
-    return terms.sum(axis=0)
+    return np.add.reduce(terms)
+
+
+@lru_cache(maxsize=_TOKENS_PER_UPDATE)
+def _owners(features: int, tokens: int) -> np.ndarray:
+    """The token of each weight row of an update, when those are listed feature by feature."""
+    return np.tile(np.arange(tokens), features)
+
+
+def _squares(gradient: np.ndarray) -> np.ndarray:
+    """The squared length of each row, without the last column, which belongs to no tag."""
+    of_tags = gradient[:, :-1]
+    return np.einsum("ij,ij->i", of_tags, of_tags)
 
 
 def _whole_rows(matrix: np.ndarray) -> np.ndarray:
@@ -123,19 +137,23 @@ def updated(table: pa.Table, changed: pa.Table) -> pa.Table:
 
 
 class Weights:
-    """A model's weight matrix, with the running squared gradient that sets each row's step size (AdaGrad)."""
+    """A model's weight matrix, with the running squared gradient that sets each row's step size (AdaGrad).
+
+    That is kept as a last column, so that one access to memory brings all there is to a row.
+    """
 
     def __init__(self, layout: Layout, table: pa.Table):
         self.layout = layout
         self._vector_rows = np.arange(layout.rows - layout.dimension, layout.rows)
-        self._values = np.zeros((layout.rows, len(layout.tags)), np.float32)
-        self._squared_gradient = np.ones(len(self._values), np.float32)
+        self._values = np.zeros((layout.rows, len(layout.tags) + 1), np.float32)
+        self._values[:, -1] = 1
         self._updated = np.zeros(len(self._values), bool)
         self._places = np.zeros(len(self._values), np.intp)
+        self._whole_rows = _whole_rows(self._values)
         if table:
             rows = table["feature"].to_numpy()
-            self._values[rows] = _matrix(table["weights"], len(rows))
-            self._squared_gradient[rows] = table["squared_gradient"].to_numpy()
+            self._values[rows, :-1] = _matrix(table["weights"], len(rows))
+            self._values[rows, -1] = table["squared_gradient"].to_numpy()
 
     def scores(self, tokens: Tokens) -> np.ndarray:
         """Each token's score for each tag."""
@@ -143,7 +161,7 @@ class Weights:
         for first in range(0, len(scores), _TOKENS_PER_SUM):
             some = slice(first, first + _TOKENS_PER_SUM)
             scores[some] = _sum_of_rows(self._values, tokens.rows[:, some], scores[some])
-        return scores
+        return scores[:, :-1]
 
     def learn(
         self, tokens: Tokens, tags: np.ndarray, learning_rate: float, order: np.ndarray, steps: Sequence[int] = (0,)
@@ -156,30 +174,34 @@ class Weights:
         for start, stop in pairwise([*steps, len(order)]):
             for first in range(start, stop, _TOKENS_PER_UPDATE):
                 some = slice(first, min(first + _TOKENS_PER_UPDATE, stop))
-                self._update(rows[:, some].copy(), tokens.vectors.take(words[some], axis=0), tags[some], learning_rate)
+                self._update(rows[:, some], tokens.vectors.take(words[some], axis=0), tags[some], learning_rate)
 
     def _update(self, rows: np.ndarray, vectors: np.ndarray, tags: np.ndarray, learning_rate: float) -> None:
         touched, which, owners = self._touched(rows)
-        values, places = self._values.take(touched, axis=0), np.arange(len(tags))
-        error = _sum_of_rows(values, which, _vector_scores(vectors, values))
-        error -= error[places, error.argmax(axis=1)][:, None]
-        np.exp(error, out=error)
-        error /= error.sum(axis=1, keepdims=True)
-        error[places, tags] -= 1
-
-        # Most rows belong to one token, whose error is their gradient. They all share the unused last input line.
-        own, shared = len(owners), len(touched) - len(owners)
-        inputs = np.zeros((shared + 1, len(tags)), np.float32)
-        inputs.ravel()[np.maximum(which - own, -1) * len(tags) + places] = 1
-        inputs[shared - vectors.shape[1] : shared] = vectors.T
+        values = self._values.take(touched, axis=0)
+        error = _sum_of_rows(values, which.reshape(rows.shape), _vector_scores(vectors, values))
+        error[:, -1] = -np.inf
+        flat, starts = error.ravel(), np.arange(0, error.size, error.shape[1])
+        error -= flat.take(starts + error.argmax(axis=1))[:, None]
+        np.exp(flat, out=flat)
+        error /= np.add.reduce(error[:, :-1], axis=1, keepdims=True)
+        flat[starts + tags] -= 1
+
+        # Most rows belong to one token, whose error is their gradient. They all share the unused first input line.
+        own = len(owners)
+        inputs, lines = np.zeros((1 + len(touched) - own, len(tags)), np.float32), np.zeros(len(touched), np.intp)
+        lines[own:] = np.arange(len(tags), inputs.size, len(tags))
+        inputs.ravel()[lines.take(which) + _owners(*rows.shape)] = 1
+        inputs[len(inputs) - vectors.shape[1] :] = vectors.T
         gradient = np.empty_like(values)
         error.take(owners, axis=0, out=gradient[:own], mode="clip")
-        np.matmul(inputs[:shared], error, out=gradient[own:])
+        np.matmul(inputs[1:], error, out=gradient[own:])
 
-        squared_gradient = self._squared_gradient[touched] + np.einsum("ij,ij->i", gradient, gradient)
+        squared_gradient = values[:, -1] + np.concatenate([_squares(error).take(owners), _squares(gradient[own:])])
         gradient *= (learning_rate / np.sqrt(squared_gradient))[:, None]
         values -= gradient
-        self._set(touched, values, squared_gradient)
+        values[:, -1] = squared_gradient
+        self._set(touched, values)
         self._updated[touched] = True
 
     def _touched(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -187,27 +209,29 @@ class Weights:
 
         Rows that only one token has come first, and the vector rows last. The third result names those single tokens.
         """
-        listed = rows.ravel()
-        self._places[listed] = np.arange(len(listed))
-        uses = np.bincount(self._places[listed])
-        (single,) = (uses == 1).nonzero()
-        touched = np.concatenate([listed[single], listed[(uses > 1).nonzero()], self._vector_rows])
-        self._places[touched] = np.arange(len(touched))
-        return touched, self._places[rows], single % rows.shape[1]
-
-    def _set(self, rows: np.ndarray, values: np.ndarray, squared_gradient: np.ndarray) -> None:
-        _whole_rows(self._values).put(rows, _whole_rows(values))
-        self._squared_gradient[rows] = squared_gradient
+        listed, entries = rows.ravel(), np.arange(rows.size)
+        self._places[listed] = entries
+        leaders = self._places.take(listed)
+        uses, ranks = np.bincount(leaders), np.empty_like(entries)
+        (single,), (shared,) = (uses == 1).nonzero(), (uses > 1).nonzero()
+        ordered = np.concatenate([single, shared])
+        ranks[ordered] = entries[: len(ordered)]
+        touched = np.concatenate([listed.take(ordered), self._vector_rows])
+        return touched, ranks.take(leaders), _owners(*rows.shape).take(single)
+
+    def _set(self, rows: np.ndarray, values: np.ndarray) -> None:
+        self._whole_rows.put(rows, values.view(self._whole_rows.dtype))
 
     def changes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The rows that ``learn`` has touched, with their weights and squared gradients."""
         rows = np.flatnonzero(self._updated)
-        return rows, self._values.take(rows, axis=0), self._squared_gradient[rows]
+        values = self._values.take(rows, axis=0)
+        return rows, values[:, :-1], values[:, -1]
 
     def return_to(self, start: "Weights") -> None:
         """Forget what was learned, given another copy of the weights from before."""
         rows = np.flatnonzero(self._updated)
-        self._set(rows, start._values.take(rows, axis=0), start._squared_gradient[rows])
+        self._set(rows, start._values.take(rows, axis=0))
         self._updated[rows] = False
 
 

@@ -29,7 +29,8 @@ class ModelSum:
     def add(self, rows: np.ndarray, weights: np.ndarray, squared_gradient: np.ndarray) -> None:
         """Add the distinct rows that one shard changed."""
         self._shards[rows] += 1
-        self._weights[rows] += np.rint(weights / _WEIGHT_UNIT).astype(np.int64)
+        units, totals = weights * (1 / _WEIGHT_UNIT), self._weights.take(rows, axis=0)
+        self._weights[rows] = np.add(totals, np.rint(units, out=units), out=totals, dtype=np.int64, casting="unsafe")
         self._squared_gradient[rows] += np.rint(squared_gradient / _GRADIENT_UNIT).astype(np.int64)
 
     def as_batch(self) -> pa.RecordBatch:

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from docketry.functions import alignment
 from docketry.operators.corpus import build_corpus
 from docketry.tagger import linear
 from docketry.tagger.encoding import window_features
@@ -60,6 +61,42 @@ def test_an_update_builds_no_matrix_of_all_its_rows_by_all_its_tokens():
     assert peak < whole_matrix / 2
 
 
+def test_a_token_has_its_error_squared_once_for_all_rows_of_its_own(monkeypatch):
+    layout, places = linear.Layout(window_features(0), 0, TAGS), np.arange(128)
+    tokens = document(np.tile(places[:, None], 4), layout, np.zeros((len(places), 0), np.float32))
+    weights, squared, einsum = linear.Weights(layout, linear.NO_WEIGHTS), [], np.einsum
+
+    def watched(formula, left, right):
+        squared.append(len(left))
+        return einsum(formula, left, right)
+
+    monkeypatch.setattr(np, "einsum", watched)
+    weights.learn(tokens, places % len(TAGS), 1.0, places)
+    assert (len(weights.changes()[0]), sum(squared)) == (4 * len(places), len(places))
+
+
+def test_neighbours_end_with_their_document():
+    layout, lengths = linear.Layout(window_features(5), 0, TAGS), np.array([0, 1, 7, 0, 0, 3, 5, 12, 2, 0])
+    buckets, words = np.arange(4 * lengths.sum()).reshape(-1, 4), np.zeros(lengths.sum(), int)
+    tokens, first_row = linear.in_context(lengths, buckets, words, np.zeros((1, 0), np.float32), layout), 0
+    for rows, (distance, attribute, size) in zip(tokens.rows, layout.features, strict=True):
+        assert (rows - first_row).tolist() == [
+            own[place + distance, attribute] if 0 <= place + distance < len(own) else size
+            for own in np.split(buckets, lengths.cumsum())
+            for place in range(len(own))
+        ]
+        first_row += size + 1
+
+
+def test_only_spans_that_overlap_or_are_out_of_order_are_ranked(spark, monkeypatch):
+    # A ranking that loses every candidate shows which documents went through it.
+    monkeypatch.setattr(alignment, "_ranked", lambda aligned: f"slice({aligned}, 1, 0)")
+    in_order, overlapping, swapped = [(0, 2), (2, 3), (5, 9)], [(0, 2), (1, 3)], [(4, 5), (0, 2)]
+    schema = "aligned array<struct<token_start: int, token_end: int>>"
+    documents = spark.createDataFrame([(in_order,), (overlapping,), (swapped,), (None,)], schema)
+    assert documents.selectExpr(alignment.disjoint("aligned")).collect() == [(in_order,), ([],), ([],), (None,)]
+
+
 def test_only_dev_documents_are_cached_with_tokens_and_entities(spark):
     spans = "array(named_struct('start', 5, 'end', 12, 'labels', array('A'))) AS spans"
     corpus = build_corpus(spark.range(50).selectExpr("id AS doc_id", "'X' AS source", "'JAIL 30 DAYS' AS text", spans))
