@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.spans import label_counts, span_count
+from docketry.functions.spans import label_counts, labels_of, span_count
+from docketry.functions.sql import string_array
 from docketry.schemas import IN_A_SPLIT, SPLITS
 
 _SPAN_COUNT_STATISTICS = (
@@ -44,7 +45,7 @@ def span_count_summary_by_source(documents: DataFrame) -> DataFrame:
 
 
 def _per_label(documents: DataFrame, by: Sequence[str], aggregates: Sequence[str]) -> DataFrame:
-    counted = documents.selectExpr("*", f"inline({label_counts('spans')})")
+    counted = documents.selectExpr("*", f"inline({label_counts(labels_of('spans'))})")
     return counted.groupBy(*by, "label").agg(*map(F.expr, aggregates))
 
 
@@ -59,21 +60,23 @@ def split_label_counts(documents: DataFrame) -> DataFrame:
 
 
 def dataset_profile(documents: DataFrame) -> DataFrame:
-    """All that a manifest says about each ``dataset_name``, in one pass over split documents.
+    """All that a manifest says about each ``dataset_name``, in one pass over split documents ``with_span_labels``.
 
     A row has the label totals, spans per split and documents per split for one ``key`` of a ``topic``: a ``label``,
     a ``source`` (counting ``kept_spans``), a ``stratum``, or a number of ``spans`` in a document.
     """
-
-    def fact(topic: str, key: str, instances: str) -> str:
-        return f"named_struct('topic', '{topic}', 'key', {key}, 'instances', {instances})"
-
-    spans = span_count("spans")
-    own = fact("source", "source", "kept_spans"), fact("stratum", "to_json(stratum)", "0")
-    of_labels = f"transform({label_counts('spans')}, own -> {fact('label', 'own.label', 'own.instances')})"
-    facts = f"array({', '.join(own)}, {fact('spans', f'string({spans})', spans)}) || coalesce({of_labels}, array())"
-    listed = documents.selectExpr("dataset_name", "split", f"inline({facts})")
-    return listed.groupBy("dataset_name", "topic", "key").agg(*map(F.expr, _LABEL_TOTALS + _SPLIT_SPANS + _SPLIT_SIZES))
+    spans = span_count("_labels")
+    own = {"source": "source, kept_spans", "stratum": "to_json(stratum), 0", "spans": f"string({spans}), {spans}"}
+    first = ", ".join(f"CAST(({fact}) AS struct<label: string, instances: int>)" for fact in own.values())
+    # Spark compiles no step that holds a lambda, so labels are counted before the step that multiplies the rows.
+    counted = documents.selectExpr("*", f"{label_counts('_labels')} AS _counts")
+    facts = f"posexplode(array({first}) || coalesce(_counts, array())) AS (place, fact)"
+    listed = counted.selectExpr("dataset_name", "split", facts).selectExpr(
+        "dataset_name", "split", f"least(place, {len(own)}) AS topic", "fact.label AS key", "fact.instances"
+    )
+    totals = map(F.expr, _LABEL_TOTALS + _SPLIT_SPANS + _SPLIT_SIZES)
+    numbered = listed.groupBy("dataset_name", "topic", "key").agg(*totals)
+    return numbered.withColumn("topic", F.expr(f"{string_array([*own, 'label'])}[topic]"))
 
 
 def split_sizes(documents: DataFrame, by: Sequence[str], *also: str) -> DataFrame:

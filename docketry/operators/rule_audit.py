@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions import durations
-from docketry.functions.spans import has_label
+from docketry.functions.spans import has_label, labels_of
 from docketry.labels import DURATION_LABELS, TYPE_LABELS
 from docketry.operators.analysis import COMPAT_RULES, DEFAULT_RULES, Rules, span_ranges, with_type_and_term
 
@@ -61,7 +61,7 @@ def compare_rules(texts: DataFrame, old: Rules = COMPAT_RULES, new: Rules = DEFA
 def agreement_with_annotations(documents: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per annotated type and rule type: the documents, and how often the rules' term lies in the annotated range."""
     by_type = " ".join(
-        f"""WHEN {has_label("spans", [label, DURATION_LABELS[name]])}
+        f"""WHEN {has_label(labels_of("spans"), [label, DURATION_LABELS[name]])}
             THEN named_struct('type', '{name}', 'least', {name}_min_days, 'most', {name}_max_days)"""
         for name, label in TYPE_LABELS.items()
     )

@@ -12,11 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions import spans as span_functions
-from docketry.functions.spans import has_label, labels_of
+from docketry.functions.spans import has_label
 from docketry.functions.sql import identifier, literal, string_array
 from docketry.operators import profile
 from docketry.operators.corpus import build_corpus
-from docketry.operators.documents import keep_labels, presence_columns, rename_labels, renamed_spans, union_documents
+from docketry.operators.documents import (
+    keep_labels,
+    presence_columns,
+    rename_labels,
+    renamed_span_labels,
+    renamed_spans,
+    union_documents,
+    with_span_labels,
+)
 from docketry.operators.joins import TABLE_BYTES, Lookup
 from docketry.operators.splitting import TICKET_COLUMNS, Lottery
 from docketry.plans.manifest import MANIFEST, SIZES, describe, store_in_versions
@@ -76,13 +84,18 @@ def _stratum(settings: DatasetSettings) -> str:
 
 
 def _variants(documents: DataFrame, settings: Mapping[str, DatasetSettings]) -> DataFrame:
-    """Every dataset's view of the documents, from one scan: renamed and ready to be split, but with all spans still."""
+    """Every dataset's view of the documents, from one scan: renamed and ready to be split, but with all spans still.
+
+    Labels are taken from the spans once, before a document is repeated for each dataset. Tickets need only those.
+    """
     own = partial(_per_dataset, settings)
-    labels = own(lambda chosen: string_array(chosen.labels))
+    kept = own(lambda chosen: f"filter(_labels, label -> array_contains({string_array(chosen.labels)}, label))")
     return (
-        documents.selectExpr("*", f"explode({string_array(settings)}) AS dataset_name")
+        with_span_labels(documents)
+        .selectExpr("*", f"explode({string_array(settings)}) AS dataset_name")
         .withColumn("spans", F.expr(own(lambda chosen: renamed_spans(chosen.renames_by_origin))))
-        .selectExpr("*", f"filter({labels_of('spans')}, label -> array_contains({labels}, label)) AS _kept_labels")
+        .withColumn("_labels", F.expr(own(lambda chosen: renamed_span_labels(chosen.renames_by_origin))))
+        .selectExpr("*", f"{kept} AS _kept_labels")
         .selectExpr(
             "* EXCEPT (_kept_labels)",
             "size(_kept_labels) AS kept_spans",
@@ -100,8 +113,8 @@ def _split_exactly(variants: DataFrame, scratch: Folder) -> tuple[DataFrame, Dat
     The documents themselves only meet each stratum's cut-off, on their way to being written.
     """
     lottery = Lottery(["dataset_name", "stratum"], "train_proportion", "seed")
-    drawn, labels = lottery.draw(variants), "transform(spans, span -> struct(slice(span.labels, 1, 1) AS labels))"
-    narrow = drawn.selectExpr(*TICKET_COLUMNS, "origin", "file_name", "source", "kept_spans", f"{labels} AS spans")
+    drawn = lottery.draw(variants)
+    narrow = drawn.selectExpr(*TICKET_COLUMNS, "origin", "file_name", "source", "kept_spans", "_labels")
     tickets, size = scratch.store_measuring(narrow, "count(*)")
     cut_offs = Lookup(*scratch.store_measuring(lottery.cut_offs(tickets, size), TABLE_BYTES))
     named = tickets.selectExpr("*", "_stratum.dataset_name", "_stratum.stratum")
@@ -111,18 +124,18 @@ def _split_exactly(variants: DataFrame, scratch: Folder) -> tuple[DataFrame, Dat
 def _flags(settings: DatasetSettings) -> dict[str, str]:
     """SQL for each presence flag of a dataset. Only one that is stratified by label has any."""
     labels = settings.labels if settings.stratify_column == BY_LABEL else ()
-    return {column: has_label("spans", [label]) for label, column in presence_columns(labels).items()}
+    return {column: has_label("_labels", [label]) for label, column in presence_columns(labels).items()}
 
 
 def _write_documents(versions: Mapping[str, Folder], split: DataFrame, settings: Mapping[str, DatasetSettings]) -> None:
     kept = _per_dataset(settings, lambda chosen: span_functions.keep_labels("spans", chosen.labels))
     narrowed = split.selectExpr("*", "size(spans) AS spans_before").withColumn("spans", F.expr(kept))
-    shared = narrowed.drop("kept_spans", *SPLIT_INPUTS).columns
+    shared = narrowed.drop("kept_spans", "_labels", *SPLIT_INPUTS).columns
     flags = {
         column: F.expr(_per_dataset(settings, lambda chosen, column=column: _flags(chosen).get(column, "NULL")))
         for column in dict.fromkeys(column for chosen in settings.values() for column in _flags(chosen))
     }
-    documents = narrowed.selectExpr("dataset_name", *map(identifier, shared)).withColumns(flags)
+    documents = narrowed.select("dataset_name", "_labels", *map(identifier, shared)).withColumns(flags).drop("_labels")
     columns = {name: [*shared, *_flags(chosen)] for name, chosen in settings.items()}
     store_in_versions(versions, "documents", documents, partition_by=["split"], columns=columns)
 
@@ -146,7 +159,10 @@ def create_datasets(
     stacked = stacked.selectExpr("*", *(f"string(NULL) AS {identifier(column)}" for column in sorted(absent)))
     variants = _variants(stacked, settings)
     with Folder.temporary(stacked.sparkSession, "tickets") as scratch, ExitStack() as publishing:
-        tickets, split = (scratch.store(splitter(variants)),) * 2 if splitter else _split_exactly(variants, scratch)
+        if splitter:
+            tickets = split = with_span_labels(scratch.store(splitter(variants.drop("_labels"))))
+        else:
+            tickets, split = _split_exactly(variants, scratch)
         versions = {dataset.name: publishing.enter_context(dataset.versions.publish()) for dataset in requests}
         if files is None:
             of_one_dataset = tickets.where(f"dataset_name = {literal(next(iter(settings)))}")

@@ -43,7 +43,7 @@ def describe(
 ) -> dict[str, dict[str, Any]]:
     """Store the tables of each ``dataset_name`` in its version, and return what its manifest says about its content.
 
-    ``split`` documents still have all their spans, so the label statistics show what the choice of labels loses.
+    ``split`` documents have the ``_labels`` of all their spans, so the statistics show what the choice of labels loses.
     ``files`` has a row per ``file_name``, with the ``origin`` of its documents unless it was skipped.
     """
 
