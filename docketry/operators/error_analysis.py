entity_error_kinds: compare ordinary documents in one shuffle

Symptom: Classifying 798,527 proposals, about 10 MB of input, wrote and read 167 MB of shuffle.
Evidence: Proposals were deduplicated and joined to their documents twice (66 MB), copied into cells of offsets (32 MB) and gathered again per entity (60 MB), although only crowded documents need cells.
Fix: Count each document's entities first. Ordinary documents are shuffled once by id and compared and counted there; crowded ones are set apart before that shuffle and still go through the cells. Their list is measured and broadcast only up to 64 MB, and if it is not empty the proposals are scanned once more.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 439 -> 231 s, shuffle 1.74 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.11 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 573 -> 407 MB; at 6 GB of input CPU 1448 -> 553 s, shuffle 10.91 -> 1.18 GB, spill 4.05 -> 0.30 GB, read 1.16 -> 0.67 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 1380 -> 1733 MB; with hot keys, at 1 GB of input CPU 424 -> 287 s, shuffle 1.50 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.15 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 539 -> 407 MB.

@@ -1,13 +1,18 @@
 """What lies behind a checkpoint's score: kinds of error, confused labels, and changes since the step before."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docketry.operators.joins import Lookup
 from docketry.operators.scoring import CHECKPOINT, ENTITY, Comparison, under_each_checkpoint
 from docketry.session import checkpointed
 
 _SAME_OFFSETS = "gold.span_start = span_start AND gold.span_end = span_end"
 _OVERLAPS = "greatest(gold.span_start, span_start) < least(gold.span_end, span_end)"
+_TOUCHES = f"({_SAME_OFFSETS} OR {_OVERLAPS})"
+_GOLD = "struct(span_start, span_end, label) AS gold"
 
 # The kinds of prediction and their conditions on a gold entity that it touches. The first that is met applies.
 _KINDS = {
@@ -18,52 +23,81 @@ _KINDS = {
     "spurious": "true",
 }
 
+# A document is crowded beyond either number. The first bounds the comparisons per proposal, the second one key's rows.
+_CROWDED_GOLD = 200
+_CROWDED_PROPOSALS = 10_000
+
 # Offsets are cut into cells of 2 ** scale characters. An entity's own scale is the least at which it lies in two cells.
 _SCALES = (6, 11, 16, 21, 26, 32)
 _OWN_SCALE = f"CASE {' '.join(f'WHEN bigint(span_end) - span_start <= {2**n} THEN {n}' for n in _SCALES)} END"
 
 
-def _contacts(comparison: Comparison) -> DataFrame:
+def _contacts(gold: DataFrame, predictions: DataFrame, in_use: Lookup) -> DataFrame:
     """Each prediction with every ``gold`` entity that it touches, or with null, once or more.
 
     Two entities meet in a cell at the scale of the longer one. So only neighbours are compared, however many entities
-    a document has, and absurd offsets cost nothing.
+    a document has, and absurd offsets cost nothing. ``in_use`` lists the documents to search, with their ``scales``.
     """
-    gold, predictions = comparison.gold(), comparison.predictions()
-    both = gold.selectExpr(*ENTITY).union(predictions.selectExpr(*ENTITY))
-    in_use = checkpointed(both.groupBy("doc_id").agg(F.expr(f"bit_or(1L << {_OWN_SCALE}) AS scales")))
 
     def in_cells(entities: DataFrame) -> DataFrame:
         scales = f"filter(array{_SCALES}, scale -> scale >= own_scale AND bit_get(scales, scale) = 1)"
         cells = "sequence(bigint(span_start) >> scale, greatest(span_start, span_end - 1L) >> scale)"
-        placed = entities.join(in_use, "doc_id").selectExpr("*", f"{_OWN_SCALE} AS own_scale")
+        placed = in_use.join_to(entities, "doc_id", ENTITY, "inner").selectExpr("*", f"{_OWN_SCALE} AS own_scale")
         return placed.selectExpr("*", f"explode({scales}) AS scale").selectExpr("*", f"explode({cells}) AS cell")
 
     targets = in_cells(gold).selectExpr(
-        "struct(doc_id, scale, cell, scale = own_scale AS gold_is_longer) AS gold_place",
-        "struct(span_start, span_end, label) AS gold",
+        "struct(doc_id, scale, cell, scale = own_scale AS gold_is_longer) AS gold_place", _GOLD
     )
     sides = "explode(if(scale = own_scale, array(true, false), array(true))) AS gold_is_longer"
-    touches = f"gold_place = struct(doc_id, scale, cell, gold_is_longer) AND ({_SAME_OFFSETS} OR {_OVERLAPS})"
+    touches = f"gold_place = struct(doc_id, scale, cell, gold_is_longer) AND {_TOUCHES}"
     return in_cells(predictions).selectExpr("*", sides).join(targets, F.expr(touches), "left")
 
 
-def error_kinds(comparison: Comparison) -> DataFrame:
-    """Per checkpoint: its predictions by kind, and the gold entities that it ``missed`` altogether."""
+def _crowded_documents(gold: DataFrame, proposals: DataFrame) -> Lookup:
+    """The documents with too many entities to be compared whole, and the ``scales`` of those entities."""
+    both = gold.selectExpr(*ENTITY, "true AS is_gold").union(proposals.selectExpr(*ENTITY, "false"))
+    is_crowded = f"count_if(is_gold) > {_CROWDED_GOLD} OR count_if(NOT is_gold) > {_CROWDED_PROPOSALS} AS is_crowded"
+    documents = both.groupBy("doc_id").agg(F.expr(f"bit_or(1L << {_OWN_SCALE}) AS scales"), F.expr(is_crowded))
+    return Lookup.computed(documents.where("is_crowded").drop("is_crowded"))
+
+
+def _contacts_in_whole_documents(gold: DataFrame, comparison: Comparison) -> DataFrame:
+    """``_contacts`` for documents that are not crowded. Repeats stay, as removing them here would take a shuffle."""
+    proposals = comparison.proposals.dropna(subset=ENTITY).join(comparison.documents, "doc_id", "semi")
+    targets = gold.selectExpr("doc_id AS gold_doc_id", _GOLD)
+    return proposals.join(targets, F.expr(f"gold_doc_id = doc_id AND {_TOUCHES}"), "left")
+
+
+def _best_ranks(contacts: DataFrame) -> DataFrame:
+    """Per checkpoint and entity: its best ``rank`` among ``_KINDS`` if predicted, and if it is gold and ``reached``."""
     rank = " ".join(f"WHEN {condition} THEN {place}" for place, condition in enumerate(_KINDS.values()))
-    ends = "explode(map(false, struct(span_start, span_end, label), true, gold)) AS (is_gold, entity)"
-    entities = _contacts(comparison).selectExpr(*CHECKPOINT, "doc_id", f"CASE {rank} END AS rank", ends)
-    best = entities.where("entity IS NOT NULL").groupBy(*CHECKPOINT, "doc_id", "is_gold", "entity")
-    counts = (
-        best.agg(F.expr("min(rank) AS rank"))
-        .groupBy(*CHECKPOINT)
-        .agg(
-            *(F.expr(f"count_if(NOT is_gold AND rank = {place}) AS {name}") for place, name in enumerate(_KINDS)),
-            F.expr("count_if(is_gold) AS reached"),
-        )
+    ends = f"stack(2, span_start, span_end, label, CASE {rank} END, gold.span_start, gold.span_end, gold.label, NULL)"
+    entities = contacts.selectExpr(*CHECKPOINT, "doc_id", f"{ends} AS (span_start, span_end, label, rank)")
+    best = entities.where("label IS NOT NULL").groupBy(*CHECKPOINT, *ENTITY)
+    return best.agg(F.expr("min(rank) AS rank"), F.expr("any(rank IS NULL) AS reached"))
+
+
+def error_kinds(comparison: Comparison) -> DataFrame:
+    """Per checkpoint: its predictions by kind, and the gold entities that it ``missed`` altogether.
+
+    Proposals are shuffled once, by document, and are compared and counted where they land. Only those of crowded
+    documents are set apart beforehand and spread over cells, which takes several shuffles.
+    """
+    gold = checkpointed(comparison.gold())
+    crowded = _crowded_documents(gold, comparison.proposals)
+
+    def proposing(how: str) -> Comparison:
+        return replace(comparison, proposals=crowded.join_to(comparison.proposals, "doc_id", ENTITY, how))
+
+    whole = _best_ranks(_contacts_in_whole_documents(gold, proposing("anti")))
+    in_cells = _best_ranks(_contacts(gold, proposing("semi").predictions(), crowded))
+    per_checkpoint = whole.union(in_cells).groupBy(*CHECKPOINT)
+    counts = per_checkpoint.agg(
+        *(F.expr(f"count_if(rank = {place}) AS {name}") for place, name in enumerate(_KINDS)),
+        F.expr("count_if(reached) AS reached"),
     )
-    gold = comparison.gold().selectExpr("count(*)").scalar()
-    return counts.withColumn("gold", gold).selectExpr(*CHECKPOINT, *_KINDS, "gold - reached AS missed")
+    total = gold.selectExpr("count(*)").scalar()
+    return counts.withColumn("gold", total).selectExpr(*CHECKPOINT, *_KINDS, "gold - reached AS missed")
 
 
 def label_confusion(comparison: Comparison) -> DataFrame:
